@@ -1,0 +1,58 @@
+"""Least squares on two features, `z = intercept + slope_x * x + slope_y * y`, from moments.
+
+The moments of a set of points are its size, its three means and its six centred sums of products.
+They take one aggregation, and the fit and its squared error follow from them without the points.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+AXES = ("x", "y", "z")
+PRODUCTS = ("xx", "xy", "xz", "yy", "yz", "zz")
+MOMENTS = {
+    "n": "bigint",
+    **{f"mean_{axis}": "double" for axis in AXES},
+    **dict.fromkeys(PRODUCTS, "double"),
+}
+
+# Below this relative size, a feature's spread or the determinant is only floating-point error.
+_DEGENERATE = 1e-12
+
+
+def moments(x: str, y: str, z: str) -> list[Column]:
+    """Aggregates: the `MOMENTS` of three columns."""
+    column = {"x": x, "y": y, "z": z}
+    n = F.count("*")
+    return [
+        n.alias("n"),
+        *(F.avg(column[axis]).alias(f"mean_{axis}") for axis in AXES),
+        *((n * F.covar_pop(column[a], column[b])).alias(a + b) for a, b in PRODUCTS),
+    ]
+
+
+def fitted_plane() -> Column:
+    """From a row of moments: struct(intercept, slope_x, slope_y), or null without a unique fit."""
+    xx, xy, xz, yy, yz, _ = map(F.col, PRODUCTS)
+    determinant = xx * yy - xy * xy
+    slope_x = F.try_divide(xz * yy - yz * xy, determinant)
+    slope_y = F.try_divide(yz * xx - xz * xy, determinant)
+    intercept = F.col("mean_z") - slope_x * F.col("mean_x") - slope_y * F.col("mean_y")
+    return F.when(
+        _varies("x") & _varies("y") & (determinant > _DEGENERATE * xx * yy),
+        F.struct(intercept.alias("intercept"), slope_x.alias("slope_x"), slope_y.alias("slope_y")),
+    )
+
+
+def plane_rmse(plane: Column) -> Column:
+    """From a row of moments: the root mean squared error of any plane on those points."""
+    xx, xy, xz, yy, yz, zz = map(F.col, PRODUCTS)
+    a, b = plane.slope_x, plane.slope_y
+    bias = F.col("mean_z") - plane.intercept - a * F.col("mean_x") - b * F.col("mean_y")
+    spread = zz + a * a * xx + b * b * yy + 2 * (a * b * xy - a * xz - b * yz)
+    return F.sqrt(bias * bias + F.greatest(spread, F.lit(0.0)) / F.col("n"))
+
+
+def _varies(axis: str) -> Column:
+    return F.col(axis + axis) > F.col("n") * (_DEGENERATE * F.col(f"mean_{axis}")) ** 2
