@@ -46,7 +46,8 @@ def decode_payload(payload: Column) -> Column:
 
     Nearly all payloads have no escape but their line feed, and these skip the JSON parser.
     """
-    text = F.get(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>"), 0)
+    # Unlike from_json, the variant parser keeps the stage in generated code.
+    text = F.try_parse_json(payload).try_cast("string")
     return F.when(
         payload.rlike(_PLAIN_PAYLOAD), payload.substr(F.lit(2), F.octet_length(payload) - 4)
     ).when(payload.rlike(_STRING_LITERAL), F.regexp_replace(text, r"\n\z", ""))

@@ -7,13 +7,11 @@ same summaries are what incremental and streaming jobs store and add to.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.numeric import finite_or_null
-
 MEASURES = {"time": "avg_measured_time", "speed": "avg_speed", "count": "vehicle_count"}
 STATS = ("avg", "min", "max")
 
@@ -47,50 +45,46 @@ def summary_of_readings(finite_only: bool = False) -> list[Column]:
     Nulls are skipped. NaN spoils a mean but is no extreme; `finite_only` skips it altogether,
     along with the infinities.
     """
-    columns = [F.count("*").alias("n")]
+    parts = ["count(*) AS n"]
     for measure, source in MEASURES.items():
-        value = F.col(source).cast("double")
-        value = finite_or_null(value) if finite_only else value
-        comparable = F.when(~F.isnan(value), value)
-        columns += [
-            F.count(value).alias(f"{measure}_n"),
-            F.sum(value).alias(f"{measure}_sum"),
-            F.min(comparable).alias(f"{measure}_low"),
-            F.max(comparable).alias(f"{measure}_high"),
+        value = f"double({source})"
+        if finite_only:
+            value = f"if(abs({value}) < double('inf'), {value}, NULL)"
+        parts += [
+            f"count({value}) AS {measure}_n",
+            f"sum({value}) AS {measure}_sum",
+            f"min(nanvl({value}, NULL)) AS {measure}_low",
+            f"max(nanvl({value}, NULL)) AS {measure}_high",
         ]
-    return columns
+    return [F.expr(part) for part in parts]
 
 
-def summary_of_summaries(times: str | None = None) -> list[Column]:
+def summary_of_summaries(times: str = "1") -> list[Column]:
     """Aggregates: the sum of a group of summaries, each taken as often as column `times` says."""
-    weight = F.lit(1) if times is None else F.col(times)
-    columns = [F.coalesce(F.sum(F.col("n") * weight), F.lit(0)).alias("n")]
+    parts = [f"coalesce(sum(n * {times}), 0) AS n"]
     for measure in MEASURES:
-        n, total, low, high = (f"{measure}_{part}" for part in _PARTS)
-        columns += [
-            F.sum(F.col(n) * weight).alias(n),
-            F.sum(F.col(total) * weight).alias(total),
-            F.min(low).alias(low),
-            F.max(high).alias(high),
+        parts += [
+            f"sum({measure}_n * {times}) AS {measure}_n",
+            f"sum({measure}_sum * {times}) AS {measure}_sum",
+            f"min({measure}_low) AS {measure}_low",
+            f"max({measure}_high) AS {measure}_high",
         ]
-    return columns
+    return [F.expr(part) for part in parts]
 
 
 def statistics(convention: Convention = REPORT) -> list[Column]:
     """The nine `STATISTICS` of a summary row."""
-    empty_mean, cap, floor = (
-        F.lit(value).cast("double")
-        for value in (convention.empty_mean, convention.cap, convention.floor)
+    cap, floor, empty_mean = (
+        "NULL" if value is None else f"double('{value}')" for value in astuple(convention)
     )
-    columns = []
+    parts = []
     for measure in MEASURES:
-        mean = F.try_divide(f"{measure}_sum", f"{measure}_n")
-        columns += [
-            F.coalesce(mean, empty_mean).alias(f"{measure}_avg"),
-            F.least(f"{measure}_low", cap).alias(f"{measure}_min"),
-            F.greatest(f"{measure}_high", floor).alias(f"{measure}_max"),
+        parts += [
+            f"coalesce(try_divide({measure}_sum, {measure}_n), {empty_mean}) AS {measure}_avg",
+            f"least({measure}_low, {cap}) AS {measure}_min",
+            f"greatest({measure}_high, {floor}) AS {measure}_max",
         ]
-    return columns
+    return [F.expr(part) for part in parts]
 
 
 def with_empty_summary(summaries: DataFrame, **key: str) -> DataFrame:

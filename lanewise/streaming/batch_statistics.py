@@ -65,12 +65,8 @@ def batch_summaries(per_segment: DataFrame, segments: DataFrame, batch: str) ->
 
 def one_value_per_row(*columns: str) -> Column:
     """Generator of (`measure`, `stat`, `value`) from columns named `<measure>_<stat>`."""
-    rows = []
-    for column in columns:
-        measure, stat = map(F.lit, column.split("_"))
-        value = F.col(column).cast("double")
-        rows.append(F.struct(measure.alias("measure"), stat.alias("stat"), value.alias("value")))
-    return F.inline(F.array(*rows))
+    rows = ("'{}', '{}', double({})".format(*column.split("_"), column) for column in columns)
+    return F.expr(f"stack({len(columns)}, {', '.join(rows)}) AS (measure, stat, value)")
 
 
 @dataclass

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lanewise.session import build_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +57,10 @@ def configure(spark):
 def many_partitions(configure):
     """Keep Spark from merging the partitions of small inputs, as it couldn't with large ones."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
