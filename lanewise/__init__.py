@@ -1,3 +1,3 @@
-"""Road-traffic analytics on Spark: batch reports, streaming jobs and models over sensor readings."""
+"""Road-traffic analytics on Spark: batch reports, streaming jobs and models of sensor readings."""
 
 __version__ = "0.1.0"

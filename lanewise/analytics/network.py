@@ -14,8 +14,9 @@ from lanewise.operators.components import connected_components
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK
 from lanewise.operators.network import feeding, roads, segment_points
 from lanewise.operators.paths import cheapest_paths
-from lanewise.operators.readings import along_slots, mean_travel_times, slot_speeds
-from lanewise.operators.skew import salted_join
+from lanewise.operators.readings import having, mean_travel_times, with_speed
+from lanewise.operators.skew import lookup_join
+from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slot_speeds, slots_by_hour
 from lanewise.scratch import materialize
 
 JAM_SPEED = 20.0
@@ -42,7 +43,7 @@ def road_network_components(
     networks = members.groupBy("component").agg(
         F.min("report_id").alias("component_id"), F.count("*").alias("n_segments")
     )
-    return salted_join(members, networks, "component").drop("component")
+    return lookup_join(members, networks, "component").drop("component")
 
 
 def congestion_clusters(
@@ -116,22 +117,31 @@ def neighbour_speed_correlation(
     lag_slots: Sequence[int] = (0, 1, 2),
     min_matches: int = 12,
 ) -> DataFrame:
-    """How closely a segment's speed follows that of each segment ahead, at several delays."""
-    slots = materialize(slot_speeds(readings).select("report_id", "slot", "speed"))
-    well_measured = slots.groupBy("report_id").count().where(F.col("count") >= min_matches)
-    measured_roads = (
+    """How closely a segment's speed follows that of each segment ahead, at several delays.
+
+    Neighbours are joined hour by hour; single slots are only matched inside the joining task.
+    """
+    hours = materialize(slots_by_hour(with_speed(readings), "speed"))
+    n_slots = F.sum(F.size(F.array_compact("speed"))).alias("n_slots")
+    well_measured = hours.groupBy("report_id").agg(n_slots).where(F.col("n_slots") >= min_matches)
+    measured_roads = materialize(
         roads(segments)
         .select("report_id", "src", "dst")
         .distinct()
         .join(well_measured, "report_id", "left_semi")
     )
-    couples = materialize(feeding(measured_roads, measured_roads).distinct())
+    # A lag can carry a slot over into a later hour.
+    shifts = list(range(0, max(lag_slots) + SLOTS_PER_HOUR, SLOTS_PER_HOUR))
     matches = (
-        slots.toDF("downstream_id", "slot", "ahead")
-        .join(couples, "downstream_id")
+        hours.toDF("downstream_id", "first_slot", "hour_ahead")
+        .join(feeding(measured_roads, measured_roads).distinct(), "downstream_id")
+        .withColumn("shift", F.explode(F.lit(shifts)))
+        .withColumn("first_slot", F.col("first_slot") + F.col("shift"))
+        .join(hours.toDF("upstream_id", "first_slot", "hour_behind"), ["upstream_id", "first_slot"])
         .withColumn("lag", F.explode(F.lit(list(lag_slots))))
-        .withColumn("slot", F.col("slot") + F.col("lag"))
-        .join(slots.toDF("upstream_id", "slot", "behind"), ["upstream_id", "slot"])
+        .select("*", F.posexplode("hour_ahead").alias("place", "ahead"))
+        .withColumn("behind", F.get("hour_behind", F.expr("place + lag - shift")))
+        .transform(having, "ahead", "behind")
     )
     both_vary = (F.min("ahead") < F.max("ahead")) & (F.min("behind") < F.max("behind"))
     pearson = F.try_divide(

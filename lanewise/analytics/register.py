@@ -23,16 +23,23 @@ SEGMENT_VERSIONS = {
 }
 
 
-def segment_versions(edits: DataFrame) -> DataFrame:
-    """The edit log as versions, each valid from its edit until the next change or removal.
+def edit_states(edits: DataFrame) -> DataFrame:
+    """Rows of (`report_id`, `at`, `state`): the attributes from then on, null after a removal.
 
-    Of simultaneous edits the one logged last counts. Edits that change nothing open no version.
+    Of simultaneous edits the one logged last counts.
     """
     state = F.when(~F.col("removed"), F.struct(*SEGMENT_ATTRIBUTES))
-    states = edits.groupBy("report_id", F.col("edited_at").alias("at")).agg(
+    return edits.groupBy("report_id", F.col("edited_at").alias("at")).agg(
         F.max_by(state, "edit_id").alias("state")
     )
-    present = runs_of_state(states, "report_id").where(F.col("state").isNotNull())
+
+
+def segment_versions(edits: DataFrame) -> DataFrame:
+    """The edit log as versions, each valid from its edit until the next change or removal.
+
+    Edits that change nothing open no version.
+    """
+    present = runs_of_state(edit_states(edits), "report_id").where(F.col("state").isNotNull())
     return present.select("report_id", "first_at", "next_at", "state.*").toDF(*SEGMENT_VERSIONS)
 
 

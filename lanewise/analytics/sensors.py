@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, seconds_between
+from lanewise.functions.clock import MINUTE, SLOT, interval_start, seconds_between
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.percentiles import histogram, percentiles
-from lanewise.operators.readings import having, with_vehicles
-from lanewise.operators.skew import hot_keys, salted_join
+from lanewise.operators.readings import having, with_speed, with_vehicles
+from lanewise.operators.skew import lookup_join
 from lanewise.operators.summaries import MEASURES
 from lanewise.operators.timelines import runs_of_state, short_spans
 from lanewise.schemas import READINGS
@@ -71,12 +71,11 @@ def speed_outliers(readings: DataFrame, factor: float = 10.0, min_readings: int
     """
     speeds = having(with_vehicles(readings), "report_id").where(is_finite("avg_speed"))
     counts = materialize(histogram(speeds, "report_id", "avg_speed"))
-    hot = hot_keys(readings, "report_id")
     medians = materialize(
         percentiles(counts, "report_id", speed_median=50).where(F.col("n") >= min_readings)
     ).drop("n")
     deviations = (
-        salted_join(counts, medians, "report_id", hot=hot)
+        lookup_join(counts, medians, "report_id")
         .groupBy("report_id", F.abs(F.col("value") - F.col("speed_median")).alias("value"))
         .agg(F.sum("weight").alias("weight"))
     )
@@ -84,22 +83,60 @@ def speed_outliers(readings: DataFrame, factor: float = 10.0, min_readings: int
     shown = ("reading_id", "report_id", "measured_at", "avg_speed")
     deviation = F.abs(F.col("avg_speed") - F.col("speed_median"))
     return (
-        salted_join(speeds.select(*shown), materialize(norms), "report_id", hot=hot)
+        lookup_join(speeds.select(*shown), materialize(norms), "report_id")
         .where(deviation > factor * F.greatest("speed_mad", F.lit(1.0)))
         .select(*shown, "speed_median", "speed_mad")
     )
 
 
+def device_speed_bias(readings: DataFrame, min_slots: int = 12) -> DataFrame:
+    """How much faster each device reads than the others on its segment, in the slots they share.
+
+    A `speed_bias` of several times its `standard_error` points to a device that needs calibrating.
+    The others' mean is the slot's total less the device's own, so devices are never paired.
+    """
+    speeds = having(with_speed(readings), "report_id", "device_id").select(
+        "report_id", "device_id", "measured_at", "avg_speed"
+    )
+    several = (F.min("device_id") < F.max("device_id")).alias("several")
+    shared = materialize(speeds.groupBy("report_id").agg(several).where("several"))
+    own = materialize(
+        lookup_join(speeds, shared, "report_id", "left_semi")
+        .groupBy("report_id", interval_start("measured_at", SLOT).alias("slot"), "device_id")
+        .agg(F.avg("avg_speed").alias("speed"))
+    )
+    totals = own.groupBy("report_id", "slot").agg(
+        F.sum("speed").alias("total"), (F.count("*") - 1).alias("n_others")
+    )
+    excess = F.col("speed") - (F.col("total") - F.col("speed")) / F.col("n_others")
+    return (
+        own.join(totals.where(F.col("n_others") > 0), ["report_id", "slot"])
+        .groupBy("report_id", "device_id")
+        .agg(
+            F.count("*").alias("n_slots"),
+            F.avg(excess).alias("speed_bias"),
+            (F.stddev_samp(excess) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+        .where(F.col("n_slots") >= min_slots)
+    )
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each distinct row once, with its `n_copies` and the `n_versions` of its `reading_id`.
 
-    Conflicting versions all stay, since nothing tells which of them is right.
+    Conflicting versions all stay, since nothing tells which of them is right. Ids are counted
+    first, so that whole rows are compared only where an id is repeated or missing.
     """
-    rows = materialize(readings.groupBy(*READINGS).agg(F.count("*").alias("n_copies")))
-    conflicts = having(rows, "reading_id").groupBy("reading_id").count().where(F.col("count") > 1)
-    n_versions = F.when(F.col("reading_id").isNotNull(), F.coalesce("count", F.lit(1)))
-    return (
-        salted_join(rows, materialize(conflicts), "reading_id", "left")
-        .withColumn("n_versions", n_versions)
-        .select(*DISTINCT_READINGS)
+    repeated = _rows_per_id(readings, "n_rows").where(F.col("n_rows") > 1)
+    marked = lookup_join(readings, materialize(repeated), "reading_id", "left")
+    is_alone = F.col("reading_id").isNotNull() & F.col("n_rows").isNull()
+    alone = marked.where(is_alone).select(*READINGS, F.lit(1), F.lit(1))
+    others = materialize(
+        marked.where(~is_alone).groupBy(*READINGS).agg(F.count("*").alias("n_copies"))
     )
+    versions = lookup_join(others, _rows_per_id(others, "n_versions"), "reading_id", "left")
+    return versions.select(*DISTINCT_READINGS).union(alone)
+
+
+def _rows_per_id(readings: DataFrame, name: str) -> DataFrame:
+    return having(readings, "reading_id").groupBy("reading_id").agg(F.count("*").alias(name))

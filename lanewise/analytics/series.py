@@ -5,28 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import (
-    DAY,
-    HOUR,
-    SLOT,
-    day_of,
-    interval_start,
-    slot_number,
-    slot_start,
-)
+from lanewise.functions.clock import DAY, SLOT, day_of, slot_number, slot_start
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.percentiles import histogram, percentiles
-from lanewise.operators.readings import (
-    along_slots,
-    having,
-    slot_speeds,
-    with_speed,
-    with_travel_time,
-    with_vehicles,
-)
+from lanewise.operators.readings import having, with_speed, with_travel_time, with_vehicles
+from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slot_series, slot_speeds
 from lanewise.operators.summaries import STATISTICS, TRUE_EXTREMES, statistics, summary_of_readings
 
-SLOTS_PER_HOUR = HOUR // SLOT
 SLOTS_PER_DAY = DAY // SLOT
 
 DAILY_SUMMARY = {
@@ -44,9 +29,9 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     """Per segment and day: coverage, vehicles, vehicle-weighted speed and true extremes."""
     vehicles = F.when(F.col("vehicle_count") > 0, F.col("vehicle_count"))
     weight = F.when(is_finite("avg_speed"), vehicles)
-    slot = F.pmod(slot_number(interval_start("measured_at", SLOT)), F.lit(SLOTS_PER_DAY))
+    slot = F.pmod(slot_number("measured_at"), F.lit(SLOTS_PER_DAY))
     return (
-        having(readings, "report_id")
+        having(readings, "report_id", "measured_at")
         .withColumn("slot_of_day", slot.cast("int"))
         .groupBy("report_id", day_of("measured_at").alias("day"))
         .agg(
@@ -72,16 +57,14 @@ def _count_distinct_below(column: str, bound: int) -> Column:
 def segment_peak_hour(readings: DataFrame) -> DataFrame:
     """Each segment's busiest 60 minutes starting on each day; they may run past midnight."""
     next_hour = along_slots().rangeBetween(0, SLOTS_PER_HOUR - 1)
-    peak = F.struct((-F.col("volume")).alias("less"), "start")
+    peak = F.struct((-F.col("volume")).alias("less"), "slot")
+    day = F.date_from_unix_date(F.floor(F.col("slot") / SLOTS_PER_DAY).cast("int"))
     return (
-        having(with_vehicles(readings), "report_id")
-        .groupBy("report_id", interval_start("measured_at", SLOT).alias("start"))
-        .agg(F.sum("vehicle_count").alias("vehicles"))
-        .withColumn("slot", slot_number("start"))
+        slot_series(with_vehicles(readings), "vehicles")
         .withColumn("volume", F.sum("vehicles").over(next_hour))
-        .groupBy("report_id", day_of("start").alias("day"))
+        .groupBy("report_id", day.alias("day"))
         .agg(
-            F.min(peak).start.alias("peak_start"),
+            slot_start(F.min(peak).slot).alias("peak_start"),
             F.max("volume").alias("peak_vehicles"),
             F.sum("vehicles").alias("day_vehicles"),
         )
@@ -109,7 +92,7 @@ def congestion_episodes(
         histogram(moving, "report_id", "avg_speed"), "report_id", free_speed=free_percent
     )
     return (
-        slot_speeds(readings)
+        slot_speeds(readings, "vehicles")
         .join(free_speeds.drop("n"), "report_id")
         .where(F.col("speed") < F.col("free_speed") * slow_share)
         .withColumn("run", F.col("slot") - F.row_number().over(along_slots()))
@@ -134,7 +117,7 @@ def regular_speed_series(readings: DataFrame, max_gap_slots: int = 5) -> DataFra
     interpolated = F.col("speed") + (F.col("next_speed") - F.col("speed")) * ahead / step
     last_hour = along_slots().rangeBetween(1 - SLOTS_PER_HOUR, 0)
     return (
-        slot_speeds(readings)
+        slot_speeds(readings, "n")
         .withColumns(
             {
                 "step": F.lead("slot").over(along_slots()) - F.col("slot"),

@@ -16,6 +16,7 @@ from lanewise.operators.places import (
     street_name,
 )
 from lanewise.operators.summaries import (
+    MEASURES,
     REPORT,
     TRUE_EXTREMES,
     Convention,
@@ -32,6 +33,15 @@ def segment_summaries(readings: DataFrame, finite_only: bool = False) -> DataFra
     return readings.groupBy("report_id").agg(*summary_of_readings(finite_only))
 
 
+def place_summaries(summaries: DataFrame, segments: DataFrame, *more: Column) -> DataFrame:
+    """From `segment_summaries`: one per `scope` and `name`, with any `more` aggregates."""
+    return (
+        summaries.join(segment_places(segments), "report_id")
+        .groupBy("scope", "name")
+        .agg(*summary_of_summaries("copies"), *more)
+    )
+
+
 def traffic_report(
     summaries: DataFrame, segments: DataFrame, box: Box = Box(), convention: Convention = REPORT
 ) -> DataFrame:
@@ -80,16 +90,38 @@ def ascii_place_statistics(
 ) -> DataFrame:
     """Street and city statistics under ASCII-only names; `n_spellings` tells how many merged."""
     return (
-        segment_summaries(readings)
-        .join(segment_places(segments), "report_id")
-        .groupBy("scope", "name")
-        .agg(*summary_of_summaries("copies"))
+        place_summaries(segment_summaries(readings), segments)
         .groupBy("scope", mask_non_ascii("name").alias("name"))
         .agg(F.count("*").alias("n_spellings"), *summary_of_summaries())
         .select("scope", "name", "n_spellings", "n", *statistics(convention))
     )
 
 
+def clamped_extremes(
+    readings: DataFrame, segments: DataFrame, convention: Convention = REPORT
+) -> DataFrame:
+    """The minima and maxima of streets and cities that are only the cap or the floor.
+
+    Beside each `reported` value stands the `measured` one, which is null if there was none.
+    """
+    extremes = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.lit(stat).alias("stat"),
+            F.col(f"{measure}_{stat}").alias("reported"),
+            F.col(f"{measure}_{part}").alias("measured"),
+        )
+        for measure in MEASURES
+        for stat, part in (("min", "low"), ("max", "high"))
+    ]
+    return (
+        place_summaries(segment_summaries(readings), segments)
+        .select("*", *statistics(convention))
+        .select("scope", "name", F.inline(F.array(*extremes)))
+        .where(~F.col("reported").eqNullSafe(F.col("measured")))
+    )
+
+
 def zone_statistics(
     readings: DataFrame, segments: DataFrame, zones: DataFrame, convention: Convention = REPORT
 ) -> DataFrame:

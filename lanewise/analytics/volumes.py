@@ -20,7 +20,8 @@ from lanewise.operators.places import (
     total_over_copies,
 )
 from lanewise.operators.readings import having, with_speed, with_travel_time, with_vehicles
-from lanewise.operators.skew import hot_keys, salted_join
+from lanewise.operators.skew import lookup_join
+from lanewise.scratch import materialize
 
 
 def busiest_streets_per_city(readings: DataFrame, segments: DataFrame, top: int = 3) -> DataFrame:
@@ -54,6 +55,7 @@ def intercity_flows(readings: DataFrame, segments: DataFrame) -> DataFrame:
         to_city=F.col("city2"),
     )
     travel_time = finite_or_null("avg_measured_time")
+    mean_time = F.try_divide(total_over_copies("seconds"), total_over_copies("timed"))
     flows = (
         having(with_vehicles(readings), "measured_at")
         .groupBy("report_id", day_of("measured_at").alias("day"))
@@ -67,7 +69,7 @@ def intercity_flows(readings: DataFrame, segments: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_segments"),
             total_over_copies("vehicles").alias("vehicles"),
-            F.try_divide(total_over_copies("seconds"), total_over_copies("timed")).alias("time_avg"),
+            mean_time.alias("time_avg"),
         )
     )
     both_ways = Window.partitionBy(
@@ -178,12 +180,8 @@ def city_delay_hours(readings: DataFrame, segments: DataFrame, free_percent: int
     trips = timed.groupBy(
         "report_id", day_of("measured_at").alias("day"), F.col("avg_measured_time").alias("seconds")
     ).agg(F.sum("vehicle_count").alias("vehicles"))
-    placed = salted_join(
-        trips,
-        free_times.join(segment_cities(segments), "report_id"),
-        "report_id",
-        hot=hot_keys(readings, "report_id"),
-    )
+    free_in_city = materialize(free_times.drop("n").join(segment_cities(segments), "report_id"))
+    placed = lookup_join(trips, free_in_city, "report_id", like=readings)
     vehicles = F.col("vehicles") * F.col("copies")
     delay = F.greatest(F.col("seconds") - F.col("free_time"), F.lit(0.0))
     return placed.groupBy("city", "day").agg(

@@ -14,6 +14,7 @@ from lanewise import commands
 from lanewise.jobs.validation import FatalInputError
 from lanewise.plans import catalogue
 from lanewise.session import build_session
+from lanewise.sinks.table import OutputFolderError
 
 # What each parameter of a command means. One without a default is a required option.
 OPTIONS = {
@@ -45,6 +46,7 @@ OPTIONS = {
     "every": {"help": "keep running, with this many seconds between micro-batches", "type": int},
     "limit": {"help": "most files, or Kafka messages, in a micro-batch", "type": int},
     "period_minutes": {"help": "time span of a table partition; fixed per output", "type": int},
+    "watch": {"help": "rows to print after each micro-batch", "type": int},
 }
 
 
@@ -54,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = spark or build_session()
         for step in given["steps"]:
             result = step(result, **{option.name: given[option.name] for option in _options(step)})
-    except FatalInputError as error:
+    except (FatalInputError, OutputFolderError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and given["show"]:

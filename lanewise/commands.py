@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.functions.geo import Box
 from lanewise.jobs import learning, loading, upserts, validation
 from lanewise.jobs import replay as feeders
-from lanewise.jobs.archive import store_daily_summary
+from lanewise.jobs.archive import store_daily_summary, store_distinct, store_enriched, store_history
 from lanewise.jobs.refresh import refresh_statistics
 from lanewise.jobs.report import run_report
 from lanewise.operators.summaries import REPORT, TRUE_EXTREMES
@@ -26,7 +26,7 @@ from lanewise.streaming.batch_statistics import BatchStatistics, FileStatistics
 from lanewise.streaming.feed import FeedHealth, LandReadings
 from lanewise.streaming.heavy_streets import HeavyStreets
 from lanewise.streaming.incidents import IncidentDetection
-from lanewise.streaming.job import BATCH_SECONDS, StreamJob
+from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob
 from lanewise.streaming.learning import RegressionRefit, TrainAndScore
 from lanewise.streaming.legacy_tables import LegacyResultTables
 from lanewise.streaming.places import (
@@ -85,6 +85,24 @@ def refresh(
     return refresh_statistics(stored, read_reading_lines(spark, readings), segments, output)
 
 
+def deduplicate(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Write the archive without its repeated rows."""
+    return store_distinct(read_table(spark, archive, READINGS), output)
+
+
+def enrich(
+    spark: SparkSession, archive: str, register: str, output: str, box: Sequence[float] = ()
+) -> DataFrame:
+    """Write the archive joined with streets, cities and coordinates."""
+    stored, segments = read_table(spark, archive, READINGS), read_table(spark, register, SEGMENTS)
+    return store_enriched(stored, segments, output, Box(*box))
+
+
+def history(spark: SparkSession, edits: str, output: str) -> DataFrame:
+    """Write the versions of the edited segments with their periods."""
+    return store_history(read_table(spark, edits, SEGMENT_EDITS), output)
+
+
 def daily(spark: SparkSession, archive: str, output: str, days: Sequence[date] = ()) -> DataFrame:
     """Write or replace days of the summary per segment."""
     return store_daily_summary(read_table(spark, archive, READINGS), output, days)
@@ -114,7 +132,7 @@ def replay_paced(
 
 def train(spark: SparkSession, readings: str, output: str) -> DataFrame:
     """Fit the reading model, save it and print its coefficients."""
-    return learning.train(read_reading_lines(spark, readings), output).coefficients
+    return learning.train(read_reading_lines(spark, readings), output).coefficients(spark)
 
 
 def score_archive(spark: SparkSession, archive: str, model: str, output: str) -> DataFrame:
@@ -137,10 +155,11 @@ def run_stream(
     every: int | None = None,
     limit: int | None = None,
     period_minutes: int = 10,
+    watch: int = 0,
 ) -> DataFrame:
     """Feed a streaming job from a topic, until the backlog is done or, with `every`, for good."""
     job.period_minutes = period_minutes
-    job.start(open_topic(job.spark, topic).stream(limit), every).awaitTermination()
+    job.start(open_topic(job.spark, topic).stream(limit), every, watch).awaitTermination()
     return job.result()
 
 
@@ -179,7 +198,7 @@ def stream_rankings(
 def stream_scores(spark: SparkSession, readings: str, output: str) -> StreamJob:
     """Train the reading model once, print its coefficients, and score every message."""
     job = TrainAndScore(spark, output, read_reading_lines(spark, readings))
-    job.model().coefficients.show()
+    job.model().coefficients(spark).show()
     return job
 
 
@@ -202,24 +221,24 @@ def stream_edited(
     spark: SparkSession, register: str, edits: str, output: str, batch_seconds: int = BATCH_SECONDS
 ) -> StreamJob:
     """Each batch's city statistics, following edits of the register."""
-    segments = read_table(spark, register, SEGMENTS)
+    segments = _stored_segments(spark, register)
     read_edits = partial(read_table, spark, edits, SEGMENT_EDITS)
     return MetadataRefresh(spark, output, segments, read_edits, batch_seconds)
 
 
 def stream_totals(spark: SparkSession, register: str, output: str) -> StreamJob:
     """Street and city statistics since the start of the stream."""
-    return RunningPlaceStatistics(spark, output, read_table(spark, register, SEGMENTS))
+    return RunningPlaceStatistics(spark, output, _stored_segments(spark, register))
 
 
 def stream_windows(spark: SparkSession, register: str, output: str) -> StreamJob:
     """Street speeds over sliding windows of measuring time."""
-    return SlidingStreetSpeeds(spark, output, read_table(spark, register, SEGMENTS))
+    return SlidingStreetSpeeds(spark, output, _stored_segments(spark, register))
 
 
 def stream_heavy(spark: SparkSession, register: str, output: str) -> StreamJob:
     """The streets with the largest shares of all vehicles."""
-    return HeavyStreets(spark, output, read_table(spark, register, SEGMENTS))
+    return HeavyStreets(spark, output, _stored_segments(spark, register))
 
 
 def stream_latest(spark: SparkSession, output: str) -> StreamJob:
@@ -239,17 +258,22 @@ def stream_alerts(spark: SparkSession, archive: str, output: str) -> StreamJob:
 
 def stream_spillback(spark: SparkSession, register: str, output: str) -> StreamJob:
     """Jams that spread to the segment behind."""
-    return QueueSpillback(spark, output, read_table(spark, register, SEGMENTS))
+    return QueueSpillback(spark, output, _stored_segments(spark, register))
 
 
 def stream_incidents(spark: SparkSession, archive: str, register: str, output: str) -> StreamJob:
     """Probable incidents, judged against the archive's normal traffic."""
-    stored, segments = read_table(spark, archive, READINGS), read_table(spark, register, SEGMENTS)
-    return IncidentDetection(spark, output, stored, segments)
+    stored = read_table(spark, archive, READINGS)
+    return IncidentDetection(spark, output, stored, _stored_segments(spark, register))
+
+
+def _file_segments(spark: SparkSession, metadata: str) -> Lookup:
+    """Read for each micro-batch, so that a new edition of the file needs no restart."""
+    return lambda: segments_of(read_segment_lines(spark, metadata))
 
 
-def _file_segments(spark: SparkSession, metadata: str) -> DataFrame:
-    return segments_of(read_segment_lines(spark, metadata))
+def _stored_segments(spark: SparkSession, register: str) -> Lookup:
+    return partial(read_table, spark, register, SEGMENTS)
 
 
 BATCH = (
@@ -259,6 +283,9 @@ BATCH = (
     load_register,
     merge,
     refresh,
+    deduplicate,
+    enrich,
+    history,
     daily,
     replay,
     replay_paced,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path as that file system's own type."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,12 +28,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside a folder; none if the folder is absent."""
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would find no data at `path`. A large folder is not listed to its end."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return True
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return False
+    return True
+
+
+def numbers_in(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers, in order, of a folder's entries that are named `<prefix><number>`."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Fetched as the single text `{path,path}`, since each entry would cost several round trips.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing)))
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -54,3 +71,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

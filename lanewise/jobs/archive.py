@@ -13,7 +13,7 @@ from lanewise.analytics.sensors import DISTINCT_READINGS, distinct_readings
 from lanewise.analytics.series import DAILY_SUMMARY, daily_summary
 from lanewise.functions.clock import day_of, time_literal
 from lanewise.functions.geo import Box
-from lanewise.operators.skew import salted_join
+from lanewise.operators.skew import lookup_join
 from lanewise.operators.summaries import MEASURES
 from lanewise.schemas import READINGS, SEGMENT_ATTRIBUTES
 from lanewise.sinks.partitioning import by_column
@@ -32,7 +32,7 @@ def store_enriched(
 ) -> DataFrame:
     """Replace the table `enriched`: a row for each reading and each register row of its key."""
     located = segments.withColumn("in_box", box.holds_segment())
-    pairs = salted_join(readings.select(*_COPIED), located, "report_id")
+    pairs = lookup_join(readings.select(*_COPIED), located, "report_id")
     return Table(readings.sparkSession, f"{output}/enriched", ENRICHED_READINGS).overwrite(pairs)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lanewise.concurrency import run_together
 from lanewise.ml.reading_model import FEATURES, ReadingModel
 from lanewise.schemas import READING_LINES
 from lanewise.scratch import materialize
@@ -16,15 +17,19 @@ PREDICTIONS = {"reading_id": "bigint", **dict.fromkeys(FEATURES, "double"), "pre
 
 def train(reading_lines: DataFrame, output: str) -> ReadingModel:
     """Fit the model and save it in `output`, beside a `quarantine` of the unusable lines."""
+    spark = reading_lines.sparkSession
     # Fitting makes several passes, and these read two numeric columns instead of parsing text.
     parsed = materialize(
         parse_lines(reading_lines, TRAINING_READING).select(
             *FEATURES, "reason", *if_rejected(*READING_LINES)
         )
     )
-    line_quarantine(reading_lines.sparkSession, output).overwrite(from_readings(rejected(parsed)))
-    model = ReadingModel.fit(usable(parsed).select(*FEATURES))
-    model.save(output)
+    model, _ = run_together(
+        spark,
+        lambda: ReadingModel.fit(usable(parsed).select(*FEATURES)),
+        lambda: line_quarantine(spark, output).overwrite(from_readings(rejected(parsed))),
+    )
+    model.save(spark, output)
     return model
 
 

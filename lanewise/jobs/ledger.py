@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators.skew import salted_join
+from lanewise.operators.skew import lookup_join
 from lanewise.sinks.partitioning import by_column
 from lanewise.sinks.table import Table
 
@@ -27,7 +27,7 @@ class FileLedger:
         if delivery == 1:
             return lines
         seen = self._table.read().where(F.col("delivery") < delivery).select("file_name")
-        return salted_join(lines, seen, "file_name", "left_anti")
+        return lookup_join(lines, seen, "file_name", "left_anti")
 
     def record(self, lines: DataFrame, delivery: int) -> None:
         """Note the files of a delivery, in place of those of an attempt that was stopped."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lanewise.concurrency import run_together
 from lanewise.jobs.ledger import DELIVERY, FileLedger
 from lanewise.schemas import READINGS
 from lanewise.sinks.partitioning import by_column
@@ -28,10 +29,13 @@ def load_readings(reading_lines: DataFrame, output: str) -> DataFrame:
 
     delivery = ledger.last_delivery() + 1
     lines = ledger.unseen(reading_lines, delivery)
-    readings.replace_partition(delivery, usable(parse_lines(lines, WHOLE_READING)))
+    sound = usable(parse_lines(lines, WHOLE_READING))
     # Scanning again for the few rejects is cheaper than caching a whole delivery.
-    quarantine.replace_partition(
-        delivery, from_readings(rejected(parse_lines(lines, COUNTED_READING)))
+    faulty = from_readings(rejected(parse_lines(lines, COUNTED_READING)))
+    run_together(
+        spark,
+        lambda: readings.replace_partition(delivery, sound),
+        lambda: quarantine.replace_partition(delivery, faulty),
     )
     ledger.record(lines, delivery)
     return readings.read().drop("delivery")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.analytics.statistics import segment_summaries
+from lanewise.analytics.statistics import place_summaries, segment_summaries
 from lanewise.jobs.ledger import DELIVERY, FileLedger
-from lanewise.operators.places import segment_places
 from lanewise.operators.summaries import (
     REPORT,
     SUMMARY,
@@ -43,25 +42,19 @@ def refresh_statistics(
         table.recover()
         delivery = (table.read().agg(F.max("delivery")).first()[0] or 0) + 1
     else:
-        table.overwrite(_place_summaries(archive, segments, delivery=0))
+        table.overwrite(_contribution(archive, segments, delivery=0))
         delivery = 1
 
     ledger = FileLedger(spark, output)
     lines = ledger.unseen(reading_lines, delivery)
     ledger.record(lines, delivery)
-    table.accumulate(
-        _place_summaries(usable(parse_lines(lines, MEASURED_READING)), segments, delivery),
-        ["scope", "name"],
-        [*summary_of_summaries(), F.sum("n_new").alias("n_new"), F.max("delivery").alias("delivery")],
-    )
+    changes = _contribution(usable(parse_lines(lines, MEASURED_READING)), segments, delivery)
+    progress = (F.sum("n_new").alias("n_new"), F.max("delivery").alias("delivery"))
+    table.accumulate(changes, ["scope", "name"], [*summary_of_summaries(), *progress])
     return table.read().select("scope", "name", "n", "n_new", *statistics(convention))
 
 
-def _place_summaries(readings: DataFrame, segments: DataFrame, delivery: int) -> DataFrame:
-    return (
-        segment_summaries(readings)
-        .join(segment_places(segments), "report_id")
-        .groupBy("scope", "name")
-        .agg(*summary_of_summaries("copies"))
-        .withColumns({"n_new": F.col("n") if delivery else F.lit(0), "delivery": F.lit(delivery)})
+def _contribution(readings: DataFrame, segments: DataFrame, delivery: int) -> DataFrame:
+    return place_summaries(segment_summaries(readings), segments).withColumns(
+        {"n_new": F.col("n") if delivery else F.lit(0), "delivery": F.lit(delivery)}
     )

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lanewise.analytics.statistics import traffic_report
+from lanewise.concurrency import run_together
 from lanewise.functions.geo import Box
 from lanewise.operators.summaries import REPORT, STATISTICS, Convention, summary_of_readings
 from lanewise.schemas import READING_LINES
-from lanewise.scratch import materialize
-from lanewise.sinks.quarantine import from_readings, from_segments, line_quarantine
+from lanewise.sinks.quarantine import digest, from_readings, from_segments, line_quarantine
 from lanewise.sinks.table import Table
-from lanewise.sources.formats import (
-    MEASURED_READING,
-    SEGMENT,
-    if_rejected,
-    parse_lines,
-    rejected,
-    usable,
-)
+from lanewise.sources.formats import MEASURED_READING, SEGMENT, parse_lines, rejected, usable
 
 TRAFFIC_REPORT = {"scope": "string", "name": "string", "n": "bigint", **STATISTICS}
 
@@ -32,14 +25,14 @@ def run_report(
 ) -> DataFrame:
     """Write the tables `report` and `quarantine`, and return the report."""
     spark = reading_lines.sparkSession
-    # One pass serves both tables: usable lines collapse by segment, rejected ones stay single.
-    digest = materialize(
-        parse_lines(reading_lines, MEASURED_READING)
-        .groupBy("report_id", "reason", *if_rejected(*READING_LINES))
-        .agg(*summary_of_readings())
-    )
+    parsed = parse_lines(reading_lines, MEASURED_READING)
+    readings = digest(parsed, READING_LINES, ["report_id"], *summary_of_readings())
     segments = parse_lines(segment_lines, SEGMENT)
-    lines = from_readings(digest).unionByName(from_segments(segments), allowMissingColumns=True)
-    line_quarantine(spark, output).overwrite(rejected(lines))
-    report = traffic_report(usable(digest), usable(segments), box, convention)
-    return Table(spark, f"{output}/report", TRAFFIC_REPORT).overwrite(report)
+    lines = from_readings(readings).unionByName(from_segments(segments), allowMissingColumns=True)
+    report = traffic_report(usable(readings), usable(segments), box, convention)
+    stored, _ = run_together(
+        spark,
+        lambda: Table(spark, f"{output}/report", TRAFFIC_REPORT).overwrite(report),
+        lambda: line_quarantine(spark, output).overwrite(rejected(lines)),
+    )
+    return stored

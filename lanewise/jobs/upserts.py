@@ -12,10 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.skew import salted_join
+from lanewise.concurrency import run_together
+from lanewise.operators.skew import lookup_join
 from lanewise.schemas import READINGS, SEGMENT_ATTRIBUTES, SEGMENTS
 from lanewise.sinks.partitioning import by_hash, by_id_range
-from lanewise.sinks.quarantine import from_readings, from_segments, line_quarantine
+from lanewise.sinks.quarantine import digest, from_readings, from_segments, line_quarantine
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
     IDENTIFIED_READING,
@@ -44,9 +45,12 @@ def merge_into_archive(archive: DataFrame, reading_lines: DataFrame, output: str
     by_ids = by_id_range("reading_id", ARCHIVE_ID_SPAN, ARCHIVE_BUCKETS)
     table = Table(spark, f"{output}/archive", {**READINGS, **_LAST_WRITE}, by_ids)
     parsed = parse_lines(csv_files(reading_lines), IDENTIFIED_READING)
-    line_quarantine(spark, output).overwrite(from_readings(rejected(parsed)))
-    incoming = _last_per_key(usable(parsed), list(READINGS), ["file_name", "line_no"])
-    return _upsert(table, archive, incoming, "reading_id", _reading_actions)
+    lines, _ = run_together(
+        spark,
+        lambda: from_readings(_last_per_key(parsed, list(READINGS), ["file_name", "line_no"])),
+        lambda: _start_from(table, archive),
+    )
+    return _upsert(table, lines, "reading_id", _reading_actions, line_quarantine(spark, output))
 
 
 def load_register(register: DataFrame, segment_lines: DataFrame, output: str) -> DataFrame:
@@ -59,15 +63,24 @@ def load_register(register: DataFrame, segment_lines: DataFrame, output: str) ->
     by_key = by_hash("report_id", REGISTER_BUCKETS)
     table = Table(spark, f"{output}/register", {**SEGMENTS, **_LAST_WRITE}, by_key)
     parsed = parse_lines(segment_lines, LOCATED_SEGMENT)
-    line_quarantine(spark, output).overwrite(from_segments(rejected(parsed)))
-    incoming = _last_per_key(usable(parsed), list(SEGMENTS), ["line_no"])
-    return _upsert(table, register, incoming, "report_id", _segment_actions)
+    lines, _ = run_together(
+        spark,
+        lambda: from_segments(_last_per_key(parsed, list(SEGMENTS), ["line_no"])),
+        lambda: _start_from(table, register),
+    )
+    return _upsert(table, lines, "report_id", _segment_actions, line_quarantine(spark, output))
 
 
-def _last_per_key(rows: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
+def _start_from(table: Table, initial: DataFrame) -> None:
+    if not table.is_filled():
+        table.overwrite(table.cluster(initial).withColumns(dict.fromkeys(_LAST_WRITE, F.lit(None))))
+
+
+def _last_per_key(parsed: DataFrame, columns: list[str], position: list[str]) -> DataFrame:
+    """The rejected lines, and for each value of the first column the others of its `last` line."""
     key, *values = columns
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("last")
-    return rows.groupBy(key).agg(last).select(key, "last.*")
+    last = F.max_by(F.struct(*values), F.struct(*position)).alias("last")
+    return digest(parsed, [*position, "line"], [key], last)
 
 
 def _reading_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -91,21 +104,23 @@ def _segment_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _upsert(
     table: Table,
-    initial: DataFrame,
-    incoming: DataFrame,
+    lines: DataFrame,
     key: str,
     with_actions: Callable[[DataFrame, DataFrame], DataFrame],
+    quarantine: Table,
 ) -> DataFrame:
     run_id = uuid.uuid4().hex
-    if not table.is_filled():
-        blank = dict.fromkeys(_LAST_WRITE, F.lit(None))
-        table.overwrite(table.cluster(initial).withColumns(blank))
+    incoming = usable(lines).select(key, "last.*")
 
-    def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = salted_join(stored, changes.select(key), key, "left_anti")
-        written = with_actions(stored, changes).withColumn("run_id", F.lit(run_id))
+    def replace(stored: DataFrame) -> DataFrame:
+        untouched = lookup_join(stored, incoming.select(key), key, "left_anti")
+        written = with_actions(stored, incoming).withColumn("run_id", F.lit(run_id))
         return untouched.unionByName(written)
 
-    table.merge(incoming, replace)
+    run_together(
+        table.spark,
+        lambda: table.rewrite(table.partitions_of(incoming), replace),
+        lambda: quarantine.overwrite(rejected(lines)),
+    )
     action = F.when(F.col("run_id") == run_id, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action).drop("run_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.skew import salted_join
+from lanewise.operators.skew import lookup_join
 from lanewise.schemas import READING_LINES
 from lanewise.scratch import materialize
 from lanewise.sinks.quarantine import REJECTED_LINES, from_readings, from_segments
@@ -49,7 +49,7 @@ def validate(
         .groupBy("report_id")
         .agg((F.min("source") != F.max("source")).alias("joins"))
     )
-    faults = salted_join(rejected(digest), joining_keys, "report_id", "left")
+    faults = lookup_join(rejected(digest), joining_keys, "report_id", "left")
     table = Table(reading_lines.sparkSession, f"{output}/rejects", FAULTY_LINES)
     stored = table.overwrite(faults.withColumn("fatal", is_short | F.col("joins")))
     if strict and (n_fatal := stored.where("fatal").count()):

@@ -63,7 +63,7 @@ def model_versions(hourly: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy().orderBy("hour_start")
     # Means are taken relative to the first hour's, which keeps the sums of squares small.
     origin = {axis: F.first(f"mean_{axis}").over(by_hour) for axis in AXES}
-    shifted = hourly.withColumns({f"d{axis}": F.col(f"mean_{axis}") - origin[axis] for axis in AXES})
+    shifted = hourly.withColumns({f"d{a}": F.col(f"mean_{a}") - origin[a] for a in AXES})
     n, n_seen = F.col("n"), F.sum("n").over(by_hour)
     drift = {axis: F.sum(n * F.col(f"d{axis}")).over(by_hour) / n_seen for axis in AXES}
     pooled = shifted.select(

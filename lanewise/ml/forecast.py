@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, SLOT, slot_number, slot_start, time_literal
 from lanewise.functions.numeric import finite_or_null
-from lanewise.operators.readings import along_slots, having, slot_speeds
-from lanewise.scratch import materialize_counting
+from lanewise.operators.readings import having
+from lanewise.operators.slots import along_slots, slot_speeds
+from lanewise.scratch import materialize
 
 HORIZON_SLOTS = 3
 WEEK_SLOTS = 7 * DAY // SLOT
@@ -34,20 +35,11 @@ def speed_forecast(readings: DataFrame, forecast_from: datetime) -> DataFrame:
 
     Each row has the speed in its slot, the `prediction`, and the speed that really followed.
     """
-    features = _features()
+    features = {name: _clipped(feature) for name, feature in _features().items()}
+    examples = materialize(having(_history(readings), "speed_later")).withColumns(features)
     first_slot = slot_number(time_literal(forecast_from))
-    is_training = F.col("slot") + HORIZON_SLOTS < first_slot
-    examples, n_training = materialize_counting(
-        having(_history(readings), "speed_later").select(
-            "report_id",
-            "slot",
-            "speed",
-            "speed_later",
-            *(_clipped(feature).alias(name) for name, feature in features.items()),
-        ),
-        is_training,
-    )
-    change = _learn_change(examples.where(is_training), list(features)) if n_training else 0.0
+    training = examples.where(F.col("slot") + HORIZON_SLOTS < first_slot)
+    change = 0.0 if training.isEmpty() else _learn_change(training, list(features))
     prediction = F.greatest(F.col("speed") + change, F.lit(0.0))
     return examples.where(F.col("slot") >= first_slot).select(
         "report_id",

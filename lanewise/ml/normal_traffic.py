@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import SLOT, day_of, duration, interval_start, slot_number
+from lanewise.functions.clock import MINUTE, SLOT, day_of, duration, interval_start, slot_number
 from lanewise.operators.network import segment_points
-from lanewise.operators.readings import (
-    along_slots,
-    having,
-    implied_metres,
-    with_speed,
-    with_travel_time,
-)
+from lanewise.operators.readings import having, implied_metres, with_speed, with_travel_time
+from lanewise.operators.slots import along_slots
 from lanewise.operators.summaries import MEASURES
 from lanewise.schemas import TIME
 from lanewise.scratch import materialize
@@ -86,14 +81,17 @@ def learn_normal_traffic(readings: DataFrame) -> DataFrame:
     is thus normal, and an incident that happens to be in the archive is not. A band that was seen
     on one day only tells nothing about that and is left out.
     """
+    slots_seen = F.expr(f"bit_or(shiftleft(1, int(minute(measured_at) div {SLOT // MINUTE})))")
     return (
-        slot_evidence(readings)
-        .groupBy("report_id", _band().alias("band"), day_of("slot_start").alias("day"))
+        having(with_speed(with_travel_time(readings)), "report_id")
+        .groupBy("report_id", interval_start("measured_at", 30 * MINUTE).alias("slot_start"))
         .agg(
-            F.count("*").alias("n_slots"),
-            F.avg(F.col("speed_sum") / F.col("n")).alias("speed"),
-            F.avg(F.col("metres_sum") / F.col("n")).alias("metres"),
+            F.bit_count(slots_seen).alias("n_slots"),
+            F.avg("avg_speed").alias("speed"),
+            F.avg(implied_metres()).alias("metres"),
         )
+        .withColumn("band", _band())
+        .repartition("report_id")
         .groupBy("report_id", "band")
         .agg(
             F.count("*").alias("n_days"),

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.least_squares import fitted_plane, moments
@@ -17,15 +17,17 @@ from lanewise.sinks.table import Table
 # The features, and their weights in the label that the model is trained on.
 LABEL_WEIGHTS = {"avg_measured_time": 3.55, "avg_speed": 6.22}
 FEATURES = tuple(LABEL_WEIGHTS)
+TERMS = ("intercept", *FEATURES)
 DECIMALS = 6
 
-COEFFICIENTS = {"term": "string", "estimate": "double", "n": "bigint"}
+SAVED_MODEL = {**dict.fromkeys(TERMS, "double"), "n": "bigint", "is_unique": "boolean"}
 
 
 def labelled(points: DataFrame) -> DataFrame:
     """Add the `features` vector and the `label` to rows with the two feature columns."""
     time, speed = (weight * F.col(feature) for feature, weight in LABEL_WEIGHTS.items())
-    return _with_features(points).withColumn("label", time + speed)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    return assembler.transform(points).withColumn("label", time + speed)
 
 
 def preview(points: DataFrame, rows: int = 10) -> DataFrame:
@@ -42,64 +44,74 @@ def preview(points: DataFrame, rows: int = 10) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReadingModel:
-    """A fitted regression with its report of `COEFFICIENTS`.
+    """The weights of the `TERMS`, fitted to `n` points.
 
-    The estimates are null if the points didn't determine them. Without any points there is no
-    regression either, and all predictions are null.
+    Points on one straight line fit many planes, of which this is then one. Without any points the
+    weights are None, and so are all predictions.
     """
 
-    regression: LinearRegressionModel | None
-    coefficients: DataFrame
+    weights: tuple[float | None, ...] = (None,) * len(TERMS)
+    n: int = 0
+    is_unique: bool = False
 
     @classmethod
     def fit(cls, points: DataFrame) -> ReadingModel:
-        """Unpenalised least squares with an intercept, over rows with finite features."""
+        """Unpenalised least squares with an intercept, over rows with finite features.
+
+        The solver sums squares, in which one wild reading drowns the digits of all others. The
+        residuals are small, so fitting these and adding the result wins the digits back.
+        """
+        if points.isEmpty():
+            return cls()
         training = labelled(points)
-        n, plane = training.agg(*moments(*FEATURES, "label")).select("n", fitted_plane()).first()
-        regression = LinearRegression(solver="normal").fit(training) if n else None
-        estimates = [None] * 3
-        if plane is not None:
-            fitted = [*regression.coefficients.toArray().tolist(), regression.intercept]
-            estimates = [round(value, DECIMALS) + 0.0 for value in fitted]
-        terms = [
-            F.struct(F.lit(term).alias("term"), F.lit(value).cast("double").alias("estimate"))
-            for term, value in zip((*FEATURES, "intercept"), estimates)
-        ]
-        one_row = points.sparkSession.range(0, 1, numPartitions=1)
-        report = one_row.select(F.inline(F.array(*terms)), F.lit(n).cast("bigint").alias("n"))
-        return cls(regression, report)
+        regression = LinearRegression(solver="normal").fit(training)
+        rough = cls((regression.intercept, *regression.coefficients.toArray().tolist()))
+        n, correction = (
+            training.withColumn("residual", F.col("label") - rough._value())
+            .agg(*moments(*FEATURES, "residual"))
+            .select("n", fitted_plane())
+            .first()
+        )
+        if correction is None:
+            return cls(rough.weights, n)
+        return cls(tuple(map(sum, zip(rough.weights, correction))), n, is_unique=True)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReadingModel:
         if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"no complete model in {folder}")
-        report = _report_table(spark, folder).read()
-        has_points = report.first().n > 0
-        return cls(LinearRegressionModel.load(f"{folder}/model") if has_points else None, report)
+        *weights, n, is_unique = _model_table(spark, folder).read().first()
+        return cls(tuple(weights), n, is_unique)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return _report_table(spark, folder).is_filled()
+        return _model_table(spark, folder).is_filled()
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the one-row table `model`, with the weights at full precision."""
+        _model_table(spark, folder).overwrite(self._as_row(spark))
 
-    def save(self, folder: str) -> None:
-        """Write `model` and then `coefficients`, whose presence says that the save was finished."""
-        if self.regression is not None:
-            self.regression.write().overwrite().save(f"{folder}/model")
-        _report_table(self.coefficients.sparkSession, folder).overwrite(self.coefficients)
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """Rows of (`term`, `estimate`, `n`). The estimates are null unless the fit is unique."""
+        terms = self._as_row(spark).unpivot(["n", "is_unique"], list(TERMS), "term", "weight")
+        estimate = F.when(F.col("is_unique"), F.round("weight", DECIMALS))
+        return terms.select("term", estimate.alias("estimate"), "n")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to a batch or a stream; it is null unless both features are finite."""
-        if self.regression is None:
-            return rows.withColumn("prediction", F.lit(None).cast("double"))
-        prediction = F.when(is_finite(*FEATURES), F.round("prediction", DECIMALS))
-        scored = self.regression.transform(_with_features(rows))
-        return scored.select(*rows.columns, prediction.alias("prediction"))
+        prediction = F.when(is_finite(*FEATURES), F.round(self._value(), DECIMALS))
+        return rows.withColumn("prediction", prediction)
 
+    def _value(self) -> Column:
+        """The model as column arithmetic, which spares building a vector for every row."""
+        intercept, *slopes = (F.lit(weight).cast("double") for weight in self.weights)
+        return sum(slope * F.col(feature) for slope, feature in zip(slopes, FEATURES)) + intercept
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    return assembler.transform(rows)
+    def _as_row(self, spark: SparkSession) -> DataFrame:
+        values = zip((*self.weights, self.n, self.is_unique), SAVED_MODEL.values())
+        row = (F.lit(value).cast(kind) for value, kind in values)
+        return spark.range(0, 1, numPartitions=1).select(*row).toDF(*SAVED_MODEL)
 
 
-def _report_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/coefficients", COEFFICIENTS)
+def _model_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/model", SAVED_MODEL)

@@ -28,13 +28,26 @@ def feeding(upstream: DataFrame, downstream: DataFrame, *same: str) -> DataFrame
 
     The result has `upstream_id`, `downstream_id` and both sides' further columns, of which those
     named in `same` must be equal. Filter the sides first, so that only couples that matter form.
+
+    Turns are found between points before any segment is looked at. Otherwise a crowd of segments
+    with the same placeholder coordinates would all be paired, only to be dropped as U-turns.
     """
-    into = {"report_id": "upstream_id", "src": "_before", "dst": "_junction"}
-    onward = {"report_id": "downstream_id", "src": "_junction", "dst": "_after"}
+    into, onward = ["_before", "_junction", *same], ["_junction", "_after", *same]
+    upstream = upstream.withColumnsRenamed(
+        {"report_id": "upstream_id", "src": "_before", "dst": "_junction"}
+    )
+    downstream = downstream.withColumnsRenamed(
+        {"report_id": "downstream_id", "src": "_junction", "dst": "_after"}
+    )
+    turns = (
+        upstream.select(*into)
+        .distinct()
+        .join(downstream.select(*onward).distinct(), ["_junction", *same])
+        .where(F.col("_before") != F.col("_after"))
+    )
     return (
-        upstream.withColumnsRenamed(into)
-        .join(downstream.withColumnsRenamed(onward), ["_junction", *same])
+        turns.join(upstream, into)
+        .join(downstream, onward)
         .where(F.col("upstream_id") != F.col("downstream_id"))
-        .where(F.col("_before") != F.col("_after"))
         .drop("_before", "_junction", "_after")
     )

@@ -1,11 +1,10 @@
-"""Which readings say something about traffic, and their five-minute series."""
+"""Which readings say something about traffic."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import SLOT, interval_start, slot_number
 from lanewise.functions.numeric import is_positive
 
 KMH_PER_METRE_PER_SECOND = 3.6
@@ -40,22 +39,3 @@ def mean_travel_times(readings: DataFrame) -> DataFrame:
     """Rows of (`report_id`, `seconds`)."""
     timed = with_travel_time(readings)
     return timed.groupBy("report_id").agg(F.avg("avg_measured_time").alias("seconds"))
-
-
-def slot_speeds(readings: DataFrame) -> DataFrame:
-    """Rows of (`report_id`, `slot`, `n`, `speed`, `vehicles`) for each slot with a speed."""
-    return (
-        having(with_speed(readings), "report_id")
-        .groupBy("report_id", interval_start("measured_at", SLOT).alias("slot"))
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("avg_speed").alias("speed"),
-            F.sum("vehicle_count").alias("vehicles"),
-        )
-        .withColumn("slot", slot_number("slot"))
-    )
-
-
-def along_slots() -> WindowSpec:
-    """One segment's slots in order: at most 288 rows a day, however many readings it sends."""
-    return Window.partitionBy("report_id").orderBy("slot")

@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.02
+HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join on `key` in which no task gets all rows of a hot key.
+
+    A lookup within Spark's broadcast limit is broadcast, and a larger one is joined with salt.
+    Hot keys are then sought in `rows`, or in `like` if that is a cheaper table with the same keys.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, hot_keys(rows if like is None else like, key))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer puts the size within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Keys that may hold `HOT_SHARE` of the rows or more; at most 1 / `HOT_SHARE` of them.
 
@@ -20,17 +37,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sample.freqItems([key], HOT_SHARE).first()[0]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join on `key` that spreads hot and null keys over all tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """A shuffled join that spreads the rows with a `hot` or null key over all tasks.
 
     Only the lookup rows of hot keys are repeated. The salt is a hash of the row, so a task that is
-    run again sends each row the same way. Spark still broadcasts a lookup that it finds small, and
-    splits a partition that a flood of identical rows makes too large.
+    run again sends each row the same way. Adaptive execution splits a partition that a flood of
+    identical rows makes too large.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    is_hot = F.col(key).isin(list(hot))
+    is_hot = F.col(key).isin(hot)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     any_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
     one_salt = F.when(is_hot | F.col(key).isNull(), any_salt).otherwise(0)

@@ -33,19 +33,23 @@ def runs_of_state(
         F.lit(None).cast(points.schema["at"].dataType).alias("next_at"),
     )
     is_long = F.col("n") >= min_length
-    local = _join_runs(single, key).where(F.col("at_edge") | is_long)
+    local = _join_runs(single, key, is_long).where(F.col("at_edge") | is_long)
     # An inner run is complete, and passes through in a part of its own.
     parted = local.withColumn("part", F.when(~F.col("at_edge"), F.col("first_at")))
-    return _join_runs(parted, key).where(is_long).drop("part", "at_edge")
+    return _join_runs(parted, key, is_long).where(is_long).drop("part", "at_edge")
 
 
-def _join_runs(runs: DataFrame, key: str) -> DataFrame:
-    """Join neighbouring runs of equal state within each key and `part`."""
+def _join_runs(runs: DataFrame, key: str, is_long: Column) -> DataFrame:
+    """Join neighbouring runs of equal state within each key and `part`.
+
+    A short run that has no neighbour to join, as most have not, is dropped before the grouping.
+    """
     timeline = Window.partitionBy(key, "part").orderBy("first_at")
     previous_at, following_at = F.lag("first_at").over(timeline), F.lead("first_at").over(timeline)
     marked = runs.withColumns(
         {
             "changes": ~F.col("state").eqNullSafe(F.lag("state").over(timeline)),
+            "goes_on": F.col("state").eqNullSafe(F.lead("state").over(timeline)),
             "at_edge": previous_at.isNull() | following_at.isNull(),
             "next_at": F.coalesce("next_at", following_at),
             # A run that knows its successor has been ended by it, even if that isn't here.
@@ -54,7 +58,8 @@ def _join_runs(runs: DataFrame, key: str) -> DataFrame:
     )
     number = F.count_if(F.col("changes") | F.col("after_end")).over(timeline)
     return (
-        marked.withColumn("run", number)
+        marked.where(~F.col("changes") | F.col("goes_on") | F.col("at_edge") | is_long)
+        .withColumn("run", number)
         .groupBy(key, "part", "run", "state")
         .agg(
             F.min("first_at").alias("first_at"),

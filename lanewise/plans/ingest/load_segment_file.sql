@@ -9,7 +9,8 @@ SELECT
     *,
     CASE
         WHEN report_id NOT IN (SELECT report_id FROM segments) THEN 'inserted'
-        WHEN report_id IN (SELECT report_id FROM (FROM segments EXCEPT FROM incoming)) THEN 'updated'
+        WHEN report_id IN (SELECT report_id FROM (FROM segments EXCEPT FROM incoming))
+            THEN 'updated'
         ELSE 'unchanged'
     END AS action
 FROM incoming

@@ -26,7 +26,8 @@ def regression_input_preview(spark: SparkSession, data: str) -> DataFrame:
 
 def fit_reading_regression(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The coefficients of the reading model, which is trained on the files and saved."""
-    return train(Tables(spark, data).reading_lines(), output or scratch_folder(spark)).coefficients
+    model = train(Tables(spark, data).reading_lines(), output or scratch_folder(spark))
+    return model.coefficients(spark)
 
 
 def score_archive_with_saved_model(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.analytics import network, speed_map, trips
+from lanewise.analytics import balance, network, speed_map, trips
 from lanewise.sources.tables import Tables
 
 
@@ -41,3 +41,15 @@ def origin_destination_estimate(spark: SparkSession, data: str) -> DataFrame:
     """Daily trips between cities that account for the vehicles counted at city limits."""
     tables = Tables(spark, data)
     return trips.origin_destination_estimate(tables.readings(), tables.segments())
+
+
+def tidal_flows(spark: SparkSession, data: str) -> DataFrame:
+    """Which way the traffic on each two-way road leans at each hour of the day."""
+    tables = Tables(spark, data)
+    return balance.tidal_flows(tables.readings(), tables.segments())
+
+
+def junction_balance(spark: SparkSession, data: str) -> DataFrame:
+    """Whether as many vehicles are counted leaving each junction as reaching it."""
+    tables = Tables(spark, data)
+    return balance.junction_balance(tables.readings(), tables.segments())

@@ -14,7 +14,8 @@ links AS MATERIALIZED (
     JOIN cells b ON b.report_id = touching.neighbour_id AND b.slot_start = a.slot_start
 ),
 reach AS (
-    SELECT cell AS origin, cell FROM cells WHERE cell NOT IN (SELECT cell FROM links WHERE other < cell)
+    SELECT cell AS origin, cell FROM cells
+    WHERE cell NOT IN (SELECT cell FROM links WHERE other < cell)
     UNION
     SELECT origin, other FROM reach JOIN links USING (cell)
 )

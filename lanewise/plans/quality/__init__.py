@@ -47,6 +47,11 @@ def speed_outliers(spark: SparkSession, data: str) -> DataFrame:
     return sensors.speed_outliers(Tables(spark, data).readings())
 
 
+def device_speed_bias(spark: SparkSession, data: str) -> DataFrame:
+    """How far each device's speeds lie from those of the other devices on its segment."""
+    return sensors.device_speed_bias(Tables(spark, data).readings())
+
+
 def approx_active_segments(spark: SparkSession, data: str) -> DataFrame:
     """About how many segments and devices reported in each hour, day and week."""
     return sketches.approx_active_segments(Tables(spark, data).readings())

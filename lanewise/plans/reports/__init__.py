@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.analytics import sketches, statistics
+from lanewise.analytics import history, sketches, statistics
 from lanewise.jobs.refresh import refresh_statistics
 from lanewise.jobs.report import run_report
 from lanewise.scratch import scratch_folder
@@ -48,6 +48,19 @@ def city_street_rollup(spark: SparkSession, data: str) -> DataFrame:
     return statistics.city_street_rollup(tables.readings(), tables.segments())
 
 
+def clamped_extremes(spark: SparkSession, data: str) -> DataFrame:
+    """Reported minima of 500 and maxima of 0 that no sensor measured, and what they hide."""
+    tables = Tables(spark, data)
+    return statistics.clamped_extremes(tables.readings(), tables.segments())
+
+
+def place_statistics_as_edited(spark: SparkSession, data: str) -> DataFrame:
+    """Streets and cities over the archive, with each reading where its segment was at the time."""
+    tables = Tables(spark, data)
+    register = tables.segments(), tables.segment_edits()
+    return history.place_statistics_as_edited(tables.readings(), *register)
+
+
 def refresh_place_statistics(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.scratch import materialize
 from lanewise.sinks.partitioning import by_column
 from lanewise.sinks.table import Table
-from lanewise.sources.formats import rejected
+from lanewise.sources.formats import if_rejected, rejected
 
 REJECTED_LINES = {"source": "string", **schemas.READING_LINES, "reason": "string"}
 
@@ -20,6 +23,16 @@ REJECTED_MESSAGES = {
 }
 
 
+def digest(
+    parsed: DataFrame, evidence: Iterable[str], key: Iterable[Column | str], *aggregates: Column
+) -> DataFrame:
+    """Parse once for a job and its quarantine: usable rows collapse by `key`, rejects stay single.
+
+    `evidence` names the columns that tell a rejected row from all others.
+    """
+    return materialize(parsed.groupBy(*key, "reason", *if_rejected(*evidence)).agg(*aggregates))
+
+
 def line_quarantine(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/quarantine", REJECTED_LINES)
 

@@ -6,21 +6,24 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import files
 from lanewise.schemas import Schema, ddl
-from lanewise.scratch import materialize
+from lanewise.scratch import materialize_observing
 from lanewise.sinks.partitioning import Partitioning
 
 
+class OutputFolderError(ValueError):
+    """The folder where a table is to be written holds something else."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A folder of Parquet files with a declared schema and one writer at a time.
 
-    Any Parquet reader can read the folder. Listing partitions, and so merging, needs partition
-    values that are integers.
+    Any Parquet reader can read the folder; bookkeeping is kept beside it, in `_tables`.
     """
 
     spark: SparkSession
@@ -29,7 +32,18 @@ class Table:
     partitioning: Partitioning | None = None
 
     def create(self) -> None:
-        """Make the table, without rows, unless it is there already."""
+        """Make the table, without rows, unless it is there already. Every write starts here.
+
+        A folder with other data is refused, so that only a table's own rows are ever replaced.
+        """
+        layout = self.partitioning.name if self.partitioning else "nothing"
+        recorded = self._note("layout")
+        if recorded is None:
+            if not files.is_empty(self.spark, self.path):
+                raise OutputFolderError(f"{self.path} holds files that no lanewise job wrote")
+            self._write_note("layout", layout)
+        elif recorded != layout:
+            raise OutputFolderError(f"{self.path} is partitioned by {recorded}, not by {layout}")
         files.make_folder(self.spark, self.path)
 
     def is_filled(self) -> bool:
@@ -40,18 +54,15 @@ class Table:
         """All rows, or those of some partitions, whose folders are then the only ones listed."""
         folders = [self.path] if partitions is None else map(self._folder, partitions)
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(ddl(self.schema))
         if not present:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*present).select(*self.schema)
+            nulls = (f"NULL AS `{name}`" for name in self.schema)
+            return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*(f"`{name}`" for name in self.schema))
 
     def partitions(self) -> list[int]:
-        """The partitions that the table has now."""
-        found = [name.split("=") for name in files.child_names(self.spark, self.path) if "=" in name]
-        for name, _ in found:
-            if name != self.partitioning.name:
-                raise ValueError(f"{self.path} is cut by {name}, not by {self.partitioning.name}")
-        return sorted(int(value) for _, value in found)
+        """The partitions that the table has now, if they are numbered."""
+        return files.numbers_in(self.spark, self.path, f"{self.partitioning.name}=")
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong in."""
@@ -78,32 +89,34 @@ class Table:
 
     def replace_partition(self, partition: int, rows: DataFrame) -> None:
         """Make `rows`, even if there are none, the content of one partition."""
+        self.create()
         name = self.partitioning.name
         stored = self._conform(rows.withColumn(name, F.lit(partition))).drop(name)
         stored.write.mode("overwrite").parquet(self._folder(partition))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that `rows` belong in, and empty the rest of `partitions`."""
-        writer = self._writer(rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        written = Observation()
+        writer = self._writer(rows.observe(written, self._touched()) if partitions else rows)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if partitions:
-            for partition in set(partitions) - set(self.partitions_of(rows)):
-                self.replace_partition(partition, rows.limit(0))
+            for partition in set(partitions) - set(written.get["touched"]):
+                self.replace_partition(partition, self.read([]))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks. Doing so again adds nothing."""
         rows, touched = self._reach(rows.select(*self.schema).distinct())
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.schema]
+        same = F.expr(" AND ".join(f"new.`{name}` <=> stored.`{name}`" for name in self.schema))
         missing = rows.alias("new").join(self.read(touched).alias("stored"), same, "left_anti")
         self._writer(self.cluster(missing)).mode("append").parquet(self.path)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], step: int | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows with the same non-null key."""
 
         def newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(key), "left_anti").unionByName(changes)
 
-        return self.merge(rows.select(*self.schema), newer)
+        return self.merge(rows.select(*self.schema), newer, step)
 
     def accumulate(
         self,
@@ -143,13 +156,20 @@ class Table:
         They are staged in full before the table is touched, so a rewrite that is cut off is
         finished by the next one. A rewrite that repeats the `step` of the last one takes the
         staged rows instead of applying `change` twice, which makes adding to totals exactly-once.
+        A table's first step, often a whole backlog, has nothing to lose and is written directly.
         """
+        self.create()
         self.recover()
         label = uuid.uuid4().hex if step is None else str(step)
+        if step is not None and files.is_empty(self.spark, self.path):
+            self._write_note("first", label)
+        if self._note("first") == label:
+            self.replace_partitions(self.cluster(change(self.read([]))))
+            return self.read()
         if self._note("staged") != label:
             changed = self.cluster(change(self.read(partitions)))
-            self._conform(changed).write.mode("overwrite").parquet(self._staging("rows"))
-            files.write_note(self.spark, self._staging("staged"), label)
+            self._conform(changed).write.mode("overwrite").parquet(self._beside("rows"))
+            self._write_note("staged", label)
         return self._publish(label, partitions)
 
     def recover(self) -> None:
@@ -159,25 +179,28 @@ class Table:
             self._publish(staged, ())
 
     def _publish(self, label: str, partitions: Collection[int]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self._staging("rows"))
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(self._beside("rows"))
         self.replace_partitions(rows, partitions)
-        files.write_note(self.spark, self._staging("published"), label)
+        self._write_note("published", label)
         return rows
 
     def _reach(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """`rows`, safe to read again, and the stored partitions that they belong in."""
+        """`rows`, safe to read again, and the partitions in which they may meet stored rows."""
         self.recover()
-        stored = set(self.partitions())
-        if not stored:
+        if files.is_empty(self.spark, self.path):
             return rows, []
-        rows = materialize(rows)
-        return rows, [partition for partition in self.partitions_of(rows) if partition in stored]
+        rows, observed = materialize_observing(rows, self._touched())
+        return rows, sorted(observed["touched"])
+
+    def _touched(self) -> Column:
+        return F.collect_set(self.partitioning.value).alias("touched")
 
     def _conform(self, rows: DataFrame, *more: str) -> DataFrame:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         return rows.selectExpr(*casts, *(name for name in more if name not in self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.create()
         if self.partitioning is None:
             return self._conform(rows).write
         name = self.partitioning.name
@@ -187,9 +210,12 @@ class Table:
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"
 
-    def _staging(self, name: str) -> str:
-        # Readers of the table skip folders whose name starts with an underscore.
-        return f"{self.path}/_staging/{name}"
+    def _beside(self, item: str) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_tables/{name}.{item}"
+
+    def _note(self, item: str) -> str | None:
+        return files.read_note(self.spark, self._beside(item))
 
-    def _note(self, name: str) -> str | None:
-        return files.read_note(self.spark, self._staging(name))
+    def _write_note(self, item: str, text: str) -> None:
+        files.write_note(self.spark, self._beside(item), text)

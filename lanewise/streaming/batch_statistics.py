@@ -32,11 +32,10 @@ from lanewise.operators.summaries import (
     summary_of_summaries,
 )
 from lanewise.schemas import TIME, Schema
-from lanewise.scratch import materialize
-from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine
+from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine, digest
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import COUNTED_READING, if_rejected, parse_messages, usable
-from lanewise.streaming.job import BATCH_SECONDS, StreamJob
+from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob, current
 
 MEANS = [f"{measure}_avg" for measure in MEASURES]
 EXTREMES = [f"{measure}_{stat}" for stat in ("min", "max") for measure in MEASURES]
@@ -45,7 +44,7 @@ RESULT_COLUMNS = {
     "count": {"n": "bigint"},
     "aggregated": dict.fromkeys(MEANS, "double"),
     "folded": dict.fromkeys(EXTREMES, "double"),
-    "combined": {**dict.fromkeys(("scope", "name", "measure", "stat"), "string"), "value": "double"},
+    "combined": dict.fromkeys(("scope", "name", "measure", "stat"), "string") | {"value": "double"},
 }
 
 
@@ -78,7 +77,7 @@ class BatchStatistics(StreamJob):
 
     batch_column: ClassVar[str] = "batch_start"
 
-    segments: DataFrame
+    segments: Lookup
     batch_seconds: int = BATCH_SECONDS
     convention: Convention = STREAM_REPORT
 
@@ -96,7 +95,7 @@ class BatchStatistics(StreamJob):
     def result_rows(self, summaries: DataFrame) -> dict[str, DataFrame]:
         """For each result table, rows that have its columns."""
         place = (self.batch_column, "scope", "name")
-        stats = summaries.select(*place, "n", *statistics(self.convention))
+        stats = self._statistics(summaries)
         overall, places = stats.where("scope = 'all'"), stats.where("scope != 'all'")
         return {
             **dict.fromkeys(("count", "aggregated", "folded"), overall),
@@ -109,28 +108,18 @@ class BatchStatistics(StreamJob):
         fields = (self.batch_column, "report_id", *MEASURES.values(), "reason")
         return self.parse(messages).select(*fields, *if_rejected(*MESSAGE_EVIDENCE))
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        # In a single pass, usable messages collapse by segment and rejected ones stay single.
-        digest = materialize(
-            batch.where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0))
-            .groupBy(self.batch_column, "report_id", "reason", *MESSAGE_EVIDENCE)
-            .agg(*summary_of_readings())
-        )
-        changes = batch_summaries(usable(digest), self.segments, self.batch_column)
-        summaries = self.batch_table(
-            "summaries", {"scope": "string", "name": "string", **SUMMARY, "epoch": "bigint"}
-        )
-        rewritten = summaries.accumulate(
-            changes.withColumn("epoch", F.lit(epoch)),
-            [self.batch_column, "scope", "name"],
-            [*summary_of_summaries(), F.max("epoch").alias("epoch")],
-            epoch,
-        )
-        run_together(
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
+        counted = batch.where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0))
+        key = [self.batch_column, "report_id"]
+        per_segment = digest(counted, MESSAGE_EVIDENCE, key, *summary_of_readings())
+        summaries, _ = run_together(
             self.spark,
-            partial(MessageQuarantine(self.spark, self.output).add, digest, epoch),
-            partial(self.publish, rewritten, epoch),
+            partial(self._add_to_summaries, usable(per_segment), epoch),
+            partial(MessageQuarantine(self.spark, self.output).add, per_segment, epoch),
         )
+        self.publish(summaries, epoch)
+        changed = self._statistics(summaries.where(F.col("epoch") == epoch))
+        return changed.orderBy(F.desc(self.batch_column), "scope", F.desc("count_max"), "name")
 
     def publish(self, summaries: DataFrame, epoch: int) -> None:
         """Derive the result tables' partitions from the rewritten partitions of the summaries."""
@@ -141,7 +130,7 @@ class BatchStatistics(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        """The four tables as rows of (`batch_start`, `scope`, `name`, `measure`, `stat`, `value`)."""
+        """All four tables in the shape of `combined`; the other three have the scope `all`."""
         stored = {name: table.read() for name, table in self.result_tables().items()}
         overall = (self.batch_column, F.lit("all").alias("scope"), F.lit("").alias("name"))
         count = stored["count"].withColumnRenamed("n", "pairs_n")
@@ -152,6 +141,20 @@ class BatchStatistics(StreamJob):
             .unionByName(stored["combined"])
         )
 
+    def _add_to_summaries(self, per_segment: DataFrame, epoch: int) -> DataFrame:
+        changes = batch_summaries(per_segment, current(self.segments), self.batch_column)
+        columns = {"scope": "string", "name": "string", **SUMMARY, "epoch": "bigint"}
+        return self.batch_table("summaries", columns).accumulate(
+            changes.withColumn("epoch", F.lit(epoch)),
+            [self.batch_column, "scope", "name"],
+            [*summary_of_summaries(), F.max("epoch").alias("epoch")],
+            epoch,
+        )
+
+    def _statistics(self, summaries: DataFrame) -> DataFrame:
+        labels = (self.batch_column, "scope", "name", "n")
+        return summaries.select(*labels, *statistics(self.convention))
+
 
 @dataclass
 class FileStatistics(BatchStatistics):

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.concurrency import run_together
 from lanewise.functions.clock import SLOT, interval_start, seconds_between
 from lanewise.functions.fields import as_time
 from lanewise.schemas import READINGS, TIME
@@ -21,7 +22,7 @@ from lanewise.sources.formats import (
     parse_messages,
     usable,
 )
-from lanewise.streaming.job import StreamJob, each
+from lanewise.streaming.job import Lookup, StreamJob, current, each
 
 FATES = ("undecodable", "malformed", "no_vehicles", "unmatched", "used")
 _COUNTS = ("n", *(f"n_{fate}" for fate in FATES))
@@ -45,10 +46,14 @@ class LandReadings(StreamJob):
         parsed = parse_messages(messages, WHOLE_READING)
         return parsed.select(*READINGS, "reason", *if_rejected(*MESSAGE_EVIDENCE))
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         with cached(batch):
-            MessageQuarantine(self.spark, self.output).add(batch, epoch)
-            self._readings().append_new(usable(batch))
+            run_together(
+                self.spark,
+                lambda: self._readings().append_new(usable(batch)),
+                lambda: MessageQuarantine(self.spark, self.output).add(batch, epoch),
+            )
+        return usable(batch).select(*READINGS)
 
     def result(self) -> DataFrame:
         return self._readings().read()
@@ -65,7 +70,7 @@ class FeedHealth(StreamJob):
     way from measurement to arrival among the used ones; a fast device clock makes it negative.
     """
 
-    segments: DataFrame
+    segments: Lookup
     window_seconds: int = SLOT
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -82,23 +87,23 @@ class FeedHealth(StreamJob):
             seconds_between("measured_at", "arrived_at").alias("lag"),
         )
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         key = ["topic_partition", "window_start"]
-        known = self.segments.select("report_id", F.lit("used").alias("if_sound")).distinct()
+        known = current(self.segments).select("report_id", F.lit("used").alias("if_sound"))
         fate = F.coalesce("fate", "if_sound", F.lit("unmatched"))
         changes = (
             batch.groupBy(*key, "report_id", "fate")
             .agg(F.count("*").alias("n"), F.max("lag").cast("double").alias("lag"))
-            .join(known, "report_id", "left")
+            .join(known.distinct(), "report_id", "left")
             .select(
                 *key,
                 "n",
-                *(F.when(fate == name, F.col("n")).otherwise(0).alias(f"n_{name}") for name in FATES),
+                *(F.when(fate == one, F.col("n")).otherwise(0).alias(f"n_{one}") for one in FATES),
                 F.when(fate == "used", F.col("lag")).alias("lag_max_seconds"),
             )
         )
         totals = [*each(F.sum, *_COUNTS), *each(F.max, "lag_max_seconds")]
-        self._health().accumulate(changes, key, totals, epoch)
+        return self._health().accumulate(changes, key, totals, epoch)
 
     def result(self) -> DataFrame:
         return self._health().read()

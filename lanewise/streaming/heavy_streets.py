@@ -16,7 +16,7 @@ from lanewise.operators.places import segments_by, street_name, total_over_copie
 from lanewise.scratch import materialize_observing
 from lanewise.sinks.partitioning import as_a_whole
 from lanewise.sinks.table import Table
-from lanewise.streaming.job import StreamJob, each
+from lanewise.streaming.job import Lookup, StreamJob, current, each
 from lanewise.streaming.places import counted_readings
 
 # The row without a street holds the vehicles that the counters have forgotten.
@@ -27,7 +27,7 @@ COUNTERS = {"street": "string", "vehicles": "bigint"}
 class HeavyStreets(StreamJob):
     """Reports every street with at least `share` of the vehicles, and maybe some just below it."""
 
-    segments: DataFrame
+    segments: Lookup
     share: float = 0.01
     counters: int = 1000
 
@@ -38,15 +38,16 @@ class HeavyStreets(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return counted_readings(messages).select("report_id", "vehicle_count")
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         volumes = (
             batch.groupBy("report_id")
             .agg(F.sum("vehicle_count").alias("vehicles"))
-            .join(segments_by(self.segments, street=street_name()), "report_id")
+            .join(segments_by(current(self.segments), street=street_name()), "report_id")
             .groupBy("street")
             .agg(*each(total_over_copies, "vehicles"))
         )
         self._summary().merge(volumes, self._add_and_trim, epoch)
+        return self.result()
 
     def result(self) -> DataFrame:
         summary = self._summary().read()

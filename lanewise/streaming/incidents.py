@@ -22,7 +22,7 @@ from lanewise.operators.summaries import MEASURES
 from lanewise.scratch import materialize_observing
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import TIMED_READING, parse_messages, usable
-from lanewise.streaming.job import StreamJob, each
+from lanewise.streaming.job import Lookup, StreamJob, current, each
 
 
 @dataclass
@@ -34,7 +34,7 @@ class IncidentDetection(StreamJob):
     """
 
     archive: DataFrame
-    segments: DataFrame
+    segments: Lookup
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         if not self._normal().is_filled():
@@ -42,7 +42,7 @@ class IncidentDetection(StreamJob):
         readings = usable(parse_messages(messages, TIMED_READING.allowing(status=as_text)))
         return readings.select("report_id", "measured_at", "status", *MEASURES.values())
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         evidence = self.table_by_time("evidence", SLOT_EVIDENCE, "slot_start")
         slowdowns = self.slowdowns()
         period = slowdowns.partitioning.value
@@ -52,7 +52,7 @@ class IncidentDetection(StreamJob):
             slot_evidence(batch).withColumn("ended_at", reach), F.min(period).alias("first_period")
         )
         if observed["first_period"] is None:
-            return
+            return slowdowns.read([])
         totals = each(F.sum, "n", "n_flagged", "speed_sum", "metres_sum")
         totals += [*each(F.min, "least_print"), *each(F.max, "greatest_print")]
         evidence.accumulate(new.drop("ended_at"), ["report_id", "slot_start"], totals, epoch)
@@ -60,21 +60,20 @@ class IncidentDetection(StreamJob):
         def judged_again(stored: DataFrame) -> DataFrame:
             starts = stored.select("started_at").union(new.select("slot_start")).toDF("slot_start")
             recent = evidence.read(evidence.partitions_from(starts))
-            judged = judge_slowdowns(recent, self._normal().read(), self.segments)
+            judged = judge_slowdowns(recent, self._normal().read(), current(self.segments))
             return judged.where(period >= observed["first_period"])
 
-        slowdowns.rewrite(slowdowns.partitions_from(new), judged_again, epoch)
+        return slowdowns.rewrite(slowdowns.partitions_from(new), judged_again, epoch)
 
     def result(self) -> DataFrame:
         """The slowdowns judged to be incidents, with where their segment starts."""
-        places = self.segments.groupBy("report_id").agg(
-            F.max(F.struct(F.col("city1").alias("city"), F.col("street1").alias("street")))
-        )
+        place = F.struct(F.col("city1").alias("city"), F.col("street1").alias("street"))
+        places = current(self.segments).groupBy("report_id").agg(F.max(place).alias("place"))
         return (
             self.slowdowns()
             .read()
             .where(F.col("verdict") == "incident")
-            .join(places.toDF("report_id", "place"), "report_id", "left")
+            .join(places, "report_id", "left")
             .select("*", "place.*")
             .drop("verdict", "place")
         )

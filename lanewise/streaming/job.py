@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from lanewise.sinks.table import Table
 # The length of the batches that statistics are reported for, by time of arrival.
 BATCH_SECONDS = 10
 
+# What a job joins its messages with: a table, or a function that reads one for each micro-batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass
 class StreamJob(ABC):
@@ -40,20 +44,28 @@ class StreamJob(ABC):
         """Do what must precede the first message, and give the streaming part of the plan."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        """Apply one micro-batch. After a failure Spark delivers the same one again."""
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Apply one micro-batch, and return rows that show its effect.
+
+        After a failure Spark delivers the same micro-batch again, under the same `epoch`.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has found so far."""
 
-    def start(self, messages: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
-        """Run a micro-batch at that interval, or without one, until the backlog is done."""
+    def start(
+        self, messages: DataFrame, every_seconds: int | None = None, show: int = 0
+    ) -> StreamingQuery:
+        """Run a micro-batch at that interval, or without one, until the backlog is done.
+
+        After each, up to `show` of the rows that it wrote are printed.
+        """
         writer = (
             self.prepare(messages)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self._write_and_tidy)
+            .foreachBatch(partial(self._apply, show=show))
         )
         if every_seconds is None:
             return writer.trigger(availableNow=True).start()
@@ -74,9 +86,15 @@ class StreamJob(ABC):
     def table_by_key(self, name: str, schema: Schema, key: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}", schema, by_hash(key, self.buckets))
 
-    def _write_and_tidy(self, batch: DataFrame, epoch: int) -> None:
+    def _apply(self, batch: DataFrame, epoch: int, show: int) -> None:
         with scratch_scope():
-            self.write(batch, epoch)
+            written = self.write(batch, epoch)
+            if show:
+                written.show(show)
+
+
+def current(lookup: Lookup) -> DataFrame:
+    return lookup() if callable(lookup) else lookup
 
 
 def each(aggregate: Callable[[str], Column], *names: str) -> list[Column]:

@@ -7,6 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from lanewise.concurrency import run_together
 from lanewise.functions.clock import HOUR, interval_start
 from lanewise.functions.fields import as_integer
 from lanewise.jobs.learning import train
@@ -55,10 +56,14 @@ class TrainAndScore(StreamJob):
         fields = ("topic_partition", "msg_offset", *FEATURES, "reason", *if_rejected("payload"))
         return self.model().score(parse_messages(messages, SCORED_READING).select(*fields))
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         with cached(batch):
-            self._scores().replace_partition(epoch, usable(batch))
-            MessageQuarantine(self.spark, self.output).add(batch, epoch)
+            run_together(
+                self.spark,
+                lambda: self._scores().replace_partition(epoch, usable(batch)),
+                lambda: MessageQuarantine(self.spark, self.output).add(batch, epoch),
+            )
+        return self._scores().read([epoch])
 
     def result(self) -> DataFrame:
         return self._scores().read().drop("epoch")
@@ -81,8 +86,8 @@ class RegressionRefit(StreamJob):
         hour = interval_start("arrived_at", HOUR).alias("hour_start")
         return with_vehicles(usable(parsed)).groupBy(hour).agg(*count_moments())
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        self._models().overwrite(model_versions(batch))
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
+        return self._models().overwrite(model_versions(batch))
 
     def result(self) -> DataFrame:
         return self._models().read()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start
+from lanewise.analytics.statistics import place_summaries
+from lanewise.concurrency import run_together
+from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start, slot_number, slot_start
 from lanewise.operators.ordering import row_numbers
 from lanewise.operators.places import (
     city_name,
@@ -29,8 +30,7 @@ from lanewise.operators.summaries import (
 )
 from lanewise.operators.timelines import as_of
 from lanewise.schemas import TIME
-from lanewise.scratch import cached
-from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine
+from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine, digest
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
     COUNTED_READING,
@@ -39,7 +39,7 @@ from lanewise.sources.formats import (
     parse_messages,
     usable,
 )
-from lanewise.streaming.job import BATCH_SECONDS, StreamJob, each
+from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob, current, each
 
 _PLACE = {"scope": "string", "name": "string"}
 
@@ -73,21 +73,22 @@ def counted_readings(messages: DataFrame) -> DataFrame:
 class BusiestPlaces(StreamJob):
     """Table `rankings`: in each batch, all streets and all cities by greatest vehicle count."""
 
-    segments: DataFrame
+    segments: Lookup
     batch_seconds: int = BATCH_SECONDS
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         batch = interval_start("arrived_at", self.batch_seconds).alias("batch_start")
         return counted_readings(messages).select(batch, "report_id", "vehicle_count")
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         peaks = (
             batch.groupBy("batch_start", "report_id")
             .agg(F.max("vehicle_count").alias("count_max"))
-            .join(segment_places(self.segments), "report_id")
+            .join(segment_places(current(self.segments)), "report_id")
             .select("batch_start", *_PLACE, "count_max")
         )
-        self._rankings().merge(peaks, _rerank, epoch)
+        rankings = self._rankings().merge(peaks, _rerank, epoch)
+        return rankings.orderBy(F.desc("batch_start"), "rank", "scope")
 
     def result(self) -> DataFrame:
         return self._rankings().read()
@@ -106,23 +107,20 @@ def _rerank(stored: DataFrame, peaks: DataFrame) -> DataFrame:
 class RunningPlaceStatistics(StreamJob):
     """Table `summaries`: street and city statistics over everything since the stream began."""
 
-    segments: DataFrame
+    segments: Lookup
     convention: Convention = REPORT
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return counted_readings(messages).select("report_id", "arrived_at", *MEASURES.values())
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         latest = each(F.max, "last_arrived_at")
-        changes = (
-            batch.groupBy("report_id")
-            .agg(*summary_of_readings(), F.max("arrived_at").alias("last_arrived_at"))
-            .join(segment_places(self.segments), "report_id")
-            .groupBy(*_PLACE)
-            .agg(*summary_of_summaries("copies"), *latest)
+        per_segment = batch.groupBy("report_id").agg(
+            *summary_of_readings(), F.max("arrived_at").alias("last_arrived_at")
         )
+        changes = place_summaries(per_segment, current(self.segments), *latest)
         totals = [*summary_of_summaries(), *latest]
-        self._summaries().accumulate(changes, list(_PLACE), totals, epoch)
+        return self._summaries().accumulate(changes, list(_PLACE), totals, epoch)
 
     def result(self) -> DataFrame:
         summaries = self._summaries().read()
@@ -140,7 +138,7 @@ class SlidingStreetSpeeds(StreamJob):
     device clock make everyone else late. Late and malformed messages go to `quarantine`.
     """
 
-    segments: DataFrame
+    segments: Lookup
     window_slots: int = 3
     max_delay_seconds: int = 30 * MINUTE
 
@@ -151,32 +149,39 @@ class SlidingStreetSpeeds(StreamJob):
         parsed = parse_messages(messages, TIMED_READING).withColumn("reason", reason)
         return parsed.select(*fields, *if_rejected(*MESSAGE_EVIDENCE))
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        totals = ("n", "vehicles", "speed_mass")
-        speed = (F.sum("speed_mass") / F.sum("vehicles")).alias("speed_weighted")
-        window = F.window("slot", f"{self.window_slots * SLOT} seconds", f"{SLOT} seconds")
-        with cached(batch):
-            MessageQuarantine(self.spark, self.output).add(batch, epoch)
-            # Only the totals per street and slot are copied into the overlapping windows.
-            changes = (
-                with_vehicles(usable(batch))
-                .groupBy("report_id", interval_start("measured_at", SLOT).alias("slot"))
-                .agg(
-                    F.count("*").alias("n"),
-                    F.sum("vehicle_count").alias("vehicles"),
-                    F.sum(F.col("avg_speed") * F.col("vehicle_count")).alias("speed_mass"),
-                )
-                .join(segment_streets(self.segments), "report_id")
-                .groupBy("slot", "city", "street")
-                .agg(*each(total_over_copies, *totals))
-                .select(window.start.alias("window_start"), "city", "street", *totals)
-            )
-            key = ["window_start", "city", "street"]
-            self._windows().accumulate(changes, key, [*each(F.sum, *totals), speed], epoch)
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
+        per_segment = digest(
+            batch.where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0)),
+            MESSAGE_EVIDENCE,
+            ["report_id", slot_number("measured_at").alias("slot")],
+            F.count("*").alias("n"),
+            F.sum("vehicle_count").alias("vehicles"),
+            F.sum(F.col("avg_speed") * F.col("vehicle_count")).alias("speed_mass"),
+        )
+        windows, _ = run_together(
+            self.spark,
+            lambda: self._add_to_windows(usable(per_segment), epoch),
+            lambda: MessageQuarantine(self.spark, self.output).add(per_segment, epoch),
+        )
+        return windows
 
     def result(self) -> DataFrame:
         return self._windows().read().drop("speed_mass")
 
+    def _add_to_windows(self, per_segment: DataFrame, epoch: int) -> DataFrame:
+        """Only the totals per street and slot are copied into the overlapping windows."""
+        totals = ("n", "vehicles", "speed_mass")
+        window = F.window("start", f"{self.window_slots * SLOT} seconds", f"{SLOT} seconds")
+        changes = (
+            per_segment.join(segment_streets(current(self.segments)), "report_id")
+            .groupBy("slot", "city", "street")
+            .agg(slot_start("slot").alias("start"), *each(total_over_copies, *totals))
+            .select(window.start.alias("window_start"), "city", "street", *totals)
+        )
+        speed = (F.sum("speed_mass") / F.sum("vehicles")).alias("speed_weighted")
+        key = ["window_start", "city", "street"]
+        return self._windows().accumulate(changes, key, [*each(F.sum, *totals), speed], epoch)
+
     def _windows(self) -> Table:
         return self.table_by_time("windows", STREET_WINDOWS, "window_start")
 
@@ -185,24 +190,24 @@ class SlidingStreetSpeeds(StreamJob):
 class MetadataRefresh(StreamJob):
     """Table `cities`: statistics per batch, under the register as edited up to the batch's start.
 
-    `read_edits` is called for every micro-batch, so edits count without a restart.
+    Pass `edits` as a function that reads the log, and new edits count without a restart.
     """
 
-    segments: DataFrame
-    read_edits: Callable[[], DataFrame]
+    segments: Lookup
+    edits: Lookup
     batch_seconds: int = BATCH_SECONDS
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         batch = interval_start("arrived_at", self.batch_seconds).alias("batch_start")
         return counted_readings(messages).select(batch, "report_id", "avg_speed", "vehicle_count")
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         per_segment = batch.groupBy("batch_start", "report_id").agg(
             F.count("*").alias("n"),
             F.sum("avg_speed").alias("speed_sum"),
             F.max("vehicle_count").alias("count_max"),
         )
-        stored = segment_cities(self.segments).withColumnRenamed("report_id", "stored_id")
+        stored = segment_cities(current(self.segments)).withColumnRenamed("report_id", "stored_id")
         unedited = (F.col("report_id") == F.col("stored_id")) & F.col("state").isNull()
         copies = F.coalesce("copies", F.lit(1))
         changes = (
@@ -218,7 +223,8 @@ class MetadataRefresh(StreamJob):
         )
         mean = (F.sum("speed_sum") / F.sum("n")).alias("speed_avg")
         totals = [*each(F.sum, "n", "speed_sum"), *each(F.max, "count_max"), mean]
-        self._cities().accumulate(having(changes, "city"), ["batch_start", "city"], totals, epoch)
+        key = ["batch_start", "city"]
+        return self._cities().accumulate(having(changes, "city"), key, totals, epoch)
 
     def result(self) -> DataFrame:
         return self._cities().read().drop("speed_sum")
@@ -229,7 +235,7 @@ class MetadataRefresh(StreamJob):
         first_batch = F.when(at == start, at).otherwise(start + duration(self.batch_seconds))
         state = F.struct(F.when(~F.col("removed"), city_name()).alias("city"))
         return (
-            self.read_edits()
+            current(self.edits)
             .groupBy("report_id", first_batch.alias("batch_start"))
             .agg(F.max_by(state, F.struct("edited_at", "edit_id")).alias("state"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import MINUTE, duration
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.readings import with_vehicles
-from lanewise.operators.skew import HOT_SHARE, salted_join
+from lanewise.operators.skew import lookup_join
 from lanewise.operators.summaries import MEASURES
 from lanewise.operators.timelines import join_spans, short_spans
 from lanewise.schemas import READINGS, TIME
@@ -27,7 +27,7 @@ LATEST_STATE = {
     **{name: READINGS[name] for name in MEASURES.values()},
     "n": "bigint",
 }
-USUAL_SPEEDS = {"report_id": "string", "usual_speed": "double", "n_readings": "bigint"}
+USUAL_SPEEDS = {"report_id": "string", "usual_speed": "double"}
 ALERTS = {
     "report_id": "string",
     "started_at": TIME,
@@ -58,8 +58,8 @@ class LatestState(StreamJob):
             .select("report_id", "newest.*", "n")
         )
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        self._latest().upsert(batch, ["report_id"])
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
+        return self._latest().upsert(batch, ["report_id"], epoch)
 
     def result(self) -> DataFrame:
         return self._latest().read()
@@ -87,19 +87,16 @@ class SlowdownAlerts(StreamJob):
                 with_vehicles(self.archive)
                 .where(is_finite("avg_speed"))
                 .groupBy("report_id")
-                .agg(F.avg("avg_speed").alias("usual_speed"), F.count("*").alias("n_readings"))
+                .agg(F.avg("avg_speed").alias("usual_speed"))
             )
+        speeds = with_vehicles(usable(parse_messages(messages, TIMED_READING))).select(
+            "report_id", "measured_at", "avg_speed"
+        )
         # A stream can't be sampled; the segments that were busiest in the archive stand in.
-        busiest = usual.read().orderBy(F.desc("n_readings")).take(int(1 / HOT_SHARE))
-        readings = with_vehicles(usable(parse_messages(messages, TIMED_READING)))
-        return salted_join(
-            readings.select("report_id", "measured_at", "avg_speed"),
-            usual.read().drop("n_readings"),
-            "report_id",
-            hot=[row.report_id for row in busiest],
-        ).where(F.col("avg_speed") < F.col("usual_speed") * self.slow_share)
-
-    def write(self, batch: DataFrame, epoch: int) -> None:
+        compared = lookup_join(speeds, usual.read(), "report_id", like=self.archive)
+        return compared.where(F.col("avg_speed") < F.col("usual_speed") * self.slow_share)
+
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         key = ["report_id", "usual_speed"]
         counts = (F.count("*").alias("n"), F.min("avg_speed").alias("speed_min"))
         spans = materialize(short_spans(batch, key, "measured_at", self.gap_seconds, *counts))
@@ -114,7 +111,7 @@ class SlowdownAlerts(StreamJob):
         # An alert that ended more than a gap before all the new readings cannot change.
         reach = spans.select((F.col("first_at") - duration(self.gap_seconds)).alias("last_slow_at"))
         table = self._alerts()
-        table.rewrite(table.partitions_from(reach), extended, epoch)
+        return table.rewrite(table.partitions_from(reach), extended, epoch)
 
     def result(self) -> DataFrame:
         return self._alerts().read()
@@ -141,7 +138,7 @@ class SilentSegments(StreamJob):
         sender = F.when(F.col("reason").isNull(), F.col("report_id"))
         return parse_messages(messages, READING_KEY).select(sender.alias("report_id"), "arrived_at")
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         heard = materialize(short_spans(batch, ["report_id"], "arrived_at", self.gap_seconds))
         timeline = Window.partitionBy("report_id").orderBy("first_at")
 
@@ -156,8 +153,10 @@ class SilentSegments(StreamJob):
 
         now = spans.agg(F.max("last_at")).scalar()
         is_over = F.col("last_at") + duration(self.gap_seconds) < now
-        silences = spans.where(is_over & F.col("report_id").isNotNull()).drop("first_at")
-        self._silences().replace_partitions(silences.toDF(*SILENCES), touched)
+        ended = spans.where(is_over & F.col("report_id").isNotNull())
+        silences = ended.drop("first_at").toDF(*SILENCES)
+        self._silences().replace_partitions(silences, touched)
+        return silences
 
     def result(self) -> DataFrame:
         return self._silences().read()

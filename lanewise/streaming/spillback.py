@@ -15,7 +15,7 @@ from lanewise.schemas import TIME
 from lanewise.scratch import materialize
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import TIMED_READING, parse_messages, usable
-from lanewise.streaming.job import StreamJob, each
+from lanewise.streaming.job import Lookup, StreamJob, current, each
 
 JAMS = {"report_id": "string", "slot_start": TIME}
 SPILLBACKS = {
@@ -34,7 +34,7 @@ class QueueSpillback(StreamJob):
     micro-batch looks for matches in the periods around its own.
     """
 
-    segments: DataFrame
+    segments: Lookup
     jam_speed: float = JAM_SPEED
     max_lag_slots: int = 3
 
@@ -44,18 +44,18 @@ class QueueSpillback(StreamJob):
             "report_id", interval_start("measured_at", SLOT).alias("slot_start")
         )
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
+    def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         new = materialize(batch.distinct())
         jams = self.table_by_time("jams", JAMS, "slot_start")
         jams.append_new(new)
         around = _shifted(new, range(-self.max_lag_slots, self.max_lag_slots + 1))
-        ends = roads(self.segments).select("report_id", "src", "dst").distinct()
-        jammed = jams.read(jams.partitions_of(around)).join(ends, "report_id")
+        ends = roads(current(self.segments)).select("report_id", "src", "dst").distinct()
+        jammed = materialize(jams.read(jams.partitions_of(around)).join(ends, "report_id"))
         # Moving the upstream jams back by each lag makes the match an equi-join on the slot.
         upstream = _shifted(jammed, range(1, self.max_lag_slots + 1))
         key = ["upstream_id", "downstream_id", "slot_start"]
         matches = feeding(upstream, jammed, "slot_start")
-        self._spillbacks().accumulate(matches, key, each(F.min, "lag_minutes"), epoch)
+        return self._spillbacks().accumulate(matches, key, each(F.min, "lag_minutes"), epoch)
 
     def result(self) -> DataFrame:
         return self._spillbacks().read()

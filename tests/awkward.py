@@ -24,14 +24,16 @@ STREETS = ["Elm Road", "elm  road", " Elm\tRoad", "Åvej", "Åvej", "Øvej", "
 CITIES = ["Ashby", "Ashby", "ASHBY", "Birkø", "Birkå", ""]
 POINTS = [(55.75 + row / 4, 10.0 + col / 4) for row in range(4) for col in range(3)]
 ODD_POINTS = [(None, 10.5), (nan, 10.5), (56.5, inf), (0.0, 0.0), (-0.0, 0.0), (91.0, 1e12)]
+ZONE_SIZES = [-0.25, 0.01, 0.25, 0.3, 0.6, 5, 40]
 
+SPEEDS = [8.5, 19.5, 20.0, 25.0, 61.0]
 ODD_NUMBERS = [None, nan, inf, -inf, -1.0, 0.0, 900.0]
 ODD_FIELDS = ["", " 7 ", "\t8", "+007", "7.0", "5.", ".5", "2.5e+01", "NaN", "-INF", "1.0d", "1_0"]
 ODD_FIELDS += ["0x10", "-1", "0", '"3,5"', "٣", "9223372036854775808", "2025-02-30T00:00:00"]
 TAILS = [",", ",,x", ',fw="7"\\b/\t\x01\x7f', ",41°C 🚧", "\r"]
 
 # Around a midnight in midweek, the same a week earlier, and the turn of a week.
-ARCHIVE_STARTS = [datetime(2025, 5, 7, 23), datetime(2025, 5, 14, 23), datetime(2025, 5, 11, 23, 30)]
+ARCHIVE_STARTS = [datetime(2025, 5, *time) for time in ((7, 23), (14, 23), (11, 23, 30))]
 STREAM_START = datetime(2025, 5, 18, 22, 30)
 
 
@@ -66,7 +68,7 @@ class _Maker(random.Random):
             time = self.choice(ARCHIVE_STARTS) + timedelta(minutes=5 * self.randrange(24))
             time += timedelta(seconds=self.mostly(0, [0.000001, 1.5, 299.999999], 0.3))
             seconds = self.randrange(30, 45) * (20.0 if key == "A00003" else 1.0)
-            speed = 40.0 if key == "A00004" else self.mostly(50.0, [8.5, 19.5, 20.0, 25.0, 61.0], 0.6)
+            speed = 40.0 if key == "A00004" else self.mostly(50.0, SPEEDS, 0.6)
             rows.append(
                 reading(
                     self.mostly(key, [None], 0.02),
@@ -113,7 +115,7 @@ class _Maker(random.Random):
     def zones(self) -> list[tuple]:
         bounds = [(56.0, 57.0, 10.0, 11.0), (-inf, inf, -inf, inf), (-1e15, 1e15, -1e15, 1e15)]
         for _ in range(40):
-            (lat, lng), size = self.choice(POINTS), self.choice([-0.25, 0.01, 0.25, 0.3, 0.6, 5, 40])
+            (lat, lng), size = self.choice(POINTS), self.choice(ZONE_SIZES)
             around = (lat - size, lat + size, lng - size, lng + size)
             bounds.append([self.mostly(bound, [None, nan]) for bound in around])
         return [(i, self.choice(["Ward", None]), *box) for i, box in enumerate(bounds)]
@@ -155,4 +157,6 @@ class _Maker(random.Random):
             rows.append(row | {"payload": self.mostly(sound, others, 0.1)})
         rows += self.sample(rows, 60)
         rows.append(message(reading_line("Z99999"), STREAM_START - timedelta(hours=1)))
-        return [row | {"msg_offset": i // 3, "topic_partition": i % 3} for i, row in enumerate(rows)]
+        return [
+            row | {"msg_offset": i // 3, "topic_partition": i % 3} for i, row in enumerate(rows)
+        ]

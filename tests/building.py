@@ -16,6 +16,8 @@ from lanewise.scratch import scratch_folder
 from lanewise.sources.formats import READING_FIELDS
 from lanewise.sources.tables import read_table
 
+Rows = Iterable[Mapping | tuple]
+
 MONDAY = datetime(2025, 5, 12)
 
 _ARROW_TYPES = {
@@ -72,13 +74,13 @@ def message(line: str, arrived_at: datetime = MONDAY, **values) -> dict:
     return {"topic_partition": 0, "arrived_at": arrived_at, "payload": payload} | values
 
 
-def write_table(path: str | Path, schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> None:
+def write_table(path: str | Path, schema: schemas.Schema, rows: Rows) -> None:
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
     records = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, arrow_schema), path)
 
 
-def frame(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(spark: SparkSession, schema: schemas.Schema, rows: Rows) -> DataFrame:
     path = f"{scratch_folder(spark).removeprefix('file:')}/rows.parquet"
     write_table(path, schema, rows)
     return read_table(spark, path, schema)

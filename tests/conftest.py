@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanewise.session import build_session
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and not on the hour: no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -64,3 +67,12 @@ def awkward(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory, awkward) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward).iterdir():
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    return str(folder)
