@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -128,10 +129,9 @@ class Table:
         """Fold partial `totals` into the stored rows with the same key, by `aggregates`."""
 
         def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            both = stored.select(*changes.columns).union(changes)
-            return both.groupBy(*key).agg(*aggregates)
+            return stored.unionByName(changes).groupBy(*key).agg(*aggregates)
 
-        return self.merge(totals, added, step)
+        return self.merge(totals.groupBy(*key).agg(*aggregates), added, step)
 
     def merge(
         self,
@@ -164,25 +164,23 @@ class Table:
         if step is not None and files.is_empty(self.spark, self.path):
             self._write_note("first", label)
         if self._note("first") == label:
-            self.replace_partitions(self.cluster(change(self.read([]))))
-            return self.read()
-        if self._note("staged") != label:
+            return self.overwrite(self.cluster(change(self.read([]))))
+        if json.loads(self._note("staged") or "{}").get("label") != label:
             changed = self.cluster(change(self.read(partitions)))
             self._conform(changed).write.mode("overwrite").parquet(self._beside("rows"))
-            self._write_note("staged", label)
-        return self._publish(label, partitions)
+            self._write_note("staged", json.dumps({"label": label, "replaces": list(partitions)}))
+            self.recover()
+        return self._staged_rows()
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows were staged."""
+        """Put the staged rows of the last rewrite into the table, unless they are there."""
         staged = self._note("staged")
         if staged is not None and staged != self._note("published"):
-            self._publish(staged, ())
+            self.replace_partitions(self._staged_rows(), json.loads(staged)["replaces"])
+            self._write_note("published", staged)
 
-    def _publish(self, label: str, partitions: Collection[int]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self._beside("rows"))
-        self.replace_partitions(rows, partitions)
-        self._write_note("published", label)
-        return rows
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._beside("rows"))
 
     def _reach(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """`rows`, safe to read again, and the partitions in which they may meet stored rows."""

@@ -100,7 +100,9 @@ def publish(topic: Path, messages: Iterable[dict]) -> None:
     topic.mkdir(exist_ok=True)
     number = len(list(topic.iterdir()))
     rows = [{"msg_offset": number * 10**6 + i} | row for i, row in enumerate(messages)]
-    write_table(topic / f"part-{number}.parquet", schemas.MESSAGES, rows)
+    # A running stream must not see the file before it is whole.
+    write_table(topic / "_unfinished", schemas.MESSAGES, rows)
+    (topic / "_unfinished").rename(topic / f"part-{number}.parquet")
 
 
 def _field(value) -> str:

@@ -1,13 +1,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from lanewise.session import build_session
+from lanewise.sources.topics import FolderTopic
+from lanewise.streaming.job import StreamJob
 from tests.awkward import write_awkward_tables
+from tests.building import publish
+from tests.crashing import Saboteur
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +22,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny stages never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -38,6 +47,46 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Publish some messages, let a streaming job catch up with them, and give its result."""
+
+    def publish_and_drain(job: StreamJob, *messages: dict) -> DataFrame:
+        publish(tmp_path / "topic", messages)
+        return job.drain(FolderTopic(spark, f"{tmp_path}/topic").stream())
+
+    return publish_and_drain
+
+
+@pytest.fixture(scope="module")
+def saboteur():
+    with pytest.MonkeyPatch.context() as patch:
+        yield Saboteur(patch)
+
+
+@pytest.fixture(scope="module")
+def _outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, _outcomes):
+    """For a test parametrised by `name`: check all selected names at once, and report this one's.
+
+    Small Spark jobs mostly wait for planning, so several of them fit on the cores.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if request.function not in _outcomes:
+            cases = (case for case in request.session.items if case.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(os.cpu_count()) as pool:
+                _outcomes[request.function] = {name: pool.submit(check, name) for name in names}
+        _outcomes[request.function][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
