@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import MINUTE, SLOT, interval_start, seconds_between
 from lanewise.functions.numeric import is_finite
-from lanewise.operators.percentiles import histogram, percentiles
+from lanewise.operators.percentiles import Histogram
 from lanewise.operators.readings import having, with_speed, with_vehicles
 from lanewise.operators.skew import lookup_join
 from lanewise.operators.summaries import MEASURES
@@ -70,16 +70,11 @@ def speed_outliers(readings: DataFrame, factor: float = 10.0, min_readings: int
     Medians, deviations and the outlying values all come from one histogram of the speeds.
     """
     speeds = having(with_vehicles(readings), "report_id").where(is_finite("avg_speed"))
-    counts = materialize(histogram(speeds, "report_id", "avg_speed"))
-    medians = materialize(
-        percentiles(counts, "report_id", speed_median=50).where(F.col("n") >= min_readings)
-    ).drop("n")
-    deviations = (
-        lookup_join(counts, medians, "report_id")
-        .groupBy("report_id", F.abs(F.col("value") - F.col("speed_median")).alias("value"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    norms = percentiles(deviations, "report_id", speed_mad=50).join(medians, "report_id")
+    counts = Histogram.of(speeds, "report_id", "avg_speed")
+    medians = materialize(counts.percentiles(speed_median=50).where(F.col("n") >= min_readings))
+    centred = lookup_join(counts.rows, medians, "report_id")
+    spread = Histogram.of(centred, "report_id", F.expr("abs(value - speed_median)"), times="weight")
+    norms = spread.percentiles(speed_mad=50).join(medians, "report_id").drop("n")
     shown = ("reading_id", "report_id", "measured_at", "avg_speed")
     deviation = F.abs(F.col("avg_speed") - F.col("speed_median"))
     return (

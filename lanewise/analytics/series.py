@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, SLOT, day_of, slot_number, slot_start
 from lanewise.functions.numeric import is_finite
-from lanewise.operators.percentiles import histogram, percentiles
+from lanewise.operators.percentiles import Histogram
 from lanewise.operators.readings import having, with_speed, with_travel_time, with_vehicles
 from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slot_series, slot_speeds
 from lanewise.operators.summaries import STATISTICS, TRUE_EXTREMES, statistics, summary_of_readings
@@ -74,8 +74,8 @@ def segment_peak_hour(readings: DataFrame) -> DataFrame:
 def travel_time_reliability(readings: DataFrame) -> DataFrame:
     """Exact travel-time percentiles per segment, and a bad trip's length against a usual one."""
     timed = having(with_travel_time(readings), "report_id")
-    counts = histogram(timed, "report_id", "avg_measured_time")
-    return percentiles(counts, "report_id", time_p15=15, time_p50=50, time_p95=95).withColumn(
+    counts = Histogram.of(timed, "report_id", "avg_measured_time")
+    return counts.percentiles(time_p15=15, time_p50=50, time_p95=95).withColumn(
         "buffer_ratio", F.col("time_p95") / F.col("time_p50")
     )
 
@@ -88,12 +88,10 @@ def congestion_episodes(
     The free speed is the `free_percent` percentile of the segment's speeds.
     """
     moving = having(with_speed(readings), "report_id", "measured_at")
-    free_speeds = percentiles(
-        histogram(moving, "report_id", "avg_speed"), "report_id", free_speed=free_percent
-    )
+    speeds = Histogram.of(moving, "report_id", "avg_speed")
     return (
         slot_speeds(readings, "vehicles")
-        .join(free_speeds.drop("n"), "report_id")
+        .join(speeds.percentiles(free_speed=free_percent).drop("n"), "report_id")
         .where(F.col("speed") < F.col("free_speed") * slow_share)
         .withColumn("run", F.col("slot") - F.row_number().over(along_slots()))
         .groupBy("report_id", "run")

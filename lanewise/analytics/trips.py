@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, day_of
+from lanewise.functions.clock import MINUTE
 from lanewise.functions.geo import on_the_globe, straight_metres
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK
 from lanewise.operators.network import roads, segment_points
@@ -20,6 +20,7 @@ from lanewise.operators.readings import (
     KMH_PER_METRE_PER_SECOND,
     having,
     mean_travel_times,
+    per_segment_and_day,
     with_vehicles,
 )
 from lanewise.scratch import materialize
@@ -104,12 +105,8 @@ def _network(readings: DataFrame, segments: DataFrame, points: DataFrame) -> Dat
 
 def _crossing_counts(readings: DataFrame, network: DataFrame) -> DataFrame:
     crossings = having(network, "mark").select("report_id", "origin_city", "destination_city")
-    return (
-        having(with_vehicles(readings), "measured_at")
-        .groupBy("report_id", day_of("measured_at").alias("day"))
-        .agg(F.sum(F.col("vehicle_count").cast("double")).alias("vehicles"))
-        .join(crossings, "report_id")
-    )
+    vehicles = F.sum(F.col("vehicle_count").cast("double")).alias("vehicles")
+    return per_segment_and_day(with_vehicles(readings), vehicles).join(crossings, "report_id")
 
 
 def _through_routes(

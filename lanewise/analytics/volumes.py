@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, day_of, interval_start, week_of
 from lanewise.functions.geo import on_the_globe
-from lanewise.functions.numeric import finite_or_null, weighted_spread
-from lanewise.operators.percentiles import histogram, percentiles
+from lanewise.functions.numeric import finite_or_null, weighted_products
+from lanewise.operators.percentiles import Histogram
 from lanewise.operators.places import (
     segment_cities,
     segment_streets,
     segments_by,
     total_over_copies,
 )
-from lanewise.operators.readings import having, with_speed, with_travel_time, with_vehicles
+from lanewise.operators.readings import (
+    having,
+    per_segment_and_day,
+    with_speed,
+    with_travel_time,
+    with_vehicles,
+)
 from lanewise.operators.skew import lookup_join
 from lanewise.scratch import materialize
 
@@ -57,9 +63,8 @@ def intercity_flows(readings: DataFrame, segments: DataFrame) -> DataFrame:
     travel_time = finite_or_null("avg_measured_time")
     mean_time = F.try_divide(total_over_copies("seconds"), total_over_copies("timed"))
     flows = (
-        having(with_vehicles(readings), "measured_at")
-        .groupBy("report_id", day_of("measured_at").alias("day"))
-        .agg(
+        per_segment_and_day(
+            with_vehicles(readings),
             F.sum("vehicle_count").alias("vehicles"),
             F.sum(travel_time).alias("seconds"),
             F.count(travel_time).alias("timed"),
@@ -119,7 +124,8 @@ def weekly_city_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
         )
     )
     n = total_over_copies("n")
-    between = weighted_spread(F.col("speed_sum") / F.col("n"), F.col("n") * F.col("copies"))
+    mean = F.col("speed_sum") / F.col("n")
+    between = F.greatest(weighted_products(mean, mean, F.col("n") * F.col("copies")), F.lit(0.0))
     spread = F.when(F.min("speed_low") == F.max("speed_high"), 0.0).otherwise(
         total_over_copies("speed_spread") + between
     )
@@ -143,9 +149,8 @@ def weekly_city_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
 def week_over_week_change(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Each street's daily vehicles and mean speed, and their ratio to seven days before."""
     daily = (
-        having(with_speed(readings), "measured_at")
-        .groupBy("report_id", day_of("measured_at").alias("day"))
-        .agg(
+        per_segment_and_day(
+            with_speed(readings),
             F.count("*").alias("n"),
             F.sum("vehicle_count").alias("vehicles"),
             F.sum("avg_speed").alias("speed_sum"),
@@ -173,15 +178,18 @@ def city_delay_hours(readings: DataFrame, segments: DataFrame, free_percent: int
 
     A segment's free travel time is the `free_percent` percentile of all its travel times.
     """
-    timed = having(with_travel_time(readings), "report_id", "measured_at")
-    free_times = percentiles(
-        histogram(timed, "report_id", "avg_measured_time"), "report_id", free_time=free_percent
+    trips = materialize(
+        per_segment_and_day(
+            having(with_travel_time(readings), "report_id"),
+            F.count("*").alias("n"),
+            F.sum("vehicle_count").alias("vehicles"),
+            by=["avg_measured_time"],
+        ).withColumnRenamed("avg_measured_time", "seconds")
     )
-    trips = timed.groupBy(
-        "report_id", day_of("measured_at").alias("day"), F.col("avg_measured_time").alias("seconds")
-    ).agg(F.sum("vehicle_count").alias("vehicles"))
-    free_in_city = materialize(free_times.drop("n").join(segment_cities(segments), "report_id"))
-    placed = lookup_join(trips, free_in_city, "report_id", like=readings)
+    times = Histogram.of(trips, "report_id", "seconds", times="n")
+    free_times = times.percentiles(free_time=free_percent).drop("n")
+    free_in_city = materialize(free_times.join(segment_cities(segments), "report_id"))
+    placed = lookup_join(trips, free_in_city, "report_id")
     vehicles = F.col("vehicles") * F.col("copies")
     delay = F.greatest(F.col("seconds") - F.col("free_time"), F.lit(0.0))
     return placed.groupBy("city", "day").agg(

@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = spark or build_session()
         for step in given["steps"]:
             result = step(result, **{option.name: given[option.name] for option in _options(step)})
-    except (FatalInputError, OutputFolderError) as error:
+    except (FatalInputError, FileNotFoundError, OutputFolderError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and given["show"]:

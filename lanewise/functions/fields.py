@@ -20,9 +20,12 @@ _INTEGER = r"\A[ \t]*+[+-]?[0-9]++[ \t]*+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def split_fields(line: Column) -> Column:
-    """Cut at every comma. Quotes mean nothing, and empty fields stay, also trailing ones."""
-    return F.split(line, ",", -1)
+def split_fields(line: Column, n_fields: int) -> Column:
+    """The first `n_fields` fields of a line, and whatever follows them in one piece.
+
+    Every comma cuts. Quotes mean nothing, and empty fields stay, also trailing ones.
+    """
+    return F.split(line, ",", n_fields + 1)
 
 
 def as_text(field: Column) -> Column:

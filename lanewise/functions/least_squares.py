@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanewise.functions.numeric import weighted_products
+
 AXES = ("x", "y", "z")
 PRODUCTS = ("xx", "xy", "xz", "yy", "yz", "zz")
 MOMENTS = {
@@ -32,6 +34,17 @@ def moments(x: str, y: str, z: str) -> list[Column]:
     ]
 
 
+def weighted_moments(x: str, y: str, z: str, times: str) -> list[Column]:
+    """Aggregates: the `MOMENTS` of rows that each stand for as many points as `times` says."""
+    column, weight = dict(zip(AXES, map(F.col, (x, y, z)))), F.col(times)
+    n = F.sum(weight)
+    return [
+        n.alias("n"),
+        *((F.sum(weight * column[axis]) / n).alias(f"mean_{axis}") for axis in AXES),
+        *(weighted_products(column[a], column[b], weight).alias(a + b) for a, b in PRODUCTS),
+    ]
+
+
 def fitted_plane() -> Column:
     """From a row of moments: struct(intercept, slope_x, slope_y), or null without a unique fit."""
     xx, xy, xz, yy, yz, _ = map(F.col, PRODUCTS)

@@ -40,13 +40,13 @@ def without_noise(value: Column) -> Column:
     return F.when(F.abs(value) < ROUNDING_NOISE, 0.0).otherwise(value)
 
 
-def weighted_spread(value: Column, weight: Column) -> Column:
-    """Aggregate: the weighted sum of squared deviations of `value` from its weighted mean.
+def weighted_products(a: Column, b: Column, weight: Column) -> Column:
+    """Aggregate: the weighted sum of products of two values' deviations from their weighted means.
 
     Built from Spark's running covariances, which are centred as they go. The textbook formula
     subtracts two huge sums and loses every digit when the values are large and close together.
     """
-    rows, centre = F.count(value), F.avg(value)
-    first_moment = rows * F.covar_pop(weight, value)
-    second_moment = rows * F.covar_pop(weight * value, value) - centre * first_moment
-    return F.greatest(second_moment - first_moment * first_moment / F.sum(weight), F.lit(0.0))
+    rows = F.count("*")
+    lean_a, lean_b = (rows * F.covar_pop(weight, value) for value in (a, b))
+    about_plain_means = rows * F.covar_pop(weight * a, b) - F.avg(a) * lean_b
+    return about_plain_means - lean_a * lean_b / F.sum(weight)

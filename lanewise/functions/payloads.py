@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ SHORT_ESCAPES = {
     "\f": r"\f",
 }
 
-# Printable ASCII without the quote and the backslash.
-_PLAIN = r"[ !#-\[\]-~]"
-_ALL_PLAIN = rf"\A{_PLAIN}*+\z"
-_PLAIN_PAYLOAD = rf'\A"{_PLAIN}*+\\n"\z'
+# Printable ASCII without the quote and the backslash. Java tests a class that lists its members
+# by table lookup, which is twice as fast as testing ranges.
+_PRINTABLE = map(chr, range(ord(" "), ord("~") + 1))
+_PLAIN = "[" + "".join(re.escape(char) for char in _PRINTABLE if char not in SHORT_ESCAPES) + "]"
+_ALL_PLAIN = rf"\A{_PLAIN}*\z"
+_PLAIN_PAYLOAD = rf'\A"{_PLAIN}*\\n"\z'
 # Possessive quantifiers match without recursion, so a payload may have any length.
 _STRING_LITERAL = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
@@ -46,8 +50,7 @@ def decode_payload(payload: Column) -> Column:
 
     Nearly all payloads have no escape but their line feed, and these skip the JSON parser.
     """
+    plain = payload.cast("binary").substr(F.lit(2), F.octet_length(payload) - 4).cast("string")
     # Unlike from_json, the variant parser keeps the stage in generated code.
-    text = F.try_parse_json(payload).try_cast("string")
-    return F.when(
-        payload.rlike(_PLAIN_PAYLOAD), payload.substr(F.lit(2), F.octet_length(payload) - 4)
-    ).when(payload.rlike(_STRING_LITERAL), F.regexp_replace(text, r"\n\z", ""))
+    parsed = F.regexp_replace(F.try_parse_json(payload).try_cast("string"), r"\n\z", "")
+    return F.when(payload.rlike(_PLAIN_PAYLOAD), plain).when(payload.rlike(_STRING_LITERAL), parsed)

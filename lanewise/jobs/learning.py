@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.concurrency import run_together
 from lanewise.ml.reading_model import FEATURES, ReadingModel
 from lanewise.schemas import READING_LINES
-from lanewise.scratch import materialize
-from lanewise.sinks.quarantine import from_readings, line_quarantine
+from lanewise.sinks.quarantine import digest, from_readings, line_quarantine
 from lanewise.sinks.table import Table
-from lanewise.sources.formats import TRAINING_READING, if_rejected, parse_lines, rejected, usable
+from lanewise.sources.formats import TRAINING_READING, parse_lines, rejected, usable
 
 PREDICTIONS = {"reading_id": "bigint", **dict.fromkeys(FEATURES, "double"), "prediction": "double"}
 
@@ -18,16 +18,13 @@ PREDICTIONS = {"reading_id": "bigint", **dict.fromkeys(FEATURES, "double"), "pre
 def train(reading_lines: DataFrame, output: str) -> ReadingModel:
     """Fit the model and save it in `output`, beside a `quarantine` of the unusable lines."""
     spark = reading_lines.sparkSession
-    # Fitting makes several passes, and these read two numeric columns instead of parsing text.
-    parsed = materialize(
-        parse_lines(reading_lines, TRAINING_READING).select(
-            *FEATURES, "reason", *if_rejected(*READING_LINES)
-        )
-    )
+    # Fitting makes several passes, and these read each distinct point once instead of the text.
+    parsed = parse_lines(reading_lines, TRAINING_READING)
+    points = digest(parsed, READING_LINES, FEATURES, F.count("*").alias("copies"))
     model, _ = run_together(
         spark,
-        lambda: ReadingModel.fit(usable(parsed).select(*FEATURES)),
-        lambda: line_quarantine(spark, output).overwrite(from_readings(rejected(parsed))),
+        lambda: ReadingModel.fit(usable(points).select(*FEATURES, "copies")),
+        lambda: line_quarantine(spark, output).overwrite(from_readings(rejected(points))),
     )
     model.save(spark, output)
     return model

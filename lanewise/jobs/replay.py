@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import utc_time
@@ -23,6 +23,7 @@ from lanewise.sources.topics import ORIGIN, Topic
 
 TOPIC_PARTITIONS = 4
 MESSAGES_PER_CHUNK = 100_000_000
+LINES_PER_PAGE = 10_000
 
 SCHEDULE = {**ORIGIN, "send_no": "bigint", "due_second": "bigint", "payload": "string"}
 
@@ -57,22 +58,9 @@ class PacedReplay:
 
     def stage(self, reading_lines: DataFrame) -> DataFrame:
         """Number the lines file by file, and give each the second at which it is due."""
-        lines = csv_files(reading_lines)
-        # A row without a position sorts ahead of its file's lines and is what counts the file.
-        markers = lines.select("file_name").distinct()
-        is_line = F.col("line_no").isNotNull()
-        counted = running_totals(
-            lines.unionByName(markers, allowMissingColumns=True),
-            group=[],
-            order=list(ORIGIN),
-            amounts={"send_no": is_line.cast("bigint"), "file_no": (~is_line).cast("bigint")},
-        )
         due = F.expr(f"(send_no - 1) div {self.rate} + (file_no - 1) * {self.pause_seconds}")
-        return self._schedule().overwrite(
-            counted.where(is_line).withColumns(
-                {"due_second": due, "payload": encode_payload(F.col("line"))}
-            )
-        )
+        timed = {"due_second": due, "payload": encode_payload(F.col("line"))}
+        return self._schedule().overwrite(_numbered(csv_files(reading_lines)).withColumns(timed))
 
     def release(
         self, topic: Topic, tick_seconds: int = 1, partitions: int = TOPIC_PARTITIONS
@@ -124,6 +112,31 @@ class PacedReplay:
         return Table(self.spark, f"{self.output}/schedule", SCHEDULE, chunks)
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `send_no`, which counts the lines of all files in order, and `file_no`.
+
+    Lines are only sorted within pages, so a huge file is spread over many tasks. What precedes a
+    page follows from the pages' sizes alone.
+    """
+    page = ["file_name", "page"]
+    paged = lines.withColumn("page", F.expr(f"line_no div {LINES_PER_PAGE}"))
+    sizes = paged.groupBy(*page).count()
+    # A row without a page sorts ahead of its file's pages and is what counts the file.
+    markers = lines.select("file_name", F.lit(0).alias("count")).distinct()
+    starts = running_totals(
+        sizes.unionByName(markers, allowMissingColumns=True),
+        group=[],
+        order=page,
+        amounts={"sent": F.col("count"), "file_no": F.col("page").isNull().cast("bigint")},
+    ).select(*page, "file_no", (F.col("sent") - F.col("count")).alias("sent_before"))
+    on_page = F.row_number().over(Window.partitionBy(*page).orderBy("line_no"))
+    return (
+        paged.withColumn("on_page", on_page)
+        .join(starts, page)
+        .withColumn("send_no", F.col("sent_before") + F.col("on_page"))
+    )
+
+
 def _unsent(lines: DataFrame, topic: Topic) -> DataFrame:
     return lines.join(topic.read(), list(ORIGIN), "left_anti") if topic.exists() else lines
 

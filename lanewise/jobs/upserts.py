@@ -1,7 +1,8 @@
 """Upserts of newly delivered files into the stored archive and the stored register.
 
 Both tables remember which run last wrote each row and what it did, so that a run can report every
-row as its own work or as `kept` without rewriting the partitions that it didn't touch.
+row as its own work or as `kept` without rewriting the partitions that it didn't touch. The
+unusable lines of all runs gather in the table `quarantine`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from lanewise.concurrency import run_together
 from lanewise.operators.skew import lookup_join
 from lanewise.schemas import READINGS, SEGMENT_ATTRIBUTES, SEGMENTS
 from lanewise.sinks.partitioning import by_hash, by_id_range
-from lanewise.sinks.quarantine import digest, from_readings, from_segments, line_quarantine
+from lanewise.sinks.quarantine import digest, from_readings, from_segments, growing_quarantine
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
     IDENTIFIED_READING,
@@ -45,12 +46,8 @@ def merge_into_archive(archive: DataFrame, reading_lines: DataFrame, output: str
     by_ids = by_id_range("reading_id", ARCHIVE_ID_SPAN, ARCHIVE_BUCKETS)
     table = Table(spark, f"{output}/archive", {**READINGS, **_LAST_WRITE}, by_ids)
     parsed = parse_lines(csv_files(reading_lines), IDENTIFIED_READING)
-    lines, _ = run_together(
-        spark,
-        lambda: from_readings(_last_per_key(parsed, list(READINGS), ["file_name", "line_no"])),
-        lambda: _start_from(table, archive),
-    )
-    return _upsert(table, lines, "reading_id", _reading_actions, line_quarantine(spark, output))
+    lines = from_readings(_last_per_key(parsed, list(READINGS), ["file_name", "line_no"]))
+    return _upsert(table, archive, lines, _reading_actions, growing_quarantine(spark, output))
 
 
 def load_register(register: DataFrame, segment_lines: DataFrame, output: str) -> DataFrame:
@@ -63,17 +60,8 @@ def load_register(register: DataFrame, segment_lines: DataFrame, output: str) ->
     by_key = by_hash("report_id", REGISTER_BUCKETS)
     table = Table(spark, f"{output}/register", {**SEGMENTS, **_LAST_WRITE}, by_key)
     parsed = parse_lines(segment_lines, LOCATED_SEGMENT)
-    lines, _ = run_together(
-        spark,
-        lambda: from_segments(_last_per_key(parsed, list(SEGMENTS), ["line_no"])),
-        lambda: _start_from(table, register),
-    )
-    return _upsert(table, lines, "report_id", _segment_actions, line_quarantine(spark, output))
-
-
-def _start_from(table: Table, initial: DataFrame) -> None:
-    if not table.is_filled():
-        table.overwrite(table.cluster(initial).withColumns(dict.fromkeys(_LAST_WRITE, F.lit(None))))
+    lines = from_segments(_last_per_key(parsed, list(SEGMENTS), ["line_no"]))
+    return _upsert(table, register, lines, _segment_actions, growing_quarantine(spark, output))
 
 
 def _last_per_key(parsed: DataFrame, columns: list[str], position: list[str]) -> DataFrame:
@@ -104,23 +92,31 @@ def _segment_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _upsert(
     table: Table,
+    initial: DataFrame,
     lines: DataFrame,
-    key: str,
     with_actions: Callable[[DataFrame, DataFrame], DataFrame],
     quarantine: Table,
 ) -> DataFrame:
-    run_id = uuid.uuid4().hex
+    """Upsert `_last_per_key` lines by the table's first column, into `initial` the first time."""
+    key, run_id = next(iter(table.schema)), uuid.uuid4().hex
     incoming = usable(lines).select(key, "last.*")
 
     def replace(stored: DataFrame) -> DataFrame:
         untouched = lookup_join(stored, incoming.select(key), key, "left_anti")
         written = with_actions(stored, incoming).withColumn("run_id", F.lit(run_id))
-        return untouched.unionByName(written)
+        return untouched.unionByName(written, allowMissingColumns=True)
 
-    run_together(
-        table.spark,
-        lambda: table.rewrite(table.partitions_of(incoming), replace),
-        lambda: quarantine.overwrite(rejected(lines)),
-    )
+    def update() -> None:
+        table.rewrite(table.partitions_of(incoming), replace)
+
+    def start() -> None:
+        """Copy and upsert in one write. Rows outside the incoming keys' range are not shuffled."""
+        in_reach = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
+        copied = initial.where(~in_reach.eqNullSafe(True))
+        merged = replace(initial.where(in_reach))
+        table.overwrite(merged.unionByName(copied, allowMissingColumns=True))
+
+    write = update if table.is_filled() else start
+    run_together(table.spark, write, lambda: quarantine.append_new(rejected(lines)))
     action = F.when(F.col("run_id") == run_id, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action).drop("run_id")

@@ -8,9 +8,9 @@ backwards only.
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +39,7 @@ def speed_forecast(readings: DataFrame, forecast_from: datetime) -> DataFrame:
     examples = materialize(having(_history(readings), "speed_later")).withColumns(features)
     first_slot = slot_number(time_literal(forecast_from))
     training = examples.where(F.col("slot") + HORIZON_SLOTS < first_slot)
-    change = 0.0 if training.isEmpty() else _learn_change(training, list(features))
-    prediction = F.greatest(F.col("speed") + change, F.lit(0.0))
+    prediction = F.greatest(F.col("speed") + _learn_change(training, list(features)), F.lit(0.0))
     return examples.where(F.col("slot") >= first_slot).select(
         "report_id",
         slot_start("slot").alias("slot_start"),
@@ -73,7 +72,7 @@ def _features() -> dict[str, Column]:
     speed, usual = F.col("speed"), F.col("usual")
     credible = F.least(speed, SPIKE_SHARE * usual)
     jammed = speed < JAM_SHARE * usual
-    features = {"spike": speed - credible}
+    features = {"intercept": F.lit(1.0), "spike": speed - credible}
     for anchor in ("usual", "just_before", "earlier", "last_week"):
         pull = F.least(F.coalesce(anchor, usual), SPIKE_SHARE * usual) - credible
         features[f"flowing_to_{anchor}"] = F.when(jammed, 0.0).otherwise(pull)
@@ -82,13 +81,23 @@ def _features() -> dict[str, Column]:
 
 
 def _learn_change(examples: DataFrame, features: list[str]) -> Column:
-    """Fit the change of speed, and give the model as plain column arithmetic."""
-    training = VectorAssembler(inputCols=features, outputCol="features").transform(
-        examples.withColumn("label", _clipped(F.col("speed_later") - F.col("speed")))
+    """Ridge regression of the change of speed, given as plain column arithmetic.
+
+    The normal equations are sums of products, which one aggregation collects.
+    """
+    columns = [*features, "change"]
+    pairs = combinations_with_replacement(columns, 2)
+    sums = (
+        examples.withColumn("change", _clipped(F.col("speed_later") - F.col("speed")))
+        .selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a, b in pairs))
+        .first()
     )
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
-    weights = model.coefficients.toArray().tolist()
-    return model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
+    products = np.zeros((len(columns), len(columns)))
+    upper = np.triu_indices(len(columns))
+    products[upper] = products.T[upper] = sums
+    gram, target = products[:-1, :-1], products[:-1, -1]
+    weights, *_ = np.linalg.lstsq(gram + RIDGE * np.diag(gram.diagonal()), target, rcond=None)
+    return sum(weight * F.col(name) for weight, name in zip(weights.tolist(), features))
 
 
 def _clipped(change: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.least_squares import fitted_plane, moments
+from lanewise.functions.least_squares import fitted_plane, weighted_moments
 from lanewise.functions.numeric import is_finite
 from lanewise.sinks.table import Table
 
@@ -19,6 +19,7 @@ LABEL_WEIGHTS = {"avg_measured_time": 3.55, "avg_speed": 6.22}
 FEATURES = tuple(LABEL_WEIGHTS)
 TERMS = ("intercept", *FEATURES)
 DECIMALS = 6
+MAX_REFINEMENTS = 4
 
 SAVED_MODEL = {**dict.fromkeys(TERMS, "double"), "n": "bigint", "is_unique": "boolean"}
 
@@ -56,7 +57,7 @@ class ReadingModel:
 
     @classmethod
     def fit(cls, points: DataFrame) -> ReadingModel:
-        """Unpenalised least squares with an intercept, over rows with finite features.
+        """Unpenalised least squares with an intercept, over finite features and their `copies`.
 
         The solver sums squares, in which one wild reading drowns the digits of all others. The
         residuals are small, so fitting these and adding the result wins the digits back.
@@ -64,17 +65,21 @@ class ReadingModel:
         if points.isEmpty():
             return cls()
         training = labelled(points)
-        regression = LinearRegression(solver="normal").fit(training)
-        rough = cls((regression.intercept, *regression.coefficients.toArray().tolist()))
-        n, correction = (
-            training.withColumn("residual", F.col("label") - rough._value())
-            .agg(*moments(*FEATURES, "residual"))
-            .select("n", fitted_plane())
-            .first()
-        )
-        if correction is None:
-            return cls(rough.weights, n)
-        return cls(tuple(map(sum, zip(rough.weights, correction))), n, is_unique=True)
+        regression = LinearRegression(solver="normal", weightCol="copies").fit(training)
+        weights = (regression.intercept, *regression.coefficients.toArray().tolist())
+        for _ in range(MAX_REFINEMENTS):
+            n, correction = (
+                training.withColumn("residual", F.col("label") - cls(weights)._value())
+                .agg(*weighted_moments(*FEATURES, "residual", times="copies"))
+                .select("n", fitted_plane())
+                .first()
+            )
+            if correction is None:
+                return cls(weights, n)
+            weights = tuple(map(sum, zip(weights, correction)))
+            if max(map(abs, correction)) < 10**-DECIMALS:
+                break
+        return cls(weights, n, is_unique=True)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReadingModel:

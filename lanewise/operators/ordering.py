@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.scratch import materialize
+from lanewise.scratch import materialize_observing
 
 
 def running_totals(
@@ -26,10 +26,11 @@ def running_totals(
     `group` may be empty and must hold no nulls; `order` must leave no ties within a group.
     """
     # Range bounds come from a sample, so the blocks are stored for both readers to see the same.
-    blocks = materialize(
+    blocks, observed = materialize_observing(
         rows.repartitionByRange(*group, *order).withColumns(
             {"_block": F.spark_partition_id(), "_all": F.lit(True)}
-        )
+        ),
+        F.expr("nvl(max(_block), 0) + 1 AS n_blocks"),
     )
     group = list(group) or ["_all"]
     piece = Window.partitionBy("_block", *group)
@@ -43,7 +44,9 @@ def running_totals(
         ]
     # Only a block's first and last group can reach beyond it: two rows per shuffle partition.
     carried = F.broadcast(_amounts_in_other_blocks(blocks, group, amounts))
-    return blocks.join(carried, ["_block", *group], "left").select(*rows.columns, *totals)
+    # Hashing the few block numbers would put several blocks in one task.
+    in_blocks = blocks.repartitionById(observed["n_blocks"], "_block")
+    return in_blocks.join(carried, ["_block", *group], "left").select(*rows.columns, *totals)
 
 
 def row_numbers(

@@ -1,30 +1,57 @@
-"""Exact percentiles per key, without holding any key's values in one task."""
+"""Exact percentiles per key, without holding all of a busy key's values in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.numeric import as_column
 from lanewise.operators.ordering import running_totals
+from lanewise.scratch import materialize_observing
 
-
-def histogram(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows of (key, `value`, `weight`). Sensors report few distinct values, so this is small."""
-    return rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+VALUES_PER_TASK = 100_000
 
 
-def percentiles(counts: DataFrame, key: str, **percents: int) -> DataFrame:
-    """From a `histogram`: rows of (key, `n`, *percents).
+@dataclass(frozen=True)
+class Histogram:
+    """Stored `rows` of (key, `value`, `weight`), with about `n_values` distinct values in all.
 
-    Each is the least value with at least that share of the weight at or below it, so it is always
-    a value that occurs. Shares are compared in integers.
+    Sensors report few distinct values, so the histogram of even the busiest key is usually short.
     """
-    cumulative = running_totals(counts, [key], ["value"], {"reached": F.col("weight")})
-    reached, total = F.col("reached"), F.col("reached_total")
-    return cumulative.groupBy(key).agg(
-        F.sum("weight").alias("n"),
-        *(
+
+    rows: DataFrame
+    key: str
+    n_values: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, value: Column | str, times: str = "1") -> Histogram:
+        """Count each key's values, taking a row as often as its column `times` says."""
+        by_value = rows.groupBy(key, as_column(value).alias("value"))
+        counts, observed = materialize_observing(
+            by_value.agg(F.expr(f"sum({times}) AS weight")),
+            F.approx_count_distinct("value").alias("n_values"),
+        )
+        return cls(counts, key, observed["n_values"])
+
+    def percentiles(self, **percents: int) -> DataFrame:
+        """Rows of (key, `n`, *percents).
+
+        Each is the least value with at least that share of the weight at or below it, so it is
+        always a value that occurs. Shares are compared in integers.
+        """
+        reached, total = F.col("reached"), F.col("reached_total")
+        least_values = (
             F.min(F.when(reached * 100 >= total * percent, F.col("value"))).alias(name)
             for name, percent in percents.items()
-        ),
-    )
+        )
+        return self._cumulative().groupBy(self.key).agg(F.sum("weight").alias("n"), *least_values)
+
+    def _cumulative(self) -> DataFrame:
+        if self.n_values > VALUES_PER_TASK:
+            return running_totals(self.rows, [self.key], ["value"], {"reached": F.col("weight")})
+        of_key, weight = Window.partitionBy(self.key), F.sum("weight")
+        return self.rows.withColumns(
+            {"reached": weight.over(of_key.orderBy("value")), "reached_total": weight.over(of_key)}
+        )

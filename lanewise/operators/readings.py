@@ -1,10 +1,13 @@
-"""Which readings say something about traffic."""
+"""Which readings say something about traffic, and their first reduction per segment."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import DAY, day_of, interval_start
 from lanewise.functions.numeric import is_positive
 
 KMH_PER_METRE_PER_SECOND = 3.6
@@ -30,6 +33,17 @@ def with_travel_time(readings: DataFrame) -> DataFrame:
     return with_vehicles(readings).where(is_positive("avg_measured_time"))
 
 
+def per_segment_and_day(
+    readings: DataFrame, *aggregates: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of (`report_id`, `day`, *by, *aggregates) over the readings that have a time.
+
+    Finding a day's start is integer arithmetic, so only the groups pay for the calendar.
+    """
+    labels = ["report_id", interval_start("measured_at", DAY).alias("day"), *by]
+    return readings.groupBy(*labels).agg(*aggregates).withColumn("day", day_of("day"))
+
+
 def implied_metres() -> Column:
     """The length of road that a reading's travel time and speed amount to."""
     return F.col("avg_measured_time") * F.col("avg_speed") / KMH_PER_METRE_PER_SECOND

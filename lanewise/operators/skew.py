@@ -1,10 +1,13 @@
-"""Joins that must keep every row of a large table, where one key may hold much of it."""
+"""Joins of a large table, of which one key may hold much, with a table to look things up in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
 
@@ -14,18 +17,32 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on `key` in which no task gets all rows of a hot key.
 
-    A lookup within Spark's broadcast limit is broadcast, and a larger one is joined with salt.
-    Hot keys are then sought in `rows`, or in `like` if that is a cheaper table with the same keys.
+    A lookup that is measured to be small is broadcast, and a larger one is joined with salt. Hot
+    keys are then sought in `rows`, or in `like` if that is a cheaper table with the same keys.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+    if _looks_small(lookup):
+        if _measured_bytes(lookup) <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(lookup), key, how)
+        lookup = lookup.hint("merge")
     return salted_join(rows, lookup, key, how, hot_keys(rows if like is None else like, key))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer puts the size within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def reducing_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    labels: Sequence[str],
+    totals: Sequence[Column],
+    how: str = "inner",
+) -> DataFrame:
+    """A join on `key` for rows that the caller adds up next, so that they may come pre-added.
+
+    If Spark is going to broadcast the lookup, the rows stay where they are. Before a shuffle they
+    are reduced to their `totals` per key and `labels`, which shrinks a hot key.
+    """
+    if not _looks_small(lookup):
+        rows = rows.groupBy(key, *labels).agg(*totals)
+    return rows.join(lookup, key, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -54,3 +71,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: lis
         .join(lookup.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    """Whether the optimizer puts the size within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of flat rows. Estimates go by compressed files and can be far too low."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    sizes = [str(8 * (len(rows.columns) + 1)), *(f"nvl(octet_length(`{t}`), 0)" for t in texts)]
+    return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0]

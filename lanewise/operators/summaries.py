@@ -59,6 +59,19 @@ def summary_of_readings(finite_only: bool = False) -> list[Column]:
     return [F.expr(part) for part in parts]
 
 
+def summary_of_one_reading() -> list[Column]:
+    """Plain columns: a single reading in the shape of a `SUMMARY`."""
+    parts = ["1L AS n"]
+    for measure, source in MEASURES.items():
+        parts += [
+            f"bigint({source} IS NOT NULL) AS {measure}_n",
+            f"double({source}) AS {measure}_sum",
+            f"nanvl(double({source}), NULL) AS {measure}_low",
+            f"nanvl(double({source}), NULL) AS {measure}_high",
+        ]
+    return [F.expr(part) for part in parts]
+
+
 def summary_of_summaries(times: str = "1") -> list[Column]:
     """Aggregates: the sum of a group of summaries, each taken as often as column `times` says."""
     parts = [f"coalesce(sum(n * {times}), 0) AS n"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.scratch import materialize
-from lanewise.sinks.partitioning import by_column
+from lanewise.sinks.partitioning import as_a_whole, by_column
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import if_rejected, rejected
 
@@ -34,9 +34,15 @@ def digest(
 
 
 def line_quarantine(spark: SparkSession, output: str) -> Table:
+    """For a job of which every run starts afresh."""
     return Table(spark, f"{output}/quarantine", REJECTED_LINES)
 
 
+def growing_quarantine(spark: SparkSession, output: str) -> Table:
+    """For a job of which every run brings more files, and adds their rejects by `append_new`."""
+    return Table(spark, f"{output}/quarantine", REJECTED_LINES, as_a_whole())
+
+
 def from_readings(lines: DataFrame) -> DataFrame:
     return lines.withColumn("source", F.lit("readings"))
 

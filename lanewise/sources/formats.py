@@ -54,12 +54,14 @@ FIELD_REASONS = {
 
 @dataclass(frozen=True)
 class LineFormat:
-    """Which fields to take from a line. A required field that doesn't parse rejects the line."""
+    """The fields that a line must have, and which of them to take.
+
+    A required field that doesn't parse rejects the line; an optional one becomes null.
+    """
 
     fields: tuple[str, ...]
     required: Mapping[str, Parser] = field(default_factory=dict)
     optional: Mapping[str, Parser] = field(default_factory=dict)
-    min_fields: int = 9
 
     def requiring(self, **parsers: Parser) -> LineFormat:
         return replace(self, required={**self.required, **parsers})
@@ -86,7 +88,7 @@ WHOLE_READING = COUNTED_READING.allowing(
 )
 IDENTIFIED_READING = WHOLE_READING.requiring(reading_id=as_integer)
 TRAINING_READING = LineFormat(READING_FIELDS, required=_FINITE_FEATURES)
-SCORED_READING = replace(TRAINING_READING, min_fields=3)
+SCORED_READING = replace(TRAINING_READING, fields=READING_FIELDS[:3])
 
 SEGMENT = LineFormat(SEGMENT_FIELDS).allowing(
     **{name: as_number if name in COORDINATES else as_text for name in SEGMENT_FIELDS}
@@ -101,17 +103,17 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, line: Column | None =
     The text is the column `line` unless another expression is given. The reason is the first
     fault found: no text, too few fields, then the required fields in their order.
     """
-    fields = F.col("_fields")
+    fields, n_fields = F.col("_fields"), len(line_format.fields)
     values = {
         name: parser(F.get(fields, line_format.fields.index(name)))
         for name, parser in {**line_format.optional, **line_format.required}.items()
     }
-    reason = F.when(fields.isNull(), UNDECODABLE)
-    reason = reason.when(F.size(fields) < line_format.min_fields, SHORT)
+    reason = F.when(fields.isNull(), UNDECODABLE).when(F.size(fields) < n_fields, SHORT)
     for name in line_format.required:
         reason = reason.when(F.col(name).isNull(), FIELD_REASONS[name])
 
-    cut = _add_once(lines, {"_fields": split_fields(F.col("line") if line is None else line)})
+    text = F.col("line") if line is None else line
+    cut = _add_once(lines, {"_fields": split_fields(text, n_fields)})
     return _add_once(cut, values).withColumn("reason", reason).drop("_fields")
 
 
@@ -142,6 +144,11 @@ def if_rejected(*names: str) -> list[Column]:
     return [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in names]
 
 
+def if_usable(name: str) -> Column:
+    """The column blanked on rejected lines, so that a key of theirs joins nothing."""
+    return F.when(F.col("reason").isNull(), F.col(name)).alias(name)
+
+
 def segments_of(segment_lines: DataFrame) -> DataFrame:
     """The metadata file as segment rows. A coordinate that is no number becomes null."""
     return usable(parse_lines(segment_lines, SEGMENT)).select(*SEGMENTS)

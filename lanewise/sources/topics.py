@@ -75,6 +75,8 @@ class KafkaTopic:
 
     def _subscribe(self, reader):
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        # Left alone, Spark reads each topic partition in one task, however busy it is.
+        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         return reader.options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
 
 

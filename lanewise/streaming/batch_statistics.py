@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lanewise.concurrency import run_together
 from lanewise.functions.clock import interval_start
 from lanewise.operators.places import segment_places
+from lanewise.operators.skew import reducing_join
 from lanewise.operators.summaries import (
     MEASURES,
     STATISTICS,
@@ -28,13 +29,13 @@ from lanewise.operators.summaries import (
     SUMMARY,
     Convention,
     statistics,
-    summary_of_readings,
+    summary_of_one_reading,
     summary_of_summaries,
 )
 from lanewise.schemas import TIME, Schema
 from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine, digest
 from lanewise.sinks.table import Table
-from lanewise.sources.formats import COUNTED_READING, if_rejected, parse_messages, usable
+from lanewise.sources.formats import COUNTED_READING, if_rejected, if_usable, parse_messages, usable
 from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob, current
 
 MEANS = [f"{measure}_avg" for measure in MEASURES]
@@ -48,20 +49,6 @@ RESULT_COLUMNS = {
 }
 
 
-def batch_summaries(per_segment: DataFrame, segments: DataFrame, batch: str) -> DataFrame:
-    """From summaries per batch and segment: those per batch and street, city, and `all`.
-
-    A batch whose readings all miss the register still gets its empty summary for `all`.
-    """
-    pairs = per_segment.join(segment_places(segments, all=F.lit("")), "report_id")
-    empty = per_segment.select(batch, F.lit("all").alias("scope"), F.lit("").alias("name"))
-    return (
-        pairs.unionByName(empty, allowMissingColumns=True)
-        .groupBy(batch, "scope", "name")
-        .agg(*summary_of_summaries("copies"))
-    )
-
-
 def one_value_per_row(*columns: str) -> Column:
     """Generator of (`measure`, `stat`, `value`) from columns named `<measure>_<stat>`."""
     rows = ("'{}', '{}', double({})".format(*column.split("_"), column) for column in columns)
@@ -94,28 +81,30 @@ class BatchStatistics(StreamJob):
 
     def result_rows(self, summaries: DataFrame) -> dict[str, DataFrame]:
         """For each result table, rows that have its columns."""
-        place = (self.batch_column, "scope", "name")
         stats = self._statistics(summaries)
         overall, places = stats.where("scope = 'all'"), stats.where("scope != 'all'")
         return {
             **dict.fromkeys(("count", "aggregated", "folded"), overall),
-            "combined": places.select(*place, one_value_per_row(*STATISTICS)),
+            "combined": places.select(*self._place, one_value_per_row(*STATISTICS)),
         }
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         for table in self.result_tables().values():
             table.create()
-        fields = (self.batch_column, "report_id", *MEASURES.values(), "reason")
-        return self.parse(messages).select(*fields, *if_rejected(*MESSAGE_EVIDENCE))
+        counted = F.col("reason").isNotNull() | (F.col("vehicle_count") > 0)
+        labels = (self.batch_column, "reason", *if_rejected(*MESSAGE_EVIDENCE))
+        readings = self.parse(messages).where(counted)
+        return readings.select(*labels, if_usable("report_id"), *summary_of_one_reading())
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
-        counted = batch.where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0))
-        key = [self.batch_column, "report_id"]
-        per_segment = digest(counted, MESSAGE_EVIDENCE, key, *summary_of_readings())
+        places = segment_places(current(self.segments), all=F.lit(""))
+        labels = [self.batch_column, "reason", *MESSAGE_EVIDENCE]
+        pairs = reducing_join(batch, places, "report_id", labels, summary_of_summaries(), "left")
+        per_place = digest(pairs, MESSAGE_EVIDENCE, self._place, *summary_of_summaries("copies"))
         summaries, _ = run_together(
             self.spark,
-            partial(self._add_to_summaries, usable(per_segment), epoch),
-            partial(MessageQuarantine(self.spark, self.output).add, per_segment, epoch),
+            partial(self._add_to_summaries, usable(per_place), epoch),
+            partial(MessageQuarantine(self.spark, self.output).add, per_place, epoch),
         )
         self.publish(summaries, epoch)
         changed = self._statistics(summaries.where(F.col("epoch") == epoch))
@@ -132,7 +121,7 @@ class BatchStatistics(StreamJob):
     def result(self) -> DataFrame:
         """All four tables in the shape of `combined`; the other three have the scope `all`."""
         stored = {name: table.read() for name, table in self.result_tables().items()}
-        overall = (self.batch_column, F.lit("all").alias("scope"), F.lit("").alias("name"))
+        overall = self._overall()
         count = stored["count"].withColumnRenamed("n", "pairs_n")
         return (
             count.select(*overall, one_value_per_row("pairs_n"))
@@ -141,19 +130,28 @@ class BatchStatistics(StreamJob):
             .unionByName(stored["combined"])
         )
 
-    def _add_to_summaries(self, per_segment: DataFrame, epoch: int) -> DataFrame:
-        changes = batch_summaries(per_segment, current(self.segments), self.batch_column)
+    @property
+    def _place(self) -> list[str]:
+        return [self.batch_column, "scope", "name"]
+
+    def _add_to_summaries(self, per_place: DataFrame, epoch: int) -> DataFrame:
+        """A batch whose readings all miss the register still gets its empty summary for `all`."""
+        unmatched = F.col("scope").isNull()
+        empty = per_place.where(unmatched).select(*self._overall())
+        changes = per_place.where(~unmatched).select(*self._place, *SUMMARY)
         columns = {"scope": "string", "name": "string", **SUMMARY, "epoch": "bigint"}
         return self.batch_table("summaries", columns).accumulate(
-            changes.withColumn("epoch", F.lit(epoch)),
-            [self.batch_column, "scope", "name"],
+            changes.unionByName(empty, allowMissingColumns=True).withColumn("epoch", F.lit(epoch)),
+            self._place,
             [*summary_of_summaries(), F.max("epoch").alias("epoch")],
             epoch,
         )
 
+    def _overall(self) -> list[Column | str]:
+        return [self.batch_column, F.lit("all").alias("scope"), F.lit("").alias("name")]
+
     def _statistics(self, summaries: DataFrame) -> DataFrame:
-        labels = (self.batch_column, "scope", "name", "n")
-        return summaries.select(*labels, *statistics(self.convention))
+        return summaries.select(*self._place, "n", *statistics(self.convention))
 
 
 @dataclass

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.concurrency import run_together
 from lanewise.functions.clock import SLOT, interval_start, seconds_between
 from lanewise.functions.fields import as_time
+from lanewise.operators.skew import reducing_join
 from lanewise.schemas import READINGS, TIME
 from lanewise.scratch import cached
 from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine
@@ -84,23 +85,21 @@ class FeedHealth(StreamJob):
             interval_start("arrived_at", self.window_seconds).alias("window_start"),
             "report_id",
             fate.alias("fate"),
-            seconds_between("measured_at", "arrived_at").alias("lag"),
+            F.lit(1).cast("bigint").alias("n"),
+            seconds_between("measured_at", "arrived_at").cast("double").alias("lag"),
         )
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         key = ["topic_partition", "window_start"]
-        known = current(self.segments).select("report_id", F.lit("used").alias("if_sound"))
+        known = current(self.segments).selectExpr("report_id", "'used' AS if_sound").distinct()
+        per_key = [*each(F.sum, "n"), *each(F.max, "lag")]
+        marked = reducing_join(batch, known, "report_id", [*key, "fate"], per_key, "left")
         fate = F.coalesce("fate", "if_sound", F.lit("unmatched"))
-        changes = (
-            batch.groupBy(*key, "report_id", "fate")
-            .agg(F.count("*").alias("n"), F.max("lag").cast("double").alias("lag"))
-            .join(known.distinct(), "report_id", "left")
-            .select(
-                *key,
-                "n",
-                *(F.when(fate == one, F.col("n")).otherwise(0).alias(f"n_{one}") for one in FATES),
-                F.when(fate == "used", F.col("lag")).alias("lag_max_seconds"),
-            )
+        changes = marked.select(
+            *key,
+            "n",
+            *(F.when(fate == one, F.col("n")).otherwise(0).alias(f"n_{one}") for one in FATES),
+            F.when(fate == "used", F.col("lag")).alias("lag_max_seconds"),
         )
         totals = [*each(F.sum, *_COUNTS), *each(F.max, "lag_max_seconds")]
         return self._health().accumulate(changes, key, totals, epoch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.statistics import place_summaries
 from lanewise.concurrency import run_together
-from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start, slot_number, slot_start
+from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start
 from lanewise.operators.ordering import row_numbers
 from lanewise.operators.places import (
     city_name,
@@ -19,6 +19,7 @@ from lanewise.operators.places import (
     total_over_copies,
 )
 from lanewise.operators.readings import having, with_vehicles
+from lanewise.operators.skew import reducing_join
 from lanewise.operators.summaries import (
     MEASURES,
     REPORT,
@@ -36,12 +37,14 @@ from lanewise.sources.formats import (
     COUNTED_READING,
     TIMED_READING,
     if_rejected,
+    if_usable,
     parse_messages,
     usable,
 )
 from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob, current, each
 
 _PLACE = {"scope": "string", "name": "string"}
+_VOLUMES = ("n", "vehicles", "speed_mass")
 
 RANKINGS = {"batch_start": TIME, **_PLACE, "count_max": "bigint", "rank": "bigint"}
 RUNNING_SUMMARIES = {**_PLACE, **SUMMARY, "last_arrived_at": TIME}
@@ -78,16 +81,13 @@ class BusiestPlaces(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         batch = interval_start("arrived_at", self.batch_seconds).alias("batch_start")
-        return counted_readings(messages).select(batch, "report_id", "vehicle_count")
+        count = F.col("vehicle_count").alias("count_max")
+        return counted_readings(messages).select(batch, "report_id", count)
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
-        peaks = (
-            batch.groupBy("batch_start", "report_id")
-            .agg(F.max("vehicle_count").alias("count_max"))
-            .join(segment_places(current(self.segments)), "report_id")
-            .select("batch_start", *_PLACE, "count_max")
-        )
-        rankings = self._rankings().merge(peaks, _rerank, epoch)
+        places = segment_places(current(self.segments))
+        pairs = reducing_join(batch, places, "report_id", ["batch_start"], each(F.max, "count_max"))
+        rankings = self._rankings().merge(_peaks(pairs), _rerank, epoch)
         return rankings.orderBy(F.desc("batch_start"), "rank", "scope")
 
     def result(self) -> DataFrame:
@@ -97,9 +97,12 @@ class BusiestPlaces(StreamJob):
         return self.table_by_time("rankings", RANKINGS, "batch_start")
 
 
+def _peaks(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("batch_start", *_PLACE).agg(*each(F.max, "count_max"))
+
+
 def _rerank(stored: DataFrame, peaks: DataFrame) -> DataFrame:
-    both = stored.drop("rank").unionByName(peaks)
-    places = both.groupBy("batch_start", *_PLACE).agg(*each(F.max, "count_max"))
+    places = _peaks(stored.drop("rank").unionByName(peaks))
     return row_numbers(places, ["batch_start", "scope"], [F.desc("count_max"), "name"], "rank")
 
 
@@ -145,42 +148,45 @@ class SlidingStreetSpeeds(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         deadline = F.col("measured_at") + duration(self.max_delay_seconds)
         reason = F.coalesce("reason", F.when(F.col("arrived_at") > deadline, "too_late"))
-        fields = ("report_id", "measured_at", "avg_speed", "vehicle_count", "reason")
-        parsed = parse_messages(messages, TIMED_READING).withColumn("reason", reason)
-        return parsed.select(*fields, *if_rejected(*MESSAGE_EVIDENCE))
+        return (
+            parse_messages(messages, TIMED_READING)
+            .withColumn("reason", reason)
+            .where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0))
+            .select(
+                # A reject may have no measuring time, and must not be lost for want of a slot.
+                interval_start(F.coalesce("measured_at", "arrived_at"), SLOT).alias("slot_start"),
+                "reason",
+                *if_rejected(*MESSAGE_EVIDENCE),
+                if_usable("report_id"),
+                F.lit(1).alias("n"),
+                F.col("vehicle_count").alias("vehicles"),
+                (F.col("avg_speed") * F.col("vehicle_count")).alias("speed_mass"),
+            )
+        )
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
-        per_segment = digest(
-            batch.where(F.col("reason").isNotNull() | (F.col("vehicle_count") > 0)),
-            MESSAGE_EVIDENCE,
-            ["report_id", slot_number("measured_at").alias("slot")],
-            F.count("*").alias("n"),
-            F.sum("vehicle_count").alias("vehicles"),
-            F.sum(F.col("avg_speed") * F.col("vehicle_count")).alias("speed_mass"),
-        )
+        streets = segment_streets(current(self.segments))
+        labels = ["slot_start", "reason", *MESSAGE_EVIDENCE]
+        pairs = reducing_join(batch, streets, "report_id", labels, each(F.sum, *_VOLUMES), "left")
+        key = ["slot_start", "city", "street"]
+        per_slot = digest(pairs, MESSAGE_EVIDENCE, key, *each(total_over_copies, *_VOLUMES))
         windows, _ = run_together(
             self.spark,
-            lambda: self._add_to_windows(usable(per_segment), epoch),
-            lambda: MessageQuarantine(self.spark, self.output).add(per_segment, epoch),
+            lambda: self._add_to_windows(having(per_slot, "street"), epoch),
+            lambda: MessageQuarantine(self.spark, self.output).add(per_slot, epoch),
         )
         return windows
 
     def result(self) -> DataFrame:
         return self._windows().read().drop("speed_mass")
 
-    def _add_to_windows(self, per_segment: DataFrame, epoch: int) -> DataFrame:
+    def _add_to_windows(self, per_slot: DataFrame, epoch: int) -> DataFrame:
         """Only the totals per street and slot are copied into the overlapping windows."""
-        totals = ("n", "vehicles", "speed_mass")
-        window = F.window("start", f"{self.window_slots * SLOT} seconds", f"{SLOT} seconds")
-        changes = (
-            per_segment.join(segment_streets(current(self.segments)), "report_id")
-            .groupBy("slot", "city", "street")
-            .agg(slot_start("slot").alias("start"), *each(total_over_copies, *totals))
-            .select(window.start.alias("window_start"), "city", "street", *totals)
-        )
+        window = F.window("slot_start", f"{self.window_slots * SLOT} seconds", f"{SLOT} seconds")
+        changes = per_slot.select(window.start.alias("window_start"), "city", "street", *_VOLUMES)
         speed = (F.sum("speed_mass") / F.sum("vehicles")).alias("speed_weighted")
         key = ["window_start", "city", "street"]
-        return self._windows().accumulate(changes, key, [*each(F.sum, *totals), speed], epoch)
+        return self._windows().accumulate(changes, key, [*each(F.sum, *_VOLUMES), speed], epoch)
 
     def _windows(self) -> Table:
         return self.table_by_time("windows", STREET_WINDOWS, "window_start")

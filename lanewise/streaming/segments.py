@@ -17,7 +17,7 @@ from lanewise.operators.timelines import join_spans, short_spans
 from lanewise.schemas import READINGS, TIME
 from lanewise.scratch import materialize
 from lanewise.sinks.table import Table
-from lanewise.sources.formats import READING_KEY, TIMED_READING, parse_messages, usable
+from lanewise.sources.formats import READING_KEY, TIMED_READING, if_usable, parse_messages, usable
 from lanewise.streaming.job import StreamJob, each
 
 LATEST_STATE = {
@@ -135,8 +135,7 @@ class SilentSegments(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # Unusable messages move the clock too; they are heard under a null key.
-        sender = F.when(F.col("reason").isNull(), F.col("report_id"))
-        return parse_messages(messages, READING_KEY).select(sender.alias("report_id"), "arrived_at")
+        return parse_messages(messages, READING_KEY).select(if_usable("report_id"), "arrived_at")
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         heard = materialize(short_spans(batch, ["report_id"], "arrived_at", self.gap_seconds))
