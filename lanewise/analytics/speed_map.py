@@ -10,6 +10,7 @@ quadratic at a large junction, so two things stand in for the list:
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from lanewise.operators.network import segment_points
 from lanewise.operators.readings import with_speed
 from lanewise.scratch import materialize, materialize_counting
 
+log = logging.getLogger(__name__)
+
 
 def estimate_unmeasured_speeds(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Rows of (`report_id`, `speed`, `hops`) for every key of the register.
@@ -114,5 +117,6 @@ def _spread(wave: DataFrame, channels: DataFrame) -> DataFrame:
             )
         )
         waves.append(wave.select("stretch", "speed", "hops"))
+        log.info("wave %d reached %d stretches", len(waves), n_reached)
         if not n_reached:
             return reduce(DataFrame.unionByName, waves)

@@ -113,12 +113,12 @@ def _through_routes(
     network: DataFrame, points: DataFrame, max_seconds: float, edges_per_block: int
 ) -> DataFrame:
     """The fastest routes with several crossings between centres: cities' largest junctions."""
-    centres = points.groupBy("city").agg(F.max(F.struct("n_roads", "point")).point)
+    centres = materialize(points.groupBy("city").agg(F.max(F.struct("n_roads", "point")).point))
     edges = network.select("src", "dst", "cost", "mark", F.col("origin_city").alias("area"))
+    starts, goals = centres.toDF("origin", "node"), centres.toDF("destination_city", "node")
     return (
-        cheapest_paths(edges, centres.toDF("origin", "node"), max_seconds, edges_per_block)
+        cheapest_paths(edges, starts, goals, max_seconds, edges_per_block)
         .where(F.size("marks") > 1)
-        .join(centres.toDF("destination_city", "node"), "node")
         .select("origin", "destination_city", "cost", "marks")
         .toDF("origin_city", "destination_city", "seconds", "crossings")
     )

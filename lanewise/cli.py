@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -52,6 +53,8 @@ OPTIONS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     given = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
         result = spark or build_session()
         for step in given["steps"]:

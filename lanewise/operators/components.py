@@ -8,6 +8,7 @@ Brand and Todor, "In-database connected component analysis", ICDE 2020).
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK, block_roots
 from lanewise.scratch import materialize_counting
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Rows of (`node`, `component`) for the text nodes of undirected edges (`src`, `dst`, `area`).
@@ -32,6 +35,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         blocks = edges.repartitionByRange(max(1, math.ceil(n_edges / edges_per_block)), *order)
         is_link = F.col("root") != F.col("parent")
         roots, n_links = materialize_counting(_contract(blocks, seed=len(levels)), is_link)
+        log.info("contracted %d edges to %d links between blocks", n_edges, n_links)
         levels.append(roots.where("is_first").select("node", "parent"))
         links = roots.where(is_link)
         # In both directions and ordered by source, a node's neighbours all land in its block.

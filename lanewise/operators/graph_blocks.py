@@ -10,6 +10,7 @@ import heapq
 import math
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,23 +41,31 @@ def block_roots(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def block_paths(edges: pd.DataFrame, starts: pd.DataFrame, max_cost: float) -> pd.DataFrame:
-    """Extend the paths in `starts` along the block's edges, by Dijkstra's algorithm."""
+    """Extend the paths in `starts` along the block's edges, to the ends that are `wanted`."""
     leaving = defaultdict(list)
     for edge in edges.itertuples():
         leaving[edge.src].append((edge.dst, edge.cost, () if pd.isna(edge.mark) else (edge.mark,)))
+    wanted = set(edges["dst"][edges["wanted"]])
+    found = [
+        (origin, node, cost, list(marks))
+        for origin, paths in starts.groupby("origin")
+        for cost, node, marks in _dijkstra(leaving, paths, max_cost)
+        if node in wanted
+    ]
+    return pd.DataFrame(found, columns=["origin", "node", "cost", "marks"])
 
-    queue = [(path.cost, path.origin, path.node, tuple(path.marks)) for path in starts.itertuples()]
+
+def _dijkstra(leaving: dict, starts: pd.DataFrame, max_cost: float) -> Iterator[tuple]:
+    queue = [(path.cost, path.node, tuple(path.marks)) for path in starts.itertuples()]
     heapq.heapify(queue)
-    least = {(origin, node): cost for cost, origin, node, _ in queue}
-    found = {}
+    least = {node: cost for cost, node, _ in queue}
     while queue:
-        cost, origin, node, marks = heapq.heappop(queue)
-        if cost > least[origin, node]:
+        cost, node, marks = heapq.heappop(queue)
+        if cost > least[node]:
             continue
+        yield cost, node, marks
         for target, step, mark in leaving[node]:
             total = cost + step
-            if total <= max_cost and total < least.get((origin, target), math.inf):
-                least[origin, target] = total
-                found[origin, target] = (origin, target, total, list(marks + mark))
-                heapq.heappush(queue, (total, origin, target, marks + mark))
-    return pd.DataFrame(found.values(), columns=["origin", "node", "cost", "marks"])
+            if total <= max_cost and total < least.get(target, math.inf):
+                least[target] = total
+                heapq.heappush(queue, (total, target, marks + mark))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK, block_paths
-from lanewise.scratch import materialize, materialize_counting
+from lanewise.scratch import materialize, materialize_counting, materialize_observing
+
+log = logging.getLogger(__name__)
+
+# While there are cores to spare, a block is copied to one more task for every so many origins.
+ORIGINS_PER_COPY = 50
 
 _PATHS = "origin string, node string, cost double, marks array<string>, found_in int"
 _NO_BLOCK = -1
@@ -17,6 +23,7 @@ _NO_BLOCK = -1
 def cheapest_paths(
     edges: DataFrame,
     starts: DataFrame,
+    goals: DataFrame | None = None,
     max_cost: float = math.inf,
     edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
@@ -26,6 +33,9 @@ def cheapest_paths(
     lists the non-null marks along the path. Edges of one `area` share a block as far as they fit,
     and one pass is needed for each change of block along a path. `starts` are rows of (`origin`,
     `node`); an origin may start from any number of nodes.
+
+    With `goals`, the result is joined to them by `node`, and paths to other nodes leave their task
+    only where they lead on into another block.
     """
     edges, n_edges = materialize_counting(edges)
     n_blocks = max(1, math.ceil(n_edges / edges_per_block))
@@ -35,6 +45,7 @@ def cheapest_paths(
         )
     )
     doors = edges.select(F.col("src").alias("node"), "block").distinct()
+    edges = _with_wanted_ends(edges, doors, goals)
     paths = starts.distinct().select(
         "origin",
         "node",
@@ -42,23 +53,56 @@ def cheapest_paths(
         F.array().cast("array<string>").alias("marks"),
         F.lit(_NO_BLOCK).alias("found_in"),
     )
+    most_copies = max(1, edges.sparkSession.sparkContext.defaultParallelism // n_blocks)
     while True:
         # `found_in` is null on a path that has been offered to every block already.
-        offers = paths.join(doors, "node").where(F.col("found_in") != F.col("block"))
-        offers, n_offers = materialize_counting(offers)
-        if not n_offers:
-            return paths.drop("found_in")
+        offers, observed = materialize_observing(
+            paths.join(doors, "node").where(F.col("found_in") != F.col("block")),
+            F.count("*").alias("n"),
+            F.approx_count_distinct("origin").alias("n_origins"),
+        )
+        if not observed["n"]:
+            break
+        log.info("extending %d paths in %d blocks", observed["n"], n_blocks)
+        copies = min(most_copies, 1 + observed["n_origins"] // ORIGINS_PER_COPY)
         known = paths.withColumn("found_in", F.lit(None).cast("int"))
-        paths = materialize(_cheapest(known.unionByName(_extend(edges, offers, max_cost))))
+        extended = _extend(edges, offers, max_cost, n_blocks, copies)
+        paths = materialize(_cheapest(known.unionByName(extended)))
+    paths = paths.drop("found_in")
+    if goals is None:
+        return paths
+    return paths.join(goals, "node").select(*paths.columns, *goals.drop("node").columns)
+
+
+def _with_wanted_ends(edges: DataFrame, doors: DataFrame, goals: DataFrame | None) -> DataFrame:
+    """Add `wanted`: whether anything outside an edge's own block needs the paths to its end."""
+    if goals is None:
+        return edges.withColumn("wanted", F.lit(True))
+    needs = (
+        doors.union(goals.select("node", F.lit(_NO_BLOCK)))
+        .groupBy(F.col("node").alias("dst"))
+        .agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    )
+    wanted = F.expr("nvl(first != block OR last != block, false) AS wanted")
+    return edges.join(needs, "dst", "left").select(*edges.columns, wanted)
 
 
-def _extend(edges: DataFrame, offers: DataFrame, max_cost: float) -> DataFrame:
+def _extend(
+    edges: DataFrame, offers: DataFrame, max_cost: float, n_blocks: int, copies: int
+) -> DataFrame:
+    """Search each block that has offers, with its origins divided among `copies` tasks."""
+
     def extend_in_block(key, block, block_offers):
-        return block_paths(block, block_offers, max_cost).assign(found_in=key[0])
+        return block_paths(block, block_offers, max_cost).assign(found_in=key[0] // copies)
+
+    def by_task(rows: DataFrame):
+        tasks = rows.withColumn("task", F.col("block") * copies + F.col("copy"))
+        return tasks.repartitionById(n_blocks * copies, "task").groupBy("task")
 
     active = edges.join(offers.select("block").distinct(), "block", "left_semi")
-    blocks = active.groupBy("block").cogroup(offers.groupBy("block"))
-    return blocks.applyInPandas(extend_in_block, _PATHS)
+    blocks = active.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    shares = offers.withColumn("copy", F.pmod(F.hash("origin"), F.lit(copies)))
+    return by_task(blocks).cogroup(by_task(shares)).applyInPandas(extend_in_block, _PATHS)
 
 
 def _cheapest(paths: DataFrame) -> DataFrame:

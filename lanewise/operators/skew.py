@@ -57,13 +57,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """A shuffled join that spreads the rows with a `hot` or null key over all tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is a hash of the row, so a task that is
-    run again sends each row the same way. Adaptive execution splits a partition that a flood of
-    identical rows makes too large.
+    Only the lookup rows of hot keys are repeated. The salt is a hash of the row and its input
+    partition, so identical rows are spread too, and a task that is run again repeats its choices.
     """
     is_hot = F.col(key).isin(hot)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    any_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
+    any_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     one_salt = F.when(is_hot | F.col(key).isNull(), any_salt).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

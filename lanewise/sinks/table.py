@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from lanewise.schemas import Schema, ddl
 from lanewise.scratch import materialize_observing
 from lanewise.sinks.partitioning import Partitioning
 
+log = logging.getLogger(__name__)
+
 
 class OutputFolderError(ValueError):
     """The folder where a table is to be written holds something else."""
@@ -86,6 +89,7 @@ class Table:
         writer = self._writer(rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(self.path)
         files.write_note(self.spark, f"{self.path}/_filled", "")
+        log.info("wrote %s", self.path)
         return self.read()
 
     def replace_partition(self, partition: int, rows: DataFrame) -> None:
@@ -176,8 +180,10 @@ class Table:
         """Put the staged rows of the last rewrite into the table, unless they are there."""
         staged = self._note("staged")
         if staged is not None and staged != self._note("published"):
-            self.replace_partitions(self._staged_rows(), json.loads(staged)["replaces"])
+            partitions = json.loads(staged)["replaces"]
+            self.replace_partitions(self._staged_rows(), partitions)
             self._write_note("published", staged)
+            log.info("rewrote %d partitions of %s", len(partitions), self.path)
 
     def _staged_rows(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self._beside("rows"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 from functools import partial
+from time import monotonic
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,8 @@ from lanewise.scratch import scratch_scope
 from lanewise.sinks.partitioning import by_hash, by_period
 from lanewise.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 # The length of the batches that statistics are reported for, by time of arrival.
 BATCH_SECONDS = 10
 
@@ -87,8 +91,10 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.output}/{name}", schema, by_hash(key, self.buckets))
 
     def _apply(self, batch: DataFrame, epoch: int, show: int) -> None:
+        started = monotonic()
         with scratch_scope():
             written = self.write(batch, epoch)
+            log.info("micro-batch %d of %s took %.1f s", epoch, self.output, monotonic() - started)
             if show:
                 written.show(show)
 

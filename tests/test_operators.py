@@ -105,7 +105,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     assert sorted(found) == sorted(map(sorted, [chain, ["hub", *spokes], ["loop"], ["", "x"]]))
 
 
-def test_cheapest_paths_cross_blocks(spark):
+@pytest.mark.parametrize("goals", [None, ["1", "7", "8", "9", "unreached"]])
+def test_cheapest_paths_cross_blocks(spark, monkeypatch, goals):
+    monkeypatch.setattr("lanewise.operators.paths.ORIGINS_PER_COPY", 1)
     chance, max_cost = random.Random(3), 2.0
     nodes = [str(number) for number in range(25)]
     edges = [(*chance.choices(nodes, k=2), chance.random(), f"e{i}", None) for i in range(70)]
@@ -120,7 +122,9 @@ def test_cheapest_paths_cross_blocks(spark):
     paths = cheapest_paths(
         frame(spark, schema, edges),
         frame(spark, {"origin": "string", "node": "string"}, starts),
+        goals and frame(spark, {"node": "string"}, zip(goals)),
         max_cost,
         edges_per_block=30,
     )
-    assert_same_rows(paths, [(*start, *path) for start, path in best.items()])
+    expected = [(*ends, *path) for ends, path in best.items() if not goals or ends[1] in goals]
+    assert_same_rows(paths, expected)
