@@ -28,14 +28,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def is_empty(spark: SparkSession, path: str) -> bool:
-    """Whether Spark would find no data at `path`. A large folder is not listed to its end."""
+def is_empty(spark: SparkSession, path: str, ignoring: tuple[str, ...] = ("_", ".")) -> bool:
+    """Whether `path` holds only names with those prefixes, by default the ones that Spark skips."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return True
     entries = system.listStatusIterator(location)
     while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
+        if not entries.next().getPath().getName().startswith(ignoring):
             return False
     return True
 

@@ -20,7 +20,8 @@ class FileLedger:
         self._table = Table(spark, f"{output}/files", schema, by_column("delivery"))
 
     def last_delivery(self) -> int:
-        return max(self._table.partitions(), default=0)
+        """The last delivery that was recorded in full, or 0."""
+        return next(filter(self._table.is_filled, reversed(self._table.partitions())), 0)
 
     def unseen(self, lines: DataFrame, delivery: int) -> DataFrame:
         """The lines of the files that no delivery before this one brought."""

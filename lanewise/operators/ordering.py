@@ -43,7 +43,8 @@ def running_totals(
             (elsewhere + F.sum(amount).over(piece)).alias(f"{name}_total"),
         ]
     # Only a block's first and last group can reach beyond it: two rows per shuffle partition.
-    carried = F.broadcast(_amounts_in_other_blocks(blocks, group, amounts))
+    spanning = _amounts_in_other_blocks(blocks, group, amounts)
+    carried = F.broadcast(spanning if observed["n_blocks"] > 1 else spanning.limit(0))
     # Hashing the few block numbers would put several blocks in one task.
     in_blocks = blocks.repartitionById(observed["n_blocks"], "_block")
     return in_blocks.join(carried, ["_block", *group], "left").select(*rows.columns, *totals)

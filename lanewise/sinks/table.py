@@ -43,16 +43,17 @@ class Table:
         layout = self.partitioning.name if self.partitioning else "nothing"
         recorded = self._note("layout")
         if recorded is None:
-            if not files.is_empty(self.spark, self.path):
+            if not files.is_empty(self.spark, self.path, ignoring=()):
                 raise OutputFolderError(f"{self.path} holds files that no lanewise job wrote")
             self._write_note("layout", layout)
         elif recorded != layout:
             raise OutputFolderError(f"{self.path} is partitioned by {recorded}, not by {layout}")
         files.make_folder(self.spark, self.path)
 
-    def is_filled(self) -> bool:
-        """Whether an `overwrite` has run to its end."""
-        return files.exists(self.spark, f"{self.path}/_filled")
+    def is_filled(self, partition: int | None = None) -> bool:
+        """Whether an `overwrite`, or a `replace_partition` of that one, has run to its end."""
+        folder = self.path if partition is None else self._folder(partition)
+        return files.exists(self.spark, f"{folder}/_filled")
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders are then the only ones listed."""
@@ -98,6 +99,7 @@ class Table:
         name = self.partitioning.name
         stored = self._conform(rows.withColumn(name, F.lit(partition))).drop(name)
         stored.write.mode("overwrite").parquet(self._folder(partition))
+        files.write_note(self.spark, f"{self._folder(partition)}/_filled", "")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that `rows` belong in, and empty the rest of `partitions`."""

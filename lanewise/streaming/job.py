@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -13,10 +14,11 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise import files
 from lanewise.schemas import Schema
 from lanewise.scratch import scratch_scope
 from lanewise.sinks.partitioning import by_hash, by_period
-from lanewise.sinks.table import Table
+from lanewise.sinks.table import OutputFolderError, Table
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +67,7 @@ class StreamJob(ABC):
 
         After each, up to `show` of the rows that it wrote are printed.
         """
+        self._claim_output()
         writer = (
             self.prepare(messages)
             .writeStream.outputMode(self.output_mode)
@@ -90,6 +93,16 @@ class StreamJob(ABC):
     def table_by_key(self, name: str, schema: Schema, key: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}", schema, by_hash(key, self.buckets))
 
+    def _claim_output(self) -> None:
+        """Refuse a folder whose state another job built, or this one with other numbers."""
+        numbers = {name: v for name, v in vars(self).items() if isinstance(v, int | float)}
+        mine, note = {"job": type(self).__name__, **numbers}, f"{self.output}/_job"
+        recorded = files.read_note(self.spark, note)
+        if recorded is None:
+            files.write_note(self.spark, note, json.dumps(mine))
+        elif json.loads(recorded) != mine:
+            raise OutputFolderError(f"{self.output} belongs to {recorded}; choose another output")
+
     def _apply(self, batch: DataFrame, epoch: int, show: int) -> None:
         started = monotonic()
         with scratch_scope():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,29 +23,38 @@ class Saboteur:
     """Watches all writes of Parquet and of bookkeeping files. Jobs are told apart by folder."""
 
     def __init__(self, patch: pytest.MonkeyPatch) -> None:
-        self._writes_left: dict[str, Iterator[int]] = {}
+        self._plots: dict[str, tuple[Iterator[int], bool]] = {}
         patch.setattr(DataFrameWriter, "parquet", self._fragile(DataFrameWriter.parquet))
         patch.setattr(files, "write_note", self._fragile(files.write_note))
 
-    def stops(self, job: Callable[[], object], folder: str, after_writes: int) -> bool:
-        """Run `job`, stop it right after that many writes to `folder`, and tell if it got there."""
-        self._writes_left[folder] = itertools.count(after_writes, -1)
+    def stops(self, job: Callable, folder: str, at_write: int, torn: bool = False) -> bool:
+        """Run `job`, stop it at that write to `folder`, and tell whether it got so far.
+
+        The write still succeeds, unless it is `torn` and loses a part of what it wrote.
+        """
+        self._plots[folder] = (itertools.count(at_write - 1, -1), torn)
         try:
             job()
         except (Crash, StreamingQueryException) as error:
             assert _MESSAGE in str(error)
             return True
         finally:
-            del self._writes_left[folder]
+            del self._plots[folder]
         return False
 
     def _fragile(self, write: Callable) -> Callable:
         def write_or_crash(owner, path: str, *arguments) -> None:
-            watched = list(self._writes_left.items())
-            left = next((next(n) for folder, n in watched if path.startswith(f"{folder}/")), None)
-            if left is None or left > 0:
-                write(owner, path, *arguments)
-            if left is not None and left <= 1:
-                raise Crash(_MESSAGE)
+            plots = (self._plots.get(str(folder)) for folder in Path(path).parents)
+            countdown, torn = next(filter(None, plots), (itertools.repeat(1), False))
+            writes_left = next(countdown)
+            if writes_left > 0:
+                return write(owner, path, *arguments)
+            if writes_left == 0:
+                earlier = set(Path(path).rglob("*.parquet"))
+                write(owner, path, *("" if torn else text for text in arguments))
+                added = sorted(set(Path(path).rglob("*.parquet")) - earlier)
+                for lost in added[::2] if torn else ():
+                    lost.unlink()
+            raise Crash(_MESSAGE)
 
         return write_or_crash

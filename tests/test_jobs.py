@@ -1,6 +1,7 @@
 """Batch jobs that are run again, given more files, or stopped halfway."""
 
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,20 +38,21 @@ INCREMENTAL = {
 }
 
 
-@pytest.mark.parametrize("name", [f"{job}-{stop}" for job in INCREMENTAL for stop in (1, 2, 3)])
+@pytest.mark.parametrize("name", list(product(INCREMENTAL, range(1, 8))), ids=str)
 def test_in_two_deliveries_and_stopped_during_each(
     spark, name, awkward, tmp_path, saboteur, side_by_side
 ):
-    def check(name: str) -> None:
-        job, stop = name.split("-")
-        tables, output = Tables(spark, awkward), f"{tmp_path}/{name}"
+    def check(name: tuple[str, int]) -> None:
+        job, at_write = name
+        tables, output = Tables(spark, awkward), f"{tmp_path}/{job}-{at_write}"
         if job == "load_segment_file":
             lines, is_early = tables.segment_lines(), F.col("line_no") < 50
         else:
             lines, is_early = tables.reading_lines(), F.col("file_name") < "b"
-        for delivered, after_writes in ((lines.where(is_early), 2 * int(stop)), (lines, int(stop))):
+        for delivered in (lines.where(is_early), lines):
             run = partial(INCREMENTAL[job], tables, delivered, output)
-            assert saboteur.stops(run, output, min(after_writes, 5))
+            # Every run makes three writes or more.
+            assert saboteur.stops(run, output, at_write, torn=True) or at_write > 3
             result = run()
         # What a row's action is depends on the delivery that it came with.
         sql = f"SELECT COLUMNS(lambda c: c <> 'action') FROM ({definition(catalogue()[job])})"

@@ -58,7 +58,7 @@ def test_feeder_and_consumer_resume_together(spark, awkward, output, saboteur):
     def run():
         return replayed_file_statistics(spark, awkward, output)
 
-    assert saboteur.stops(run, output, after_writes=13)
+    assert saboteur.stops(run, output, at_write=13)
     assert_matches_sql(run(), definition(replayed_file_statistics), awkward)
 
 

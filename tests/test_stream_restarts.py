@@ -34,9 +34,10 @@ def test_in_parts_and_stopped_during_each(spark, name, awkward, tmp_path, sabote
         data, output = without_messages(awkward, tmp_path / name), f"{tmp_path}/output/{name}"
         run = partial(STREAMS[name], spark, str(data), output)
         stopped = []
-        for after_writes, messages in zip((3, 4, 6), deliveries(awkward)):
+        for at_write, messages in zip((4, 4, 6), deliveries(awkward)):
             publish(data / TOPIC, messages)
-            stopped.append(saboteur.stops(run, output, after_writes))
+            stopped.append(saboteur.stops(run, output, at_write, torn=True))
+            stopped.append(saboteur.stops(run, output, at_write // 2))
             result = run()
         assert any(stopped)
         assert_matches_sql(result, definition(STREAMS[name]), str(data))

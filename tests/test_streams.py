@@ -9,6 +9,7 @@ import pytest
 from lanewise import schemas
 from lanewise.sinks.keyed_store import KeyedStore
 from lanewise.sinks.quarantine import MessageQuarantine
+from lanewise.sinks.table import OutputFolderError
 from lanewise.sources.topics import FolderTopic
 from lanewise.streaming.batch_statistics import BatchStatistics
 from lanewise.streaming.heavy_streets import HeavyStreets
@@ -139,6 +140,14 @@ def test_heavy_streets_stay_within_their_error_when_counters_run_out(spark, outp
     assert spark.read.parquet(f"{output}/counters").count() <= job.counters + 1
 
 
+def test_state_is_not_resumed_by_another_job_or_batch_length(spark, output, register, deliver):
+    deliver(BatchStatistics(spark, output, register), message(reading_line()))
+    longer = BatchStatistics(spark, output, register, batch_seconds=60)
+    for other in (longer, LegacyResultTables(spark, output, register)):
+        with pytest.raises(OutputFolderError):
+            deliver(other)
+
+
 def test_micro_batches_leave_no_scratch_folders(spark, output, register, deliver):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

@@ -32,8 +32,9 @@ def test_a_table_that_was_never_written_has_its_columns_and_no_rows(table):
     assert not table.is_filled()
 
 
-def test_a_folder_of_other_data_is_refused_and_left_alone(spark, table):
-    other = Path(table.path, "notes.txt")
+@pytest.mark.parametrize("file_name", ["notes.txt", ".hidden"])
+def test_a_folder_of_other_data_is_refused_and_left_alone(spark, table, file_name):
+    other = Path(table.path, file_name)
     other.parent.mkdir(parents=True)
     other.write_text("keep")
     with pytest.raises(OutputFolderError):
@@ -68,11 +69,12 @@ def test_appending_takes_each_row_once_with_null_equal_to_null(spark, table):
     assert_same_rows(table.read(), [(0, None, 1), (0, "", None), (1, "a", 1)])
 
 
-@pytest.mark.parametrize("after_writes", range(1, 5))
-def test_a_step_counts_once_wherever_it_was_stopped(table, output, saboteur, after_writes):
+@pytest.mark.parametrize("torn", [False, True])
+@pytest.mark.parametrize("at_write", range(1, 5))
+def test_a_step_counts_once_wherever_it_was_stopped(table, output, saboteur, at_write, torn):
     steps = [[(0, "a", 1), (1, "b", 1)], [(0, "a", 10), (2, "c", 10)]]
     for step, rows in enumerate(steps):
-        assert saboteur.stops(partial(add, table, rows, step), output, after_writes)
+        assert saboteur.stops(partial(add, table, rows, step), output, at_write, torn)
         add(table, rows, step)
     assert_same_rows(table.read(), [(0, "a", 11), (1, "b", 1), (2, "c", 10)])
 
