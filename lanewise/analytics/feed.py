@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import seconds_between
 from lanewise.sources.formats import (
     READING_IDENTITY,
     READING_KEY,
+    TIMED_READING,
     parse_legacy_messages,
     parse_lines,
     parse_messages,
@@ -15,6 +19,8 @@ from lanewise.sources.formats import (
 )
 from lanewise.sources.text import csv_files
 
+TOLERANCE_SECONDS = (0, 10, 30, 60, 300, 900, 1800, 3600, 7200)
+
 
 def replay_reconciliation(reading_lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per segment: readings in both files and topic, in only one of them, and sent repeatedly."""
@@ -38,6 +44,28 @@ def replay_reconciliation(reading_lines: DataFrame, messages: DataFrame) -> Data
     )
 
 
+def message_delay_profile(
+    messages: DataFrame, tolerances: Sequence[int] = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Per topic partition and tolerance: the readings that took longer than that to arrive.
+
+    It shows what a job gives up by setting messages aside after a given delay.
+    """
+    delay = seconds_between("measured_at", "arrived_at").alias("delay")
+    late = (
+        F.struct(F.lit(seconds).alias("tolerance"), F.count_if(F.col("delay") > seconds).alias("n"))
+        for seconds in tolerances
+    )
+    return (
+        usable(parse_messages(messages, TIMED_READING))
+        .select("topic_partition", delay)
+        .groupBy("topic_partition")
+        .agg(F.count("*").alias("n"), F.array(*late).alias("late"))
+        .select("topic_partition", F.inline("late").alias("tolerance_seconds", "n_late"), "n")
+        .withColumn("share_late", F.col("n_late") / F.col("n"))
+    )
+
+
 def key_prefix_audit(messages: DataFrame, segments: DataFrame) -> DataFrame:
     """Keys that the older consumers read differently, and what that does to their messages.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, SLOT, slot_start
+from lanewise.functions.clock import MINUTE, SLOT, day_of, slot_start
 from lanewise.functions.geo import point_coordinates
 from lanewise.functions.numeric import without_noise
 from lanewise.operators.components import connected_components
@@ -91,6 +91,42 @@ def congestion_clusters(
     )
 
 
+def queue_bottlenecks(
+    readings: DataFrame, segments: DataFrame, jam_speed: float = JAM_SPEED
+) -> DataFrame:
+    """The segments at which queues start, as opposed to those that only stand in them.
+
+    A jammed slot *heads* a queue if a road leading onto the segment is jammed too and no road
+    leading on from it is, U-turns aside. `vehicles` and `n_days` are those of the heading slots.
+
+    Roads aren't paired up at a junction. Its least and greatest jammed neighbour suffice to tell
+    whether there is any besides a given one.
+    """
+    ways = roads(segments).where("src != dst").select("report_id", "src", "dst").distinct()
+    slow = slot_speeds(readings, "vehicles").where(F.col("speed") < jam_speed)
+    jams = materialize(slow.join(ways, "report_id"))
+
+    def jams_by(junction: str, far_end: str, name: str) -> DataFrame:
+        ends = F.array(F.min(far_end), F.max(far_end)).alias(name)
+        return jams.groupBy("slot", junction).agg(ends).withColumnRenamed(junction, far_end)
+
+    heads = F.expr("size(array_remove(behind, dst)) > 0 AND nvl(ahead = array(src, src), true)")
+    return (
+        jams.join(jams_by("src", "dst", "ahead"), ["slot", "dst"], "left")
+        .join(jams_by("dst", "src", "behind"), ["slot", "src"], "left")
+        .groupBy("report_id", "slot", "vehicles")
+        .agg(F.bool_or(heads).alias("heads"))
+        .groupBy("report_id")
+        .agg(
+            F.count("*").alias("n_jammed"),
+            F.count_if("heads").alias("n_heading"),
+            F.count_distinct(F.when(F.col("heads"), day_of(slot_start("slot")))).alias("n_days"),
+            F.sum(F.when(F.col("heads"), F.col("vehicles"))).alias("vehicles"),
+        )
+        .where(F.col("n_heading") > 0)
+    )
+
+
 def fastest_times_from_city_limits(
     readings: DataFrame, segments: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from lanewise.sources.tables import read_table
 from lanewise.sources.text import read_reading_lines, read_segment_lines
 from lanewise.sources.topics import open_topic
 from lanewise.streaming.batch_statistics import BatchStatistics, FileStatistics
+from lanewise.streaming.drift import FeatureDrift
 from lanewise.streaming.feed import FeedHealth, LandReadings
 from lanewise.streaming.heavy_streets import HeavyStreets
 from lanewise.streaming.incidents import IncidentDetection
@@ -202,6 +203,11 @@ def stream_scores(spark: SparkSession, readings: str, output: str) -> StreamJob:
     return job
 
 
+def stream_drift(spark: SparkSession, readings: str, output: str) -> StreamJob:
+    """Compare each hour's messages with the training files."""
+    return FeatureDrift(spark, output, read_reading_lines(spark, readings))
+
+
 def stream_refit(spark: SparkSession, output: str) -> StreamJob:
     """Refit the vehicle-count regression hour by hour."""
     return RegressionRefit(spark, output)
@@ -299,6 +305,7 @@ STREAMING = (
     stream_files,
     stream_rankings,
     stream_scores,
+    stream_drift,
     stream_refit,
     stream_land,
     stream_health,

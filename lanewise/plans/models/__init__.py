@@ -12,6 +12,7 @@ from lanewise.ml.reading_model import preview
 from lanewise.scratch import scratch_folder
 from lanewise.sources.formats import TRAINING_READING, parse_lines, usable
 from lanewise.sources.tables import Tables
+from lanewise.streaming.drift import FeatureDrift
 from lanewise.streaming.incidents import IncidentDetection
 from lanewise.streaming.learning import RegressionRefit, TrainAndScore
 
@@ -47,6 +48,13 @@ def train_and_score_stream(spark: SparkSession, data: str, output: str | None =
     return job.drain(tables.message_stream())
 
 
+def stream_feature_drift(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """How far each hour's scored messages are from the training data, as a cue to train again."""
+    tables = Tables(spark, data)
+    job = FeatureDrift(spark, output or scratch_folder(spark), tables.reading_lines())
+    return job.drain(tables.message_stream())
+
+
 def vehicle_count_regression(
     spark: SparkSession, data: str, test_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:

@@ -25,6 +25,12 @@ def congestion_clusters(spark: SparkSession, data: str) -> DataFrame:
     return network.congestion_clusters(tables.readings(), tables.segments())
 
 
+def queue_bottlenecks(spark: SparkSession, data: str) -> DataFrame:
+    """The segments that head queues, which is where a remedy would help those behind."""
+    tables = Tables(spark, data)
+    return network.queue_bottlenecks(tables.readings(), tables.segments())
+
+
 def neighbour_speed_correlation(spark: SparkSession, data: str) -> DataFrame:
     """How strongly, and how late, each segment feels the speed of the one ahead."""
     tables = Tables(spark, data)

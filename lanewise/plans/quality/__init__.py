@@ -63,6 +63,11 @@ def replay_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     return feed.replay_reconciliation(tables.reading_lines(), tables.messages())
 
 
+def message_delay_profile(spark: SparkSession, data: str) -> DataFrame:
+    """How many readings each choice of a lateness limit would lose."""
+    return feed.message_delay_profile(Tables(spark, data).messages())
+
+
 def key_prefix_audit(spark: SparkSession, data: str) -> DataFrame:
     """Whose numbers will change when consumers move from six-character keys to decoded ones."""
     tables = Tables(spark, data)
