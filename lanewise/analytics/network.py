@@ -16,7 +16,7 @@ from lanewise.operators.network import feeding, roads, segment_points
 from lanewise.operators.paths import cheapest_paths
 from lanewise.operators.readings import having, mean_travel_times, with_speed
 from lanewise.operators.skew import lookup_join
-from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slot_speeds, slots_by_hour
+from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slots_by_hour, slow_slots
 from lanewise.scratch import materialize
 
 JAM_SPEED = 20.0
@@ -58,8 +58,7 @@ def congestion_clusters(
     they share a point and a slot.
     """
     runs = materialize(
-        slot_speeds(readings)
-        .where(F.col("speed") < jam_speed)
+        slow_slots(readings, jam_speed)
         .withColumn("run", F.col("slot") - F.row_number().over(along_slots()))
         .groupBy("report_id", "run")
         .agg(
@@ -103,8 +102,7 @@ def queue_bottlenecks(
     whether there is any besides a given one.
     """
     ways = roads(segments).where("src != dst").select("report_id", "src", "dst").distinct()
-    slow = slot_speeds(readings, "vehicles").where(F.col("speed") < jam_speed)
-    jams = materialize(slow.join(ways, "report_id"))
+    jams = materialize(slow_slots(readings, jam_speed, "vehicles").join(ways, "report_id"))
 
     def jams_by(junction: str, far_end: str, name: str) -> DataFrame:
         ends = F.array(F.min(far_end), F.max(far_end)).alias(name)

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lanewise import commands
@@ -59,9 +60,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = spark or build_session()
         for step in given["steps"]:
             result = step(result, **{option.name: given[option.name] for option in _options(step)})
-    except (FatalInputError, FileNotFoundError, OutputFolderError) as error:
+    except (AnalysisException, FatalInputError, FileNotFoundError, OutputFolderError) as error:
         print(error, file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        print("stopped; the same command resumes the job", file=sys.stderr)
+        return 130
     if result is not None and given["show"]:
         result.show(given["show"], truncate=60)
     return 0

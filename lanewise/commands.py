@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.concurrency import wait_for
 from lanewise.functions.geo import Box
 from lanewise.jobs import learning, loading, upserts, validation
 from lanewise.jobs import replay as feeders
@@ -160,7 +161,7 @@ def run_stream(
 ) -> DataFrame:
     """Feed a streaming job from a topic, until the backlog is done or, with `every`, for good."""
     job.period_minutes = period_minutes
-    job.start(open_topic(job.spark, topic).stream(limit), every, watch).awaitTermination()
+    wait_for(job.start(open_topic(job.spark, topic).stream(limit), every, watch))
     return job.result()
 
 

@@ -1,7 +1,8 @@
-"""Independent Spark actions side by side, so that small writes don't queue behind each other."""
+"""Running Spark actions side by side, and waiting for streams."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -9,6 +10,9 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+POLL_SECONDS = 0.25
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -20,3 +24,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def wait_for(query: StreamingQuery, is_done: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a stream ends, fails or `is_done`, and leave it stopped.
+
+    The waiting is done in Python, where Ctrl-C can interrupt it cleanly.
+    """
+    try:
+        while query.isActive and not is_done():
+            time.sleep(POLL_SECONDS)
+        if failure := query.exception():
+            raise failure
+    finally:
+        query.stop()

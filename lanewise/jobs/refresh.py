@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.analytics.statistics import place_summaries, segment_summaries
+from lanewise.concurrency import run_together
 from lanewise.jobs.ledger import DELIVERY, FileLedger
 from lanewise.operators.summaries import (
     REPORT,
@@ -38,16 +39,17 @@ def refresh_statistics(
     """
     spark = archive.sparkSession
     table = Table(spark, f"{output}/summaries", PLACE_SUMMARIES, by_hash("name", BUCKETS))
-    if table.is_filled():
-        table.recover()
-        delivery = (table.read().agg(F.max("delivery")).first()[0] or 0) + 1
-    else:
-        table.overwrite(_contribution(archive, segments, delivery=0))
-        delivery = 1
-
+    table.recover()
+    delivered = table.read().agg(F.max("delivery")).first()[0] if table.is_filled() else None
+    delivery = (delivered or 0) + 1
     ledger = FileLedger(spark, output)
     lines = ledger.unseen(reading_lines, delivery)
-    ledger.record(lines, delivery)
+
+    def start() -> None:
+        if not table.is_filled():
+            table.overwrite(_contribution(archive, segments, delivery=0))
+
+    run_together(spark, start, lambda: ledger.record(lines, delivery))
     changes = _contribution(usable(parse_lines(lines, MEASURED_READING)), segments, delivery)
     progress = (F.sum("n_new").alias("n_new"), F.max("delivery").alias("delivery"))
     table.accumulate(changes, ["scope", "name"], [*summary_of_summaries(), *progress])

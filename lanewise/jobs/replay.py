@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.concurrency import wait_for
 from lanewise.functions.clock import utc_time
 from lanewise.functions.payloads import encode_payload
 from lanewise.operators.ordering import running_totals
@@ -96,12 +97,7 @@ class PacedReplay:
             .trigger(processingTime=f"{tick_seconds} seconds")
             .start()
         )
-        try:
-            while not query.awaitTermination(tick_seconds):
-                if query.lastProgress and query.lastProgress["batchId"] >= last_tick:
-                    break
-        finally:
-            query.stop()
+        wait_for(query, lambda: (query.lastProgress or {"batchId": -1})["batchId"] >= last_tick)
 
     @property
     def _chunk_seconds(self) -> int:

@@ -43,14 +43,7 @@ def slots_by_hour(readings: DataFrame, *values: str) -> DataFrame:
 
 def slot_series(readings: DataFrame, *values: str) -> DataFrame:
     """Rows of (`report_id`, `slot`, *values), partitioned so that `along_slots` adds no shuffle."""
-    slots = (
-        slots_by_hour(readings, *values)
-        .repartition("report_id")
-        .selectExpr("*", f"explode(sequence(0, {SLOTS_PER_HOUR - 1})) AS place")
-        .withColumns({name: F.expr(f"{name}[place]") for name in values})
-        .selectExpr("report_id", "first_slot + place AS slot", *values)
-    )
-    return having(slots, values[0])
+    return _unpacked(slots_by_hour(readings, *values).repartition("report_id"), *values)
 
 
 def slot_speeds(readings: DataFrame, *more: str) -> DataFrame:
@@ -58,6 +51,21 @@ def slot_speeds(readings: DataFrame, *more: str) -> DataFrame:
     return slot_series(with_speed(readings), "speed", *more)
 
 
+def slow_slots(readings: DataFrame, below: float, *more: str) -> DataFrame:
+    """The `slot_speeds` under a limit, picked out before any further shuffle."""
+    hours = slots_by_hour(with_speed(readings), "speed", *more)
+    return _unpacked(hours, "speed", *more).where(F.col("speed") < below)
+
+
 def along_slots() -> WindowSpec:
     """One segment's slots in order: at most 288 rows a day, however many readings it sends."""
     return Window.partitionBy("report_id").orderBy("slot")
+
+
+def _unpacked(hours: DataFrame, *values: str) -> DataFrame:
+    slots = (
+        hours.selectExpr("*", f"explode(sequence(0, {SLOTS_PER_HOUR - 1})) AS place")
+        .withColumns({name: F.expr(f"{name}[place]") for name in values})
+        .selectExpr("report_id", "first_slot + place AS slot", *values)
+    )
+    return having(slots, values[0])

@@ -7,7 +7,9 @@ cells AS (
     SELECT
         report_id, slot_start, vehicles,
         bool_or(
-            EXISTS (FROM jams o WHERE o.slot_start = j.slot_start AND o.dst = j.src AND o.src <> j.dst)
+            EXISTS (
+                FROM jams o WHERE o.slot_start = j.slot_start AND o.dst = j.src AND o.src <> j.dst
+            )
             AND NOT EXISTS (
                 FROM jams o WHERE o.slot_start = j.slot_start AND o.src = j.dst AND o.dst <> j.src
             )

@@ -17,6 +17,11 @@ from lanewise.functions.clock import utc_time
 ORIGIN = {"file_name": "string", "line_no": "bigint"}
 TOPIC = {**schemas.MESSAGES, **ORIGIN}
 
+# Unless told otherwise, a micro-batch takes at most this much for each core of the cluster, so that
+# a long backlog is worked off in steps that a failure doesn't undo.
+BYTES_PER_CORE = 256 * 1024 * 1024
+MESSAGES_PER_CORE = 10_000_000
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -38,6 +43,8 @@ class FolderTopic:
         reader = self.spark.readStream.schema(schemas.ddl(TOPIC))
         if limit:
             reader = reader.option("maxFilesPerTrigger", limit)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * _cores(self.spark))
         if files.is_file(self.spark, self.path):
             # A file stream takes a folder or a glob; this one matches just the file.
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
@@ -64,9 +71,8 @@ class KafkaTopic:
 
     def stream(self, limit: int | None = None) -> DataFrame:
         """The messages as a stream, with at most `limit` of them in a micro-batch."""
-        reader = self._subscribe(self.spark.readStream)
-        if limit:
-            reader = reader.option("maxOffsetsPerTrigger", limit)
+        limit = limit or MESSAGES_PER_CORE * _cores(self.spark)
+        reader = self._subscribe(self.spark.readStream).option("maxOffsetsPerTrigger", limit)
         return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> None:
@@ -76,7 +82,7 @@ class KafkaTopic:
     def _subscribe(self, reader):
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
         # Left alone, Spark reads each topic partition in one task, however busy it is.
-        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
+        reader = reader.option("minPartitions", _cores(self.spark))
         return reader.options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
 
 
@@ -125,5 +131,9 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _header(name: str) -> Column:
     return F.get(F.filter("headers", lambda header: header.key == name), 0).value.cast("string")

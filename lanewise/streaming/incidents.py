@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import SLOT, duration
+from lanewise.functions.clock import DAY, SLOT, duration
 from lanewise.functions.fields import as_text
 from lanewise.ml.normal_traffic import (
     MAX_STEP_SLOTS,
@@ -31,16 +31,22 @@ class IncidentDetection(StreamJob):
 
     Normal traffic is learnt from the archive at the first start and stored as `normal`. The
     stream's evidence per segment and slot accumulates in `evidence`.
+
+    All that follows a new reading's time is judged again. Readings older than `max_delay_seconds`
+    are therefore no evidence, or one device with a reset clock would reopen the whole history.
     """
 
     archive: DataFrame
     segments: Lookup
+    max_delay_seconds: int = DAY
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         if not self._normal().is_filled():
             self._normal().overwrite(learn_normal_traffic(self.archive))
         readings = usable(parse_messages(messages, TIMED_READING.allowing(status=as_text)))
-        return readings.select("report_id", "measured_at", "status", *MEASURES.values())
+        fields = ("report_id", "measured_at", "status", *MEASURES.values())
+        is_live = F.col("arrived_at") <= F.col("measured_at") + duration(self.max_delay_seconds)
+        return readings.where(is_live).select(*fields)
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         evidence = self.table_by_time("evidence", SLOT_EVIDENCE, "slot_start")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
@@ -110,6 +111,7 @@ class StreamJob(ABC):
             log.info("micro-batch %d of %s took %.1f s", epoch, self.output, monotonic() - started)
             if show:
                 written.show(show)
+                sys.stdout.flush()
 
 
 def current(lookup: Lookup) -> DataFrame:

@@ -93,6 +93,11 @@ def test_a_trained_model_scores_the_archive_in_another_run(spark, lanewise, outp
     assert spark.read.parquet(f"{output}/predictions").selectExpr(error).first()[0] < 1e-6
 
 
+def test_a_missing_input_is_reported_briefly(lanewise, output, tmp_path, capsys):
+    assert lanewise("report", readings=tmp_path / "absent", output=output) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_a_query_can_be_saved(spark, lanewise, sample, output):
     assert lanewise("query", name="city_statistics", save=output) == 0
     assert_matches_sql(spark.read.parquet(output), definition(city_statistics), sample)
