@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, SLOT, day_of, slot_number, slot_start
+from lanewise.functions.clock import DAY, SLOT, slot_number, slot_start
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.percentiles import Histogram
-from lanewise.operators.readings import having, with_speed, with_travel_time, with_vehicles
+from lanewise.operators.readings import (
+    having,
+    per_segment_and_day,
+    with_speed,
+    with_travel_time,
+    with_vehicles,
+)
 from lanewise.operators.slots import SLOTS_PER_HOUR, along_slots, slot_series, slot_speeds
 from lanewise.operators.summaries import STATISTICS, TRUE_EXTREMES, statistics, summary_of_readings
 
@@ -30,19 +36,14 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     vehicles = F.when(F.col("vehicle_count") > 0, F.col("vehicle_count"))
     weight = F.when(is_finite("avg_speed"), vehicles)
     slot = F.pmod(slot_number("measured_at"), F.lit(SLOTS_PER_DAY))
-    return (
-        having(readings, "report_id", "measured_at")
-        .withColumn("slot_of_day", slot.cast("int"))
-        .groupBy("report_id", day_of("measured_at").alias("day"))
-        .agg(
-            *summary_of_readings(finite_only=True),
-            _count_distinct_below("slot_of_day", SLOTS_PER_DAY).alias("n_slots"),
-            F.coalesce(F.sum(vehicles), F.lit(0)).alias("vehicles"),
-            (F.sum(F.col("avg_speed") * weight) / F.sum(weight)).alias("speed_weighted"),
-        )
-        .select("*", *statistics(TRUE_EXTREMES))
-        .select(*DAILY_SUMMARY)
+    summaries = per_segment_and_day(
+        having(readings, "report_id").withColumn("slot_of_day", slot.cast("int")),
+        *summary_of_readings(finite_only=True),
+        _count_distinct_below("slot_of_day", SLOTS_PER_DAY).alias("n_slots"),
+        F.coalesce(F.sum(vehicles), F.lit(0)).alias("vehicles"),
+        (F.sum(F.col("avg_speed") * weight) / F.sum(weight)).alias("speed_weighted"),
     )
+    return summaries.select("*", *statistics(TRUE_EXTREMES)).select(*DAILY_SUMMARY)
 
 
 def _count_distinct_below(column: str, bound: int) -> Column:

@@ -25,7 +25,8 @@ from lanewise.operators.summaries import (
     summary_of_summaries,
     with_empty_summary,
 )
-from lanewise.operators.zones import segment_zones
+from lanewise.operators.zones import in_zones
+from lanewise.schemas import COORDINATES
 
 
 def segment_summaries(readings: DataFrame, finite_only: bool = False) -> DataFrame:
@@ -126,12 +127,9 @@ def zone_statistics(
     readings: DataFrame, segments: DataFrame, zones: DataFrame, convention: Convention = REPORT
 ) -> DataFrame:
     """The box statistics for every rectangle of a table, the empty ones included."""
-    per_zone = (
-        segment_summaries(readings)
-        .join(segment_zones(segments, zones), "report_id")
-        .groupBy("zone_id")
-        .agg(*summary_of_summaries("copies"))
-    )
+    located = segments_by(segments, **{name: F.col(name) for name in COORDINATES})
+    summaries = segment_summaries(readings).join(located, "report_id")
+    per_zone = in_zones(summaries, zones).groupBy("zone_id").agg(*summary_of_summaries("copies"))
     return zones.join(per_zone, "zone_id", "left").select(
         "zone_id", "zone_name", F.coalesce("n", F.lit(0)).alias("n"), *statistics(convention)
     )

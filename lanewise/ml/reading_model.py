@@ -32,14 +32,21 @@ def labelled(points: DataFrame) -> DataFrame:
 
 
 def preview(points: DataFrame, rows: int = 10) -> DataFrame:
-    """The first training rows in file order, as the model sees them, and the number of all."""
-    first = points.orderBy("file_name", "line_no").limit(rows)
-    return labelled(first).select(
+    """The first training rows in file order, as the model sees them, and the number of all.
+
+    The pass that counts also finds the first files, and only those are read again.
+    """
+    counts = points.groupBy("file_name").count().rollup("file_name").agg(F.sum("count").alias("n"))
+    # The grand total has no file name, and so comes first.
+    leading = counts.orderBy("file_name").take(1 + rows)
+    n_total, last_file = (leading[0].n, leading[-1].file_name) if leading else (0, "")
+    first = points.where(F.col("file_name") <= last_file).orderBy("file_name", "line_no")
+    return labelled(first.limit(rows)).select(
         "file_name",
         "line_no",
         vector_to_array(F.col("features")).alias("features"),
         "label",
-        points.agg(F.count("*")).scalar().alias("n_total"),
+        F.lit(n_total).cast("bigint").alias("n_total"),
     )
 
 

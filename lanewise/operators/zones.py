@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.geo import Box
 from lanewise.functions.numeric import is_finite
-from lanewise.operators.places import segments_by
 from lanewise.schemas import COORDINATES
 
 # A zone is laid on the finest of these grids on which it is at most MAX_SPAN cells wide and high,
@@ -19,8 +18,8 @@ _BOUNDS = ("lat_min", "lat_max", "lng_min", "lng_max")
 _CELL = ["cell_degrees", "cell_row", "cell_col"]
 
 
-def segment_zones(segments: DataFrame, zones: DataFrame) -> DataFrame:
-    """Rows of (`report_id`, `zone_id`, `copies`) for segments with both ends inside a zone.
+def in_zones(segments: DataFrame, zones: DataFrame) -> DataFrame:
+    """Repeat rows with a segment's coordinates for the `zone_id` of each zone around both ends.
 
     A segment is tested only against the zones that cover the cell of its first end.
     """
@@ -31,7 +30,7 @@ def segment_zones(segments: DataFrame, zones: DataFrame) -> DataFrame:
     )
     box = Box(*map(F.col, _BOUNDS))
     inside = probes.join(_zone_cells(zones), _CELL).where(box.holds_segment())
-    return segments_by(inside, zone_id=F.col("zone_id"))
+    return inside.select(*segments.columns, "zone_id")
 
 
 def _zone_cells(zones: DataFrame) -> DataFrame:
