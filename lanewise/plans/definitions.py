@@ -12,9 +12,12 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 
-def definition(query: Callable) -> str | None:
-    """The SQL that lies beside a query, or None if its result is not exactly determined."""
-    file = files(query.__module__) / f"{query.__name__}.sql"
+def definition(query: Callable, name: str | None = None) -> str | None:
+    """The SQL that lies beside a query, or None if its result is not exactly determined.
+
+    Beside an approximate query lie, under another `name`, the exact values that it estimates.
+    """
+    file = files(query.__module__) / f"{name or query.__name__}.sql"
     return _expanded(file) if file.is_file() else None
 
 

@@ -38,6 +38,7 @@ READING_FIELDS = (
     "report_id",
 )
 SEGMENT_FIELDS = tuple(SEGMENTS)
+# How many characters of a key the older consumers look at.
 LEGACY_KEY_LENGTH = 6
 
 UNDECODABLE = "undecodable"

@@ -1,14 +1,17 @@
-"""Stopping a job on purpose in the middle of its writes, as a lost cluster would."""
+"""Failures on purpose: a job stopped in the middle of its writes, and lost executors."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lanewise import files
 
@@ -58,3 +61,22 @@ class Saboteur:
             raise Crash(_MESSAGE)
 
         return write_or_crash
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, times: int = 40) -> Iterator[None]:
+    """Make Spark forget all shuffle output, again and again, as it does when an executor dies."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not done.wait(0.25):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losses.result()

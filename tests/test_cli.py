@@ -1,11 +1,13 @@
 """The command line, from text files on disk to stored tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from lanewise import commands
 from lanewise.cli import main
+from lanewise.plans import catalogue
 from lanewise.plans.definitions import definition
 from lanewise.plans.ingest import validate_input_files
 from lanewise.plans.reports import batch_traffic_report, city_statistics
@@ -98,6 +100,11 @@ def test_a_missing_input_is_reported_briefly(lanewise, output, tmp_path, capsys)
     assert "Path does not exist" in capsys.readouterr().err
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*COMMANDS, *catalogue()) if f"`{name}`" not in readme] == []
+
+
 def test_a_query_can_be_saved(spark, lanewise, sample, output):
     assert lanewise("query", name="city_statistics", save=output) == 0
     assert_matches_sql(spark.read.parquet(output), definition(city_statistics), sample)
