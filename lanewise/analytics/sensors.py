@@ -17,6 +17,8 @@ from lanewise.scratch import materialize
 
 DISTINCT_READINGS = {**READINGS, "n_copies": "bigint", "n_versions": "bigint"}
 
+_ID_BIT = "shiftleft(1L, int(reading_id & 63))"
+
 
 def sensor_outages(readings: DataFrame, gap_seconds: int = 10 * MINUTE) -> DataFrame:
     """Per segment: how often it was silent for more than `gap_seconds`, and for how long."""
@@ -119,19 +121,29 @@ def device_speed_bias(readings: DataFrame, min_slots: int = 12) -> DataFrame:
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each distinct row once, with its `n_copies` and the `n_versions` of its `reading_id`.
 
-    Conflicting versions all stay, since nothing tells which of them is right. Ids are counted
-    first, so that whole rows are compared only where an id is repeated or missing.
+    Conflicting versions all stay, since nothing tells which of them is right. Ids are looked at
+    first, so that whole rows are compared only where an id may be repeated or is missing.
     """
-    repeated = _rows_per_id(readings, "n_rows").where(F.col("n_rows") > 1)
-    marked = lookup_join(readings, materialize(repeated), "reading_id", "left")
-    is_alone = F.col("reading_id").isNotNull() & F.col("n_rows").isNull()
+    in_blocks = readings.withColumn("id_block", F.shiftright("reading_id", 6))
+    marked = lookup_join(in_blocks, materialize(_suspect_ids(in_blocks)), "id_block", "left")
+    is_alone = F.expr(f"reading_id IS NOT NULL AND nvl(suspects, 0) & {_ID_BIT} = 0")
     alone = marked.where(is_alone).select(*READINGS, F.lit(1), F.lit(1))
     others = materialize(
         marked.where(~is_alone).groupBy(*READINGS).agg(F.count("*").alias("n_copies"))
     )
-    versions = lookup_join(others, _rows_per_id(others, "n_versions"), "reading_id", "left")
-    return versions.select(*DISTINCT_READINGS).union(alone)
+    n_versions = F.count("*").alias("n_versions")
+    per_id = having(others, "reading_id").groupBy("reading_id").agg(n_versions)
+    return lookup_join(others, per_id, "reading_id", "left").select(*DISTINCT_READINGS).union(alone)
+
 
+def _suspect_ids(readings: DataFrame) -> DataFrame:
+    """Per `id_block` of 64 consecutive ids: a bit mask of `suspects` that covers all repeated ones.
 
-def _rows_per_id(readings: DataFrame, name: str) -> DataFrame:
-    return having(readings, "reading_id").groupBy("reading_id").agg(F.count("*").alias(name))
+    Ids that occur an even number of times drop out of an exclusive or. If these and the others
+    account for all rows, at two and one apiece, no other id repeats. Otherwise any of them may.
+    """
+    present = f"bit_or({_ID_BIT})"
+    even = f"{present} ^ bit_xor({_ID_BIT})"
+    accounted_for = f"count(*) = bit_count({present}) + bit_count({even})"
+    suspects = F.expr(f"if({accounted_for}, {even}, {present}) AS suspects")
+    return having(readings, "reading_id").groupBy("id_block").agg(suspects).where("suspects != 0")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.jobs.archive import store_daily_summary, store_enriched
+from lanewise.jobs.archive import store_daily_summary, store_distinct, store_enriched
 from lanewise.jobs.loading import load_readings
 from lanewise.jobs.refresh import refresh_statistics
 from lanewise.jobs.upserts import load_register, merge_into_archive
@@ -118,6 +118,13 @@ def test_running_days_again_replaces_them_and_no_others(spark, output):
     assert_same_rows(summary.select("day", "n"), [(days[0], 1), (days[1], 2)])
 
 
+def test_deduplication_finds_odd_and_even_numbers_of_copies(spark, output):
+    copies = {-(2**63): 2, -1: 3, 0: 1, 1: 2, 63: 2, 64: 1, 65: 3, 128: 4, 129: 1, 2**63 - 1: 2}
+    rows = [reading(reading_id=key) for key, n in copies.items() for _ in range(n)]
+    distinct = store_distinct(frame(spark, schemas.READINGS, rows), output)
+    assert_same_rows(distinct.select("reading_id", "n_copies"), copies.items())
+
+
 def test_enriching_again_replaces_the_table(spark, output):
     archive = frame(spark, schemas.READINGS, [reading()])
     for city in ("Ashby", "Birk"):
