@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lanewise-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -62,10 +62,14 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a frame that reads the stored result."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[..., DataFrame], *args: Any) -> DataFrame:
+    """`materialize(build(*args))`, and remove whatever scratch it took to get there."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(build(*args), folder)
 
 
 def materialize_observing(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -89,3 +93,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
