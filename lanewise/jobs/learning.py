@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.concurrency import run_together
-from lanewise.ml.reading_model import FEATURES, ReadingModel
+from lanewise.ml.reading_model import FEATURES, ReadingModel, preview
 from lanewise.schemas import READING_LINES
 from lanewise.sinks.quarantine import digest, from_readings, line_quarantine
 from lanewise.sinks.table import Table
@@ -18,7 +18,6 @@ PREDICTIONS = {"reading_id": "bigint", **dict.fromkeys(FEATURES, "double"), "pre
 def train(reading_lines: DataFrame, output: str) -> ReadingModel:
     """Fit the model and save it in `output`, beside a `quarantine` of the unusable lines."""
     spark = reading_lines.sparkSession
-    # Fitting makes several passes, and these read each distinct point once instead of the text.
     parsed = parse_lines(reading_lines, TRAINING_READING)
     points = digest(parsed, READING_LINES, FEATURES, F.count("*").alias("copies"))
     model, _ = run_together(
@@ -30,6 +29,11 @@ def train(reading_lines: DataFrame, output: str) -> ReadingModel:
     return model
 
 
+def training_preview(reading_lines: DataFrame) -> DataFrame:
+    """The first ten labelled rows that `train` would fit on."""
+    return preview(usable(parse_lines(reading_lines, TRAINING_READING)))
+
+
 def score_archive(readings: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Replace the table `predictions`: one row per reading, scored by the model saved earlier."""
     spark = readings.sparkSession

@@ -1,17 +1,17 @@
-"""Regressions between vehicle count, speed and travel time, solved from aggregated moments."""
+"""Regressions between vehicle count, speed and travel time."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import time_literal
-from lanewise.functions.least_squares import AXES, PRODUCTS, fitted_plane, moments, plane_rmse
+from lanewise.functions.clock import from_epoch_seconds, time_literal
 from lanewise.functions.numeric import is_finite, without_noise
+from lanewise.ml.least_squares import Factor, factors
 from lanewise.operators.readings import having, with_speed, with_vehicles
-from lanewise.schemas import TIME
+from lanewise.schemas import TIME, ddl
 
 MODEL_VERSIONS = {
     "hour_start": TIME,
@@ -23,9 +23,9 @@ MODEL_VERSIONS = {
 }
 
 
-def count_moments() -> list[Column]:
-    """Aggregates: all that fitting the vehicle count to travel time and speed needs."""
-    return moments("avg_measured_time", "avg_speed", "vehicle_count")
+def count_factors(points: DataFrame, label: Column | None = None) -> DataFrame:
+    """All that fitting the vehicle count to travel time and speed needs, for each `label`."""
+    return factors(points, "avg_measured_time", "avg_speed", "vehicle_count", label)
 
 
 def vehicle_count_regression(readings: DataFrame, test_from: datetime) -> DataFrame:
@@ -37,8 +37,10 @@ def vehicle_count_regression(readings: DataFrame, test_from: datetime) -> DataFr
         is_finite("avg_measured_time", "avg_speed")
     )
     is_training = F.col("measured_at") < time_literal(test_from)
-    fit = points.where(is_training).agg(*count_moments()).select(fitted_plane(), "mean_z").first()
-    values = [None] * 4 if fit[0] is None else [*fit[0], fit.mean_z]
+    training_mean = Observation()
+    training = points.where(is_training).observe(training_mean, F.avg("vehicle_count").alias("z"))
+    fit = Factor.total(count_factors(training).collect())
+    values = [*fit.plane(), training_mean.get["z"]] if fit.is_unique() else [None] * 4
     intercept, coef_time, coef_speed, mean = (F.lit(value).cast("double") for value in values)
 
     count = F.col("vehicle_count")
@@ -55,35 +57,21 @@ def vehicle_count_regression(readings: DataFrame, test_from: datetime) -> DataFr
 
 
 def model_versions(hourly: DataFrame) -> DataFrame:
-    """From `count_moments` per `hour_start`: the fit over all hours up to each one.
+    """From `count_factors` labelled with hours in Unix time: the fit over all hours up to each.
 
-    `previous_rmse` is the error of the version before on that hour's own points. The windows run
-    over one row per hour, 8,760 a year, whatever the volume of the stream.
+    `previous_rmse` is the error of the version before on that hour's own points. The work is a few
+    small matrices for each hour, 8,760 a year, whatever the volume of the stream.
     """
-    by_hour = Window.partitionBy().orderBy("hour_start")
-    # Means are taken relative to the first hour's, which keeps the sums of squares small.
-    origin = {axis: F.first(f"mean_{axis}").over(by_hour) for axis in AXES}
-    shifted = hourly.withColumns({f"d{a}": F.col(f"mean_{a}") - origin[a] for a in AXES})
-    n, n_seen = F.col("n"), F.sum("n").over(by_hour)
-    drift = {axis: F.sum(n * F.col(f"d{axis}")).over(by_hour) / n_seen for axis in AXES}
-    pooled = shifted.select(
-        F.struct(*hourly.columns).alias("own"),
-        n_seen.alias("n"),
-        *((origin[axis] + drift[axis]).alias(f"mean_{axis}") for axis in AXES),
-        *(
-            (
-                F.sum(F.col(a + b) + n * F.col(f"d{a}") * F.col(f"d{b}")).over(by_hour)
-                - n_seen * drift[a] * drift[b]
-            ).alias(a + b)
-            for a, b in PRODUCTS
-        ),
-    )
-    return (
-        pooled.select("own.*", n.alias("n_seen"), fitted_plane().alias("plane"))
-        .withColumn("previous", F.lag("plane").over(by_hour))
-        .select("hour_start", "n_seen", "plane.*", plane_rmse(F.col("previous")))
-        .toDF(*MODEL_VERSIONS)
-    )
+    seen, plane, versions = Factor(), None, []
+    for row in sorted(hourly.collect()):
+        own = Factor.unpack(row.n, row.factor)
+        previous_rmse = plane and own.rmse(plane)
+        seen += own
+        plane = seen.plane() if seen.is_unique() else None
+        versions.append((row.label, seen.n, *(plane or [None] * 3), previous_rmse))
+    schema = ddl(MODEL_VERSIONS | {"hour_start": "bigint"})
+    rows = hourly.sparkSession.createDataFrame(versions, schema)
+    return rows.withColumn("hour_start", from_epoch_seconds(F.col("hour_start"))).repartition(1)
 
 
 def per_segment_regressions(readings: DataFrame, min_readings: int = 20) -> DataFrame:

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.least_squares import fitted_plane, weighted_moments
 from lanewise.functions.numeric import is_finite
+from lanewise.ml.least_squares import Factor, factors
 from lanewise.sinks.table import Table
 
 # The features, and their weights in the label that the model is trained on.
@@ -19,16 +18,14 @@ LABEL_WEIGHTS = {"avg_measured_time": 3.55, "avg_speed": 6.22}
 FEATURES = tuple(LABEL_WEIGHTS)
 TERMS = ("intercept", *FEATURES)
 DECIMALS = 6
-MAX_REFINEMENTS = 4
 
 SAVED_MODEL = {**dict.fromkeys(TERMS, "double"), "n": "bigint", "is_unique": "boolean"}
 
 
 def labelled(points: DataFrame) -> DataFrame:
     """Add the `features` vector and the `label` to rows with the two feature columns."""
-    time, speed = (weight * F.col(feature) for feature, weight in LABEL_WEIGHTS.items())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return assembler.transform(points).withColumn("label", time + speed)
+    return assembler.transform(points).withColumn("label", _label())
 
 
 def preview(points: DataFrame, rows: int = 10) -> DataFrame:
@@ -64,29 +61,10 @@ class ReadingModel:
 
     @classmethod
     def fit(cls, points: DataFrame) -> ReadingModel:
-        """Unpenalised least squares with an intercept, over finite features and their `copies`.
-
-        The solver sums squares, in which one wild reading drowns the digits of all others. The
-        residuals are small, so fitting these and adding the result wins the digits back.
-        """
-        if points.isEmpty():
-            return cls()
-        training = labelled(points)
-        regression = LinearRegression(solver="normal", weightCol="copies").fit(training)
-        weights = (regression.intercept, *regression.coefficients.toArray().tolist())
-        for _ in range(MAX_REFINEMENTS):
-            n, correction = (
-                training.withColumn("residual", F.col("label") - cls(weights)._value())
-                .agg(*weighted_moments(*FEATURES, "residual", times="copies"))
-                .select("n", fitted_plane())
-                .first()
-            )
-            if correction is None:
-                return cls(weights, n)
-            weights = tuple(map(sum, zip(weights, correction)))
-            if max(map(abs, correction)) < 10**-DECIMALS:
-                break
-        return cls(weights, n, is_unique=True)
+        """Unpenalised least squares with an intercept, over finite features and their `copies`."""
+        training = points.withColumn("label", _label())
+        factor = Factor.total(factors(training, *FEATURES, "label", copies="copies").collect())
+        return cls(factor.plane(), factor.n, factor.is_unique()) if factor.n else cls()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReadingModel:
@@ -125,5 +103,10 @@ class ReadingModel:
         return spark.range(0, 1, numPartitions=1).select(*row).toDF(*SAVED_MODEL)
 
 
+def _label() -> Column:
+    time, speed = (weight * F.col(feature) for feature, weight in LABEL_WEIGHTS.items())
+    return time + speed
+
+
 def _model_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/model", SAVED_MODEL)

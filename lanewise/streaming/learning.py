@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from lanewise.concurrency import run_together
-from lanewise.functions.clock import HOUR, interval_start
+from lanewise.functions.clock import HOUR, epoch_seconds, interval_start
 from lanewise.functions.fields import as_integer
 from lanewise.jobs.learning import train
-from lanewise.ml.count_regression import MODEL_VERSIONS, count_moments, model_versions
+from lanewise.ml.count_regression import MODEL_VERSIONS, count_factors, model_versions
+from lanewise.ml.least_squares import FACTORS, merged_factors
 from lanewise.ml.reading_model import FEATURES, ReadingModel
 from lanewise.operators.readings import with_vehicles
+from lanewise.schemas import TIME
 from lanewise.scratch import cached
-from lanewise.sinks.partitioning import by_column
+from lanewise.sinks.partitioning import as_a_whole, by_column
 from lanewise.sinks.quarantine import MessageQuarantine
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
@@ -30,6 +31,7 @@ from lanewise.streaming.job import StreamJob
 SCORES = {
     "topic_partition": "bigint",
     "msg_offset": "bigint",
+    "arrived_at": TIME,
     **dict.fromkeys(FEATURES, "double"),
     "prediction": "double",
     "epoch": "bigint",
@@ -53,22 +55,23 @@ class TrainAndScore(StreamJob):
         return train(self.training_lines, folder)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        fields = ("topic_partition", "msg_offset", *FEATURES, "reason", *if_rejected("payload"))
+        place = ("topic_partition", "msg_offset", "arrived_at")
+        fields = (*place, *FEATURES, "reason", *if_rejected("payload"))
         return self.model().score(parse_messages(messages, SCORED_READING).select(*fields))
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         with cached(batch):
             run_together(
                 self.spark,
-                lambda: self._scores().replace_partition(epoch, usable(batch)),
+                lambda: self.scores().replace_partition(epoch, usable(batch)),
                 lambda: MessageQuarantine(self.spark, self.output).add(batch, epoch),
             )
-        return self._scores().read([epoch])
+        return self.scores().read([epoch])
 
     def result(self) -> DataFrame:
-        return self._scores().read().drop("epoch")
+        return self.scores().read().drop("arrived_at", "epoch")
 
-    def _scores(self) -> Table:
+    def scores(self) -> Table:
         return Table(self.spark, f"{self.output}/scores", SCORES, by_column("epoch"))
 
 
@@ -76,18 +79,22 @@ class TrainAndScore(StreamJob):
 class RegressionRefit(StreamJob):
     """Table `models`: one version of the vehicle-count regression for each hour of arrival.
 
-    The state is ten numbers an hour, from which every version and its error follow exactly.
+    The state is a small matrix an hour, from which every version and its error follow exactly.
     """
 
-    output_mode: ClassVar[str] = "complete"
-
     def prepare(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages, TRAINING_READING.requiring(vehicle_count=as_integer))
         hour = interval_start("arrived_at", HOUR).alias("hour_start")
-        return with_vehicles(usable(parsed)).groupBy(hour).agg(*count_moments())
+        return with_vehicles(usable(parsed)).select(hour, *FEATURES, "vehicle_count")
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
-        return self._models().overwrite(model_versions(batch))
+        hours = Table(self.spark, f"{self.output}/hours", FACTORS, as_a_whole())
+        new = count_factors(batch, epoch_seconds("hour_start"))
+
+        def added(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy("label").agg(*merged_factors())
+
+        return self._models().overwrite(model_versions(hours.rewrite([0], added, epoch)))
 
     def result(self) -> DataFrame:
         return self._models().read()

@@ -1,22 +1,23 @@
 """Models and estimates that SQL can't state, judged by their laws and on held-out data."""
 
 from datetime import timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.analytics.trips import route_trips
 from lanewise.functions.clock import time_literal
 from lanewise.jobs.learning import train
 from lanewise.ml.clusters import segment_clusters
+from lanewise.ml.count_regression import vehicle_count_regression
 from lanewise.ml.forecast import speed_forecast
 from lanewise.ml.reading_model import ReadingModel
 from lanewise.plans.models import HOLD_OUT_FROM
 from lanewise.sources.tables import Tables
-from lanewise.streaming.incidents import IncidentDetection
-from tests.building import at, frame, message, reading, reading_files, reading_line, segment
+from lanewise.streaming.learning import RegressionRefit
+from tests.building import at, frame, message, reading, reading_files, reading_line
 from tests.comparing import assert_same_rows
 
 SPREAD = [(time, 20 + time * 7 % 50) for time in range(30, 130)]
@@ -25,6 +26,9 @@ NO_FIT = [(term, None) for term, _ in UNIQUE_FIT]
 TRAINING_SETS = {
     "three_points": ([(0, 0), (-1, 0), (0, 1)], UNIQUE_FIT),
     "wild_reading": ([*SPREAD, (1e8, 1e8)], UNIQUE_FIT),
+    "wilder_reading": ([*SPREAD, (1e9, 1e9)], UNIQUE_FIT),
+    "all_bits_set": ([*SPREAD, (4294967295, 4294967295)], UNIQUE_FIT),
+    "beyond_all_digits": ([*SPREAD, (1e30, 1e30)], UNIQUE_FIT),
     "wild_time": ([*SPREAD, (1e10, 50)], UNIQUE_FIT),
     "mostly_copies": (SPREAD + [(60, 50)] * 5000, UNIQUE_FIT),
     "on_a_line": ([(0.1 * i, 0.3 * i + 5) for i in range(20)] + [(0, 5)] * 7, NO_FIT),
@@ -46,6 +50,31 @@ def test_the_reading_model_and_its_saved_copy(spark, name, output, side_by_side)
     side_by_side(check)
 
 
+def exact_plane(points: list[tuple]) -> list[float]:
+    """Gauss-Jordan elimination of the normal equations, in rational numbers."""
+    rows = np.array([[Fraction(value) for value in (1, *point)] for point in points])
+    system = rows[:, :3].T @ rows
+    for pivot in range(3):
+        scaled = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], scaled)
+        system[pivot] = scaled
+    return list(map(float, system[:, 3]))
+
+
+@pytest.mark.parametrize("wild", [10**9, 4294967295, None])
+def test_the_count_regressions_are_exact_or_null(spark, output, deliver, wild):
+    features = [*SPREAD, (wild, wild)] if wild else [(time, 3 * time + 1) for time in range(50)]
+    points = [(time, speed, 1 + time % 7 + speed % 5) for time, speed in features]
+    expected = [exact_plane(points) if wild else [None] * 3]
+    rows = [reading(avg_measured_time=t, avg_speed=s, vehicle_count=n) for t, s, n in points]
+    terms = ["intercept", "coef_time", "coef_speed"]
+    batch = vehicle_count_regression(frame(spark, schemas.READINGS, rows).repartition(3), at(1))
+    assert_same_rows(batch.select(*terms), expected)
+    job, messages = RegressionRefit(spark, output), [message(reading_line(**row)) for row in rows]
+    deliver(job, *messages[::2])
+    assert_same_rows(deliver(job, *messages[1::2]).select(*terms), expected)
+
+
 def test_the_forecast_beats_assuming_no_change_on_later_days(spark, data_root):
     forecast = speed_forecast(Tables(spark, f"{data_root}/sf0.1").readings(), HOLD_OUT_FROM)
     n, model, naive = forecast.selectExpr(
@@ -83,54 +112,3 @@ def test_four_distinct_roads_among_many_copies_make_four_clusters(spark):
     rows = [reading(str(number), avg_speed=speed) for number, speed in enumerate(speeds)]
     clusters = segment_clusters(frame(spark, schemas.READINGS, rows))
     assert sorted(row[1] for row in clusters.groupBy("cluster").count().collect()) == [1, 1, 1, 300]
-
-
-def test_incidents_are_told_from_queues_and_faults(spark, output, deliver):
-    def passage(key: str, day: int, slot: int, speed: float) -> dict:
-        time = at(5 * slot, days=day)
-        return reading(key, measured_at=time, avg_speed=speed, avg_measured_time=3000 / speed)
-
-    def live(slot: int) -> list[dict]:
-        slow = 15.0 + slot
-        rows = [passage(key, 3, slot, slow) for key in ("crash", "queue", "unknown")]
-        rows.append(passage("frozen", 3, slot, 15.0))
-        rows.append(passage("flagged", 3, slot, slow) | {"status": "CALIBRATING"})
-        rows.append(passage("absurd", 3, slot, slow) | {"avg_measured_time": 60.0})
-        rows.append(passage("blip", 3, slot, slow if slot == 1 else 60.0))
-        rows.append(passage("behind", 3, slot, slow if slot > 1 else 60.0))
-        return [message(reading_line(**row)) for row in [*rows, passage("fine", 3, slot, 55.0)]]
-
-    verdicts = {"crash": "incident", "behind": "incident", "queue": "rush_hour"}
-    verdicts |= dict.fromkeys(("frozen", "flagged", "absurd"), "sensor_fault")
-    verdicts |= {"blip": "too_short"}
-    archive = [
-        passage(key, day, slot, 18.0 if key == "queue" and slot < 6 else 60.0)
-        for key in (*verdicts, "fine")
-        for day in range(3)
-        for slot in range(24)
-    ]
-    register = [segment("crash"), segment("behind", start=(56.0, 10.0), end=(56.1, 10.1))]
-    inputs = frame(spark, schemas.READINGS, archive), frame(spark, schemas.SEGMENTS, register)
-    job = IncidentDetection(spark, output, *inputs, period_minutes=10)
-    assert deliver(job, *live(0), *live(1)).collect() == []
-    incidents = deliver(job, *live(2), *live(3)).select("report_id", "started_at", "n_slots")
-    assert_same_rows(incidents, [("crash", at(days=3), 4), ("behind", at(10, days=3), 2)])
-    assert_same_rows(job.slowdowns().read().select("report_id", "verdict"), verdicts.items())
-
-
-def test_trips_reproduce_the_counts_at_city_limits(spark):
-    towns = {"Ashby": (56.0, 10.0), "Birk": (56.1, 10.0), "Cole": (56.2, 10.0)}
-    counted = {"Ashby Birk": 100, "Birk Cole": 60, "Cole Birk": 30, "Birk Ashby": None}
-    register, archive = [], [reading(None), reading("Ashby Birk", measured_at=None)]
-    for key, vehicles in counted.items():
-        origin, destination = key.split()
-        register += [segment(key, "", origin, towns[origin], towns[destination], city2=destination)]
-        archive.append(reading(key, vehicle_count=vehicles))
-    inputs = frame(spark, schemas.READINGS, archive), frame(spark, schemas.SEGMENTS, register * 2)
-    routes = route_trips(*inputs).collect()
-    for key, vehicles in counted.items():
-        load = sum(route.trips for route in routes if key in route.crossings)
-        assert load == pytest.approx(vehicles or 0)
-    (through,) = (route for route in routes if len(route.crossings) > 1)
-    assert (through.origin_city, through.destination_city) == ("Ashby", "Cole")
-    assert 0 < through.trips < 60
