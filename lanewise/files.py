@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,5 +76,56 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@contextmanager
+def attempt_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that no earlier run has used. What is left there is removed after the block."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = locate(spark, path)
+        system.delete(location, True)
+
+
+def publish(spark: SparkSession, attempt: str, folder: str) -> None:
+    """Move an attempt's data files into `folder`, each at once and in the order of their tasks.
+
+    Appending with Spark instead would also publish what the tasks of a killed job left behind.
+    """
+    _move_parts(spark, attempt, lambda name, _: f"{folder}/{name}")
+
+
+def flatten(spark: SparkSession, folder: str, extension: str) -> None:
+    """Turn each `<column>=<value>/part-<task>` just written into `<value>_<task><extension>`."""
+
+    def flat(name: str, task: int) -> str:
+        return f"{folder}/{name.partition('=')[2].partition('/')[0]}_{task:07d}{extension}"
+
+    for name in {name.partition("/")[0] for name in _move_parts(spark, folder, flat)}:
+        system, emptied = locate(spark, f"{folder}/{name}")
+        system.delete(emptied, False)
+
+
+def _move_parts(spark: SparkSession, folder: str, target: Callable[[str, int], str]) -> list[str]:
+    """Move the files of a write to `target(name, task)`, task by task, and give their old names."""
+    system, source = locate(spark, folder)
+    root, listing = system.makeQualified(source).toString(), [source]
+    tasks = {}
+    while listing:
+        for entry in system.listStatus(listing.pop()):
+            name = entry.getPath().toString().removeprefix(f"{root}/")
+            if entry.isDirectory():
+                listing.append(entry.getPath())
+            elif found := re.search(r"(?:^|/)part-(\d+)-", name):
+                tasks[name] = int(found[1])
+    for name in sorted(tasks, key=lambda name: (tasks[name], name)):
+        _, place = locate(spark, target(name, tasks[name]))
+        if not system.exists(place.getParent()):
+            system.mkdirs(place.getParent())
+        if not system.rename(source.suffix(f"/{name}"), place):
+            raise OSError(f"could not move {folder}/{name} to {place}")
+    return list(tasks)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)

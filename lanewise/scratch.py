@@ -65,7 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_alone(spark: SparkSession, build: Callable[..., DataFrame], *args: Any) -> DataFrame:
+def materialize_alone(
+    spark: SparkSession, build: Callable[..., DataFrame], *args: Any
+) -> DataFrame:
     """`materialize(build(*args))`, and remove whatever scratch it took to get there."""
     folder = scratch_folder(spark)
     with scratch_scope():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise import files
 from lanewise.schemas import Schema, ddl
-from lanewise.scratch import materialize_observing
+from lanewise.scratch import materialize, materialize_observing
 from lanewise.sinks.partitioning import Partitioning
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,7 @@ class Table:
         if not present:
             nulls = (f"NULL AS `{name}`" for name in self.schema)
             return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*present).selectExpr(*(f"`{name}`" for name in self.schema))
+        return self._scan(self.schema, *present)
 
     def partitions(self) -> list[int]:
         """The partitions that the table has now, if they are numbered."""
@@ -86,11 +85,11 @@ class Table:
         return rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, and return it as stored."""
-        writer = self._writer(rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
-        files.write_note(self.spark, f"{self.path}/_filled", "")
-        log.info("wrote %s", self.path)
+        """Make `rows` the table's whole content, and return it as stored.
+
+        A filled table is not touched until the new rows have been computed in full.
+        """
+        self._fill(materialize(rows) if self.is_filled() else rows)
         return self.read()
 
     def replace_partition(self, partition: int, rows: DataFrame) -> None:
@@ -115,7 +114,10 @@ class Table:
         rows, touched = self._reach(rows.select(*self.schema).distinct())
         same = F.expr(" AND ".join(f"new.`{name}` <=> stored.`{name}`" for name in self.schema))
         missing = rows.alias("new").join(self.read(touched).alias("stored"), same, "left_anti")
-        self._writer(self.cluster(missing)).mode("append").parquet(self.path)
+        writer = self._writer(self.cluster(missing))
+        with files.attempt_folder(self.spark, self._beside("attempt")) as attempt:
+            writer.parquet(attempt)
+            files.publish(self.spark, attempt, self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], step: int | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows with the same non-null key."""
@@ -170,10 +172,12 @@ class Table:
         if step is not None and files.is_empty(self.spark, self.path):
             self._write_note("first", label)
         if self._note("first") == label:
-            return self.overwrite(self.cluster(change(self.read([]))))
+            self._fill(self.cluster(change(self.read([]))))
+            return self._scan(self._written_schema, self.path)
         if json.loads(self._note("staged") or "{}").get("label") != label:
             changed = self.cluster(change(self.read(partitions)))
-            self._conform(changed).write.mode("overwrite").parquet(self._beside("rows"))
+            staged = self._conform(changed, *self._written_schema)
+            staged.write.mode("overwrite").parquet(self._beside("rows"))
             self._write_note("staged", json.dumps({"label": label, "replaces": list(partitions)}))
             self.recover()
         return self._staged_rows()
@@ -187,8 +191,23 @@ class Table:
             self._write_note("published", staged)
             log.info("rewrote %d partitions of %s", len(partitions), self.path)
 
+    @property
+    def _written_schema(self) -> Schema:
+        """The columns from which a row's partition follows, which a rewrite stages and returns."""
+        return self.schema
+
+    def _scan(self, schema: Schema, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema))
+
+    def _fill(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)
+        files.write_note(self.spark, f"{self.path}/_filled", "")
+        log.info("wrote %s", self.path)
+
     def _staged_rows(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self._beside("rows"))
+        return self.spark.read.schema(ddl(self._written_schema)).parquet(self._beside("rows"))
 
     def _reach(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """`rows`, safe to read again, and the partitions in which they may meet stored rows."""

@@ -7,6 +7,7 @@
 
 A batch is defined by the messages, not by Spark's trigger, and may be spread over micro-batches.
 So the job accumulates a fifth table, `summaries`, and derives the four from what changed in it.
+A batch is written again only if a later micro-batch adds to it or to one stored along with it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.concurrency import run_together
-from lanewise.functions.clock import interval_start
+from lanewise.functions.clock import epoch_seconds, interval_start
 from lanewise.operators.places import segment_places
 from lanewise.operators.skew import reducing_join
 from lanewise.operators.summaries import (
@@ -33,6 +34,8 @@ from lanewise.operators.summaries import (
     summary_of_summaries,
 )
 from lanewise.schemas import TIME, Schema
+from lanewise.sinks.live_tables import PART, TableByFirstStep
+from lanewise.sinks.partitioning import by_column
 from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine, digest
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import COUNTED_READING, if_rejected, if_usable, parse_messages, usable
@@ -63,6 +66,7 @@ class BatchStatistics(StreamJob):
     """
 
     batch_column: ClassVar[str] = "batch_start"
+    batch_type: ClassVar[str] = TIME
 
     segments: Lookup
     batch_seconds: int = BATCH_SECONDS
@@ -73,11 +77,14 @@ class BatchStatistics(StreamJob):
         batch = interval_start("arrived_at", self.batch_seconds)
         return parse_messages(messages, COUNTED_READING).withColumn(self.batch_column, batch)
 
-    def batch_table(self, name: str, columns: Schema) -> Table:
-        return self.table_by_time(name, {self.batch_column: TIME, **columns}, self.batch_column)
+    def summary_table(self, schema: Schema) -> Table:
+        return self.table_by_span("summaries", schema, epoch_seconds(self.batch_column))
 
     def result_tables(self) -> dict[str, Table]:
-        return {name: self.batch_table(name, columns) for name, columns in RESULT_COLUMNS.items()}
+        return {
+            name: self.table_following(name, {self.batch_column: self.batch_type, **columns})
+            for name, columns in RESULT_COLUMNS.items()
+        }
 
     def result_rows(self, summaries: DataFrame) -> dict[str, DataFrame]:
         """For each result table, rows that have its columns."""
@@ -85,7 +92,7 @@ class BatchStatistics(StreamJob):
         overall, places = stats.where("scope = 'all'"), stats.where("scope != 'all'")
         return {
             **dict.fromkeys(("count", "aggregated", "folded"), overall),
-            "combined": places.select(*self._place, one_value_per_row(*STATISTICS)),
+            "combined": places.select(*self._place, PART, one_value_per_row(*STATISTICS)),
         }
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ class BatchStatistics(StreamJob):
             partial(MessageQuarantine(self.spark, self.output).add, per_place, epoch),
         )
         self.publish(summaries, epoch)
-        changed = self._statistics(summaries.where(F.col("epoch") == epoch))
+        changed = self._statistics(summaries.where(F.col("epoch") == epoch)).drop(PART)
         return changed.orderBy(F.desc(self.batch_column), "scope", F.desc("count_max"), "name")
 
     def publish(self, summaries: DataFrame, epoch: int) -> None:
@@ -130,6 +137,15 @@ class BatchStatistics(StreamJob):
             .unionByName(stored["combined"])
         )
 
+    def pair_counts(self) -> DataFrame:
+        """Each batch's `n_pairs` of a reading and a segment, whatever the result tables' shape."""
+        overall = self._summaries().read().where("scope = 'all'")
+        return overall.select(self.batch_column, F.col("n").alias("n_pairs"))
+
+    def _summaries(self) -> Table:
+        columns = {"scope": "string", "name": "string", **SUMMARY, "epoch": "bigint"}
+        return self.summary_table({self.batch_column: self.batch_type, **columns})
+
     @property
     def _place(self) -> list[str]:
         return [self.batch_column, "scope", "name"]
@@ -139,8 +155,7 @@ class BatchStatistics(StreamJob):
         unmatched = F.col("scope").isNull()
         empty = per_place.where(unmatched).select(*self._overall())
         changes = per_place.where(~unmatched).select(*self._place, *SUMMARY)
-        columns = {"scope": "string", "name": "string", **SUMMARY, "epoch": "bigint"}
-        return self.batch_table("summaries", columns).accumulate(
+        return self._summaries().accumulate(
             changes.unionByName(empty, allowMissingColumns=True).withColumn("epoch", F.lit(epoch)),
             self._place,
             [*summary_of_summaries(), F.max("epoch").alias("epoch")],
@@ -151,7 +166,7 @@ class BatchStatistics(StreamJob):
         return [self.batch_column, F.lit("all").alias("scope"), F.lit("").alias("name")]
 
     def _statistics(self, summaries: DataFrame) -> DataFrame:
-        return summaries.select(*self._place, "n", *statistics(self.convention))
+        return summaries.select(*self._place, PART, "n", *statistics(self.convention))
 
 
 @dataclass
@@ -159,12 +174,14 @@ class FileStatistics(BatchStatistics):
     """The four tables for messages from the feeder, with each replayed file as one batch."""
 
     batch_column: ClassVar[str] = "file_name"
+    batch_type: ClassVar[str] = "string"
 
     def parse(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages.where(F.col("file_name").isNotNull()), COUNTED_READING)
 
-    def batch_table(self, name: str, columns: Schema) -> Table:
-        return self.table_by_key(name, {"file_name": "string", **columns}, "file_name")
+    def summary_table(self, schema: Schema) -> Table:
+        path = f"{self.output}/summaries"
+        return TableByFirstStep(self.spark, path, schema, by_column(PART), key="file_name")
 
     def result(self) -> DataFrame:
         """One row per file, with its count, means and extremes."""

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.concurrency import run_together
-from lanewise.functions.clock import SLOT, interval_start, seconds_between
+from lanewise.functions.clock import (
+    MINUTE,
+    SLOT,
+    epoch_seconds,
+    interval_start,
+    seconds_between,
+    slot_number,
+)
 from lanewise.functions.fields import as_time
 from lanewise.operators.skew import reducing_join
 from lanewise.schemas import READINGS, TIME
 from lanewise.scratch import cached
+from lanewise.sinks.partitioning import OPEN_PERIOD
 from lanewise.sinks.quarantine import MESSAGE_EVIDENCE, MessageQuarantine
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
@@ -39,7 +47,7 @@ FEED_HEALTH = {
 class LandReadings(StreamJob):
     """Table `readings`: each distinct reading once, however often and late it is sent again.
 
-    Copies share their measuring time, so a micro-batch is compared only with the stored periods
+    Copies share their measuring time, so a micro-batch is compared only with the stored slots
     that its readings fall in. Unusable messages go to the table `quarantine`.
     """
 
@@ -60,7 +68,11 @@ class LandReadings(StreamJob):
         return self._readings().read()
 
     def _readings(self) -> Table:
-        return self.table_by_time("readings", READINGS, "measured_at")
+        # Readings without a time are filed beyond all times, by ranges of their ids.
+        id_range = F.coalesce(F.pmod(F.shiftright("reading_id", 31), F.lit(4096)), F.lit(0))
+        untimed = OPEN_PERIOD + id_range * self.period_minutes * MINUTE
+        slot = F.coalesce(slot_number("measured_at") * SLOT, untimed)
+        return self.table_by_span("readings", READINGS, slot)
 
 
 @dataclass
@@ -108,4 +120,4 @@ class FeedHealth(StreamJob):
         return self._health().read()
 
     def _health(self) -> Table:
-        return self.table_by_time("health", FEED_HEALTH, "window_start")
+        return self.table_by_span("health", FEED_HEALTH, epoch_seconds("window_start"))

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise import files
+from lanewise.functions.clock import MINUTE
 from lanewise.schemas import Schema
 from lanewise.scratch import scratch_scope
-from lanewise.sinks.partitioning import by_hash, by_period
+from lanewise.sinks.live_tables import PART, TableBySpan
+from lanewise.sinks.partitioning import by_column, by_hash, by_period
 from lanewise.sinks.table import OutputFolderError, Table
 
 log = logging.getLogger(__name__)
@@ -35,7 +37,7 @@ class StreamJob(ABC):
     """A job that keeps tables under `output` up to date from a stream of messages.
 
     Started again on the same folder, it resumes where it stopped. A micro-batch rewrites the
-    partitions that it touches, so a live job wants a short `period_minutes`, a backfill a long one.
+    partitions that it touches, and none spans more than `period_minutes`.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -91,6 +93,15 @@ class StreamJob(ABC):
         periods = by_period(time, self.period_minutes)
         return Table(self.spark, f"{self.output}/{name}", schema, periods)
 
+    def table_by_span(self, name: str, schema: Schema, moment: Column) -> Table:
+        """For rows that each belong to one batch or slot, whose start in seconds is `moment`."""
+        spans = {"moment": moment, "period_seconds": self.period_minutes * MINUTE}
+        return TableBySpan(self.spark, f"{self.output}/{name}", schema, by_column(PART), **spans)
+
+    def table_following(self, name: str, schema: Schema) -> Table:
+        """For rows that are derived from those of a live table, and keep their partitions."""
+        return Table(self.spark, f"{self.output}/{name}", schema, by_column(PART))
+
     def table_by_key(self, name: str, schema: Schema, key: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}", schema, by_hash(key, self.buckets))
 

@@ -1,7 +1,6 @@
 """The four result tables in the shape that the older consumers expect.
 
-Their rows are unlabelled: a UUID `id` and 32-bit values `val1`, `val2` and so on. Payloads are not
-decoded and keys are cut to six characters, so that the numbers equal what those consumers know.
+Their rows are unlabelled: a UUID `id` and 32-bit values `val1`, `val2` and so on.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise import files
 from lanewise.functions.clock import epoch_seconds, interval_start
 from lanewise.sinks.keyed_store import KeyedStore
+from lanewise.sinks.live_tables import PART
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import COUNTED_READING, parse_legacy_messages
 from lanewise.streaming.batch_statistics import EXTREMES, MEANS, BatchStatistics
@@ -31,6 +32,16 @@ LEGACY_SCHEMAS = {
 }
 
 
+def legacy_ddl(keyspace: str) -> str:
+    """CQL that creates the four tables with keys of the type `uuid`, which Spark's DDL lacks."""
+    statements = []
+    for table, schema in LEGACY_SCHEMAS.items():
+        kinds = {name: kind.replace("string", "text") for name, kind in schema.items()}
+        columns = ", ".join(map(" ".join, (kinds | {"id": "uuid PRIMARY KEY"}).items()))
+        statements.append(f'CREATE TABLE IF NOT EXISTS {keyspace}."{table}" ({columns});')
+    return "\n".join(statements)
+
+
 def name_based_uuid(*parts: Column) -> Column:
     """A version 3 UUID of the parts, so that a row which is written again keeps its id."""
     digest = F.md5(F.concat_ws("/", *parts))
@@ -38,26 +49,24 @@ def name_based_uuid(*parts: Column) -> Column:
 
 
 @dataclass
-class LegacyResultTables(BatchStatistics):
-    """Writes the legacy tables as Parquet and, if a `store` is given, there too, by id."""
+class UnlabelledStatistics(BatchStatistics):
+    """Writes the legacy tables as Parquet and, if a `store` is given, there too, by id.
 
-    store: KeyedStore | None = None
+    Their declaration, with the UUID as each one's key, lies beside them as `tables.cql`.
+    """
 
-    def parse(self, messages: DataFrame) -> DataFrame:
-        batch = interval_start("arrived_at", self.batch_seconds)
-        return parse_legacy_messages(messages, COUNTED_READING).withColumn("batch_start", batch)
+    store: KeyedStore | None = None
 
     def result_tables(self) -> dict[str, Table]:
-        return {
-            name: self.table_by_time(name, schema, "batch_start")
-            for name, schema in LEGACY_SCHEMAS.items()
-        }
+        return {name: self.table_following(name, schema) for name, schema in LEGACY_SCHEMAS.items()}
 
     def result_rows(self, summaries: DataFrame) -> dict[str, DataFrame]:
         labelled = super().result_rows(summaries)
         return {table: _unlabelled(table, rows) for table, rows in labelled.items()}
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        keyspace = self.store.namespace.rpartition(".")[2] if self.store else "traffic"
+        files.write_note(self.spark, f"{self.output}/tables.cql", legacy_ddl(keyspace))
         if self.store:
             for name, schema in LEGACY_SCHEMAS.items():
                 self.store.create(name, schema, key="id")
@@ -81,6 +90,15 @@ class LegacyResultTables(BatchStatistics):
         return rows.select("sink", "id", "name", *values)
 
 
+@dataclass
+class LegacyResultTables(UnlabelledStatistics):
+    """Payloads stay undecoded and keys are cut to six characters, as older consumers expect."""
+
+    def parse(self, messages: DataFrame) -> DataFrame:
+        batch = interval_start("arrived_at", self.batch_seconds)
+        return parse_legacy_messages(messages, COUNTED_READING).withColumn("batch_start", batch)
+
+
 def _unlabelled(table: str, rows: DataFrame) -> DataFrame:
     # The free text comes last, so that no two rows spell the same name.
     labels = ("scope", "measure", "stat", "name") if table == "combined" else ()
@@ -89,4 +107,4 @@ def _unlabelled(table: str, rows: DataFrame) -> DataFrame:
         F.col(source).cast(kind).alias(f"val{i}")
         for i, (source, kind) in enumerate(LEGACY_VALUES[table].items(), 1)
     )
-    return rows.select(row_id.alias("id"), *values, "batch_start")
+    return rows.select(row_id.alias("id"), *values, PART)

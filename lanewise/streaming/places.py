@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.statistics import place_summaries
 from lanewise.concurrency import run_together
-from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start
+from lanewise.functions.clock import MINUTE, SLOT, duration, epoch_seconds, interval_start
 from lanewise.operators.ordering import row_numbers
 from lanewise.operators.places import (
     city_name,
@@ -94,7 +94,7 @@ class BusiestPlaces(StreamJob):
         return self._rankings().read()
 
     def _rankings(self) -> Table:
-        return self.table_by_time("rankings", RANKINGS, "batch_start")
+        return self.table_by_span("rankings", RANKINGS, epoch_seconds("batch_start"))
 
 
 def _peaks(counts: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ class SlidingStreetSpeeds(StreamJob):
         return self._windows().accumulate(changes, key, [*each(F.sum, *_VOLUMES), speed], epoch)
 
     def _windows(self) -> Table:
-        return self.table_by_time("windows", STREET_WINDOWS, "window_start")
+        return self.table_by_span("windows", STREET_WINDOWS, epoch_seconds("window_start"))
 
 
 @dataclass
@@ -247,4 +247,4 @@ class MetadataRefresh(StreamJob):
         )
 
     def _cities(self) -> Table:
-        return self.table_by_time("cities", CITY_BATCHES, "batch_start")
+        return self.table_by_span("cities", CITY_BATCHES, epoch_seconds("batch_start"))

@@ -108,10 +108,18 @@ class SlowdownAlerts(StreamJob):
             totals = (*each(F.sum, "n"), *each(F.min, "speed_min"))
             return join_spans(both, key, self.gap_seconds, *totals).withColumnsRenamed(as_alert)
 
-        # An alert that ended more than a gap before all the new readings cannot change.
-        reach = spans.select((F.col("first_at") - duration(self.gap_seconds)).alias("last_slow_at"))
-        table = self._alerts()
-        return table.rewrite(table.partitions_from(reach), extended, epoch)
+        # Only alerts within a gap of their own segment's new readings can change.
+        gap, table = duration(self.gap_seconds), self._alerts()
+        reach = spans.select((F.col("first_at") - gap).alias("last_slow_at"))
+        touched = table.partitions_from(reach)
+        if touched:
+            later = table.read(touched)
+            meets = (later.started_at <= spans.last_at + gap) & (
+                later.last_slow_at >= spans.first_at - gap
+            )
+            met = later.join(spans, (later.report_id == spans.report_id) & meets, "left_semi")
+            touched = table.partitions_of(met.unionByName(spans.withColumnsRenamed(as_alert)))
+        return table.rewrite(touched, extended, epoch)
 
     def result(self) -> DataFrame:
         return self._alerts().read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from threading import Event
 
@@ -63,6 +63,28 @@ class Saboteur:
         return write_or_crash
 
 
+@contextmanager
+def killed_before_commit(under: str) -> Iterator[None]:
+    """Stop the block at its first write of rows to a path with `under` in it, as a kill would.
+
+    The write's tasks have committed and the job has not, so their files stay in `_temporary`.
+    """
+    write = DataFrameWriter.parquet
+
+    def write_and_die(writer: DataFrameWriter, path: str) -> None:
+        if under not in path or "/_feeder/" in path:
+            return write(writer, path)
+        write(writer, f"{path}/_temporary/0/task_202505190000000000_0001_m_000000")
+        raise Crash(_MESSAGE)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_die)
+        # A killed process cleans nothing up.
+        patch.setattr(files, "attempt_folder", lambda _, prefix: nullcontext(f"{prefix}-killed"))
+        with pytest.raises((Crash, StreamingQueryException), match=_MESSAGE):
+            yield
+
+
 @contextmanager
 def losing_shuffles(spark: SparkSession, times: int = 40) -> Iterator[None]:
     """Make Spark forget all shuffle output, again and again, as it does when an executor dies."""

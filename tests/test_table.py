@@ -48,6 +48,14 @@ def test_a_table_refuses_another_partitioning(spark, table):
         Table(spark, table.path, TOTALS, by_hash("key", 2)).create()
 
 
+def test_an_overwrite_that_fails_leaves_the_old_rows(spark, table):
+    rows = frame(spark, TOTALS, [(0, "a", 1)])
+    table.overwrite(rows)
+    with pytest.raises(Exception, match="on purpose"):
+        table.overwrite(rows.where(F.raise_error("on purpose").isNull()))
+    assert_same_rows(table.read(), rows)
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     table.overwrite(frame(spark, TOTALS, [(0, "a", 1), (1, "b", 1), (1, "b", 2), (1, "c", 1)]))
     untouched = data_files(table, 0)
