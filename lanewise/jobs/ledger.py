@@ -1,35 +1,69 @@
-"""The record of which reading files an incremental job has taken in, and in which delivery."""
+"""The record of which lines of which reading files an incremental job has taken in.
+
+Files are named after their segment, so names recur. A file is therefore known by its content: the
+ledger has a mark for each page of it, a hash of the page's lines as they were delivered. A page
+that still begins with those lines has grown, and only the rest is new. One that doesn't has been
+replaced, and all of it is new.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.skew import lookup_join
 from lanewise.sinks.partitioning import by_column
 from lanewise.sinks.table import Table
 
 DELIVERY = {"delivery": "bigint"}
+# Pages keep a huge file from being compared in one task.
+LINES_PER_MARK = 10_000
+
+_PAGE = ["file_name", "marked_page"]
+_MARKS = {"file_name": "string", "marked_page": "bigint", "mark": "bigint", **DELIVERY}
 
 
 class FileLedger:
     """The table `files` of an output folder. Deliveries are numbered from 1."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = {"file_name": "string", **DELIVERY}
-        self._table = Table(spark, f"{output}/files", schema, by_column("delivery"))
+        self._table = Table(spark, f"{output}/files", _MARKS, by_column("delivery"))
 
     def last_delivery(self) -> int:
         """The last delivery that was recorded in full, or 0."""
         return next(filter(self._table.is_filled, reversed(self._table.partitions())), 0)
 
     def unseen(self, lines: DataFrame, delivery: int) -> DataFrame:
-        """The lines of the files that no delivery before this one brought."""
+        """The lines that no delivery before this one brought."""
         if delivery == 1:
             return lines
-        seen = self._table.read().where(F.col("delivery") < delivery).select("file_name")
-        return lookup_join(lines, seen, "file_name", "left_anti")
+        earlier = self._table.read().where(F.col("delivery") < delivery)
+        marks = earlier.groupBy(*_PAGE).agg(F.collect_set("mark").alias("marks"))
+        page = Window.partitionBy(*_PAGE)
+        is_marked = F.array_contains("marks", F.bit_xor("line_hash").over(page.orderBy("line_no")))
+        return (
+            _paged(lines)
+            .join(marks, _PAGE, "left")
+            .withColumn("seen_to", F.when(is_marked, F.col("line_no")))
+            .withColumn("seen_to", F.max("seen_to").over(page))
+            .where("seen_to IS NULL OR line_no > seen_to")
+            .select(*lines.columns)
+        )
+
+    def record(self, marks: DataFrame, delivery: int) -> None:
+        """Note the `marks_of` a delivery, in place of those of an attempt that was stopped."""
+        self._table.replace_partition(delivery, marks)
+
+
+def marks_of(lines: DataFrame) -> DataFrame:
+    return _paged(lines).groupBy(*_PAGE).agg(F.bit_xor("line_hash").alias("mark"))
+
+
+def hashed(lines: DataFrame) -> DataFrame:
+    """With `line_hash`, which is all that the ledger needs of a line's text."""
+    if "line_hash" in lines.columns:
+        return lines
+    return lines.withColumn("line_hash", F.xxhash64("file_name", "line_no", "line"))
+
 
-    def record(self, lines: DataFrame, delivery: int) -> None:
-        """Note the files of a delivery, in place of those of an attempt that was stopped."""
-        self._table.replace_partition(delivery, lines.select("file_name").distinct())
+def _paged(lines: DataFrame) -> DataFrame:
+    return hashed(lines).withColumn("marked_page", F.expr(f"line_no div {LINES_PER_MARK}"))

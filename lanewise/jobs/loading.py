@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lanewise.concurrency import run_together
-from lanewise.jobs.ledger import DELIVERY, FileLedger
+from lanewise.jobs.ledger import DELIVERY, FileLedger, marks_of
 from lanewise.schemas import READINGS
 from lanewise.sinks.partitioning import by_column
 from lanewise.sinks.quarantine import REJECTED_LINES, from_readings
@@ -16,10 +16,11 @@ LOADED_READINGS = {"file_name": "string", "line_no": "bigint", **READINGS}
 
 
 def load_readings(reading_lines: DataFrame, output: str) -> DataFrame:
-    """Add the lines of new files to the tables `readings` and `quarantine`; return the former.
+    """Add the new lines of the files to the tables `readings` and `quarantine`; return the former.
 
-    Each line goes to exactly one of the two. A file is known by its name and loaded once. The
-    ledger is written last, so the next run redoes a stopped delivery over its own remains.
+    Each line goes to exactly one of the two. A file that comes again adds what it has grown by, and
+    another file under a known name adds all its lines. The ledger is written last, so the next run
+    redoes a stopped delivery over its own remains.
     """
     spark = reading_lines.sparkSession
     by_delivery = by_column("delivery")
@@ -37,5 +38,5 @@ def load_readings(reading_lines: DataFrame, output: str) -> DataFrame:
         lambda: readings.replace_partition(delivery, sound),
         lambda: quarantine.replace_partition(delivery, faulty),
     )
-    ledger.record(lines, delivery)
+    ledger.record(marks_of(reading_lines), delivery)
     return readings.read().drop("delivery")

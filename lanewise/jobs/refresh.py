@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics.statistics import place_summaries, segment_summaries
 from lanewise.concurrency import run_together
-from lanewise.jobs.ledger import DELIVERY, FileLedger
+from lanewise.jobs.ledger import DELIVERY, FileLedger, marks_of
 from lanewise.operators.summaries import (
     REPORT,
     SUMMARY,
@@ -30,7 +30,7 @@ def refresh_statistics(
     output: str,
     convention: Convention = REPORT,
 ) -> DataFrame:
-    """Fold the files not seen before into the table `summaries`, and return its statistics.
+    """Fold the lines not seen before into the table `summaries`, and return its statistics.
 
     Only the first run reads the archive. `n_new` counts what files have added since then.
 
@@ -49,7 +49,7 @@ def refresh_statistics(
         if not table.is_filled():
             table.overwrite(_contribution(archive, segments, delivery=0))
 
-    run_together(spark, start, lambda: ledger.record(lines, delivery))
+    run_together(spark, start, lambda: ledger.record(marks_of(reading_lines), delivery))
     changes = _contribution(usable(parse_lines(lines, MEASURED_READING)), segments, delivery)
     progress = (F.sum("n_new").alias("n_new"), F.max("delivery").alias("delivery"))
     table.accumulate(changes, ["scope", "name"], [*summary_of_summaries(), *progress])

@@ -1,44 +1,75 @@
 """The feeders, which publish the lines of the `.csv` reading files to a topic.
 
 A file's lines all go to one topic partition, under offsets that rise with their position. As in
-Kafka, offsets may have gaps. Lines that the topic holds already are not sent again, so a feeder
-that was stopped can simply be started once more.
+Kafka, offsets may have gaps. A ledger of marks (see `ledger`) tells which lines are new, also in a
+file that has grown or been replaced. Only after a stop is the topic itself read, to see how far the
+feeder got, so one that was stopped can simply be started once more.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise import files
 from lanewise.concurrency import wait_for
-from lanewise.functions.clock import utc_time
+from lanewise.functions.clock import duration, time_literal
 from lanewise.functions.payloads import encode_payload
-from lanewise.operators.ordering import running_totals
-from lanewise.scratch import scratch_folder
+from lanewise.jobs.ledger import FileLedger, hashed, marks_of
+from lanewise.operators.ordering import row_numbers, running_totals
+from lanewise.operators.skew import lookup_join
+from lanewise.scratch import materialize, materialize_observing, scratch_folder
 from lanewise.sinks.partitioning import Partitioning
 from lanewise.sinks.table import Table
 from lanewise.sources.text import csv_files
 from lanewise.sources.topics import ORIGIN, Topic
 
 TOPIC_PARTITIONS = 4
-MESSAGES_PER_CHUNK = 100_000_000
+PAUSE_SECONDS = 10
+MESSAGES_PER_CHUNK = 10_000
 LINES_PER_PAGE = 10_000
 
-SCHEDULE = {**ORIGIN, "send_no": "bigint", "due_second": "bigint", "payload": "string"}
+SCHEDULE = {
+    **ORIGIN,
+    "send_no": "bigint",
+    "due_second": "bigint",
+    "payload": "string",
+    "line_hash": "bigint",
+}
 
+_IDS_PER_TASK = 2**33
 
-def replay(reading_lines: DataFrame, topic: Topic, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Publish every line as one keyless message, as fast as the cluster can."""
-    ordered = (
-        _unsent(csv_files(reading_lines), topic)
-        .repartitionByRange(*ORIGIN)
-        .sortWithinPartitions(*ORIGIN)
-        .withColumn("payload", encode_payload(F.col("line")))
-    )
-    offset = _next_offset(topic) + F.monotonically_increasing_id()
-    topic.send(_addressed(ordered, offset, partitions))
+
+def replay(
+    reading_lines: DataFrame,
+    topic: Topic,
+    partitions: int = TOPIC_PARTITIONS,
+    pause_seconds: int = 0,
+) -> None:
+    """Publish every new line as one keyless message, as fast as the cluster can.
+
+    A file's messages share a time of arrival, `pause_seconds` after that of the file before. The
+    pause is only written on the messages, and nobody waits for it.
+    """
+    spark = reading_lines.sparkSession
+    lines = csv_files(reading_lines).withColumn("payload", encode_payload(F.col("line")))
+    with _delivering(lines, topic) as (new, marks, started_at):
+        arrived_at = time_literal(started_at)
+        if pause_seconds:
+            names = marks.select("file_name").distinct()
+            in_order = row_numbers(names, [], ["file_name"], "file_no")
+            new = lookup_join(new, materialize(in_order), "file_name", like=lines)
+            arrived_at += duration((F.col("file_no") - 1) * pause_seconds)
+        ordered = new.drop("line").repartitionByRange(*ORIGIN).sortWithinPartitions(*ORIGIN)
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        offset = topic.reserve_offsets(n_tasks * _IDS_PER_TASK) + F.monotonically_increasing_id()
+        topic.send(_addressed(ordered, offset, arrived_at, partitions))
 
 
 @dataclass(frozen=True)
@@ -51,7 +82,7 @@ class PacedReplay:
     spark: SparkSession
     output: str
     rate: int = 1
-    pause_seconds: int = 10
+    pause_seconds: int = PAUSE_SECONDS
 
     def __post_init__(self) -> None:
         if self.rate < 1 or self.pause_seconds < 0:
@@ -61,51 +92,54 @@ class PacedReplay:
         """Number the lines file by file, and give each the second at which it is due."""
         due = F.expr(f"(send_no - 1) div {self.rate} + (file_no - 1) * {self.pause_seconds}")
         timed = {"due_second": due, "payload": encode_payload(F.col("line"))}
-        return self._schedule().overwrite(_numbered(csv_files(reading_lines)).withColumns(timed))
+        schedule = hashed(_numbered(csv_files(reading_lines))).withColumns(timed)
+        return self._schedule().overwrite(schedule).drop("line_hash")
 
     def release(
         self, topic: Topic, tick_seconds: int = 1, partitions: int = TOPIC_PARTITIONS
     ) -> None:
-        """Send the staged messages as they fall due, and return when all are out.
+        """Send those staged messages that are new as they fall due, and return when all are out.
 
-        A stream is the clock. Each of its micro-batches sends `tick_seconds` of the schedule, so a
-        cluster that falls behind slows the replay down and never sends a burst.
+        They are first stored in small chunks by due time, so that a tick reads little but its own.
         """
-        schedule = self._schedule()
-        first, last = (
-            _unsent(schedule.read(), topic).agg(F.min("due_second"), F.max("due_second")).first()
-        )
-        if first is None:
-            return
-        offset = _next_offset(topic) + F.col("send_no")
-        last_tick = (last - first) // tick_seconds
-
-        def send_due(clock: DataFrame, tick: int) -> None:
-            if tick > last_tick:
+        chunk_seconds = tick_seconds * max(1, MESSAGES_PER_CHUNK // (self.rate * tick_seconds))
+        chunks = Partitioning("chunk", F.expr(f"due_second div {chunk_seconds}"))
+        waiting = Table(self.spark, f"{scratch_folder(self.spark)}/waiting", SCHEDULE, chunks)
+        with _delivering(self._schedule().read(), topic) as (new, _, _):
+            in_order = waiting.cluster(new).sortWithinPartitions("chunk", "send_no")
+            stored = waiting.overwrite(in_order)
+            extent = stored.agg(F.min("due_second"), F.max("due_second"), F.max("send_no"))
+            first, last, last_no = extent.first()
+            if first is None:
                 return
-            start = first + tick * tick_seconds
-            end = start + tick_seconds - 1
-            chunks = range(start // self._chunk_seconds, end // self._chunk_seconds + 1)
-            due = schedule.read(chunks).where(F.col("due_second").between(start, end))
-            if not due.isEmpty():
-                topic.send(_addressed(due if tick else _unsent(due, topic), offset, partitions))
+            offset = topic.reserve_offsets(last_no + 1) + F.col("send_no")
+
+            def send_due(start: int) -> None:
+                chunk = waiting.read([start // chunk_seconds])
+                due = chunk.where(F.col("due_second").between(start, start + tick_seconds - 1))
+                topic.send(_addressed(due, offset, time_literal(_now()), partitions))
+
+            self._tick(range(first - first % tick_seconds, last + 1, tick_seconds), send_due)
+
+    def _tick(self, seconds: range, act: Callable[[int], None]) -> None:
+        """A stream is the clock. A cluster that falls behind slows it, and never sends a burst."""
+
+        def on_tick(clock: DataFrame, tick: int) -> None:
+            if tick < len(seconds):
+                act(seconds[tick])
 
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         query = (
-            ticks.writeStream.foreachBatch(send_due)
+            ticks.writeStream.foreachBatch(on_tick)
             .option("checkpointLocation", scratch_folder(self.spark))
-            .trigger(processingTime=f"{tick_seconds} seconds")
+            .trigger(processingTime=f"{seconds.step} seconds")
             .start()
         )
+        last_tick = len(seconds) - 1
         wait_for(query, lambda: (query.lastProgress or {"batchId": -1})["batchId"] >= last_tick)
 
-    @property
-    def _chunk_seconds(self) -> int:
-        return max(1, MESSAGES_PER_CHUNK // self.rate)
-
     def _schedule(self) -> Table:
-        chunks = Partitioning("chunk", F.expr(f"due_second div {self._chunk_seconds}"))
-        return Table(self.spark, f"{self.output}/schedule", SCHEDULE, chunks)
+        return Table(self.spark, f"{self.output}/schedule", SCHEDULE)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -133,21 +167,44 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unsent(lines: DataFrame, topic: Topic) -> DataFrame:
-    return lines.join(topic.read(), list(ORIGIN), "left_anti") if topic.exists() else lines
-
+@contextmanager
+def _delivering(lines: DataFrame, topic: Topic) -> Iterator[tuple[DataFrame, DataFrame, datetime]]:
+    """Give the lines to send, the marks of all, and when their first attempt began.
 
-def _next_offset(topic: Topic) -> int:
-    last = topic.read().agg(F.max("msg_offset")).first()[0] if topic.exists() else None
-    return 0 if last is None else last + 1
-
-
-def _addressed(payloads: DataFrame, offset: Column, partitions: int) -> DataFrame:
+    They count as sent once the block ends. Until then a note lists the delivery as unfinished, and
+    while it lists any, or is missing, the ledger may know less than the topic holds.
+    """
+    spark = lines.sparkSession
+    folder = topic.feeder_folder or scratch_folder(spark)
+    ledger, note = FileLedger(spark, folder), f"{folder}/unfinished"
+    delivery = ledger.last_delivery() + 1
+    marks, observed = materialize_observing(marks_of(lines), F.bit_xor("mark").alias("all"))
+    name, noted = str(observed["all"]), files.read_note(spark, note)
+    unfinished = json.loads(noted or "{}")
+
+    new = ledger.unseen(lines, delivery)
+    if (unfinished or noted is None) and not topic.is_empty():
+        new = new.join(topic.read(), [*ORIGIN, "payload"], "left_anti")
+    started_at = unfinished.setdefault(name, _now().isoformat())
+    files.write_note(spark, note, json.dumps(unfinished))
+    yield new, marks, datetime.fromisoformat(started_at)
+    ledger.record(marks, delivery)
+    del unfinished[name]
+    files.write_note(spark, note, json.dumps(unfinished))
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _addressed(
+    payloads: DataFrame, offset: Column, arrived_at: Column, partitions: int
+) -> DataFrame:
     return payloads.withColumns(
         {
             "msg_offset": offset,
             "topic_partition": F.pmod(F.xxhash64("file_name"), F.lit(partitions)),
-            "arrived_at": utc_time(F.current_timestamp()),
+            "arrived_at": arrived_at,
             "msg_key": F.lit(None).cast("string"),
         }
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import files, schemas
@@ -32,8 +32,13 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+    @property
+    def feeder_folder(self) -> str:
+        """Where the feeders note what they have sent. Readers of the topic skip it."""
+        return f"{self.path}/_feeder"
+
+    def is_empty(self) -> bool:
+        return files.is_empty(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TOPIC)).parquet(self.path)
@@ -51,7 +56,22 @@ class FolderTopic:
         return reader.parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
-        messages.select(*TOPIC).write.mode("append").parquet(self.path)
+        """Add messages. A stop leaves the first of them published, and the others invisible."""
+        sent = Observation()
+        counted = messages.select(*TOPIC).observe(sent, F.count("*").alias("n"))
+        with files.attempt_folder(self.spark, f"{self.path}/_attempt") as attempt:
+            counted.write.parquet(attempt)
+            if sent.get["n"]:
+                files.publish(self.spark, attempt, self.path)
+
+    def reserve_offsets(self, count: int) -> int:
+        """The first of so many offsets that lie beyond all those used or reserved before."""
+        note = f"{self.feeder_folder}/next_offset"
+        first = files.read_note(self.spark, note)
+        if first is None and not self.is_empty():
+            first = self.read().agg(F.max("msg_offset") + 1).first()[0]
+        files.write_note(self.spark, note, str(int(first or 0) + count))
+        return int(first or 0)
 
 
 @dataclass(frozen=True)
@@ -61,10 +81,15 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    feeder_folder: str | None = None
+
+    def is_empty(self) -> bool:
+        """Only reading would tell, so the topic is taken to hold something."""
+        return False
 
-    def exists(self) -> bool:
-        """Kafka topics are made beforehand, by whoever runs the brokers."""
-        return True
+    def reserve_offsets(self, count: int) -> int:
+        """The brokers number the messages, and a sender's offsets only give the order."""
+        return 0
 
     def read(self) -> DataFrame:
         return from_kafka_records(self._subscribe(self.spark.read).load())
@@ -89,22 +114,27 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or at any other path as a folder."""
+def open_topic(spark: SparkSession, address: str, feeder_folder: str | None = None) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`, or at any other path as a folder.
+
+    Kafka has no room for a feeder's notes. Without a folder for them, it rereads the topic.
+    """
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, feeder_folder)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages."""
+    """Rows of the Kafka source as messages. A time of arrival that the feeder set prevails."""
+    stamped = _header("arrived_at").try_cast(schemas.TIME)
+    arrived_at = F.coalesce(stamped, utc_time(F.col("timestamp")))
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("bigint").alias("topic_partition"),
-        utc_time(F.col("timestamp")).alias("arrived_at"),
+        arrived_at.alias("arrived_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         *(_header(name).try_cast(kind).alias(name) for name, kind in ORIGIN.items()),
@@ -114,14 +144,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as keyless rows for the Kafka sink.
 
-    Kafka keeps the order of one producer only, so each topic partition is sent by one task.
+    Kafka keeps the order of one producer only, so each file is sent by one task.
     """
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in ORIGIN
+        for name in (*ORIGIN, "arrived_at")
     ]
     return (
-        messages.repartition("topic_partition")
+        messages.repartition("file_name")
         .sortWithinPartitions("msg_offset")
         .select(
             F.col("topic_partition").cast("int").alias("partition"),

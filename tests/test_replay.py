@@ -2,13 +2,14 @@ import json
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.jobs import replay as feeders
 from lanewise.jobs.replay import PacedReplay, replay
 from lanewise.plans.definitions import definition
 from lanewise.plans.ingest import replay_files_paced
 from lanewise.plans.streams import replayed_file_statistics
-from lanewise.sources.topics import FolderTopic
+from lanewise.sources.topics import FolderTopic, to_kafka_records
 from tests.building import reading_files
 from tests.comparing import assert_matches_sql
 
@@ -41,7 +42,8 @@ def test_the_paced_feeder_keeps_its_rate_and_resumes(spark, topic, output, sabot
     feeder = PacedReplay(spark, output, rate=2, pause_seconds=1)
     schedule = feeder.stage(reading_files(spark, FILES)).orderBy("send_no")
     assert [row.due_second for row in schedule.collect()] == [0, 0, 1, 2, 3]
-    assert saboteur.stops(lambda: feeder.release(topic), topic.path.rpartition("/")[0], 1)
+    assert saboteur.stops(lambda: feeder.release(topic), topic.path.rpartition("/")[0], 4)
+    assert topic.read().count() == 2
     feeder.release(topic)
     assert received(topic) == FILES
     arrivals = [row.arrived_at for row in topic.read().orderBy("msg_offset").collect()]
@@ -49,6 +51,60 @@ def test_the_paced_feeder_keeps_its_rate_and_resumes(spark, topic, output, sabot
     assert [len(list(together)) for _, together in groupby(arrivals)] == [2, 1, 1, 1]
 
 
+@pytest.mark.parametrize("name", ["full speed", "paced"])
+def test_identical_grown_and_replaced_files_are_sent_once(spark, tmp_path, name, side_by_side):
+    def check(name: str) -> None:
+        topic = FolderTopic(spark, f"{tmp_path}/{name}/topic")
+        feeder = PacedReplay(spark, f"{tmp_path}/{name}", rate=2, pause_seconds=0)
+        around = {"a.csv": ["a1"], "b.csv": ["b1", "b2"], "c.csv": ["c1"]}
+        for files in ({"b.csv": ["b1"]}, around, around, around | {"a.csv": ["other"]}):
+            if name == "paced":
+                feeder.stage(reading_files(spark, files))
+                feeder.release(topic)
+            else:
+                replay(reading_files(spark, files), topic)
+        assert received(topic) == around | {"a.csv": ["a1", "other"]}
+
+    side_by_side(check)
+
+
+def test_a_feeder_that_was_not_stopped_does_not_read_the_topic(spark, topic, monkeypatch):
+    replay(reading_files(spark, FILES), topic)
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        replay(reading_files(spark, FILES | {"c.csv": ["c1"]}), topic)
+    assert received(topic) == FILES | {"c.csv": ["c1"]}
+
+
+def test_a_tick_reads_only_the_chunk_that_is_due(spark, topic, output, monkeypatch):
+    chunks = []
+    monkeypatch.setattr(feeders, "MESSAGES_PER_CHUNK", 3)
+    monkeypatch.setattr(FolderTopic, "send", lambda _, due: chunks.append(due.inputFiles()))
+    feeder = PacedReplay(spark, output, rate=3, pause_seconds=0)
+    feeder.stage(reading_files(spark, FILES))
+    feeder.release(topic)
+    assert [spark.read.parquet(*files).count() for files in chunks] == [3, 2]
+
+
+def test_the_pause_shows_in_the_times_of_arrival(spark, topic):
+    replay(reading_files(spark, FILES | {"B.csv": ["first"]}), topic, pause_seconds=10)
+    times = dict(topic.read().select("file_name", "arrived_at").distinct().collect())
+    waits = {name: (time - times["B.csv"]).total_seconds() for name, time in times.items()}
+    assert waits == {"B.csv": 0, "a.csv": 10, "b.csv": 20}
+
+
+def test_kafka_records_are_spread_by_file_and_in_order(spark, topic, many_partitions):
+    files = {f"{name}.csv": [f"{name} {number}" for number in range(9)] for name in range(80)}
+    replay(reading_files(spark, files), topic, partitions=1)
+    records = to_kafka_records(topic.read()).select(F.spark_partition_id(), "value").collect()
+    sent = {}
+    for task, value in records:
+        line = json.loads(value).strip()
+        sent.setdefault((task, f"{line.split()[0]}.csv"), []).append(line)
+    assert len({task for task, _ in sent}) == 8
+    assert {name: lines for (_, name), lines in sent.items()} == files
+
+
 def test_the_schedule_runs_on_across_the_pages_of_a_file(spark, awkward, monkeypatch):
     monkeypatch.setattr(feeders, "LINES_PER_PAGE", 20)
     assert_matches_sql(replay_files_paced(spark, awkward), definition(replay_files_paced), awkward)
