@@ -9,7 +9,7 @@ from lanewise.functions.clock import MINUTE, SLOT, interval_start, seconds_betwe
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.percentiles import Histogram
 from lanewise.operators.readings import having, with_speed, with_vehicles
-from lanewise.operators.skew import lookup_join
+from lanewise.operators.skew import SAMPLE_SHARE, lookup_join
 from lanewise.operators.summaries import MEASURES
 from lanewise.operators.timelines import runs_of_state, short_spans
 from lanewise.schemas import READINGS
@@ -17,7 +17,8 @@ from lanewise.scratch import materialize
 
 DISTINCT_READINGS = {**READINGS, "n_copies": "bigint", "n_versions": "bigint"}
 
-_ID_BIT = "shiftleft(1L, int(reading_id & 63))"
+ROWS_PER_ID = 1_000_000
+_MOST_CROWDED_IDS = 1000
 
 
 def sensor_outages(readings: DataFrame, gap_seconds: int = 10 * MINUTE) -> DataFrame:
@@ -121,29 +122,29 @@ def device_speed_bias(readings: DataFrame, min_slots: int = 12) -> DataFrame:
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each distinct row once, with its `n_copies` and the `n_versions` of its `reading_id`.
 
-    Conflicting versions all stay, since nothing tells which of them is right. Ids are looked at
-    first, so that whole rows are compared only where an id may be repeated or is missing.
+    Conflicting versions all stay, since nothing tells which of them is right. One shuffle by id
+    serves both counts. Only ids with more rows than a task should get are grouped by the whole row
+    instead, which spreads their versions and combines their copies before the shuffle.
     """
-    in_blocks = readings.withColumn("id_block", F.shiftright("reading_id", 6))
-    marked = lookup_join(in_blocks, materialize(_suspect_ids(in_blocks)), "id_block", "left")
-    is_alone = F.expr(f"reading_id IS NOT NULL AND nvl(suspects, 0) & {_ID_BIT} = 0")
-    alone = marked.where(is_alone).select(*READINGS, F.lit(1), F.lit(1))
-    others = materialize(
-        marked.where(~is_alone).groupBy(*READINGS).agg(F.count("*").alias("n_copies"))
+    n_copies, has_id = F.count("*").alias("n_copies"), F.col("reading_id").isNotNull()
+    crowded = _crowded_id_hashes(readings)
+    is_crowded = F.xxhash64("reading_id").isin(crowded)
+    ordinary = (
+        readings.where(~is_crowded)
+        .repartition("reading_id")
+        .groupBy(*READINGS)
+        .agg(n_copies)
+        .withColumn("n_versions", F.when(has_id, F.expr("count(*) OVER (PARTITION BY reading_id)")))
     )
-    n_versions = F.count("*").alias("n_versions")
-    per_id = having(others, "reading_id").groupBy("reading_id").agg(n_versions)
-    return lookup_join(others, per_id, "reading_id", "left").select(*DISTINCT_READINGS).union(alone)
-
-
-def _suspect_ids(readings: DataFrame) -> DataFrame:
-    """Per `id_block` of 64 consecutive ids: a bit mask of `suspects` that covers all repeated ones.
-
-    Ids that occur an even number of times drop out of an exclusive or. If these and the others
-    account for all rows, at two and one apiece, no other id repeats. Otherwise any of them may.
-    """
-    present = f"bit_or({_ID_BIT})"
-    even = f"{present} ^ bit_xor({_ID_BIT})"
-    accounted_for = f"count(*) = bit_count({present}) + bit_count({even})"
-    suspects = F.expr(f"if({accounted_for}, {even}, {present}) AS suspects")
-    return having(readings, "reading_id").groupBy("id_block").agg(suspects).where("suspects != 0")
+    if not crowded:
+        return ordinary
+    others = materialize(readings.where(is_crowded).groupBy(*READINGS).agg(n_copies))
+    per_id = others.where(has_id).groupBy("reading_id").agg(F.count("*").alias("n_versions"))
+    return ordinary.unionByName(others.join(F.broadcast(per_id), "reading_id", "left"))
+
+
+def _crowded_id_hashes(readings: DataFrame) -> list[int]:
+    """Hashes stand for null too. They come from a sample, and steer only where the rows go."""
+    sample = readings.select(F.xxhash64("reading_id").alias("id")).sample(SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy("id").count().where(F.col("count") > ROWS_PER_ID * SAMPLE_SHARE)
+    return [row.id for row in counts.orderBy(F.desc("count")).take(_MOST_CROWDED_IDS)]
