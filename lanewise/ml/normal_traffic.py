@@ -19,7 +19,7 @@ SLOW_SHARE = 0.55
 MAX_STEP_SLOTS = 2
 # An incident shows in this many slots, or in one fewer if a touching segment is slow as well.
 INCIDENT_SLOTS = 3
-# A segment is judged only if the archive has this many slots of it.
+# A segment with fewer slots in the archive is judged by its street, its city or the network.
 MIN_HISTORY_SLOTS = 6
 # Travel time and speed contradict each other if they imply a length that is off by this factor.
 LENGTH_TOLERANCE = 1.5
@@ -31,6 +31,12 @@ NORMAL_TRAFFIC = {
     "band_speeds": "map<int, double>",
 }
 
+POOLED_TRAFFIC = {"pool": "string", "usual_speed": "double", "band_factors": "map<int, double>"}
+
+# The pools that a segment belongs to, the nearest first.
+_POOLS = ("street_pool", "city_pool", "network_pool")
+_NETWORK = "network"
+
 SLOT_EVIDENCE = {
     "report_id": "string",
     "slot_start": TIME,
@@ -74,13 +80,8 @@ def slot_evidence(readings: DataFrame) -> DataFrame:
     )
 
 
-def learn_normal_traffic(readings: DataFrame) -> DataFrame:
-    """Per segment: its usual speed and length, and its speed in each half-hour band of the day.
-
-    A band's speed is that of the median day, the faster of two. A queue that forms on most days
-    is thus normal, and an incident that happens to be in the archive is not. A band that was seen
-    on one day only tells nothing about that and is left out.
-    """
+def half_hours(readings: DataFrame) -> DataFrame:
+    """The archive as all the learning needs it: a row for each segment and half hour."""
     slots_seen = F.expr(f"bit_or(shiftleft(1, int(minute(measured_at) div {SLOT // MINUTE})))")
     return (
         having(with_speed(with_travel_time(readings)), "report_id")
@@ -91,7 +92,18 @@ def learn_normal_traffic(readings: DataFrame) -> DataFrame:
             F.avg(implied_metres()).alias("metres"),
         )
         .withColumn("band", _band())
-        .repartition("report_id")
+    )
+
+
+def learn_normal_traffic(history: DataFrame) -> DataFrame:
+    """Per segment: its usual speed and length, and its speed in each half-hour band of the day.
+
+    A band's speed is that of the median day, the faster of two. A queue that forms on most days
+    is thus normal, and an incident that happens to be in the archive is not. A band that was seen
+    on one day only tells nothing about that and is left out.
+    """
+    return (
+        history.repartition("report_id")
         .groupBy("report_id", "band")
         .agg(
             F.count("*").alias("n_days"),
@@ -113,7 +125,32 @@ def learn_normal_traffic(readings: DataFrame) -> DataFrame:
     )
 
 
-def judge_slowdowns(evidence: DataFrame, normal: DataFrame, segments: DataFrame) -> DataFrame:
+def learn_pooled_traffic(history: DataFrame, normal: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each street, each city and the network: what to expect where a segment's past is silent.
+
+    That is a usual speed, and for each band the factor by which speeds then differ from the usual.
+    Both are the lower quartile of the pool's segments, so that being among its slower roads raises
+    no alarm. Over the days, a factor is again the median of two or more.
+    """
+    members = _with_pools(normal, segments).withColumn("pool", F.explode(F.array(*_POOLS)))
+    members = having(members, "pool").select("report_id", "usual_speed", "pool")
+    factors = (
+        history.join(members, "report_id")
+        .groupBy("pool", "band", "slot_start")
+        .agg(_lower_quartile(F.col("speed") / F.col("usual_speed")).alias("factor"))
+        .groupBy("pool", "band")
+        .agg(F.count("*").alias("n_days"), _upper_median("factor").alias("factor"))
+        .where("n_days > 1")
+        .groupBy("pool")
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", "factor"))).alias("band_factors"))
+    )
+    speeds = members.groupBy("pool").agg(_lower_quartile("usual_speed").alias("usual_speed"))
+    return speeds.join(factors, "pool", "left")
+
+
+def judge_slowdowns(
+    evidence: DataFrame, normal: DataFrame, pooled: DataFrame, segments: DataFrame
+) -> DataFrame:
     """Runs of slow slots, each with the first `verdict` that fits.
 
     - `sensor_fault`: the values are frozen, or most slots are flagged or contradict themselves.
@@ -122,18 +159,17 @@ def judge_slowdowns(evidence: DataFrame, normal: DataFrame, segments: DataFrame)
     - `incident`: none of these.
     """
     speed, n = F.col("speed_sum") / F.col("n"), F.col("n")
-    expected = F.coalesce(F.try_element_at("band_speeds", _band()), "usual_speed")
     length_ratio = F.try_divide(F.col("metres_sum") / n, "usual_metres")
     consistent = length_ratio.between(1 / LENGTH_TOLERANCE, LENGTH_TOLERANCE)
     slow = materialize(
-        evidence.join(normal, "report_id")
+        _with_expectations(evidence, normal, pooled, segments)
         .where(speed < SLOW_SHARE * F.col("usual_speed"))
         .select(
             "report_id",
             "slot_start",
             slot_number("slot_start").alias("slot"),
             speed.alias("speed"),
-            expected.alias("expected"),
+            "expected",
             (~consistent | (2 * F.col("n_flagged") > n)).alias("doubtful"),
             "least_print",
             "greatest_print",
@@ -166,6 +202,43 @@ def judge_slowdowns(evidence: DataFrame, normal: DataFrame, segments: DataFrame)
     )
 
 
+def slots_in_reach(evidence: DataFrame, segments: DataFrame) -> DataFrame:
+    """Rows of (`report_id`, `slot_start`) for all that the evidence can change the verdict on."""
+    own, points = evidence.select("report_id", "slot_start"), segment_points(segments)
+    at_points = own.join(points, "report_id").select("point", "slot_start").distinct()
+    return at_points.join(points, "point").select(*own.columns).union(own).distinct()
+
+
+def _with_pools(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    place = F.max(F.struct("city1", "street1"))
+    pools = (
+        having(segments, "city1")
+        .groupBy("report_id")
+        .agg(
+            F.when(place.street1.isNotNull(), F.to_json(place)).alias("street_pool"),
+            F.to_json(F.array(place.city1)).alias("city_pool"),
+        )
+    )
+    return rows.join(pools, "report_id", "left").withColumn("network_pool", F.lit(_NETWORK))
+
+
+def _with_expectations(
+    evidence: DataFrame, normal: DataFrame, pooled: DataFrame, segments: DataFrame
+) -> DataFrame:
+    """Add `usual_speed`, `usual_metres` and the speed `expected` at that time of day."""
+    rows = _with_pools(evidence, segments).join(normal, "report_id", "left")
+    pooled = pooled.select("pool", F.struct("usual_speed", "band_factors").alias("learnt"))
+    for pool in _POOLS[:-1]:
+        rows = rows.join(pooled.toDF(pool, f"of_{pool}"), pool, "left")
+    network = pooled.where(F.col("pool") == _NETWORK).select("learnt").scalar()
+    usual = F.coalesce("usual_speed", *(f"of_{pool}.usual_speed" for pool in _POOLS))
+    factors = (F.try_element_at(f"of_{pool}.band_factors", _band()) for pool in _POOLS)
+    pooled_speed = usual * F.coalesce(*factors, F.lit(1.0))
+    expected = F.coalesce(F.try_element_at("band_speeds", _band()), pooled_speed)
+    rows = rows.withColumn("of_network_pool", network)
+    return rows.withColumns({"usual_speed": usual, "expected": expected})
+
+
 def _shared_slots(slow: DataFrame, segments: DataFrame) -> DataFrame:
     """The slow slots in which another segment at one of the same points is slow too."""
     at_points = slow.select("report_id", "slot").join(segment_points(segments), "report_id")
@@ -189,5 +262,9 @@ def _upper_median(column: str) -> Column:
     return F.get(values, F.floor(F.size(values) / 2).cast("int"))
 
 
+def _lower_quartile(value: Column | str) -> Column:
+    return F.percentile_approx(value, 0.25)
+
+
 def _mostly(condition: Column) -> Column:
     return 2 * F.count_if(condition) > F.count("*")

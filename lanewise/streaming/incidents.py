@@ -7,19 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, SLOT, duration
+from lanewise.concurrency import run_together
+from lanewise.functions.clock import SLOT, duration, slot_number, slot_start
 from lanewise.functions.fields import as_text
 from lanewise.ml.normal_traffic import (
     MAX_STEP_SLOTS,
     NORMAL_TRAFFIC,
+    POOLED_TRAFFIC,
     SLOT_EVIDENCE,
     SLOWDOWNS,
+    half_hours,
     judge_slowdowns,
     learn_normal_traffic,
+    learn_pooled_traffic,
     slot_evidence,
+    slots_in_reach,
 )
 from lanewise.operators.summaries import MEASURES
-from lanewise.scratch import materialize_observing
+from lanewise.scratch import materialize, scratch_scope
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import TIMED_READING, parse_messages, usable
 from lanewise.streaming.job import Lookup, StreamJob, current, each
@@ -29,47 +34,50 @@ from lanewise.streaming.job import Lookup, StreamJob, current, each
 class IncidentDetection(StreamJob):
     """Table `slowdowns`: every run of slow slots with its verdict, revised as evidence comes in.
 
-    Normal traffic is learnt from the archive at the first start and stored as `normal`. The
-    stream's evidence per segment and slot accumulates in `evidence`.
-
-    All that follows a new reading's time is judged again. Readings older than `max_delay_seconds`
-    are therefore no evidence, or one device with a reset clock would reopen the whole history.
+    Normal traffic is learnt from the archive at the first start and stored as `normal` and
+    `pooled`. The stream's evidence per segment and slot accumulates in `evidence`. A reading counts
+    however late it comes, and reopens only the slowdowns around its own slot and segment.
     """
 
     archive: DataFrame
     segments: Lookup
-    max_delay_seconds: int = DAY
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        if not self._normal().is_filled():
-            self._normal().overwrite(learn_normal_traffic(self.archive))
+        if not self._pooled().is_filled():
+            with scratch_scope():
+                history = materialize(half_hours(self.archive))
+                normal = self._normal().overwrite(learn_normal_traffic(history))
+                pooled = learn_pooled_traffic(history, normal, current(self.segments))
+                self._pooled().overwrite(pooled)
         readings = usable(parse_messages(messages, TIMED_READING.allowing(status=as_text)))
-        fields = ("report_id", "measured_at", "status", *MEASURES.values())
-        is_live = F.col("arrived_at") <= F.col("measured_at") + duration(self.max_delay_seconds)
-        return readings.where(is_live).select(*fields)
+        return readings.select("report_id", "measured_at", "status", *MEASURES.values())
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         evidence = self.table_by_time("evidence", SLOT_EVIDENCE, "slot_start")
-        slowdowns = self.slowdowns()
-        period = slowdowns.partitioning.value
-        # The earliest end that a slowdown can have and still be continued by a slot.
-        reach = F.col("slot_start") - duration((MAX_STEP_SLOTS - 1) * SLOT)
-        new, observed = materialize_observing(
-            slot_evidence(batch).withColumn("ended_at", reach), F.min(period).alias("first_period")
-        )
-        if observed["first_period"] is None:
-            return slowdowns.read([])
+        slowdowns, segments = self.slowdowns(), current(self.segments)
+        new = materialize(slot_evidence(batch))
         totals = each(F.sum, "n", "n_flagged", "speed_sum", "metres_sum")
         totals += [*each(F.min, "least_print"), *each(F.max, "greatest_print")]
-        evidence.accumulate(new.drop("ended_at"), ["report_id", "slot_start"], totals, epoch)
+        _, reach = run_together(
+            self.spark,
+            lambda: evidence.accumulate(new, ["report_id", "slot_start"], totals, epoch),
+            lambda: materialize(slots_in_reach(new, segments)),
+        )
+
+        earliest_end = F.col("slot_start") - duration((MAX_STEP_SLOTS - 1) * SLOT)
+        later = slowdowns.read(slowdowns.partitions_from(new.withColumn("ended_at", earliest_end)))
+        reopened = materialize(_around(later, reach, "left_semi"))
+        their_slots = F.explode(F.sequence(slot_number("started_at"), slot_number("ended_at") - 1))
+        slots = reopened.select(their_slots.alias("slot")).select(slot_start("slot"))
+        nearby = evidence.read(evidence.partitions_of(new.select("slot_start").union(slots)))
+        judged = judge_slowdowns(nearby, self._normal().read(), self._pooled().read(), segments)
+        judged = materialize(_around(judged, reach, "left_semi"))
 
-        def judged_again(stored: DataFrame) -> DataFrame:
-            starts = stored.select("started_at").union(new.select("slot_start")).toDF("slot_start")
-            recent = evidence.read(evidence.partitions_from(starts))
-            judged = judge_slowdowns(recent, self._normal().read(), current(self.segments))
-            return judged.where(period >= observed["first_period"])
+        def revised(stored: DataFrame) -> DataFrame:
+            return _around(stored, reach, "left_anti").unionByName(judged)
 
-        return slowdowns.rewrite(slowdowns.partitions_from(new), judged_again, epoch)
+        touched = slowdowns.partitions_of(reopened.unionByName(judged))
+        return slowdowns.rewrite(touched, revised, epoch)
 
     def result(self) -> DataFrame:
         """The slowdowns judged to be incidents, with where their segment starts."""
@@ -89,3 +97,14 @@ class IncidentDetection(StreamJob):
 
     def _normal(self) -> Table:
         return self.table("normal", NORMAL_TRAFFIC)
+
+    def _pooled(self) -> Table:
+        return self.table("pooled", POOLED_TRAFFIC)
+
+
+def _around(slowdowns: DataFrame, slots: DataFrame, how: str) -> DataFrame:
+    """Join slowdowns to the slots of their segment that lie in them or could extend them."""
+    step = duration(MAX_STEP_SLOTS * SLOT)
+    first, last = F.col("started_at") - step, F.col("ended_at") - duration(SLOT) + step
+    is_near = (F.col("report_id") == F.col("segment")) & F.col("at").between(first, last)
+    return slowdowns.join(slots.toDF("segment", "at"), is_near, how)
