@@ -10,20 +10,21 @@ quadratic at a large junction, so two things stand in for the list:
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.concurrency import run_together
+from lanewise.operators.graph_blocks import EDGES_PER_BLOCK
 from lanewise.operators.network import segment_points
+from lanewise.operators.paths import cheapest_paths
+from lanewise.operators.propagation import propagate_means
 from lanewise.operators.readings import with_speed
-from lanewise.scratch import materialize, materialize_counting
-
-log = logging.getLogger(__name__)
+from lanewise.scratch import materialize
 
 
-def estimate_unmeasured_speeds(readings: DataFrame, segments: DataFrame) -> DataFrame:
+def estimate_unmeasured_speeds(
+    readings: DataFrame, segments: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """Rows of (`report_id`, `speed`, `hops`) for every key of the register.
 
     `hops` is 0 for a measured speed and otherwise the wave that reached the segment. Both are
@@ -38,12 +39,17 @@ def estimate_unmeasured_speeds(readings: DataFrame, segments: DataFrame) -> Data
         .groupBy("stretch", "point")
         .agg(F.count_if(~is_measured).alias("waiting"))
     )
-    first_wave = (
+    measured = materialize(
         members.where(is_measured)
         .groupBy("stretch")
-        .agg(F.sum("measured").alias("total"), F.count("*").alias("n"))
+        .agg(F.avg("measured").alias("value"), F.count("*").alias("n"))
+    )
+    reached, channels = run_together(
+        segments.sparkSession,
+        lambda: materialize(_hops(stretch_points, measured, edges_per_block)),
+        lambda: materialize(_channels(stretch_points)),
     )
-    estimates = _spread(first_wave, materialize(_channels(stretch_points)))
+    estimates = _spread(measured, reached, channels, edges_per_block)
     return members.join(estimates, "stretch", "left").select(
         "report_id",
         F.coalesce("measured", "speed").alias("speed"),
@@ -74,7 +80,7 @@ def _channels(stretch_points: DataFrame) -> DataFrame:
         waiting.join(speakers.groupBy("point").count(), "point")
         .groupBy("stretch", "waiting")
         .agg(F.max(F.struct("count", "point")).point.alias("anchor"))
-        .withColumn("own", F.concat(F.lit("to "), "stretch"))
+        .withColumn("own", F.concat("stretch", F.lit(" alone")))
     )
     beyond_anchor = (
         waiting.join(anchors, "stretch")
@@ -92,31 +98,33 @@ def _channels(stretch_points: DataFrame) -> DataFrame:
     return listeners.unionByName(speaking, allowMissingColumns=True)
 
 
-def _spread(wave: DataFrame, channels: DataFrame) -> DataFrame:
-    """Rows of (`stretch`, `speed`, `hops`). Each wave only reads the one before it."""
-    speaking = channels.where(F.col("waiting").isNull()).drop("waiting")
-    listening = channels.where(F.col("waiting").isNotNull())
-    speed = F.sum("total") / F.sum("n")
-    waves = []
-    while True:
-        heard = (
-            wave.join(speaking, "stretch")
-            .groupBy("channel")
-            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-            .join(listening, "channel")
-        )
-        # Touching is mutual, so nothing reached before the last two waves can hear this one.
-        for earlier in waves[-2:]:
-            heard = heard.join(earlier, "stretch", "left_anti")
-        wave, n_reached = materialize_counting(
-            heard.groupBy("stretch", "waiting").agg(
-                speed.alias("speed"),
-                (speed * F.col("waiting")).alias("total"),
-                F.col("waiting").alias("n"),
-                F.lit(len(waves) + 1).alias("hops"),
-            )
-        )
-        waves.append(wave.select("stretch", "speed", "hops"))
-        log.info("wave %d reached %d stretches", len(waves), n_reached)
-        if not n_reached:
-            return reduce(DataFrame.unionByName, waves)
+def _hops(stretch_points: DataFrame, measured: DataFrame, edges_per_block: int) -> DataFrame:
+    """Rows of (`stretch`, `hops`, `waiting`): the wave that reaches the waiting segments."""
+    waiting = stretch_points.where(F.col("waiting") > 0)
+    entering = waiting.selectExpr("point AS src", "stretch AS dst", "1D AS cost", "point AS area")
+    edges = entering.union(waiting.selectExpr("stretch", "point", "0D", "point"))
+    starts = stretch_points.join(measured, "stretch").selectExpr("'' AS origin", "point AS node")
+    goals = waiting.selectExpr("stretch AS node", "waiting").distinct()
+    unmarked = edges.withColumn("mark", F.lit(None).cast("string"))
+    paths = cheapest_paths(unmarked, starts, goals, edges_per_block=edges_per_block)
+    return paths.selectExpr("node AS stretch", "int(cost) AS hops", "waiting")
+
+
+def _spread(
+    measured: DataFrame, reached: DataFrame, channels: DataFrame, edges_per_block: int
+) -> DataFrame:
+    """Rows of (`stretch`, `speed`, `hops`). With the waves known, who hears whom is acyclic."""
+    given = measured.selectExpr("*", "'measured ' || stretch AS node")
+    voices = given.selectExpr("stretch", "node", "1 AS hops", "n").union(
+        reached.selectExpr("stretch", "stretch", "hops + 1", "waiting")
+    )
+    speaking = voices.join(channels.where("waiting IS NULL"), "stretch").drop("stretch", "waiting")
+    listening = reached.drop("waiting").join(channels.where("waiting IS NOT NULL"), "stretch")
+    on_air, programme = ["channel", "hops"], "channel || ' in wave ' || hops"
+    said = speaking.join(listening, on_air, "left_semi").selectExpr(
+        "node AS src", f"{programme} AS dst", "n AS weight", "channel AS area"
+    )
+    heard = listening.join(speaking.groupBy(*on_air).agg(F.sum("n").alias("n")), on_air)
+    edges = materialize(said.union(heard.selectExpr(programme, "stretch", "n", "stretch")))
+    speeds = propagate_means(edges, given.select("node", "value"), edges_per_block)
+    return reached.join(speeds.toDF("stretch", "speed"), "stretch")

@@ -1,18 +1,19 @@
 """Daily trips between cities, estimated from the vehicles counted where roads cross city limits.
 
 Every crossing carries *direct* trips between its own two cities, and *through* trips on the
-fastest routes between city centres that use it. Counts alone can't tell them apart, so the
-estimate is the one closest to a gravity prior that reproduces the counts (Van Zuylen and
-Willumsen, "The most likely trip matrix estimated from traffic counts", 1980).
+fastest routes between city centres that use it, however long. Counts alone can't tell them apart,
+so the estimate is the one closest to a gravity prior that reproduces the counts. A crossing that
+wasn't counted on a day constrains nothing then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import MINUTE
 from lanewise.functions.geo import on_the_globe, straight_metres
+from lanewise.ml.trip_balancing import LEGS_PER_BLOCK, balance
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK
 from lanewise.operators.network import roads, segment_points
 from lanewise.operators.paths import cheapest_paths
@@ -25,25 +26,31 @@ from lanewise.operators.readings import (
 )
 from lanewise.scratch import materialize
 
-# A journey longer than this shows up as several shorter trips; its vehicles are all still there.
-LONGEST_TRIP_SECONDS = 90 * MINUTE
-# In the prior, the appeal of a through trip falls by a factor of e with this much driving time.
-DECAY_SECONDS = 30 * MINUTE
+# In the prior, a trip's appeal is the product of its cities' sizes, quartered by so long a drive.
+DETERRING_SECONDS = 30 * MINUTE
 # The speed in km/h that is assumed on roads without readings.
 UNMEASURED_SPEED = 40.0
-BALANCING_PASSES = 6
+
+_CITIES = ["origin_city", "destination_city"]
+# Keeps a prior positive even where a wild reading has made a road take ages.
+_LEAST_APPEAL = 1e-9
 
 
 def origin_destination_estimate(readings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per day and pair of cities: `trips`, how many pass through others, and their crossings."""
-    trips, n_crossings = F.col("trips"), F.size("crossings")
+    """Per day and pair of cities: `trips`, how many pass through others, and how they fit.
+
+    `vehicles_explained` is what they add to the counts, and `residual` the largest share by which
+    the estimate misses one of those counts.
+    """
+    trips = F.col("trips")
     return (
         route_trips(readings, segments)
-        .groupBy("origin_city", "destination_city", "day")
+        .groupBy(*_CITIES, "day")
         .agg(
             F.sum(trips).alias("trips"),
-            F.sum(F.when(n_crossings > 1, trips).otherwise(0.0)).alias("through_trips"),
-            F.sum(trips * n_crossings).alias("vehicles_explained"),
+            F.sum(F.when(F.size("crossings") > 1, trips).otherwise(0.0)).alias("through_trips"),
+            F.sum(trips * F.col("n_counted")).alias("vehicles_explained"),
+            F.max("residual").alias("residual"),
         )
     )
 
@@ -51,27 +58,29 @@ def origin_destination_estimate(readings: DataFrame, segments: DataFrame) -> Dat
 def route_trips(
     readings: DataFrame,
     segments: DataFrame,
-    longest_trip_seconds: float = LONGEST_TRIP_SECONDS,
     edges_per_block: int = EDGES_PER_BLOCK,
+    legs_per_block: int = LEGS_PER_BLOCK,
 ) -> DataFrame:
-    """Rows of (`origin_city`, `destination_city`, `day`, `crossings`, `trips`), one per route.
+    """The `trips` of each route on each `day` on which any of its crossings was counted.
 
-    `crossings` lists the `report_id`s on which the route crosses a city limit. For every crossing
-    and day, the trips of the routes over it add up to its counted vehicles.
+    `crossings` lists the `report_id`s on which the route crosses a city limit. For every key and
+    day, the trips over all its roads add up to its counted vehicles.
     """
     points = materialize(_point_cities(segments))
     network = materialize(_network(readings, segments, points))
-    counts = materialize(_crossing_counts(readings, network))
-    routes = _through_routes(network, points, longest_trip_seconds, edges_per_block)
-    legs = materialize(_balance(_legs(routes, counts)))
-
-    shown = ["origin_city", "destination_city", "day", "crossings", "trips"]
-    passing = legs.groupBy("report_id", "day").agg(F.sum("trips").alias("passing"))
-    rest = F.greatest(F.col("vehicles") - F.coalesce("passing", F.lit(0.0)), F.lit(0.0))
-    direct = counts.join(passing, ["report_id", "day"], "left").withColumns(
-        {"crossings": F.array("report_id"), "trips": rest}
+    routes = materialize(_routes(network, points, edges_per_block))
+    vehicles = F.sum(F.col("vehicle_count").cast("double")).alias("vehicles")
+    legs = materialize(
+        routes.selectExpr(
+            "route",
+            "prior",
+            "size(crossings) = 1 AS is_direct",
+            "explode(crossings) AS report_id",
+        ).join(per_segment_and_day(with_vehicles(readings), vehicles), "report_id")
     )
-    return legs.where(F.col("leg") == 0).select(*shown).unionByName(direct.select(*shown))
+    n_counted = legs.groupBy("day", "route").agg(F.count("*").alias("n_counted"))
+    balanced = balance(legs, legs_per_block).join(n_counted, ["day", "route"])
+    return balanced.join(routes, "route").drop("route", "prior")
 
 
 def _point_cities(segments: DataFrame) -> DataFrame:
@@ -86,14 +95,13 @@ def _point_cities(segments: DataFrame) -> DataFrame:
 
 
 def _network(readings: DataFrame, segments: DataFrame, points: DataFrame) -> DataFrame:
-    """One road per key, with its driving time as `cost` and, on a crossing, its key as `mark`."""
+    """Each distinct road with its driving time as `cost` and, on a crossing, its key as `mark`."""
     estimate = straight_metres() * KMH_PER_METRE_PER_SECOND / UNMEASURED_SPEED
     crosses = F.col("origin_city") != F.col("destination_city")
     return (
         roads(segments.where(on_the_globe()))
-        .groupBy("report_id")
-        .agg(F.min(F.struct(estimate.alias("estimate"), "src", "dst")).alias("road"))
-        .select("report_id", "road.*")
+        .groupBy("report_id", "src", "dst")
+        .agg(F.min(estimate).alias("estimate"))
         .join(mean_travel_times(readings), "report_id", "left")
         .join(points.select("point", "city").toDF("src", "origin_city"), "src", "left")
         .join(points.select("point", "city").toDF("dst", "destination_city"), "dst", "left")
@@ -103,53 +111,55 @@ def _network(readings: DataFrame, segments: DataFrame, points: DataFrame) -> Dat
     )
 
 
-def _crossing_counts(readings: DataFrame, network: DataFrame) -> DataFrame:
-    crossings = having(network, "mark").select("report_id", "origin_city", "destination_city")
-    vehicles = F.sum(F.col("vehicle_count").cast("double")).alias("vehicles")
-    return per_segment_and_day(with_vehicles(readings), vehicles).join(crossings, "report_id")
-
-
-def _through_routes(
-    network: DataFrame, points: DataFrame, max_seconds: float, edges_per_block: int
-) -> DataFrame:
-    """The fastest routes with several crossings between centres: cities' largest junctions."""
-    centres = materialize(points.groupBy("city").agg(F.max(F.struct("n_roads", "point")).point))
-    edges = network.select("src", "dst", "cost", "mark", F.col("origin_city").alias("area"))
-    starts, goals = centres.toDF("origin", "node"), centres.toDF("destination_city", "node")
-    return (
-        cheapest_paths(edges, starts, goals, max_seconds, edges_per_block)
-        .where(F.size("marks") > 1)
-        .select("origin", "destination_city", "cost", "marks")
-        .toDF("origin_city", "destination_city", "seconds", "crossings")
+def _routes(network: DataFrame, points: DataFrame, edges_per_block: int) -> DataFrame:
+    """The direct and the through routes, each with a number, its crossings and its `prior`."""
+    centre = F.max(F.struct("n_roads", "point")).point.alias("centre")
+    cities = materialize(points.groupBy("city").agg(centre, F.count("*").alias("size")))
+    direct = (
+        having(network, "mark")
+        .groupBy(*_CITIES, F.array("mark").alias("crossings"))
+        .agg(F.min("cost").alias("cost"))
     )
-
-
-def _of_route() -> WindowSpec:
-    return Window.partitionBy("origin_city", "destination_city", "day")
-
-
-def _legs(routes: DataFrame, counts: DataFrame) -> DataFrame:
-    """A row per route, day and crossing, with prior trips, if all its crossings were counted."""
-    prior = F.min("vehicles").over(_of_route()) * F.exp(-F.col("seconds") / DECAY_SECONDS)
+    appeal = F.greatest((1 + F.col("cost") / DETERRING_SECONDS) ** -2, F.lit(_LEAST_APPEAL))
+    sizes = cities.select("city", "size")
     return (
-        routes.select("*", F.posexplode("crossings").alias("leg", "report_id"))
-        .join(counts.select("report_id", "day", "vehicles"), "report_id")
-        .withColumns({"counted": F.count("*").over(_of_route()), "trips": prior})
-        .where(F.col("counted") == F.size("crossings"))
-        .withColumn("direct", F.col("vehicles"))
+        direct.unionByName(_through_routes(network, cities, edges_per_block))
+        .join(sizes.toDF("origin_city", "origin_size"), "origin_city")
+        .join(sizes.toDF("destination_city", "destination_size"), "destination_city")
+        .select(
+            F.monotonically_increasing_id().alias("route"),
+            *_CITIES,
+            "crossings",
+            (appeal * F.col("origin_size") * F.col("destination_size")).alias("prior"),
+        )
     )
 
 
-def _balance(legs: DataFrame) -> DataFrame:
-    """Scale routes by the geometric mean of count over load on their crossings, repeatedly.
+def _through_routes(network: DataFrame, cities: DataFrame, edges_per_block: int) -> DataFrame:
+    """The fastest routes with several crossings between centres: cities' largest junctions.
 
-    The last pass takes the least factor instead. No crossing is then overloaded, and its direct
-    trips can make up its count exactly.
+    Each city's streets are searched once, for shortcuts between its centre and its crossings. The
+    search between the cities then runs on those alone.
     """
-    load = F.col("direct") + F.sum("trips").over(Window.partitionBy("report_id", "day"))
-    geometric_mean = F.exp(F.avg(F.log("factor")).over(_of_route()))
-    for scale in [geometric_mean] * (BALANCING_PASSES - 1) + [F.min("factor").over(_of_route())]:
-        legs = legs.withColumn("factor", F.col("vehicles") / load).withColumns(
-            {"trips": F.col("trips") * scale, "direct": F.col("direct") * F.col("factor")}
-        )
-    return legs
+    edges = network.select("src", "dst", "cost", "mark", F.col("origin_city").alias("area"))
+    crossings, centres = having(edges, "mark"), cities.select("city", "centre")
+    ways_in, ways_out = (
+        centres.select("centre").union(crossings.select(end)).distinct().toDF("node")
+        for end in ("dst", "src")
+    )
+    shortcuts = cheapest_paths(
+        edges.where("mark IS NULL"),
+        ways_in.withColumn("origin", F.col("node")),
+        ways_out,
+        edges_per_block=edges_per_block,
+    ).selectExpr("origin AS src", "node AS dst", "cost")
+    contracted = shortcuts.unionByName(crossings.drop("area"), allowMissingColumns=True)
+    paths = cheapest_paths(
+        contracted.withColumn("area", F.col("src")),
+        centres.toDF("origin", "node"),
+        centres.toDF("destination_city", "node"),
+        edges_per_block=edges_per_block,
+    )
+    return paths.where(F.size("marks") > 1).selectExpr(
+        "origin AS origin_city", "destination_city", "marks AS crossings", "cost"
+    )

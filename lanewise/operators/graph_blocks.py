@@ -55,6 +55,26 @@ def block_paths(edges: pd.DataFrame, starts: pd.DataFrame, max_cost: float) -> p
     return pd.DataFrame(found, columns=["origin", "node", "cost", "marks"])
 
 
+def block_means(edges: pd.DataFrame) -> pd.DataFrame:
+    """The weighted means of all nodes whose whole `total` of weight can be settled in the block."""
+    leaving, sums, weights = defaultdict(list), defaultdict(float), defaultdict(int)
+    arriving, means = [], []
+    for edge in edges.itertuples():
+        if pd.isna(edge.src):
+            arriving.append((edge, edge.sum))
+        else:
+            leaving[edge.src].append(edge)
+    while arriving:
+        edge, amount = arriving.pop()
+        sums[edge.dst] += amount
+        weights[edge.dst] += edge.weight
+        if weights[edge.dst] == edge.total:
+            mean = sums[edge.dst] / edge.total
+            means.append((edge.dst, mean))
+            arriving += [(onward, onward.weight * mean) for onward in leaving[edge.dst]]
+    return pd.DataFrame(means, columns=["node", "value"])
+
+
 def _dijkstra(leaving: dict, starts: pd.DataFrame, max_cost: float) -> Iterator[tuple]:
     queue = [(path.cost, path.node, tuple(path.marks)) for path in starts.itertuples()]
     heapq.heapify(queue)

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK, block_paths
-from lanewise.scratch import materialize, materialize_counting, materialize_observing
+from lanewise.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_counting,
+    materialize_observing,
+)
 
 log = logging.getLogger(__name__)
 
-# While there are cores to spare, a block is copied to one more task for every so many origins.
+# A block is searched from about so many origins at a time, which bounds what a search returns.
 ORIGINS_PER_COPY = 50
 
 _PATHS = "origin string, node string, cost double, marks array<string>, found_in int"
 _NO_BLOCK = -1
+_PASSES_PER_MERGE = 16
 
 
 def cheapest_paths(
@@ -53,27 +60,49 @@ def cheapest_paths(
         F.array().cast("array<string>").alias("marks"),
         F.lit(_NO_BLOCK).alias("found_in"),
     )
-    most_copies = max(1, edges.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    found, frontier = [paths], paths
     while True:
-        # `found_in` is null on a path that has been offered to every block already.
-        offers, observed = materialize_observing(
-            paths.join(doors, "node").where(F.col("found_in") != F.col("block")),
-            F.count("*").alias("n"),
-            F.approx_count_distinct("origin").alias("n_origins"),
+        # The offers and raw extensions of a pass are dropped; only the improved paths stay.
+        frontier = materialize_alone(
+            edges.sparkSession, _improve, edges, doors, frontier, found, max_cost, n_blocks
         )
-        if not observed["n"]:
+        found.append(frontier)
+        if n_blocks == 1 or frontier.isEmpty():
             break
-        log.info("extending %d paths in %d blocks", observed["n"], n_blocks)
-        copies = min(most_copies, 1 + observed["n_origins"] // ORIGINS_PER_COPY)
-        known = paths.withColumn("found_in", F.lit(None).cast("int"))
-        extended = _extend(edges, offers, max_cost, n_blocks, copies)
-        paths = materialize(_cheapest(known.unionByName(extended)))
-    paths = paths.drop("found_in")
+        if len(found) > _PASSES_PER_MERGE:
+            found = [materialize(_cheapest(reduce(DataFrame.unionByName, found)))]
+    paths = _cheapest(reduce(DataFrame.unionByName, found)).drop("found_in")
     if goals is None:
         return paths
     return paths.join(goals, "node").select(*paths.columns, *goals.drop("node").columns)
 
 
+def _improve(
+    edges: DataFrame,
+    doors: DataFrame,
+    frontier: DataFrame,
+    found: list[DataFrame],
+    max_cost: float,
+    n_blocks: int,
+) -> DataFrame:
+    """Offer the newest paths to the blocks that they lead into, and keep what beats all `found`."""
+    offers, observed = materialize_observing(
+        frontier.join(doors, "node").where(F.col("found_in") != F.col("block")),
+        F.approx_count_distinct("origin").alias("n_origins"),
+    )
+    log.info("extending the paths of %d origins in %d blocks", observed["n_origins"], n_blocks)
+    n_searches = min(
+        n_blocks * (1 + observed["n_origins"] // ORIGINS_PER_COPY),
+        max(n_blocks, edges.sparkSession.sparkContext.defaultParallelism),
+    )
+    extended = materialize(_cheapest(_extend(edges, offers, max_cost, n_searches)))
+    # Narrowed to this pass's ends first, the known paths are only read while the frontier is small.
+    known = reduce(DataFrame.unionByName, found).join(extended, ["origin", "node"], "left_semi")
+    least = known.groupBy("origin", "node").agg(F.min("cost").alias("least"))
+    compared = extended.join(least, ["origin", "node"], "left")
+    return compared.where("least IS NULL OR cost < least").drop("least")
+
+
 def _with_wanted_ends(edges: DataFrame, doors: DataFrame, goals: DataFrame | None) -> DataFrame:
     """Add `wanted`: whether anything outside an edge's own block needs the paths to its end."""
     if goals is None:
@@ -87,25 +116,23 @@ def _with_wanted_ends(edges: DataFrame, doors: DataFrame, goals: DataFrame | Non
     return edges.join(needs, "dst", "left").select(*edges.columns, wanted)
 
 
-def _extend(
-    edges: DataFrame, offers: DataFrame, max_cost: float, n_blocks: int, copies: int
-) -> DataFrame:
-    """Search each block that has offers, with its origins divided among `copies` tasks."""
+def _extend(edges: DataFrame, offers: DataFrame, max_cost: float, n_searches: int) -> DataFrame:
+    """Search each block that has offers, in a copy for every `ORIGINS_PER_COPY` of its origins."""
 
     def extend_in_block(key, block, block_offers):
-        return block_paths(block, block_offers, max_cost).assign(found_in=key[0] // copies)
+        return block_paths(block, block_offers, max_cost).assign(found_in=key[0])
 
-    def by_task(rows: DataFrame):
-        tasks = rows.withColumn("task", F.col("block") * copies + F.col("copy"))
-        return tasks.repartitionById(n_blocks * copies, "task").groupBy("task")
+    def by_search(rows: DataFrame, copy: Column):
+        copied = rows.join(sizes, "block").withColumn("copy", copy).drop("n_copies")
+        return copied.repartition(n_searches, "block", "copy").groupBy("block", "copy")
 
-    active = edges.join(offers.select("block").distinct(), "block", "left_semi")
-    blocks = active.withColumn("copy", F.explode(F.lit(list(range(copies)))))
-    shares = offers.withColumn("copy", F.pmod(F.hash("origin"), F.lit(copies)))
-    return by_task(blocks).cogroup(by_task(shares)).applyInPandas(extend_in_block, _PATHS)
+    n_copies = F.ceil(F.count_distinct("origin") / ORIGINS_PER_COPY)
+    sizes = offers.groupBy("block").agg(n_copies.alias("n_copies"))
+    blocks = by_search(edges, F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    shares = by_search(offers, F.pmod(F.xxhash64("origin"), "n_copies"))
+    return blocks.cogroup(shares).applyInPandas(extend_in_block, _PATHS)
 
 
 def _cheapest(paths: DataFrame) -> DataFrame:
-    # Nulls sort first, so on equal cost the known path stays and is not offered again.
     best = F.min(F.struct("cost", "found_in", "marks")).alias("best")
     return paths.groupBy("origin", "node").agg(best).select("origin", "node", "best.*")
