@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK, block_roots
-from lanewise.scratch import materialize_counting
+from lanewise.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     edges, n_edges = materialize_counting(edges)
     order = ["area", "src", "dst"]
     levels = []
-    while not levels or n_edges:
-        blocks = edges.repartitionByRange(max(1, math.ceil(n_edges / edges_per_block)), *order)
+    while n_edges > edges_per_block:
+        blocks = edges.repartitionByRange(math.ceil(n_edges / edges_per_block), *order)
         is_link = F.col("root") != F.col("parent")
         roots, n_links = materialize_counting(_contract(blocks, seed=len(levels)), is_link)
         log.info("contracted %d edges to %d links between blocks", n_edges, n_links)
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         edges = links.select("root", "parent").union(links.select("parent", "root"))
         edges, n_edges, order = edges.toDF("src", "dst").distinct(), 2 * n_links, ["src", "dst"]
 
-    labels = levels.pop().toDF("node", "component")
+    # What is left fits in one block, which needs neither range bounds nor links to others.
+    last = _roots_by_block(edges.repartition(1), seed=len(levels))
+    labels = materialize(last.select("node", F.col("root").alias("component")))
     for level in reversed(levels):
         labels = level.join(labels.toDF("parent", "component"), "parent", "left").select(
             "node", F.coalesce("component", "parent").alias("component")
@@ -50,20 +52,22 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return labels
 
 
-def _contract(blocks: DataFrame, seed: int) -> DataFrame:
-    """Each node's `root` in every block that it occurs in, and the first of them as `parent`."""
-
+def _roots_by_block(blocks: DataFrame, seed: int) -> DataFrame:
     def roots_of_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = list(batches)
         if block:
             yield block_roots(pd.concat(block), seed)
 
-    roots = blocks.select("src", "dst").mapInPandas(
+    return blocks.select("src", "dst").mapInPandas(
         roots_of_block, "node string, root string, rank bigint"
     )
+
+
+def _contract(blocks: DataFrame, seed: int) -> DataFrame:
+    """Each node's `root` in every block that it occurs in, and the first of them as `parent`."""
     # Even a hub has only one row per block here.
     of_node = Window.partitionBy("node").orderBy("rank", "root")
-    return roots.select(
+    return _roots_by_block(blocks, seed).select(
         "node",
         "root",
         F.first("root").over(of_node).alias("parent"),
