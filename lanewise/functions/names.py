@@ -1,10 +1,13 @@
 """Normal forms of street and city names."""
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanewise.functions.numeric import as_column
+
 
 def mask_non_ascii(name: Column | str) -> Column:
     """The name with one `X` for every code point from 128 up."""
@@ -19,4 +22,8 @@ def fold_name(name: Column | str) -> Column:
     def composed_lower_case(text):
         return None if text is None else unicodedata.normalize("NFC", text).lower()
 
-    return F.trim(F.regexp_replace(composed_lower_case(name), r"[ \t]+", " "))
+    # Python is handed a null for each ASCII name, which needs no normalising.
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), as_column(name))
+    plain = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.coalesce(composed_lower_case(beyond_ascii), plain)
+    return F.trim(F.regexp_replace(folded, r"[ \t]+", " "))

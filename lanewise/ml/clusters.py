@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,12 +14,15 @@ from lanewise.operators.readings import having, with_speed, with_travel_time
 from lanewise.operators.summaries import MEASURES
 from lanewise.scratch import materialize_observing
 
+log = logging.getLogger(__name__)
+
 # k-means is started afresh, up to STARTS times, while a cluster is empty or while more than this
 # share of the points' variance is left within the clusters.
 ACCEPTABLE_COST = 0.58
 STARTS = 6
 # It has converged when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def segment_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
@@ -49,11 +54,13 @@ def segment_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
 def _fit(points: DataFrame, k: int, total_cost: float) -> KMeansModel:
     attempts = []
     for seed in range(STARTS):
-        model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=100, predictionCol="cluster").fit(
-            points
-        )
+        k_means = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=_UNTIL_CONVERGED)
+        model = k_means.setPredictionCol("cluster").fit(points)
         empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((empty, model.summary.trainingCost, seed, model))
         if not empty and model.summary.trainingCost <= ACCEPTABLE_COST * total_cost:
-            break
-    return min(attempts)[-1]
+            return model
+    # Too few distinct points, or points without any structure, allow nothing better.
+    empty, cost, _, model = min(attempts)
+    log.warning("%d clusters are empty and %.2f of the variance is left", empty, cost / total_cost)
+    return model

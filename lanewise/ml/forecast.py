@@ -25,8 +25,8 @@ WEEK_SLOTS = 7 * DAY // SLOT
 # Against the segment's usual speed: below the first share it is jammed, above the second a spike.
 JAM_SHARE = 0.6
 SPIKE_SHARE = 1.6
-# No real change of speed is larger, in km/h. Clipping keeps wild values from steering the fit.
-LARGEST_CHANGE = 1000.0
+# An example with a value beyond this, in km/h, is weighted down to pull no harder than one at it.
+FULL_WEIGHT_UP_TO = 200.0
 RIDGE = 1e-3
 
 
@@ -35,7 +35,7 @@ def speed_forecast(readings: DataFrame, forecast_from: datetime) -> DataFrame:
 
     Each row has the speed in its slot, the `prediction`, and the speed that really followed.
     """
-    features = {name: _clipped(feature) for name, feature in _features().items()}
+    features = _features()
     examples = materialize(having(_history(readings), "speed_later")).withColumns(features)
     first_slot = slot_number(time_literal(forecast_from))
     training = examples.where(F.col("slot") + HORIZON_SLOTS < first_slot)
@@ -87,8 +87,11 @@ def _learn_change(examples: DataFrame, features: list[str]) -> Column:
     """
     columns = [*features, "change"]
     pairs = combinations_with_replacement(columns, 2)
+    excess = F.greatest(F.lit(1.0), F.greatest(*map(F.abs, columns)) / FULL_WEIGHT_UP_TO)
     sums = (
-        examples.withColumn("change", _clipped(F.col("speed_later") - F.col("speed")))
+        examples.withColumn("change", F.col("speed_later") - F.col("speed"))
+        .withColumn("excess", excess)
+        .select(*((F.col(name) / F.col("excess")).alias(name) for name in columns))
         .selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a, b in pairs))
         .first()
     )
@@ -98,7 +101,3 @@ def _learn_change(examples: DataFrame, features: list[str]) -> Column:
     gram, target = products[:-1, :-1], products[:-1, -1]
     weights, *_ = np.linalg.lstsq(gram + RIDGE * np.diag(gram.diagonal()), target, rcond=None)
     return sum(weight * F.col(name) for weight, name in zip(weights.tolist(), features))
-
-
-def _clipped(change: Column) -> Column:
-    return F.least(F.greatest(change, F.lit(-LARGEST_CHANGE)), F.lit(LARGEST_CHANGE))

@@ -8,7 +8,7 @@ WITH points AS (
 bins AS (
     SELECT
         hour_start, feature,
-        CASE WHEN value < 0 THEN -1 ELSE least(floor(sqrt(value)), 100) END AS bin,
+        floor(5 * sign(value) * ln(1 + abs(value)))::BIGINT AS bin,
         count(*) AS n, n / sum(n) OVER (PARTITION BY hour_start, feature) AS share
     FROM (UNPIVOT points ON avg_measured_time, avg_speed INTO NAME feature VALUE value)
     GROUP BY hour_start, feature, bin

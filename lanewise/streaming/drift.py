@@ -20,9 +20,8 @@ from lanewise.sources.formats import (
 )
 from lanewise.streaming.job import StreamJob, each
 
-# A value's bin is the whole part of its square root, so bins widen along the long tail. Negative
-# values share bin -1, and those from LAST_BIN squared up share the last.
-LAST_BIN = 100
+# Bins are logarithmic on both sides of zero, so some thousands of them cover all finite values.
+BINS_PER_E_FOLD = 5
 
 _BIN = {"feature": "string", "bin": "bigint"}
 BIN_COUNTS = {**_BIN, "n": "bigint"}
@@ -84,7 +83,8 @@ class FeatureDrift(StreamJob):
 def _binned(rows: DataFrame) -> DataFrame:
     """One row for each feature of each row, with its `bin` and an `n` of 1."""
     bins = (
-        f"'{name}', if({name} < 0, -1, least(floor(sqrt({name})), {LAST_BIN}))" for name in FEATURES
+        f"'{name}', floor({BINS_PER_E_FOLD} * sign({name}) * ln(1 + abs({name})))"
+        for name in FEATURES
     )
     stacked = f"stack({len(FEATURES)}, {', '.join(bins)}) AS (feature, bin)"
     return rows.selectExpr("*", stacked, "1 AS n")
