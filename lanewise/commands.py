@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.concurrency import wait_for
 from lanewise.functions.geo import Box
-from lanewise.jobs import learning, loading, upserts, validation
+from lanewise.jobs import learning, loading, rehearsal, upserts, validation
 from lanewise.jobs import replay as feeders
-from lanewise.jobs.archive import store_daily_summary, store_distinct, store_enriched, store_history
+from lanewise.jobs.archive import (
+    store_daily_summary,
+    store_distinct,
+    store_enriched,
+    store_history,
+    store_snapped,
+)
+from lanewise.jobs.export import export_archive
 from lanewise.jobs.refresh import refresh_statistics
 from lanewise.jobs.report import run_report
 from lanewise.operators.summaries import REPORT, TRUE_EXTREMES
@@ -30,7 +37,7 @@ from lanewise.streaming.heavy_streets import HeavyStreets
 from lanewise.streaming.incidents import IncidentDetection
 from lanewise.streaming.job import BATCH_SECONDS, Lookup, StreamJob
 from lanewise.streaming.learning import RegressionRefit, TrainAndScore
-from lanewise.streaming.legacy_tables import LegacyResultTables
+from lanewise.streaming.legacy_tables import LegacyResultTables, legacy_ddl
 from lanewise.streaming.places import (
     BusiestPlaces,
     MetadataRefresh,
@@ -110,11 +117,27 @@ def daily(spark: SparkSession, archive: str, output: str, days: Sequence[date] =
     return store_daily_summary(read_table(spark, archive, READINGS), output, days)
 
 
+def export(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Write the archive back as a folder of reading files."""
+    return export_archive(read_table(spark, archive, READINGS), output)
+
+
+def snap(spark: SparkSession, register: str, output: str) -> DataFrame:
+    """Write the register with ends that nearly meet moved onto one junction."""
+    return store_snapped(read_table(spark, register, SEGMENTS), output)
+
+
 def replay(
-    spark: SparkSession, readings: str, topic: str, partitions: int = feeders.TOPIC_PARTITIONS
+    spark: SparkSession,
+    readings: str,
+    topic: str,
+    output: str | None = None,
+    pause: int = feeders.PAUSE_SECONDS,
+    partitions: int = feeders.TOPIC_PARTITIONS,
 ) -> None:
     """Publish the lines of the .csv reading files at full speed."""
-    feeders.replay(read_reading_lines(spark, readings), open_topic(spark, topic), partitions)
+    lines = read_reading_lines(spark, readings)
+    feeders.replay(lines, open_topic(spark, topic, output), partitions, pause)
 
 
 def replay_paced(
@@ -129,12 +152,29 @@ def replay_paced(
     """Publish the lines of the .csv reading files at a set rate."""
     feeder = feeders.PacedReplay(spark, output, rate, pause)
     feeder.stage(read_reading_lines(spark, readings))
-    feeder.release(open_topic(spark, topic), partitions=partitions)
+    feeder.release(open_topic(spark, topic, output), partitions=partitions)
+
+
+def rehearse(
+    spark: SparkSession,
+    readings: str,
+    metadata: str,
+    topic: str,
+    output: str,
+    pause: int = feeders.PAUSE_SECONDS,
+    keyspace: str | None = None,
+) -> DataFrame:
+    """Replay the files to a topic, and run the statistics and the scoring job on it."""
+    inputs = read_reading_lines(spark, readings), _file_segments(spark, metadata)
+    store = KeyedStore(spark, keyspace) if keyspace else None
+    return rehearsal.rehearse(*inputs, open_topic(spark, topic, output), output, pause, store)
 
 
 def train(spark: SparkSession, readings: str, output: str) -> DataFrame:
-    """Fit the reading model, save it and print its coefficients."""
-    return learning.train(read_reading_lines(spark, readings), output).coefficients(spark)
+    """Show the first training rows, fit the reading model, save it and print its coefficients."""
+    lines = read_reading_lines(spark, readings)
+    learning.training_preview(lines).show()
+    return learning.train(lines, output).coefficients(spark)
 
 
 def score_archive(spark: SparkSession, archive: str, model: str, output: str) -> DataFrame:
@@ -142,6 +182,11 @@ def score_archive(spark: SparkSession, archive: str, model: str, output: str) ->
     return learning.score_archive(read_table(spark, archive, READINGS), model, output)
 
 
+def legacy_schema(spark: SparkSession, keyspace: str) -> None:
+    """Print the CQL that creates the four legacy tables with UUID keys."""
+    print(legacy_ddl(keyspace.rpartition(".")[2]))
+
+
 def query(spark: SparkSession, name: str, data: str, save: str | None = None) -> DataFrame:
     """Run any of the ready-made queries over a data folder."""
     result = catalogue()[name](spark, data)
@@ -200,6 +245,7 @@ def stream_rankings(
 def stream_scores(spark: SparkSession, readings: str, output: str) -> StreamJob:
     """Train the reading model once, print its coefficients, and score every message."""
     job = TrainAndScore(spark, output, read_reading_lines(spark, readings))
+    learning.training_preview(job.training_lines).show()
     job.model().coefficients(spark).show()
     return job
 
@@ -294,10 +340,14 @@ BATCH = (
     enrich,
     history,
     daily,
+    export,
+    snap,
     replay,
     replay_paced,
+    rehearse,
     train,
     score_archive,
+    legacy_schema,
     query,
 )
 STREAMING = (

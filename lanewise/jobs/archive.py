@@ -1,4 +1,4 @@
-"""Tables derived from the archive and the edit log. Their inputs are never changed."""
+"""Tables derived from the archive, the register and the edit log, which are never changed."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.analytics.junctions import SNAPPED_SEGMENTS, snap_ends
 from lanewise.analytics.register import SEGMENT_VERSIONS, segment_versions
 from lanewise.analytics.sensors import DISTINCT_READINGS, distinct_readings
 from lanewise.analytics.series import DAILY_SUMMARY, daily_summary
@@ -59,3 +60,9 @@ def store_history(edits: DataFrame, output: str) -> DataFrame:
     """Replace the table `history`: every version of every edited segment, with its period."""
     table = Table(edits.sparkSession, f"{output}/history", SEGMENT_VERSIONS)
     return table.overwrite(segment_versions(edits))
+
+
+def store_snapped(segments: DataFrame, output: str) -> DataFrame:
+    """Replace the table `snapped`: the register with ends that nearly meet moved onto one point."""
+    table = Table(segments.sparkSession, f"{output}/snapped", SNAPPED_SEGMENTS)
+    return table.overwrite(snap_ends(segments))

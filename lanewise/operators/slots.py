@@ -19,13 +19,15 @@ _SLOT_VALUES = {
     "n": ("sum", "1"),
     "speed": ("avg", "avg_speed"),
     "vehicles": ("sum", "vehicle_count"),
+    "mean_count": ("avg", "vehicle_count"),
+    "seconds": ("avg", "avg_measured_time"),
 }
 
 
 def slots_by_hour(readings: DataFrame, *values: str) -> DataFrame:
     """Rows of (`report_id`, `first_slot`, *values), one per segment and hour with a reading.
 
-    Each of `n`, `speed` and `vehicles` is an array over the hour's slots, null for an empty one.
+    Each value is an array over the hour's slots, null for an empty one.
     """
     arrays = []
     for name in values:

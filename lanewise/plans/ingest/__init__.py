@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.jobs.archive import store_distinct, store_enriched, store_history
+from lanewise.jobs.archive import store_distinct, store_enriched, store_history, store_snapped
+from lanewise.jobs.export import export_archive
 from lanewise.jobs.loading import load_readings
 from lanewise.jobs.replay import PacedReplay, replay
 from lanewise.jobs.upserts import load_register, merge_into_archive
@@ -67,3 +68,13 @@ def replay_files_paced(spark: SparkSession, data: str, output: str | None = None
     """The staged schedule of the slow feeder: a line a second, and ten seconds between files."""
     feeder = PacedReplay(spark, output or scratch_folder(spark))
     return feeder.stage(Tables(spark, data).reading_lines()).drop("payload")
+
+
+def export_archive_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The archive as a folder of reading files by segment, read back line by line."""
+    return export_archive(Tables(spark, data).readings(), output or scratch_folder(spark))
+
+
+def snap_segment_ends(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The register repaired, so that roads cut apart by differing surveys connect again."""
+    return store_snapped(Tables(spark, data).segments(), output or scratch_folder(spark))

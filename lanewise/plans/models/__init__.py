@@ -6,11 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.jobs.learning import score_archive, train
-from lanewise.ml import clusters, count_regression, forecast
-from lanewise.ml.reading_model import preview
+from lanewise.jobs.learning import score_archive, train, training_preview
+from lanewise.ml import clusters, count_regression, daily_traffic, forecast
 from lanewise.scratch import scratch_folder
-from lanewise.sources.formats import TRAINING_READING, parse_lines, usable
 from lanewise.sources.tables import Tables
 from lanewise.streaming.drift import FeatureDrift
 from lanewise.streaming.incidents import IncidentDetection
@@ -22,7 +20,7 @@ HOLD_OUT_FROM = datetime(2025, 5, 15)
 
 def regression_input_preview(spark: SparkSession, data: str) -> DataFrame:
     """The first ten rows that the reading model would be trained on."""
-    return preview(usable(parse_lines(Tables(spark, data).reading_lines(), TRAINING_READING)))
+    return training_preview(Tables(spark, data).reading_lines())
 
 
 def fit_reading_regression(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -91,3 +89,8 @@ def incident_detection(spark: SparkSession, data: str, output: str | None = None
     output = output or scratch_folder(spark)
     job = IncidentDetection(spark, output, tables.readings(), tables.segments())
     return job.drain(tables.message_stream())
+
+
+def average_daily_traffic(spark: SparkSession, data: str) -> DataFrame:
+    """Each segment's vehicles on an average day, whichever hours it happened to be counted in."""
+    return daily_traffic.average_daily_traffic(Tables(spark, data).readings())

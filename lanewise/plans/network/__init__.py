@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.analytics import balance, network, speed_map, trips
+from lanewise.analytics import balance, detours, journeys, network, speed_map, trips
 from lanewise.sources.tables import Tables
 
 
@@ -59,3 +59,15 @@ def junction_balance(spark: SparkSession, data: str) -> DataFrame:
     """Whether as many vehicles are counted leaving each junction as reaching it."""
     tables = Tables(spark, data)
     return balance.junction_balance(tables.readings(), tables.segments())
+
+
+def street_journey_times(spark: SparkSession, data: str) -> DataFrame:
+    """How long each street takes from end to end, for each time of departure."""
+    tables = Tables(spark, data)
+    return journeys.street_journey_times(tables.readings(), tables.segments())
+
+
+def closure_detours(spark: SparkSession, data: str) -> DataFrame:
+    """For planning road works: the fastest way round each segment, if there is one."""
+    tables = Tables(spark, data)
+    return detours.closure_detours(tables.readings(), tables.segments())

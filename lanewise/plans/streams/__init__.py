@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.jobs.rehearsal import rehearse
 from lanewise.jobs.replay import replay
 from lanewise.scratch import scratch_folder
 from lanewise.sources.formats import segments_of
@@ -57,6 +58,14 @@ def replayed_file_statistics(
     return FileStatistics(spark, output, segments_of(tables.segment_lines())).drain(topic.stream())
 
 
+def replay_to_both_jobs(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Feeder, statistics and scoring together: what each job made of each replayed file."""
+    tables = Tables(spark, data)
+    output = output or scratch_folder(spark)
+    topic = FolderTopic(spark, f"{output}/topic")
+    return rehearse(tables.reading_lines(), segments_of(tables.segment_lines()), topic, output)
+
+
 def stream_metadata_refresh(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """City statistics for every ten seconds, under the register as it was edited by then."""
     tables = Tables(spark, data)

@@ -18,6 +18,7 @@ COMMANDS = {
     command.__name__.replace("_", "-"): command
     for command in (*commands.BATCH, *commands.STREAMING)
 }
+TESTED_APART = {"legacy-schema", "query", "rehearse", "replay", "replay-paced", "score-archive"}
 
 
 @pytest.fixture(scope="module")
@@ -86,10 +87,33 @@ def test_files_reach_the_streaming_job_through_a_topic(spark, lanewise, sample,
     assert_matches_sql(statistics, definition(replayed_file_statistics), sample)
 
 
+def test_a_replay_gives_the_statistics_job_a_batch_for_each_file(spark, lanewise, sample, output):
+    assert lanewise("replay", topic=f"{output}/topic") == 0
+    assert lanewise("stream-statistics", topic=f"{output}/topic", output=output) == 0
+    sql = f"SELECT n FROM ({definition(replayed_file_statistics)})"
+    assert_matches_sql(spark.read.parquet(f"{output}/count").select("n"), sql, sample)
+
+
+def test_a_rehearsal_shows_the_model_and_fills_both_jobs_tables(spark, lanewise, output, capsys):
+    assert lanewise("rehearse", topic=f"{output}/topic", output=output, pause=20) == 0
+    printed = capsys.readouterr().out
+    assert printed.index("features") < printed.index("3.55") < printed.index("batch_second")
+    assert "uuid PRIMARY KEY" in Path(output, "statistics/tables.cql").read_text()
+    assert spark.read.parquet(f"{output}/statistics/count").count() > 1
+
+
+def test_the_legacy_tables_are_declared_with_uuid_keys(lanewise, capsys):
+    assert lanewise("legacy-schema", keyspace="store.traffic") == 0
+    statements = capsys.readouterr().out.splitlines()
+    assert len(statements) == 4
+    assert 'traffic."combined" (id uuid PRIMARY KEY, val1 text, val2 float);' in statements[-1]
+
+
 def test_a_trained_model_scores_the_archive_in_another_run(spark, lanewise, output, capsys):
     assert lanewise("score-archive", model=f"{output}/model", output=output) == 1
     assert lanewise("train", output=f"{output}/model") == 0
-    assert "3.55" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "features" in printed and "3.55" in printed
     assert lanewise("score-archive", model=f"{output}/model", output=output) == 0
     error = "max(abs(prediction - 3.55 * avg_measured_time - 6.22 * avg_speed))"
     assert spark.read.parquet(f"{output}/predictions").selectExpr(error).first()[0] < 1e-6
@@ -110,9 +134,7 @@ def test_a_query_can_be_saved(spark, lanewise, sample, output):
     assert_matches_sql(spark.read.parquet(output), definition(city_statistics), sample)
 
 
-@pytest.mark.parametrize(
-    "name", sorted(COMMANDS.keys() - {"query", "replay", "replay-paced", "score-archive"})
-)
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - TESTED_APART))
 def test_every_other_command_runs(lanewise, name, tmp_path, side_by_side):
     def check(name: str) -> None:
         watching = {"watch": 2, "period_minutes": 720} if name.startswith("stream") else {}

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.analytics import sensors
+from lanewise.jobs import ledger
 from lanewise.jobs.archive import store_daily_summary, store_distinct, store_enriched
 from lanewise.jobs.loading import load_readings
 from lanewise.jobs.refresh import refresh_statistics
@@ -25,7 +27,8 @@ from tests.building import (
     segment,
     segment_line,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tests.crashing import killed_before_commit
 
 # The incremental jobs, each as a function of the tables, the delivered lines and the output.
 INCREMENTAL = {
@@ -70,6 +73,54 @@ def test_each_line_is_loaded_or_quarantined_once(spark, awkward, output):
     assert_same_rows(loaded.union(quarantined), lines.select(*place))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_land_readings", "readings"),
+        ("replay_files_to_topic", "topic"),
+        ("replayed_file_statistics", "topic"),
+        ("replay_to_both_jobs", "scores"),
+    ],
+)
+def test_a_kill_doubles_nothing(spark, name, table, awkward, output):
+    query = catalogue()[name]
+    with killed_before_commit(f"/{table}"):
+        query(spark, awkward, output)
+    assert_matches_sql(query(spark, awkward, output), definition(query), awkward)
+
+
+def test_a_kill_doubles_no_rejects(spark, output):
+    inputs = frame(spark, schemas.READINGS, []), reading_files(spark, {"a.csv": ["cut"]})
+    with killed_before_commit("/quarantine"):
+        merge_into_archive(*inputs, output)
+    merge_into_archive(*inputs, output)
+    assert spark.read.parquet(f"{output}/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("name", ["load", "refresh"])
+def test_identical_grown_and_replaced_files(spark, name, output, monkeypatch, side_by_side):
+    monkeypatch.setattr(ledger, "LINES_PER_MARK", 2)
+    first = [reading_line(vehicle_count=count) for count in (1, 2)]
+    grown = [*first, reading_line(vehicle_count=4), "cut"]
+    replaced = [reading_line(vehicle_count=8)]
+    archive = frame(spark, schemas.READINGS, [])
+    register = frame(spark, schemas.SEGMENTS, [segment()])
+
+    def check(name: str) -> None:
+        for lines, vehicles in ((first, 3), (first, 3), (grown, 7), (replaced, 15), (grown, 15)):
+            files = reading_files(spark, {"a.csv": lines})
+            if name == "load":
+                total = load_readings(files, f"{output}/load").agg(F.sum("vehicle_count"))
+            else:
+                places = refresh_statistics(archive, files, register, output)
+                total = places.selectExpr("n * count_avg")
+            assert total.first()[0] == pytest.approx(vehicles)
+        if name == "load":
+            assert spark.read.parquet(f"{output}/load/quarantine").count() == 1
+
+    side_by_side(check)
+
+
 def test_a_merge_reports_its_own_actions_and_keeps_earlier_rejects(spark, output):
     def merged(**files):
         lines = reading_files(spark, {f"{name}.csv": lines for name, lines in files.items()})
@@ -125,6 +176,21 @@ def test_deduplication_finds_odd_and_even_numbers_of_copies(spark, output):
     assert_same_rows(distinct.select("reading_id", "n_copies"), copies.items())
 
 
+def test_deduplication_shuffles_the_archive_once(spark, awkward):
+    plan = plan_of(sensors.distinct_readings(Tables(spark, awkward).readings()))
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 1)
+
+
+def test_deduplication_spreads_crowded_and_null_ids(spark, monkeypatch):
+    monkeypatch.setattr(sensors, "ROWS_PER_ID", 500)
+    rows = [reading(reading_id=key, device_id=n % 3) for key in (1, None) for n in range(3000)]
+    rows.append(reading(reading_id=2))
+    distinct = sensors.distinct_readings(frame(spark, schemas.READINGS, rows))
+    assert "Union" in plan_of(distinct)
+    expected = [(1, 1000, 3), (None, 1000, None)] * 3 + [(2, 1, 1)]
+    assert_same_rows(distinct.select("reading_id", "n_copies", "n_versions"), expected)
+
+
 def test_enriching_again_replaces_the_table(spark, output):
     archive = frame(spark, schemas.READINGS, [reading()])
     for city in ("Ashby", "Birk"):
