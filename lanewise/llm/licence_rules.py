@@ -154,7 +154,9 @@ RULES = (
         PERMISSIVE,
         ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"),
     ),
-    Rule("BSD-2-Clause text", "BSD-2-Clause", PERMISSIVE, ("bsd-grant", "bsd-source", "bsd-binary")),
+    Rule(
+        "BSD-2-Clause text", "BSD-2-Clause", PERMISSIVE, ("bsd-grant", "bsd-source", "bsd-binary")
+    ),
     Rule("ISC text", "ISC", PERMISSIVE, ("isc-grant",)),
     Rule("MIT text", "MIT", PERMISSIVE, ("mit-grant", "mit-condition")),
     Rule("Unlicense text", "Unlicense", PUBLIC_DOMAIN, ("unlicense-grant",)),

@@ -89,7 +89,7 @@ def _identifiers(text: Column, sentences: Mapping[str, Sequence[str]]) -> Column
     }
 
     def identifier(sentence: Column) -> Column:
-        form = reduce(lambda so_far, step: F.regexp_replace(so_far, *step), _NORMALISATION, sentence)
+        form = reduce(lambda part, step: F.regexp_replace(part, *step), _NORMALISATION, sentence)
         return F.coalesce(_constant(known, "map<string, string>")[form], F.lit(_UNKNOWN))
 
     readings = F.transform(

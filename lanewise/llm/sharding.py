@@ -57,7 +57,9 @@ def assign_shards(
     return unwrap(placed, {"shard": F.col("shard").cast("int"), "slot": slot})
 
 
-def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, **sizes: int) -> DataFrame:
+def write_shards(
+    docs: DataFrame, path: str, n_shards: int, seed: int = 0, **sizes: int
+) -> DataFrame:
     """Write `assign_shards` as a new Parquet table with a folder per shard, and read it back.
 
     Each file holds a run of its shard's slots, in order.

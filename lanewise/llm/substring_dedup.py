@@ -179,7 +179,8 @@ def _windows(rows: DataFrame, contested: DataFrame, window: int) -> DataFrame:
 
 def _found_once(windows: DataFrame) -> DataFrame:
     place = (F.max(name).alias(name) for name in (*KEY, "start"))
-    return windows.groupBy("anchor", "content").agg(F.sum("copies").alias("n"), *place).where("n = 1")
+    counted = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("n"), *place)
+    return counted.where("n = 1")
 
 
 def _cut(texts: pa.Array, verdicts: pa.ListArray, window: int) -> pa.StructArray:
@@ -213,7 +214,8 @@ def _located(batch: pa.RecordBatch, words: Words, start: np.ndarray, **columns)
     """Rows that begin with the key of the text that holds each `start`, and its place there."""
     text = words.bounds.searchsorted(start, "right") - 1
     key = {name: batch[name].take(text) for name in KEY}
-    return pa.record_batch({**key, "start": (start - words.bounds[text]).astype(np.int32), **columns})
+    place = (start - words.bounds[text]).astype(np.int32)
+    return pa.record_batch({**key, "start": place, **columns})
 
 
 def _flattened(lists: pa.ListArray, words: Words) -> list[np.ndarray]:

@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The pre-tokens that the merges are proved to turn into a single token."""
     model = tokenizer.model
-    entries = {entry.removesuffix(model.end_of_word_suffix or "") for entry in tokenizer.get_vocab()}
+    entries = {name.removesuffix(model.end_of_word_suffix or "") for name in tokenizer.get_vocab()}
     return frozenset(entry for entry in entries if len(model.tokenize(entry)) == 1)
 
 

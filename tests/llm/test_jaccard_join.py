@@ -62,7 +62,8 @@ def drifting_copies(draw, n_words, n_copies) -> list[str]:
 @settings(max_examples=60, deadline=None)
 @given(st.randoms(use_true_random=True), st.sampled_from(["0.3", "0.8", "0.9", "1"]))
 def test_the_trees_prune_no_similar_pair(draw, threshold):
-    texts = [t for n in (1, 3, 16, 33, 65, 130) for t in drifting_copies(draw, n, draw.randrange(9))]
+    sizes = (1, 3, 16, 33, 65, 130)
+    texts = [text for size in sizes for text in drifting_copies(draw, size, draw.randrange(9))]
     sets = ShingleSets(pa.array(texts), 2)
     columns = {"size": sets.sizes, "bitmap": sets.bitmaps(), "shingles": sets.packed()}
     rows = pa.record_batch({**columns, "lead": sets.values[sets.bounds[:-1]]})

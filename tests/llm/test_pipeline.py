@@ -8,7 +8,7 @@ import corpus_pipeline
 from lanewise.llm.chunks import tokenizer_file
 from lanewise.llm.corpus import DOCUMENT_COLUMNS
 from lanewise.llm.queries import PACKING_TOKENIZER
-from tests.llm.corpora import odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import odd_rows, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 

@@ -90,7 +90,7 @@ def test_a_vocabulary_entry_that_the_merges_miss_is_not_whole(spark, tmp_path):
 def test_odd_rows_count_as_in_the_library(odd_docs, name):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     result = count_tokens(odd_docs, tokenizer_file(name)).collect()
-    expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for _, text in odd_rows()]
+    expected = [len(tokenizer.encode(text or "")) for _, text in odd_rows()]
     assert [row.n_tokens for row in result] == expected
     assert_keeps_clashing_columns(result)
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from lanewise.llm.winnowing import add_fingerprints, fingerprint, gram_hashes, likeness
 from tests.llm.corpora import assert_keeps_clashing_columns, odd_rows, prose, table
@@ -42,7 +41,8 @@ def test_every_shared_passage_of_the_guaranteed_length_is_marked_in_the_same_pla
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(1, 3000), prose(2, 3000)
     half = len(text) // 2
-    rows = [(text, text), (None, ""), (text, other), (text, None), (text, text[:half] + other[:half])]
+    mixed = text[:half] + other[:half]
+    rows = [(text, text), (None, ""), (text, other), (text, None), (text, mixed)]
     texts = spark.createDataFrame(rows, "one string, other string")
     found = [row[0] for row in texts.select(likeness(*map(fingerprint, texts.columns))).collect()]
     assert found == [1, 1, 0, 0, pytest.approx(1 / 3, abs=0.04)]
