@@ -24,7 +24,7 @@ from lanewise.scratch import materialize_alone
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, banners and junk lines, and the documents that are null, short or mostly that."""
+    """Remove menus, banners and junk lines, and documents that are null, short or mostly that."""
     kept = apply_rules(docs.select(*DOCUMENT_COLUMNS)).where("kept")
     return _as_documents(kept.withColumn("text", F.col("clean_text")))
 
@@ -41,7 +41,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of five-word shingles, and all blank texts."""
+    """Keep the least id of each group that shares 80% of five-word shingles; blank texts stay."""
     return JaccardJoin(docs.select(*DOCUMENT_COLUMNS)).survivors()
 
 
