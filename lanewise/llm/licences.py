@@ -21,7 +21,7 @@ from lanewise.llm.licence_rules import RULES, SENTENCES, Rule
 MAX_GAP = 2
 
 _UNKNOWN = "?"
-_STOP = r"[.!?](?<!\bv\.)[.!?\"')]*+\s"
+_STOP = r"[.!?](?<!\bv\.)[\"')]{0,3}\s"
 _MARGIN = r"[ \t\r#*/;-]*+"
 # A text is read twice, since a line break may end a notice or merely wrap a sentence of a header.
 _SENTENCE_BREAKS = (

@@ -80,7 +80,8 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark, odd_docs):
     result = scan_licences(odd_docs).collect()
     assert [(row.licence, row.licences) for row in result] == [(None, [])] * len(odd_rows())
     assert_keeps_clashing_columns(result)
-    texts = [f"{text}\nReleased under the MIT License." for _, text in odd_rows()]
+    openings = [text for _, text in odd_rows()] + ["." * 300_000]
+    texts = [f"{text}\nReleased under the MIT License." for text in openings]
     assert {row.licence for row in scan(spark, texts)} == {"MIT"}
 
 
