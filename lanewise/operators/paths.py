@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.graph_blocks import EDGES_PER_BLOCK, block_paths
-from lanewise.scratch import (
-    materialize,
-    materialize_alone,
-    materialize_counting,
-    materialize_observing,
-)
+from lanewise.scratch import materialize, materialize_counting, materialize_observing, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +58,8 @@ def cheapest_paths(
     found, frontier = [paths], paths
     while True:
         # The offers and raw extensions of a pass are dropped; only the improved paths stay.
-        frontier = materialize_alone(
-            edges.sparkSession, _improve, edges, doors, frontier, found, max_cost, n_blocks
-        )
+        with scratch_scope() as keep:
+            frontier = keep(_improve(edges, doors, frontier, found, max_cost, n_blocks))
         found.append(frontier)
         if n_blocks == 1 or frontier.isEmpty():
             break

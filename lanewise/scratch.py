@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -48,12 +48,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that an endless job leaves none."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside the block, so that an endless job leaves none.
+
+    The block is given a `materialize` for those of its results that are to outlast it.
+    """
     made: list = []
+    outside = copy_context()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _made_in_scope.reset(token)
         for system, location in made:
@@ -62,16 +66,10 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a frame that reads the stored result."""
-    return _store(rows, scratch_folder(rows.sparkSession))
-
-
-def materialize_alone(
-    spark: SparkSession, build: Callable[..., DataFrame], *args: Any
-) -> DataFrame:
-    """`materialize(build(*args))`, and remove whatever scratch it took to get there."""
-    folder = scratch_folder(spark)
-    with scratch_scope():
-        return _store(build(*args), folder)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_observing(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -95,8 +93,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
