@@ -7,14 +7,14 @@ them together (see `merge_replay`). Nothing is shuffled, and only the vocabulary
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from lanewise.llm.arrays import as_binary, bounds_of, bytes_of, slices
 from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache, regroup
@@ -71,18 +71,23 @@ def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
 
 def _broadcast(rows: DataFrame, ranks_path: str | Path) -> Callable[[], Vocabulary]:
     """A function by which a task gets the vocabulary, which travels together with its class."""
-    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(Vocabulary.read(ranks_path)))
+    pickled = cloudpickle.dumps(Vocabulary.read(ranks_path))
+    shipped = rows.sparkSession.sparkContext.broadcast(pickled)
     return lambda: cloudpickle.loads(shipped.value)
 
 
 def _encode_blocks(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
-    split = regex.compile(SPLIT_PATTERN).findall
+    # This engine shares its Unicode version, and so its idea of a letter, with `tiktoken`.
+    split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        words = [tuple(split(chunk)) for chunk in chunks]
-        encoded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+        words, bounds = [], [0]
+        for chunk in chunks:
+            words += [word for word, _ in split(chunk)]
+            bounds.append(len(words))
+        encoded = pa.array(words, pa.string()).dictionary_encode()
         ids = encode_words(encoded.dictionary, vocabulary).take(encoded.indices)
-        return regroup(ids, bounds_of(list(map(len, words))))
+        return regroup(ids, np.array(bounds))
 
     cache = ChunkCache(encode_chunks)
     for texts in batches:

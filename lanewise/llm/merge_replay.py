@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lanewise.llm.arrays import as_lists, bytes_of, ranges, run_bounds
+from lanewise.llm.arrays import as_lists, bounds_of, bytes_of, ranges, run_bounds
 
 _NONE = -1
 
@@ -95,15 +95,26 @@ class _Replay:
     def _due(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """Those positions that merging one pair at a time, from the left, is sure to merge."""
         if self._vocabulary.jumps_queue[rank]:
-            # What follows from a word's first merge may take a token from its second.
-            firsts = run_bounds(self._bounds.searchsorted(positions, "right"))[:-1]
-            self._file(rank, np.delete(positions, firsts))
-            return positions[firsts]
+            positions = self._up_to_a_jump(rank, positions)
         overlaps = np.append(False, self._next[positions[:-1]] == positions[1:])
         order = np.arange(len(positions))
         place_in_chain = order - np.maximum.accumulate(np.where(overlaps, 0, order))
         return positions[place_in_chain % 2 == 0]
 
+    def _up_to_a_jump(self, rank: int, positions: np.ndarray) -> np.ndarray:
+        """A merge that makes a pair of lower rank has the rest of its word wait for that pair."""
+        made, following = np.full(len(positions), rank), self._next[self._next[positions]]
+        # Beyond a word's end stands some other token, which at worst makes a word wait in vain.
+        left = np.stack([self._token[self._previous[positions]], made, made])
+        right = np.stack([made, made, self._token[following]])
+        makes = self._vocabulary.merged(left, right)
+        jumps = bounds_of(((makes != _NONE) & (makes < rank)).any(axis=0))[:-1]
+        words = run_bounds(self._bounds.searchsorted(positions, "right"))
+        waits = jumps > np.repeat(jumps[words[:-1]], np.diff(words))
+        if waits.any():
+            self._file(rank, positions[waits])
+        return positions[~waits]
+
     def _merge(self, rank: int, positions: np.ndarray) -> None:
         absorbed = self._next[positions]
         following = self._next[absorbed]

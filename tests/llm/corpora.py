@@ -22,6 +22,7 @@ ODD_TEXTS = (
     "no break   x   y　\n z\x85 w\x1c \x1f v᠎ ​ u",
     "ΟΔΥΣΣΕΥΣ İstanbul ẞ café ́x 한국어 가",
     "日本語のテキスト。🙂🙂 👩‍👩‍👧 \U0010ffff \x00nul",
+    "new\U000323b0's letters \U00010d4a's a\ua7ceb 1\U00011de02",
     "<|endoftext|> a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>  <|endoftext|>\n",
     "a" * 3001 + " " * 700 + "ab" * 900 + "\n" * 300 + "=" * 1025,
 )
