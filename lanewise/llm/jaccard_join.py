@@ -4,7 +4,7 @@ Every link is found by a dual traversal of signature trees (see `signature_tree`
 corpus would prune nothing, as the bitmaps of its upper nodes would be full. So there are many:
 
 1. Documents with equal sets become one class.
-2. Classes are grouped under each of their rarest shingles, of which similar sets must share one.
+2. Classes are grouped under pairs of their rarest shingles, of which similar sets must share one.
    The trees over these groups need only bitmaps, and tie the classes that may be similar into
    neighbourhoods.
 3. Each class's shingles travel once, to the trees of its neighbourhood, which check links exactly.
@@ -28,13 +28,12 @@ from lanewise.llm.shingles import CELL_BITS, ShingleSets
 from lanewise.llm.tiling import BLOCK_MEMBERS, all_links, spanning_links
 from lanewise.operators.components import connected_components
 from lanewise.operators.skew import lookup_join
-from lanewise.scratch import materialize
+from lanewise.scratch import materialize, scratch_scope
 
 WIDTH = 5
 THRESHOLD = 0.8
 
 _DIGEST = ["digest", "check"]
-_SIGNATURE = ["size", "lead", "bitmap"]
 _COMMON_FROM = 4
 _ORDINARY_CELLS = 0.8
 
@@ -61,10 +60,11 @@ class JaccardJoin:
         self._width = width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._block_members = block_members
-        with releasing_shuffles(docs.sparkSession):
-            self._signed = materialize(self._signatures(self._commonness()))
-            self._classes = materialize(self._distinct_sets())
-            self._neighbours = materialize(self._with_shingles(self._neighbourhoods()))
+        with releasing_shuffles(docs.sparkSession), scratch_scope() as keep:
+            signed = materialize(self._signatures(self._commonness()))
+            self._digests = keep(signed.drop("lead", "bitmap", "prefix"))
+            self._classes = keep(self._distinct_sets())
+            self._neighbours = keep(self._with_shingles(self._neighbourhoods(signed)))
 
     def components(self) -> DataFrame:
         """For each row: `doc_id`, `n_shingles`, and `component_id`, the least id that links reach.
@@ -84,7 +84,9 @@ class JaccardJoin:
             ids = self._classes.selectExpr(f"node AS {end}", f"least.doc_id AS {end}_id")
             named = lookup_join(named, ids, end, like=links)
         return named.selectExpr(
-            "least(src_id, dst_id) AS class_id", "greatest(src_id, dst_id) AS other_id", "similarity"
+            "least(src_id, dst_id) AS class_id",
+            "greatest(src_id, dst_id) AS other_id",
+            "similarity",
         )
 
     def survivors(self) -> DataFrame:
@@ -145,8 +147,7 @@ class JaccardJoin:
             return {
                 **dict(zip(rows.column_names, rows.columns)),
                 **dict(zip(_DIGEST, sets.digests())),
-                "size": sets.sizes,
-                "bitmap": sets.bitmaps(),
+                **sets.signatures(),
                 "prefix": sets.prefixes(table.value, threshold),
             }
 
@@ -154,41 +155,29 @@ class JaccardJoin:
             self._rows.selectExpr(*KEY, "bigint(row.doc_id) AS doc_id", "row.text AS text"),
             sign,
             "doc bigint, version int, doc_id bigint, digest bigint, `check` bigint, "
-            "size bigint, bitmap binary, prefix array<bigint>",
-        )
+            "size bigint, lead bigint, bitmap binary, prefix array<bigint>",
+        ).withColumn("node", F.monotonically_increasing_id())
 
     def _distinct_sets(self) -> DataFrame:
-        """A `node` for each set with shingles, and the `least` of the rows that have it."""
-        row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *KEY)
+        """Each set with shingles, and the `least` of its rows, which stands for them all."""
+        row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *KEY, "node")
         return (
-            self._signed.where("size > 0")
+            self._digests.where("size > 0")
             .groupBy(*_DIGEST)
             .agg(F.min(row).alias("least"))
-            .select("*", "least.doc", "least.version", F.monotonically_increasing_id().alias("node"))
+            .select("*", "least.doc", "least.version", "least.node")
         )
 
-    def _neighbourhoods(self) -> DataFrame:
+    def _neighbourhoods(self, signed: DataFrame) -> DataFrame:
         """(`node`, `group`) for the classes that the bitmaps can't tell from some other."""
-        sets = self._signed.join(self._classes.select(*KEY, "node").hint("shuffle_hash"), KEY)
-        sets = sets.withColumn("lead", F.col("prefix")[0])
-        sets = materialize(sets.select("node", *_SIGNATURE, "prefix"))
-        postings = sets.select("node", F.explode("prefix").alias("group"))
-        # Near copies share most of their prefixes. Of the groups with the same members, one will do.
-        members_hash = F.sum(F.shiftright(F.xxhash64("node"), 32))
-        groups = (
-            postings.groupBy("group")
-            .agg(
-                F.min("node").alias("first"),
-                F.max("node").alias("last"),
-                F.bit_xor(F.xxhash64("node")).alias("members"),
-                members_hash.alias("more"),
-            )
-            .where("first < last")
-            .groupBy("first", "last", "members", "more")
-            .agg(F.min("group").alias("group"))
-        )
-        postings = lookup_join(postings, materialize(groups), "group", "semi")
-        members = materialize(postings.join(sets.drop("prefix"), "node"))
+        postings = signed.select("node", F.explode("prefix").alias("key"))
+        # Near copies share most of their keys. Merging the groups that have the same first node
+        # leaves them a few, and so spares sending their bitmaps to hundreds.
+        groups = postings.groupBy("key").agg(F.min("node").alias("group"), F.count("*").alias("n"))
+        groups = materialize(groups.where("n > 1").drop("n"))
+        grouped = lookup_join(postings, groups, "key").select("group", "node").distinct()
+        signatures = signed.select("node", "size", "lead", "bitmap")
+        members = materialize(grouped.join(self._classes, "node", "semi").join(signatures, "node"))
         return _components(spanning_links(members, self._threshold, self._block_members))
 
     def _with_shingles(self, neighbourhoods: DataFrame) -> DataFrame:
@@ -196,9 +185,7 @@ class JaccardJoin:
             return {
                 "group": rows["group"],
                 "node": rows["node"],
-                "size": sets.sizes,
-                "lead": sets.values[sets.bounds[:-1]].view(np.int64),
-                "bitmap": sets.bitmaps(),
+                **sets.signatures(),
                 "shingles": sets.packed(),
             }
 
@@ -220,7 +207,7 @@ class JaccardJoin:
             F.col("least.doc_id").alias("class_id"),
             F.coalesce("leader", "least").alias("least"),
         )
-        rows = self._signed.select(*KEY, "doc_id", F.col("size").alias("n_shingles"), _digest())
+        rows = self._digests.select(*KEY, "doc_id", F.col("size").alias("n_shingles"), _digest())
         return lookup_join(rows, materialize(classes), "digest", "left").withColumns(
             {
                 "component_id": F.coalesce("least.doc_id", "doc_id"),
@@ -235,4 +222,5 @@ def _digest() -> Column:
 
 def _components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("string(src) AS src", "string(dst) AS dst", "src AS area")
-    return connected_components(edges).selectExpr("bigint(node) AS node", "bigint(component) AS group")
+    labels = connected_components(edges)
+    return labels.selectExpr("bigint(node) AS node", "bigint(component) AS group")

@@ -70,7 +70,12 @@ class ShingleSets:
         once = mix(self.values)
         return tuple(np.diff(bounds_of(h.view(np.int64))[self.bounds]) for h in (once, mix(once)))
 
-    def bitmaps(self) -> pa.Array:
+    def signatures(self) -> dict:
+        """What a tree needs of each set: its `size`, its first shingle as `lead`, its `bitmap`."""
+        leads = np.append(self.values.view(np.int64), 0)[self.bounds[:-1]]
+        return {"size": self.sizes, "lead": leads, "bitmap": self._bitmaps()}
+
+    def _bitmaps(self) -> pa.Array:
         """For each set a bitmap in which each of its shingles has set the bit that it hashes to."""
         widths = 64 * bitmap_words(self.sizes)
         bounds = bounds_of(widths)
@@ -80,13 +85,20 @@ class ShingleSets:
         return as_binary(np.packbits(bits), bounds // 8)
 
     def prefixes(self, commonness: np.ndarray, threshold: Fraction) -> pa.ListArray:
-        """The first shingles of each set, so many that any two similar sets share one.
+        """Keys from the front of each set, so many that any two similar sets share one.
 
         That holds for any order that all sets share (Chaudhuri, Ganti and Kaushik, ICDE 2006). This
         one goes by the `commonness` of a shingle's cell, then by its number.
+
+        In a large corpus even rare shingles coincide by chance, so a key is a shingle together with
+        the next in that order. A missing shingle spoils two such keys and an added one spoils one,
+        which leaves some in common as long as the threshold is above a half.
         """
-        values = self.values.view(np.int64)
-        tiers = commonness[values & (1 << CELL_BITS) - 1]
-        order = np.argsort(owners(self.bounds) << 8 | tiers, kind="stable")
-        lengths = np.minimum(self.sizes - least_overlap(self.sizes, threshold) + 1, self.sizes)
-        return as_lists(values[order[ranges(self.bounds[:-1], lengths)]], bounds_of(lengths))
+        tiers = commonness[self.values.view(np.int64) & (1 << CELL_BITS) - 1]
+        ordered = self.values[np.argsort(owners(self.bounds) << 8 | tiers, kind="stable")]
+        per_key = 2 if threshold > Fraction(1, 2) else 1
+        spoilt = per_key * (1 - threshold)
+        lengths = np.minimum(self.sizes * spoilt.numerator // spoilt.denominator + 1, self.sizes)
+        firsts = ranges(self.bounds[:-1], lengths)
+        lasts = np.minimum(firsts + per_key, np.repeat(self.bounds[1:], lengths)) - 1
+        return as_lists((mix(ordered[firsts]) + ordered[lasts]).view(np.int64), bounds_of(lengths))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from lanewise.operators.skew import lookup_join
 from lanewise.scratch import materialize, materialize_counting
 
 BLOCK_MEMBERS = 2048
+_SMALLEST_BLOCK = 128
 _SHINGLES_PER_MEMBER = 1024
 _BYTES_AT_ONCE = 1 << 22
 _TILE = ["group", "row_block", "column_block"]
@@ -31,25 +34,24 @@ def spanning_links(
 ) -> DataFrame:
     """Edges (`src`, `dst`) that connect the same nodes as all the links within groups would.
 
-    Each block is first compared within itself and with its group's least node. Those that reach
-    that node form the group's core, and no two of them need comparing. So a huge group of near
-    copies costs one pass, and only its strays meet the other blocks.
+    Each block is compared within itself, which settles most groups. In a larger one, the biggest
+    component found is then shown to every block, and all that it reaches form the group's core. No
+    two of those need comparing. So a huge group of near copies costs two passes, and only its
+    strays meet the other blocks.
     """
-    groups = members.groupBy("group").agg(
-        F.min("node").alias("pivot"), _n_blocks(F.lit(True), block_members).alias("n_blocks")
-    )
-    grouped = lookup_join(members, materialize(groups), "group")
-    own_block = F.array(_block_among(F.col("n_blocks")))
-    blocks = F.when(F.col("node") == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(own_block)
-    tiles = grouped.withColumn("row_block", F.explode(blocks)).withColumns(
-        {"column_block": F.col("row_block"), "root": F.col("node")}
-    )
-    is_stray = (F.col("n_blocks") > 1) & (F.col("root") != F.col("pivot"))
-    roots = _roots(tiles, threshold).where("root != node OR n_blocks > 1")
-    roots, n_strays = materialize_counting(roots, is_stray)
-    if n_strays:
-        roots = roots.union(_roots(_stray_tiles(members, roots, block_members), threshold))
-    return roots.where("root != node").selectExpr("root AS src", "node AS dst").distinct()
+    rows = _in_blocks(members, block_members).withColumn("root", F.col("node"))
+    in_own_block = _tiled(rows.withColumn("core", F.lit(None).cast("bigint")), F.col("block"))
+    found, n_open = materialize_counting(_connect(in_own_block, threshold), F.col("n_blocks") > 1)
+    rounds = [found]
+    if n_open:
+        beside_core = _connect(_beside_core(found.where("n_blocks > 1")), threshold)
+        found, n_open = materialize_counting(beside_core, F.col("root") != F.col("core"))
+        rounds.append(found)
+    if n_open:
+        merged = _connect(_stray_tiles(found, block_members), threshold, is_last=True)
+        rounds.append(merged.distinct())
+    edges = (found.where("root != node").select("root", "node") for found in rounds)
+    return reduce(DataFrame.union, edges).toDF("src", "dst")
 
 
 def all_links(
@@ -63,32 +65,49 @@ def all_links(
                 ends = rows["node"].take(np.minimum(a, b)), rows["node"].take(np.maximum(a, b))
                 yield pa.record_batch([*ends, similarity], ["src", "dst", "similarity"])
 
-    groups = members.groupBy("group").agg(_n_blocks(F.lit(True), block_members).alias("n_blocks"))
-    grouped = lookup_join(members, materialize(groups), "group")
-    tiles = _paired(grouped, _block_among(F.col("n_blocks")), _below(F.col("n_blocks")))
+    tiles = _paired(_in_blocks(members, block_members), F.col("block"), _below(F.col("n_blocks")))
     return _dealt(tiles).mapInArrow(compare, "src bigint, dst bigint, similarity double").distinct()
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, block_members: int) -> DataFrame:
-    """Each block of strays with every other block of its group."""
-    roots = roots.where("n_blocks > 1").distinct()
-    is_stray = F.col("root") != F.col("pivot")
-    groups = roots.join(members.select("group", "node", "size"), ["group", "node"])
-    groups = groups.groupBy("group").agg(
+def _in_blocks(members: DataFrame, block_members: int) -> DataFrame:
+    sizes = members.groupBy("group").agg(_n_blocks(F.lit(True), block_members).alias("n_blocks"))
+    rows = lookup_join(members, materialize(sizes.where("n_blocks > 1")), "group", "left")
+    return rows.fillna(1, "n_blocks").withColumn("block", _block_among(F.col("n_blocks")))
+
+
+def _beside_core(rows: DataFrame) -> DataFrame:
+    """Each block with its group's biggest component, which is at most a block itself."""
+    components = rows.groupBy("group", "root").count()
+    cores = components.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core"))
+    rows = lookup_join(rows.drop("core"), materialize(cores), "group")
+    is_core = F.col("root") == F.col("core")
+    blocks = F.when(is_core, _below(F.col("n_blocks"))).otherwise(F.array("block"))
+    return _tiled(rows, F.explode(blocks))
+
+
+def _stray_tiles(rows: DataFrame, block_members: int) -> DataFrame:
+    """Each block of strays with every block of its group."""
+    is_stray = F.col("root") != F.col("core")
+    sizes = rows.groupBy("group").agg(
         _n_blocks(is_stray, block_members).alias("n_stray"),
         _n_blocks(~is_stray, block_members).alias("n_core"),
     )
-    rows = members.join(roots, ["group", "node"])
-    rows = lookup_join(rows, materialize(groups.where("n_stray > 0")), "group", like=members)
+    rows = lookup_join(rows, materialize(sizes.where("n_stray > 0")), "group")
     n_stray, n_core = F.col("n_stray"), F.col("n_core")
     block = F.when(is_stray, _block_among(n_stray)).otherwise(n_stray + _block_among(n_core))
     return _paired(rows, block, _below(F.when(is_stray, n_stray + n_core).otherwise(n_stray)))
 
 
 def _n_blocks(counted: Column, block_members: int) -> Column:
-    """A long set counts as several members."""
-    load = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_MEMBER)
-    return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / block_members)
+    """A long set counts as several members.
+
+    Small blocks spread a group over more tasks, but each is copied for every block that it is to
+    meet. So blocks grow with the root of their group, up to `block_members`.
+    """
+    weight = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_MEMBER)
+    load = F.sum(F.when(counted, weight).otherwise(0))
+    block = F.least(F.greatest(2 * F.sqrt(load), F.lit(_SMALLEST_BLOCK)), F.lit(block_members))
+    return F.ceil(load / block)
 
 
 def _block_among(n_blocks: Column) -> Column:
@@ -99,6 +118,10 @@ def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
+def _tiled(rows: DataFrame, block: Column) -> DataFrame:
+    return rows.withColumn("row_block", block).withColumn("column_block", F.col("row_block"))
+
+
 def _paired(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     rows = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
     return rows.withColumns(
@@ -106,22 +129,31 @@ def _paired(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     )
 
 
-def _dealt(tiles: DataFrame, *order: str) -> DataFrame:
+def _dealt(tiles: DataFrame, *order: Column | str) -> DataFrame:
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, *order, "node")
 
 
-def _roots(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Lower each row's `root` to the least one that its tile connects it with."""
-    carried = ["group", "node", "pivot", "n_blocks"]
+def _connect(tiles: DataFrame, threshold: Fraction, is_last: bool = False) -> DataFrame:
+    """Give the rows that a tile connects one `root`, which is the `core` if that is among them.
+
+    Each member comes back once, from its own block. The last round returns only a row for each
+    former root that it has merged into another.
+    """
+    carried = tiles.select("node", "root") if is_last else tiles.drop(*_TILE[1:])
+    names = carried.columns
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tile in _whole_tiles(batches):
             known = run_bounds(tile, rows["root"].to_numpy())
             first = Tiles(rows, tile, threshold).components(known[owners(known)])
-            yield rows.select(carried).append_column("root", rows["root"].take(first))
-
-    schema = ", ".join(f"`{name}` bigint" for name in (*carried, "root"))
-    return _dealt(tiles, "root").mapInArrow(connect, schema)
+            rows = rows.drop_columns("root").append_column("root", rows["root"].take(first))
+            if is_last:
+                yield rows.select(names).take(known[:-1][first[known[:-1]] != known[:-1]])
+            else:
+                yield rows.select(names).filter(pc.equal(rows["row_block"], rows["block"]))
+
+    core_first = F.col("root") != F.col("core")
+    return _dealt(tiles, core_first, "root").mapInArrow(connect, carried.schema.toNullable())
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lanewise.llm import queries
+from lanewise.llm import queries, tiling
 from lanewise.llm.jaccard_join import JaccardJoin
-from lanewise.llm.shingles import ShingleSets
+from lanewise.llm.shingles import CELL_BITS, ShingleSets
 from lanewise.llm.signature_tree import Tiles
 from tests.llm.corpora import assert_keeps_clashing_columns, odd_rows, prose, table, words_of
 
@@ -65,13 +65,23 @@ def test_the_trees_prune_no_similar_pair(draw, threshold):
     sizes = (1, 3, 16, 33, 65, 130)
     texts = [text for size in sizes for text in drifting_copies(draw, size, draw.randrange(9))]
     sets = ShingleSets(pa.array(texts), 2)
-    columns = {"size": sets.sizes, "bitmap": sets.bitmaps(), "shingles": sets.packed()}
-    rows = pa.record_batch({**columns, "lead": sets.values[sets.bounds[:-1]]})
+    rows = pa.record_batch({**sets.signatures(), "shingles": sets.packed()})
     tiles = Tiles(rows, np.zeros(len(texts), int), Fraction(threshold))
     found = {tuple(sorted(pair)) for a, b, _ in tiles.similar_pairs() for pair in zip(a, b)}
     assert found == links_of([shingles_of(text, 2) for text in texts], Fraction(threshold)).keys()
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.randoms(use_true_random=True), st.sampled_from(["0.3", "0.5", "0.55", "0.8", "0.9", "1"]))
+def test_similar_sets_share_a_key_whatever_counts_as_common(draw, threshold):
+    n_words = draw.choice([3, 6, 12, 25])
+    texts = [" ".join(f"w{n}" for n in range(n_words) if draw.random() < 0.85) for _ in range(60)]
+    commonness = np.resize(np.array(draw.choices(range(3), k=997), np.uint8), 1 << CELL_BITS)
+    keys = ShingleSets(pa.array(texts), 1).prefixes(commonness, Fraction(threshold)).to_pylist()
+    for a, b in links_of([shingles_of(text, 1) for text in texts], Fraction(threshold)):
+        assert set(keys[a]) & set(keys[b])
+
+
 @pytest.mark.parametrize(("width", "threshold", "block"), [(3, "0.9", 2048), (5, "0.8", 8)])
 def test_components_and_pairs_match_brute_force(spark, width, threshold, block):
     draw = random.Random(width)
@@ -90,6 +100,15 @@ def test_components_and_pairs_match_brute_force(spark, width, threshold, block):
     assert sorted(join.pairs().collect()) == expected
 
 
+def test_a_crowd_linked_only_through_its_original_is_never_paired_up(spark, monkeypatch):
+    original = [f"w{n}" for n in range(60)]
+    texts = [" ".join([*original, *(f"added{n}-{k}" for k in range(6))]) for n in range(1500)]
+    texts.insert(700, " ".join(original))
+    monkeypatch.delattr(tiling, "_stray_tiles")
+    join = JaccardJoin(table(spark, enumerate(texts)), width=1, threshold=0.9)
+    assert {row.component_id for row in join.components().collect()} == {0}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     rows = [(n, " ".join(map(str, range(n)))) for n in (7, 8, 10)] + [(1, "É"), (2, "é")]
     join = JaccardJoin(table(spark, rows), width=1, threshold=0.875)
