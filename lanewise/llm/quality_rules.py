@@ -6,7 +6,9 @@ sorting a text's words. Words are the runs of characters other than ASCII white
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,31 +105,42 @@ def _measures(text: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the phrases with their places makes the repeated ones neighbours."""
+    """Numbers sort much faster than phrases, so only phrases that share a hash are spelled out."""
 
-    def phrase_at(at: Column) -> Column:
+    def hash_and_place(at: Column) -> Column:
+        phrase_hash = F.hash(words[at], words[at + 1], words[at + 2])
+        return F.shiftleft(phrase_hash.cast("bigint"), 32) + at
+
+    def phrase_and_place(at: Column) -> Column:
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    def n_covered(phrases: Column) -> Column:
-        def places(i: Column) -> Column:
-            return F.sequence(phrases[i]["at"], phrases[i]["at"] + 2)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_place)
+    suspects = _having_twins(hashed, lambda both: F.shiftright(both, 32))
+    places = F.transform(suspects, lambda both: both.bitwiseAND(0xFFFFFFFF).cast("int"))
+    repeated = _having_twins(F.transform(places, phrase_and_place), lambda both: both["phrase"])
+    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _having_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that have their leading part, `key`, in common with another."""
 
-        later = F.sequence(F.lit(1), F.size(phrases) - 1)
-        twins = F.filter(later, lambda i: phrases[i]["phrase"] == phrases[i - 1]["phrase"])
-        covered = F.flatten(F.transform(twins, lambda i: F.concat(places(i - 1), places(i))))
-        return F.size(F.array_distinct(covered))
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + step)) == key(value) for step in (-1, 1))
+            return before | after
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return let(F.sort_array(F.transform(starts, phrase_at)), n_covered)
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_a_twin)
 
 
 def _cleaned(text: Column, limits: Limits) -> Column:
     def judged(line: Column, number: Column) -> Column:
-        verdict = let(_count(line, _WORD), lambda n_words: _verdict(line, n_words, limits))
         # Blank lines are layout. Their number keeps them from counting as repeated.
         distinctive = F.when(line.rlike(_WORD), line).otherwise(F.concat_ws("\n", line, number))
-        return F.struct(distinctive.alias("line"), verdict.alias("fault"))
+        return F.struct(distinctive.alias("line"), _verdict(line, limits).alias("fault"))
 
     def outcome(lines: Column, passed: Column, left: Column) -> Column:
         def n_failing(rule: str) -> Column:
@@ -154,19 +167,24 @@ def _cleaned(text: Column, limits: Limits) -> Column:
     return let(F.transform(F.split(text, "\n"), judged), without_failures)
 
 
-def _verdict(line: Column, n_words: Column, limits: Limits) -> Column:
-    """The first rule that a line fails, or null."""
+def _verdict(line: Column, limits: Limits) -> Column:
+    """The first rule that a line fails, or null. An ordinary line's words are never all counted."""
 
     def is_littered_with(mark: str) -> Column:
-        return _count(line, mark) >= F.greatest(F.lit(2), n_words / limits.min_words_per_mark)
+        n_words = _count(line, _WORD)
+        return let(
+            _count(line, mark), lambda n: (n >= 2) & (n * limits.min_words_per_mark >= n_words)
+        )
+
+    def holds_a_phrase(lowered: Column) -> Column:
+        return reduce(Column.__or__, map(lowered.contains, BOILERPLATE_PHRASES))
 
-    is_short = n_words <= limits.max_boilerplate_words
-    is_label = is_short & line.rlike(rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
-    is_banner = is_short & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    is_label = line.rlike(rf"^\P{{L}}*+(?i:{'|'.join(NAVIGATION_LABELS)})\P{{L}}*+$")
+    is_short = _count(line, _WORD) <= limits.max_boilerplate_words
     return (
-        F.when(n_words == 0, F.lit(None))
+        F.when(~line.rlike(_WORD), F.lit(None))
         .when(is_label | is_littered_with(_MENU_SEPARATOR), "navigation")
-        .when(is_banner, "boilerplate")
+        .when(let(F.lower(line), holds_a_phrase) & is_short, "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | is_littered_with(_PUNCTUATION_RUN), "punctuation")
     )
 
