@@ -9,7 +9,7 @@ Shuffling a hash of every window would move more than the corpus itself. Instead
    and the windows found only once are acquitted.
 
 Windows count as equal if their anchors and contents are, 64 bits each. A passage in any number of
-documents is reduced to a row per slice of input before it is shuffled.
+documents brings its anchor's task one row per lot, of which a task makes a few at most.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from lanewise.llm.recompression import stretches
 from lanewise.scratch import materialize
 
 WINDOW = 35
+STRETCHES_PER_LOT = 1_000_000
 
 _STRETCHES = (
     "doc bigint, version int, start int, n_windows int, anchor bigint, content bigint, "
@@ -87,22 +88,36 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def _anchored(rows: DataFrame, window: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(batch["text"]):
-                words = Words(batch["text"][some])
-                if words.counts.max() >= window:
-                    yield _combined_stretches(batch[some], words, window)
+        lot = []
+        for found in (found for batch in batches for found in _stretches_of(batch, window)):
+            lot.append(found)
+            if sum(map(len, lot)) >= STRETCHES_PER_LOT:
+                yield _combined(pa.concat_batches(lot))
+                lot.clear()
+        if lot:
+            yield _combined(pa.concat_batches(lot))
+
+    # Sorted, so that a task which is run again makes the same lots and picks the same witnesses.
+    texts = rows.select(*KEY, F.col("row.text").alias("text")).sortWithinPartitions(*KEY)
+    return texts.mapInArrow(anchor, _STRETCHES)
+
 
-    return rows.select(*KEY, F.col("row.text").alias("text")).mapInArrow(anchor, _STRETCHES)
+def _stretches_of(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    for some in slices(batch["text"]):
+        words = Words(batch["text"][some])
+        if words.counts.max() >= window:
+            start, n_windows, anchor, content = stretches(words, window)
+            hashes = {"anchor": anchor.view(np.int64), "content": content.view(np.int64)}
+            yield _located(batch[some], words, start, n_windows=n_windows, **hashes)
 
 
-def _combined_stretches(batch: pa.RecordBatch, words: Words, window: int) -> pa.RecordBatch:
-    """The stretches of a slice, with the first of each content standing for all its `copies`.
+def _combined(lot: pa.RecordBatch) -> pa.RecordBatch:
+    """A lot of stretches, with the first of each content standing for all its `copies`.
 
     The others are known to repeat. They go without an anchor, and merged where they adjoin.
-    `variant` numbers the contents that an anchor has in the slice.
+    `variant` numbers the contents that an anchor has in the lot.
     """
-    start, n_windows, anchor, content = stretches(words, window)
+    start, n_windows, anchor, content = (column.to_numpy() for column in lot.columns[len(KEY) :])
     order = np.lexsort((content, anchor))
     alike = run_bounds(anchor[order], content[order])
     witnesses = order[alike[:-1]]
@@ -114,23 +129,23 @@ def _combined_stretches(batch: pa.RecordBatch, words: Words, window: int) -> pa.
 
     known = copies == 0
     continues = known[1:] & known[:-1] & (start[1:] == (start + n_windows)[:-1])
-    kept = np.flatnonzero(np.append(True, ~continues) | np.isin(start, words.bounds))
-    return _located(
-        batch,
-        words,
-        start[kept],
-        n_windows=np.add.reduceat(n_windows, kept).astype(np.int32),
-        anchor=pa.array(anchor[kept].view(np.int64), mask=known[kept]),
-        content=content[kept].view(np.int64),
-        copies=copies[kept],
-        variant=variant[kept],
-        contested=contested[kept] > 0,
+    kept = np.flatnonzero(np.append(True, ~continues))
+    return pa.record_batch(
+        {
+            **{name: lot[name].take(kept) for name in (*KEY, "start")},
+            "n_windows": np.add.reduceat(n_windows, kept).astype(np.int32),
+            "anchor": pa.array(anchor[kept], mask=known[kept]),
+            "content": content[kept],
+            "copies": copies[kept],
+            "variant": variant[kept],
+            "contested": contested[kept] > 0,
+        }
     )
 
 
 def _on_shared_anchors(anchored: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs elsewhere too; `contested` if with another content."""
-    # Only one row per slice and anchor has anything to learn from the others. The rest scatter.
+    # Only one row per lot and anchor has anything to learn from the others. The rest scatter.
     needs_others = F.col("anchor").isNotNull() & (F.col("variant") == 0)
     salt = F.when(~needs_others, F.xxhash64(*KEY, "start"))
     on_anchor = Window.partitionBy("anchor", salt)

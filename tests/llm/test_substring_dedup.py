@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lanewise.llm import queries
+from lanewise.llm import queries, substring_dedup
 from lanewise.llm.arrays import Words, ranges
 from lanewise.llm.recompression import stretches
 from lanewise.llm.substring_dedup import remove_repeats
+from tests.crashing import losing_shuffles
 from tests.llm.corpora import assert_keeps_clashing_columns, odd_rows, prose, table, words_of
 
 
@@ -73,6 +74,15 @@ def test_planted_passages_runs_and_cycles_match_brute_force(spark, window, n_kin
     assert outcomes(result) == Counter(brute_force(rows, window))
 
 
+def test_a_passage_in_every_document_survives_lost_shuffles(spark, configure, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "STRETCHES_PER_LOT", 50)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(n, f"{prose(n, 20)} {prose('banner', 40)} {prose(n % 200, 40)}") for n in range(300)]
+    with losing_shuffles(spark, times=12):
+        result = remove_repeats(table(spark, rows).repartition(5)).collect()
+    assert outcomes(result) == Counter(brute_force(rows))
+
+
 def test_layout_survives_and_spans_say_what_went(spark):
     rows = [(1, " keep\ta b c\n\nthis  too\n"), (2, "a\nb  c"), (3, "a b"), (4, "c x")]
     result = {row.doc_id: row for row in remove_repeats(table(spark, rows), window=3).collect()}
