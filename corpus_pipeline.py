@@ -8,6 +8,9 @@ An empty table gives an empty result. Rows with null or repeated ids are documen
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from lanewise.llm.quality_model import fit_quality_model
 from lanewise.llm.quality_rules import apply_rules
 from lanewise.llm.queries import PACKING_TOKENIZER
 from lanewise.llm.substring_dedup import remove_repeats
-from lanewise.scratch import materialize_alone
+from lanewise.scratch import scratch_scope
+from lanewise.session import build_session
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each passage of 35 words that occurs twice, and drop the documents that were all that."""
-    cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS))
+    cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS).drop("n_chars"))
     return _as_documents(cut.where("n_removed = 0 OR n_removed < n_words"))
 
 
@@ -69,9 +73,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return what the last one gives."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize_alone(spark, stage, spark, docs, sf_dir)
+        with scratch_scope() as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    given = parser.parse_args(argv)
+    pieces = run(spark or build_session("corpus pipeline"), given.data)
+    packing.assemble(pieces).write.parquet(given.output)
+
+
 def _as_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
