@@ -7,26 +7,28 @@ corpus is thus packed as one problem, without the waste of packing each partitio
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from lanewise.llm.arrays import as_binary, as_lists, bounds_of, owners, ranges, slices
 from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache
 from lanewise.llm.frames import unwrap, wrap
 from lanewise.llm.packing_plan import Pattern, plan_sequences
-from lanewise.operators.ordering import row_numbers
+from lanewise.llm.ranked_vocabulary import ranked_encoding
 from lanewise.scratch import materialize
 
 CAPACITY = 2048
-_CHUNKS_PER_CALL = 4096
+TOKENS_PER_LANE = 1 << 16
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SEATS = ("length", "first_number", "n_pieces", "each", "first_sequence", "first_offset")
 
@@ -41,14 +43,10 @@ def cut_pieces(
     unsigned 32-bit little-endian numbers. Each row is a document, even if its id is null or
     repeated; other columns are dropped.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoding = docs.sparkSession.sparkContext.broadcast(ranked_encoding(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = ChunkCache(lambda chunks: _encode(chunks, tokenizer))
+        cache = ChunkCache(lambda chunks: _encode(chunks, encoding.value))
         for batch in batches:
             for rows in slices(batch["text"], BLOCK_BYTES):
                 ids = cache.joined(batch["text"][rows])
@@ -60,24 +58,21 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id`, gapless from 0, and its `offset` there, gapless too.
 
-    Pieces of equal `length` are placed in order of `doc_id` and `piece`, nulls first; those equal
-    in these too take neighbouring places. A length outside 1 to `capacity` is an error.
+    Places follow from `length`, `doc_id` and `piece`, whatever the order of the input; pieces equal
+    in all three take neighbouring ones. A length outside 1 to `capacity` is an error. The pieces
+    are stored once and shuffled once.
     """
-    rows = wrap(pieces).withColumns(
-        {"length": F.col("row.length"), "serial": F.monotonically_increasing_id()}
-    )
-    rows = materialize(rows)
+    rows = materialize(wrap(pieces).withColumn("length", F.col("row.length")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    order = ["row.doc_id", "row.piece", "serial"]
-    numbered = row_numbers(rows, ["length"], order, "number")
     # The plan has a few rows for each possible length, however large the corpus is.
     seats = pieces.sparkSession.createDataFrame(_seats(plan_sequences(counts, capacity)))
     placed = (
-        numbered.join(F.broadcast(seats), "length")
+        _numbered(rows, counts, capacity)
+        .join(F.broadcast(seats), "length")
         .withColumn("turn", F.col("number") - F.col("first_number"))
         .where("turn >= 0 AND turn < n_pieces")
     )
@@ -96,22 +91,23 @@ def assemble(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
     )
 
 
-def _encode(chunks: list[str], tokenizer: Tokenizer) -> pa.ListArray:
-    """Many chunks go into one call, as the words of a pre-split text, to spare its overhead."""
-    ids, lengths = [], []
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[start : start + _CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-    return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(lengths))
+def _encode(chunks: list[str], encoding: Encoding) -> pa.ListArray:
+    has_special = re.compile("|".join(map(re.escape, encoding.special_tokens_set))).search
+    ids, bounds = array("I"), [0]
+    for chunk in chunks:
+        if has_special(chunk):
+            ids.extend(encoding.encode(chunk, allowed_special="all"))
+        else:
+            ids.extend(encoding.encode_ordinary(chunk))
+        bounds.append(len(ids))
+    return as_lists(np.array(ids, np.uint32), np.array(bounds))
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -133,6 +129,21 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) ->
     )
 
 
+def _numbered(rows: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
+    """Number the pieces of each length from 1. A frequent length is hashed over many lanes."""
+    n_lanes = [1 + counts.get(n, 0) * n // TOKENS_PER_LANE for n in range(capacity + 1)]
+    order, lane = ["row.doc_id", "row.piece"], ["length", "lane"]
+    own_lanes = F.expr(f"array({', '.join(map(str, n_lanes))})[int(length)]")
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64(*order), own_lanes))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    starts = rows.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("before"))
+    return (
+        rows.withColumn("in_lane", F.row_number().over(Window.partitionBy(*lane).orderBy(*order)))
+        .join(starts.hint("merge"), lane)
+        .withColumn("number", F.col("before") + F.col("in_lane"))
+    )
+
+
 def _seats(plan: list[Pattern]) -> pa.Table:
     """For each length of each pattern: which of that length's pieces go there, and where to."""
     seats, seated, sequence = [], Counter(), 0

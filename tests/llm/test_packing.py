@@ -92,11 +92,16 @@ def test_a_piece_that_fits_no_sequence_is_an_error(spark):
         packing.pack(pieces, capacity=8)
 
 
+def test_a_tokenizer_that_is_not_plain_byte_level_is_refused(no_docs):
+    with pytest.raises(ValueError, match="byte-level"):
+        packing.cut_pieces(no_docs, tokenizer_file(queries.COUNTING_TOKENIZER))
+
+
 def test_empty_table(no_docs, tokenizer_path):
     assert packing.pack(packing.cut_pieces(no_docs, tokenizer_path)).collect() == []
 
 
-def test_the_report_has_the_librarys_ids_in_few_sequences(spark, samples, documents, tokenizer_path):
+def test_the_report_has_the_right_ids_in_few_sequences(spark, samples, documents, tokenizer_path):
     pieces = expected_pieces(documents.select("doc_id", "text").collect(), tokenizer_path)
     placed = queries.packed_pieces(spark, samples).collect()
     assert sorted(row[:5] for row in placed) == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)

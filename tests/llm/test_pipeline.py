@@ -36,9 +36,13 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
         f"{tmp_path}/labels.parquet"
     )
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"], spark)
     decode = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))).decode
-    arrived = {row.doc_id: decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces}
+    arrived = {
+        key: decode(ids[:-1].tolist())
+        for row in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for key, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    }
     assert arrived == {**clean, 51: prose(51, 80), 54: prose(54, 100), 55: prose(55, 100)}
 
 
