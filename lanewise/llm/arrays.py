@@ -5,7 +5,10 @@ Many short lists are held as one flat array with `bounds`: list `i` is `bounds[i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,22 @@ _BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task's allocators give their spare memory back to the system when it is done.
+
+    Spark keeps idle Python workers, which would each hold on to the most that they ever needed.
+    """
+
+    @wraps(task)
+    def tidy_task(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return tidy_task
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with up to `max_bytes` each, or else one longer text."""
     ends = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)

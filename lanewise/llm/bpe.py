@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from lanewise.llm.arrays import as_binary, bounds_of, bytes_of, slices
+from lanewise.llm.arrays import as_binary, bounds_of, bytes_of, returning_memory, slices
 from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache, regroup
 from lanewise.llm.frames import fields_of, unwrap, wrap
 from lanewise.llm.merge_replay import Vocabulary, encode_words
@@ -33,6 +33,7 @@ def encode(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     vocabulary = _broadcast(docs, ranks_path)
 
     @F.arrow_udf("array<int>")
+    @returning_memory
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from _encode_blocks(batches, vocabulary())
 
@@ -47,6 +48,7 @@ def decode(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
     vocabulary = _broadcast(rows, ranks_path)
 
     @F.arrow_udf("binary")
+    @returning_memory
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = vocabulary()
         for ids in batches:
@@ -60,6 +62,7 @@ def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     vocabulary = _broadcast(docs, ranks_path)
 
     @F.arrow_udf("ids array<int>, decoded binary")
+    @returning_memory
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in _encode_blocks(batches, vocabulary()):
             decoded = _decode(ids, vocabulary())

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from lanewise.llm.arrays import as_binary, as_lists, bytes_of, is_space
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 CACHE_BYTES = 1 << 25
 
 # The white space of Unicode beyond ASCII.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.arrays import slices
+from lanewise.llm.arrays import returning_memory, slices
 from lanewise.llm.frames import KEY, releasing_shuffles, unwrap, wrap_keyed
 from lanewise.llm.shingles import CELL_BITS, ShingleSets
 from lanewise.llm.tiling import BLOCK_MEMBERS, all_links, spanning_links
@@ -105,6 +105,7 @@ class JaccardJoin:
         """Map each slice of rows with a `text` to the columns that `summarise` gives."""
         width = self._width
 
+        @returning_memory
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in slices(batch["text"]):

@@ -7,6 +7,7 @@ corpus is thus packed as one problem, without the waste of packing each partitio
 
 from __future__ import annotations
 
+import pickle
 import re
 from array import array
 from collections import Counter
@@ -19,7 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from lanewise.llm.arrays import as_binary, as_lists, bounds_of, owners, ranges, slices
+from lanewise.llm.arrays import (
+    as_binary,
+    as_lists,
+    bounds_of,
+    owners,
+    ranges,
+    returning_memory,
+    slices,
+)
 from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache
 from lanewise.llm.frames import unwrap, wrap
 from lanewise.llm.packing_plan import Pattern, plan_sequences
@@ -43,10 +52,14 @@ def cut_pieces(
     unsigned 32-bit little-endian numbers. Each row is a document, even if its id is null or
     repeated; other columns are dropped.
     """
-    encoding = docs.sparkSession.sparkContext.broadcast(ranked_encoding(tokenizer_path))
+    # Pickled, so that the loaded tables end with their task and don't stay in an idle worker.
+    context = docs.sparkSession.sparkContext
+    shipped = context.broadcast(pickle.dumps(ranked_encoding(tokenizer_path)))
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(lambda chunks: _encode(chunks, encoding.value))
+        encoding = pickle.loads(shipped.value)
+        cache = ChunkCache(lambda chunks: _encode(chunks, encoding))
         for batch in batches:
             for rows in slices(batch["text"], BLOCK_BYTES):
                 ids = cache.joined(batch["text"][rows])

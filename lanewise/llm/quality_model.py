@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.arrays import Words, as_lists, mix, owners, run_bounds, slices
+from lanewise.llm.arrays import Words, as_lists, mix, owners, returning_memory, run_bounds, slices
 
 MAX_LABELLED = 20_000
 
@@ -50,6 +50,7 @@ class QualityModel:
         weights, bias = self.weights, self.intercept - self.prior_logit
 
         @F.arrow_udf("double")
+        @returning_memory
         def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for features in _feature_blocks(batches):
                 yield pa.array((features * weights).sum(axis=1) + bias)
@@ -71,6 +72,7 @@ def fit_quality_model(
     sample = usable.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*lot).limit(max_labelled)
 
     @F.arrow_udf("array<float>")
+    @returning_memory
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in _feature_blocks(batches):
             yield as_lists(block.ravel(), _N_FEATURES * np.arange(len(block) + 1))

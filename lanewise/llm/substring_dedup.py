@@ -29,6 +29,7 @@ from lanewise.llm.arrays import (
     as_lists,
     bounds_of,
     ranges,
+    returning_memory,
     run_bounds,
     slices,
 )
@@ -76,6 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
     @F.arrow_udf(_CUT)
+    @returning_memory
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, verdicts in batches:
             for some in slices(texts):
@@ -87,6 +89,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _anchored(rows: DataFrame, window: int) -> DataFrame:
+    @returning_memory
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lot = []
         for found in (found for batch in batches for found in _stretches_of(batch, window)):
@@ -173,6 +176,7 @@ def _contested(candidates: DataFrame) -> DataFrame:
 
 
 def _windows(rows: DataFrame, contested: DataFrame, window: int) -> DataFrame:
+    @returning_memory
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["row"].field("text")

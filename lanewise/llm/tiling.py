@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.arrays import owners, run_bounds
+from lanewise.llm.arrays import owners, returning_memory, run_bounds
 from lanewise.llm.signature_tree import Tiles
 from lanewise.operators.skew import lookup_join
 from lanewise.scratch import materialize, materialize_counting
@@ -59,6 +59,7 @@ def all_links(
 ) -> DataFrame:
     """Every link within a group, as (`src`, `dst`, `similarity`) with the lesser node first."""
 
+    @returning_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tile in _whole_tiles(batches):
             for a, b, similarity in Tiles(rows, tile, threshold).similar_pairs():
@@ -142,6 +143,7 @@ def _connect(tiles: DataFrame, threshold: Fraction, is_last: bool = False) -> Da
     carried = tiles.select("node", "root") if is_last else tiles.drop(*_TILE[1:])
     names = carried.columns
 
+    @returning_memory
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tile in _whole_tiles(batches):
             known = run_bounds(tile, rows["root"].to_numpy())

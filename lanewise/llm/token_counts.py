@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from lanewise.llm.arrays import bounds_of, slices
+from lanewise.llm.arrays import bounds_of, returning_memory, slices
 from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache
 
 _PROBE = "It's  42 o'clock,\n\n  café  ... isn't it? "
@@ -35,6 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(tokenizer)))
 
     @F.arrow_udf("bigint")
+    @returning_memory
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         definition, whole = shipped.value
         cache = ChunkCache(_Counter(Tokenizer.from_str(definition), whole).count_all)
