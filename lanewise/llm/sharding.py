@@ -39,8 +39,7 @@ def assign_shards(
     n_rows = docs.count()
     n_buckets = max(1, math.ceil(n_rows / bucket_rows))
     n_files = math.ceil(n_buckets / buckets_per_file)
-    draw = F.xxhash64(F.lit(seed), "row.doc_id", F.when(F.isnull("row.doc_id"), F.col("row.text")))
-    rows = wrap(docs).withColumn("bucket", F.pmod(draw, F.lit(n_buckets)))
+    rows = _in_buckets(docs, n_buckets, seed)
 
     arrival = Window.partitionBy("bucket").orderBy("row.doc_id", "row.text")
     scattered = rows.repartition(n_files, "bucket")
@@ -83,6 +82,17 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     return F.aggregate(cards, F.array().cast("array<int>"), deal)
 
 
+def _in_buckets(docs: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    """Only a row without an id is drawn by its text, so counting the buckets reads no others."""
+
+    def drawn(rows: DataFrame, by: str) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(F.lit(seed), f"row.{by}"), F.lit(n_buckets))
+        return wrap(rows).withColumn("bucket", bucket)
+
+    has_id = F.col("doc_id").isNotNull()
+    return drawn(docs.where(has_id), "doc_id").union(drawn(docs.where(~has_id), "text"))
+
+
 def _bucket_orders(buckets: DataFrame, n_files: int, seed: int, max_cards: int) -> DataFrame:
     """Each bucket's `first` position in the corpus, and the `places` that its rows take in it."""
     sizes = materialize(buckets.groupBy("bucket").count())
