@@ -2,7 +2,7 @@
 
 The first pass scatters the rows over buckets by a seeded hash. The second puts each bucket in a
 Fisher-Yates order. The buckets end to end are a uniformly random order of the corpus, which is cut
-into shards of equal length. The rows themselves cross the network once.
+into shards of equal length. A row with an id of its own crosses the network once.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.frames import let, once, unwrap, wrap
-from lanewise.operators.ordering import running_totals
-from lanewise.scratch import materialize
+from lanewise.operators.ordering import row_numbers, running_totals
+from lanewise.operators.skew import lookup_join
+from lanewise.scratch import materialize, materialize_counting
 
 BUCKET_ROWS = 512
 BUCKETS_PER_FILE = 16
@@ -31,22 +32,21 @@ def assign_shards(
 
     The shards' row counts are at most one apart. The order depends on the ids, texts and arguments,
     and not on the cluster or the order of the input. Buckets hold about `bucket_rows` rows, which
-    should fit in a task's memory; a larger one spills. Copies of a text scatter like any other
-    rows. Null ids and texts are placed too, and rows equal in both get different slots.
+    should fit in a task's memory; a larger one spills. Null ids and texts are placed too. Rows
+    that share a text, an id or both scatter like any others, however many they are.
     """
     if min(n_shards, bucket_rows, buckets_per_file) < 1:
         raise ValueError("the numbers of shards, rows and buckets must be positive")
     n_rows = docs.count()
     n_buckets = max(1, math.ceil(n_rows / bucket_rows))
     n_files = math.ceil(n_buckets / buckets_per_file)
-    rows = _in_buckets(docs, n_buckets, seed)
+    rows = _with_draws(docs, seed).select("row", F.pmod("draw", F.lit(n_buckets)).alias("bucket"))
 
     arrival = Window.partitionBy("bucket").orderBy("row.doc_id", "row.text")
     scattered = rows.repartition(n_files, "bucket")
     scattered = scattered.withColumn("arrival", F.row_number().over(arrival) - 1)
-    orders = _bucket_orders(rows.select("bucket"), n_files, seed, max_cards=4 * bucket_rows + 64)
-    # Only rows that repeat an id can overflow a bucket's deck. They follow it as they arrived.
-    place = F.coalesce(F.get("places", F.col("arrival")), "arrival")
+    orders = _bucket_orders(rows.select("bucket"), n_files, seed)
+    place = F.get("places", F.col("arrival"))
     placed = scattered.join(orders.hint("merge"), "bucket")
     placed = placed.select("row", (F.col("first") + place).alias("position"))
 
@@ -82,24 +82,32 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     return F.aggregate(cards, F.array().cast("array<int>"), deal)
 
 
-def _in_buckets(docs: DataFrame, n_buckets: int, seed: int) -> DataFrame:
-    """Only a row without an id is drawn by its text, so counting the buckets reads no others."""
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row with a seeded hash of its own, `draw`.
 
-    def drawn(rows: DataFrame, by: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), f"row.{by}"), F.lit(n_buckets))
-        return wrap(rows).withColumn("bucket", bucket)
-
-    has_id = F.col("doc_id").isNotNull()
-    return drawn(docs.where(has_id), "doc_id").union(drawn(docs.where(~has_id), "text"))
-
-
-def _bucket_orders(buckets: DataFrame, n_files: int, seed: int, max_cards: int) -> DataFrame:
+    It is that of the id, so counting the buckets reads no texts. Rows that share an id, or have
+    none, are first numbered in blocks, and their number goes into the hash.
+    """
+    rows = wrap(docs).withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id"))
+    repeated = rows.groupBy("draw").count().where("count > 1").select("draw")
+    repeated, n_repeated = materialize_counting(repeated)
+    if not n_repeated:
+        return rows
+    sharing = lookup_join(rows, repeated, "draw", "semi")
+    # Stored, so that equal rows keep their tie-breakers when a task is run again.
+    sharing = materialize(sharing.withColumn("tie", F.monotonically_increasing_id()))
+    numbered = row_numbers(sharing, ["draw"], [F.xxhash64("row.text"), "tie"], "number")
+    drawn_again = numbered.select("row", F.xxhash64("draw", "number").alias("draw"))
+    return lookup_join(rows, repeated, "draw", "anti").unionByName(drawn_again)
+
+
+def _bucket_orders(buckets: DataFrame, n_files: int, seed: int) -> DataFrame:
     """Each bucket's `first` position in the corpus, and the `places` that its rows take in it."""
     sizes = materialize(buckets.groupBy("bucket").count())
     # Buckets that `repartition` sends to one task are neighbours, so that it writes one file.
     sizes = sizes.withColumn("file", F.pmod(F.hash("bucket"), F.lit(n_files)))
     ends = running_totals(sizes, [], ["file", "bucket"], {"end": F.col("count")})
-    places = fisher_yates(F.least("count", F.lit(max_cards)), F.xxhash64(F.lit(seed), "bucket"))
+    places = fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket"))
     return ends.repartition(n_files, "bucket").select(
         "bucket", (F.col("end") - F.col("count")).alias("first"), once(places).alias("places")
     )

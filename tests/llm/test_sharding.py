@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lanewise.llm import queries
@@ -61,12 +62,25 @@ def test_each_file_is_a_run_of_slots(spark, output):
         assert (np.diff(pq.ParquetFile(file).read()["slot"].to_numpy()) == 1).all()
 
 
-def test_rows_that_overflow_their_bucket_are_all_placed(spark):
+def test_a_table_of_one_repeated_row_is_all_placed(spark):
     rows = assign_shards(table(spark, [(1, "same")] * 300), 4, bucket_rows=2).collect()
     assert len(rows) == 300
     assert_even_and_gapless(rows, 4)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_repeated_over_a_third_of_the_table_scatters_like_any_other(
+    spark, many_partitions, hot_id
+):
+    docs = copies(spark, 2000).union(table(spark, [(hot_id, "hot")] * 1000))
+    rows = assign_shards(docs, 10, bucket_rows=50).collect()
+    assert Counter(row[:2] for row in rows) == Counter(docs.collect())
+    assert_even_and_gapless(rows, 10)
+    hot_rows = Counter(row.shard for row in rows if row.text == "hot")
+    assert all(65 < hot_rows[shard] < 135 for shard in range(10))
+    assert set(assign_shards(docs.repartition(3), 10, bucket_rows=50).collect()) == set(rows)
+
+
 def test_odd_rows_in_more_shards_than_rows(odd_docs):
     sharded = assign_shards(odd_docs.withColumn("SHARD", F.lit("stale")), 40)
     rows = sharded.collect()
