@@ -69,11 +69,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Both joins below read this one shuffle of the texts.
     rows = rows.repartition(*KEY)
     acquitted = _found_once(_windows(rows, _contested(candidates), window))
+    # A set, since all copies of a repeated row bring the same verdicts and each is handed them all.
     verdicts = (
         candidates.select(*KEY, "start", "n_windows", F.lit(1).alias("vote"))
         .union(acquitted.select(*KEY, "start", F.lit(1), F.lit(-1)))
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "n_windows", "vote")).alias("verdicts"))
+        .agg(F.collect_set(F.struct("start", "n_windows", "vote")).alias("verdicts"))
     )
 
     @F.arrow_udf(_CUT)

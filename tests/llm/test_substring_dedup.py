@@ -97,6 +97,12 @@ def test_odd_rows(odd_docs):
     assert_keeps_clashing_columns(result)
 
 
+def test_a_row_repeated_many_times_loses_its_words_and_spares_the_others(spark):
+    docs = table(spark, [(1, prose("hot", 80))] * 30_000 + [(2, prose("clean", 80))])
+    counted = remove_repeats(docs).groupBy("doc_id", "n_removed").count()
+    assert set(counted.collect()) == {(1, 80, 30_000), (2, 0, 1)}
+
+
 def test_empty_table(no_docs):
     assert remove_repeats(no_docs).collect() == []
 
