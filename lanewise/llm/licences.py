@@ -29,16 +29,23 @@ _SENTENCE_BREAKS = (
     rf"{_STOP}|:{_MARGIN}\n|\n{_MARGIN}\n|(?m:^){_MARGIN}copyright (?:\(c\)|©|\d)[^\n.]*+",
 )
 _WORK = "article|code|content|document|file|library|page|program|project|software|text|work"
+_PLACE = "page|repository|site|website|wiki"
+_SUBJECT = rf"(?:(?:all|the|these|this) )?(?:source )?(?:{_WORK})s?(?: [io]n this (?:{_PLACE}))?"
 _GRANTED = "available|distributed|licen[cs]ed|provided|published|released"
+_PROVISO = "(?:except where|unless) otherwise (?:indicated|noted|specified|stated)"
 # Applied in order to a lower-cased sentence. The patterns mean the same in Java and Python.
 _NORMALISATION = (
     (r"https?://[!-~]+", " "),
+    (rf"^{_MARGIN}(?:copyright|©).*[,;] (?=(?:{_GRANTED}) under )", ""),
+    (rf"^{_MARGIN}licen[cs]e:", "licensed under "),
     (r"[^a-z0-9]+", " "),
+    (rf"^ ?{_PROVISO} ", ""),
     (r"^ ?spdx license identifier ", "licensed under "),
     (r"^ ?(?:copyright |c |\d{4} ).*(?=all rights reserved ?$)", ""),
     (r"^ ?neither the name of .* nor ", "neither holder nor "),
-    (rf"^ ?(?:this|the) (?:{_WORK}) is ", "work is "),
+    (rf"^ ?{_SUBJECT} (?:is|are) (?:hereby )?(?:made )?", "work is "),
     (rf"^ ?(?:work is )?(?:{_GRANTED}) under (?:the terms of )?", "licensed under "),
+    (rf" (?:{_PROVISO}|additional terms may apply|see (?:the )?licen[cs]e\b.*) ?$", ""),
     (r"(?:\b|(?<=gpl))v ?(?=\d)", " "),
     (r"(?<=\d) 0\b|\b(?:an?|the|licen[cs]e|version|international|unported|only|or later)\b", ""),
     (" ", ""),

@@ -50,6 +50,24 @@ def test_notices_are_found_in_their_usual_wordings(spark):
     assert [row.licence for row in found] == list(notices.values())
 
 
+def test_a_notice_is_found_inside_the_clauses_that_sites_put_around_it(spark):
+    notices = {
+        "Except where otherwise noted, content on this site is licensed under a Creative Commons "
+        "Attribution 4.0 International license.": "CC-BY-4.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; "
+        "additional terms may apply.": "CC-BY-SA-4.0",
+        "All pages are made available under CC BY-ND 3.0 unless otherwise stated.": "CC-BY-ND-3.0",
+        "This project is licensed under the MIT License - see the LICENSE file.": "MIT",
+        "The source code is hereby released under the ISC licence.": "ISC",
+        "Copyright 2021 Example Ltd, licensed under the Apache License 2.0": "Apache-2.0",
+        "License: BSD-3-Clause": "BSD-3-Clause",
+        "No content on this site is licensed under the MIT License.": None,
+        "Copyright 2021 Example Ltd, not licensed under the MIT License.": None,
+        "Licensed under the MIT License, except for commercial use.": None,
+    }
+    assert [row.licence for row in scan(spark, notices)] == list(notices.values())
+
+
 def test_a_rule_needs_its_sentences_in_order_and_close_together(spark):
     grant, condition = (SENTENCES[name][0] for name in ("mit-grant", "mit-condition"))
     texts = [
