@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.frames import let, once, unwrap, wrap
@@ -40,15 +40,14 @@ def assign_shards(
     n_rows = docs.count()
     n_buckets = max(1, math.ceil(n_rows / bucket_rows))
     n_files = math.ceil(n_buckets / buckets_per_file)
-    rows = _with_draws(docs, seed).select("row", F.pmod("draw", F.lit(n_buckets)).alias("bucket"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "ticket"), F.lit(n_buckets))
+    rows = _with_tickets(docs).withColumn("bucket", bucket)
 
-    arrival = Window.partitionBy("bucket").orderBy("row.doc_id", "row.text")
-    scattered = rows.repartition(n_files, "bucket")
-    scattered = scattered.withColumn("arrival", F.row_number().over(arrival) - 1)
-    orders = _bucket_orders(rows.select("bucket"), n_files, seed)
-    place = F.get("places", F.col("arrival"))
-    placed = scattered.join(orders.hint("merge"), "bucket")
-    placed = placed.select("row", (F.col("first") + place).alias("position"))
+    # The orders are made from the tickets alone, so whole rows are sorted only to be written.
+    orders = _bucket_orders(rows.drop("row"), n_files, seed)
+    placed = rows.repartition(n_files, "bucket").join(orders.hint("shuffle_hash"), "bucket")
+    position = F.expr("first + places[int(array_position(tickets, ticket)) - 1]")
+    placed = placed.select("row", position.alias("position"))
 
     shard = F.expr(f"position * {n_shards} div {max(n_rows, 1)}")
     placed = placed.withColumn("shard", shard)
@@ -82,32 +81,34 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     return F.aggregate(cards, F.array().cast("array<int>"), deal)
 
 
-def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
-    """Each row with a seeded hash of its own, `draw`.
+def _with_tickets(docs: DataFrame) -> DataFrame:
+    """Each row with a `ticket`, a number that no other row has.
 
-    It is that of the id, so counting the buckets reads no texts. Rows that share an id, or have
-    none, are first numbered in blocks, and their number goes into the hash.
+    It is a hash of the id, so finding it reads no texts. The rows that would share one, such as
+    those with a repeated or null id, are numbered in blocks instead, from -1 down.
     """
-    rows = wrap(docs).withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id"))
-    repeated = rows.groupBy("draw").count().where("count > 1").select("draw")
+    rows = wrap(docs).withColumn("ticket", F.shiftrightunsigned(F.xxhash64("row.doc_id"), 1))
+    repeated = rows.groupBy("ticket").count().where("count > 1").select("ticket")
     repeated, n_repeated = materialize_counting(repeated)
     if not n_repeated:
         return rows
-    sharing = lookup_join(rows, repeated, "draw", "semi")
+    sharing = lookup_join(rows, repeated, "ticket", "semi")
     # Stored, so that equal rows keep their tie-breakers when a task is run again.
     sharing = materialize(sharing.withColumn("tie", F.monotonically_increasing_id()))
-    numbered = row_numbers(sharing, ["draw"], [F.xxhash64("row.text"), "tie"], "number")
-    drawn_again = numbered.select("row", F.xxhash64("draw", "number").alias("draw"))
-    return lookup_join(rows, repeated, "draw", "anti").unionByName(drawn_again)
+    numbered = row_numbers(sharing, [], ["ticket", F.xxhash64("row.text"), "tie"], "number")
+    renumbered = numbered.selectExpr("row", "-number AS ticket")
+    return lookup_join(rows, repeated, "ticket", "anti").unionByName(renumbered)
 
 
-def _bucket_orders(buckets: DataFrame, n_files: int, seed: int) -> DataFrame:
-    """Each bucket's `first` position in the corpus, and the `places` that its rows take in it."""
-    sizes = materialize(buckets.groupBy("bucket").count())
+def _bucket_orders(tickets: DataFrame, n_files: int, seed: int) -> DataFrame:
+    """Each bucket's `first` position in the corpus, its `tickets`, and their `places` in it."""
+    members = F.sort_array(F.collect_list("ticket")).alias("tickets")
+    buckets = materialize(tickets.groupBy("bucket").agg(members))
     # Buckets that `repartition` sends to one task are neighbours, so that it writes one file.
-    sizes = sizes.withColumn("file", F.pmod(F.hash("bucket"), F.lit(n_files)))
-    ends = running_totals(sizes, [], ["file", "bucket"], {"end": F.col("count")})
-    places = fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket"))
+    buckets = buckets.withColumn("file", F.pmod(F.hash("bucket"), F.lit(n_files)))
+    size = F.size("tickets")
+    ends = running_totals(buckets, [], ["file", "bucket"], {"end": size})
+    places = fisher_yates(size, F.xxhash64(F.lit(seed), "bucket"))
     return ends.repartition(n_files, "bucket").select(
-        "bucket", (F.col("end") - F.col("count")).alias("first"), once(places).alias("places")
+        "bucket", (F.col("end") - size).alias("first"), "tickets", once(places).alias("places")
     )
