@@ -24,8 +24,8 @@ def wrap(docs: DataFrame) -> DataFrame:
 def wrap_keyed(docs: DataFrame) -> DataFrame:
     """`wrap`, with a `KEY` that is never null and tells apart different texts under one id."""
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc"),
-        F.hash("doc_id", "text").alias("version"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.hash("text")).alias("doc"),
+        F.xxhash64("doc_id", "text").alias("version"),
         F.struct("*").alias("row"),
     )
 

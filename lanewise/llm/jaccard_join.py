@@ -155,7 +155,7 @@ class JaccardJoin:
         return self._over_sets(
             self._rows.selectExpr(*KEY, "bigint(row.doc_id) AS doc_id", "row.text AS text"),
             sign,
-            "doc bigint, version int, doc_id bigint, digest bigint, `check` bigint, "
+            "doc bigint, version bigint, doc_id bigint, digest bigint, `check` bigint, "
             "size bigint, lead bigint, bitmap binary, prefix array<bigint>",
         ).withColumn("node", F.monotonically_increasing_id())
 

@@ -41,10 +41,10 @@ WINDOW = 35
 STRETCHES_PER_LOT = 1_000_000
 
 _STRETCHES = (
-    "doc bigint, version int, start int, n_windows int, anchor bigint, content bigint, "
+    "doc bigint, version bigint, start int, n_windows int, anchor bigint, content bigint, "
     "copies int, variant int, contested boolean"
 )
-_WINDOWS = "doc bigint, version int, start int, anchor bigint, content bigint, copies bigint"
+_WINDOWS = "doc bigint, version bigint, start int, anchor bigint, content bigint, copies bigint"
 _CUT = (
     "text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start: bigint, n_words: bigint>>"
