@@ -19,11 +19,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import returning_memory, slices
 from lanewise.llm.frames import KEY, releasing_shuffles, unwrap, wrap_keyed
+from lanewise.llm.repeated_rows import split_off_copies
 from lanewise.llm.shingles import CELL_BITS, ShingleSets
 from lanewise.llm.tiling import BLOCK_MEMBERS, all_links, spanning_links
 from lanewise.operators.components import connected_components
@@ -57,6 +58,8 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._rows = wrap_keyed(docs)
+        single, copies = split_off_copies(self._rows)
+        self._distinct_rows = single.unionByName(copies.dropDuplicates(KEY))
         self._width = width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._block_members = block_members
@@ -92,9 +95,8 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """The input with one row of each component: that with the least id, nulls last."""
         losers = self._labelled().where("least.doc != doc OR least.version != version")
-        rows = self._rows.join(losers.select(*KEY).hint("shuffle_hash"), KEY, "anti")
-        copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-        return unwrap(rows.withColumn("copy", copy).where("copy = 1"), {})
+        losers = losers.select(*KEY).distinct().hint("shuffle_hash")
+        return unwrap(self._distinct_rows.join(losers, KEY, "anti"), {})
 
     def _over_sets(
         self,
@@ -191,7 +193,7 @@ class JaccardJoin:
             }
 
         wanted = neighbourhoods.join(self._classes.select("node", *KEY), "node")
-        texts = self._rows.join(wanted.hint("shuffle_hash"), KEY)
+        texts = self._distinct_rows.join(wanted.hint("shuffle_hash"), KEY)
         return self._over_sets(
             texts.select("group", "node", F.col("row.text").alias("text")),
             spell_out,

@@ -33,6 +33,7 @@ from lanewise.llm.chunks import BLOCK_BYTES, ChunkCache
 from lanewise.llm.frames import unwrap, wrap
 from lanewise.llm.packing_plan import Pattern, plan_sequences
 from lanewise.llm.ranked_vocabulary import ranked_encoding
+from lanewise.llm.repeated_rows import with_tickets
 from lanewise.scratch import materialize
 
 CAPACITY = 2048
@@ -72,8 +73,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id`, gapless from 0, and its `offset` there, gapless too.
 
     Places follow from `length`, `doc_id` and `piece`, whatever the order of the input; pieces equal
-    in all three take neighbouring ones. A length outside 1 to `capacity` is an error. The pieces
-    are stored once and shuffled once.
+    in all three are spread like any others, however many they are. A length outside 1 to
+    `capacity` is an error. A piece with a name of its own is stored once and shuffled once.
     """
     rows = materialize(wrap(pieces).withColumn("length", F.col("row.length")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -145,13 +146,14 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) ->
 def _numbered(rows: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
     """Number the pieces of each length from 1. A frequent length is hashed over many lanes."""
     n_lanes = [1 + counts.get(n, 0) * n // TOKENS_PER_LANE for n in range(capacity + 1)]
-    order, lane = ["row.doc_id", "row.piece"], ["length", "lane"]
+    lane = ["length", "lane"]
     own_lanes = F.expr(f"array({', '.join(map(str, n_lanes))})[int(length)]")
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64(*order), own_lanes))
+    rows = with_tickets(rows, F.xxhash64("row.doc_id", "row.piece"), F.col("length"))
+    rows = rows.withColumn("lane", F.pmod("ticket", own_lanes))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     starts = rows.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("before"))
     return (
-        rows.withColumn("in_lane", F.row_number().over(Window.partitionBy(*lane).orderBy(*order)))
+        rows.withColumn("in_lane", F.row_number().over(Window.partitionBy(*lane).orderBy("ticket")))
         .join(starts.hint("merge"), lane)
         .withColumn("number", F.col("before") + F.col("in_lane"))
     )

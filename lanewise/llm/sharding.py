@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.frames import let, once, unwrap, wrap
-from lanewise.operators.ordering import row_numbers, running_totals
-from lanewise.operators.skew import lookup_join
-from lanewise.scratch import materialize, materialize_counting
+from lanewise.llm.repeated_rows import with_tickets
+from lanewise.operators.ordering import running_totals
+from lanewise.scratch import materialize
 
 BUCKET_ROWS = 512
 BUCKETS_PER_FILE = 16
@@ -41,7 +41,8 @@ def assign_shards(
     n_buckets = max(1, math.ceil(n_rows / bucket_rows))
     n_files = math.ceil(n_buckets / buckets_per_file)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "ticket"), F.lit(n_buckets))
-    rows = _with_tickets(docs).withColumn("bucket", bucket)
+    rows = with_tickets(wrap(docs), F.xxhash64("row.doc_id"), F.xxhash64("row.text"))
+    rows = rows.withColumn("bucket", bucket)
 
     # The orders are made from the tickets alone, so whole rows are sorted only to be written.
     orders = _bucket_orders(rows.drop("row"), n_files, seed)
@@ -81,25 +82,6 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     return F.aggregate(cards, F.array().cast("array<int>"), deal)
 
 
-def _with_tickets(docs: DataFrame) -> DataFrame:
-    """Each row with a `ticket`, a number that no other row has.
-
-    It is a hash of the id, so finding it reads no texts. The rows that would share one, such as
-    those with a repeated or null id, are numbered in blocks instead, from -1 down.
-    """
-    rows = wrap(docs).withColumn("ticket", F.shiftrightunsigned(F.xxhash64("row.doc_id"), 1))
-    repeated = rows.groupBy("ticket").count().where("count > 1").select("ticket")
-    repeated, n_repeated = materialize_counting(repeated)
-    if not n_repeated:
-        return rows
-    sharing = lookup_join(rows, repeated, "ticket", "semi")
-    # Stored, so that equal rows keep their tie-breakers when a task is run again.
-    sharing = materialize(sharing.withColumn("tie", F.monotonically_increasing_id()))
-    numbered = row_numbers(sharing, [], ["ticket", F.xxhash64("row.text"), "tie"], "number")
-    renumbered = numbered.selectExpr("row", "-number AS ticket")
-    return lookup_join(rows, repeated, "ticket", "anti").unionByName(renumbered)
-
-
 def _bucket_orders(tickets: DataFrame, n_files: int, seed: int) -> DataFrame:
     """Each bucket's `first` position in the corpus, its `tickets`, and their `places` in it."""
     members = F.sort_array(F.collect_list("ticket")).alias("tickets")

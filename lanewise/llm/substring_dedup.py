@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import (
@@ -35,6 +35,7 @@ from lanewise.llm.arrays import (
 )
 from lanewise.llm.frames import KEY, fields_of, releasing_shuffles, unwrap, wrap_keyed
 from lanewise.llm.recompression import stretches
+from lanewise.llm.repeated_rows import split_off_copies
 from lanewise.scratch import materialize
 
 WINDOW = 35
@@ -66,10 +67,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = wrap_keyed(docs)
     with releasing_shuffles(docs.sparkSession):
         candidates = materialize(_on_shared_anchors(_anchored(rows, window)))
+    rows, copies = split_off_copies(rows)
     # Both joins below read this one shuffle of the texts.
     rows = rows.repartition(*KEY)
-    acquitted = _found_once(_windows(rows, _contested(candidates), window))
-    # A set, since all copies of a repeated row bring the same verdicts and each is handed them all.
+    distinct = rows.unionByName(copies.dropDuplicates(KEY))
+    acquitted = _found_once(_windows(distinct, _contested(candidates), window))
+    # A set, since all copies of a repeated row bring the same verdicts.
     verdicts = (
         candidates.select(*KEY, "start", "n_windows", F.lit(1).alias("vote"))
         .union(acquitted.select(*KEY, "start", F.lit(1), F.lit(-1)))
@@ -85,10 +88,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield _cut(texts[some], verdicts[some], window)
 
     rows = rows.join(verdicts.hint("shuffle_hash"), KEY, "left")
+    rows = rows.unionByName(copies.withColumn("verdicts", _against_every_window(window)))
     rows = rows.withColumn("cut", cut("row.text", "verdicts"))
     return unwrap(rows, fields_of(rows, "cut"))
 
 
+def _against_every_window(window: int) -> Column:
+    """The verdicts on a repeated row, which needn't travel to learn them."""
+    n_words = F.regexp_count("row.text", F.lit(r"\S+"))
+    n_windows = F.greatest(n_words - window + 1, F.lit(0)).alias("n_windows")
+    return F.array(F.struct(F.lit(0).alias("start"), n_windows, F.lit(1).alias("vote")))
+
+
 def _anchored(rows: DataFrame, window: int) -> DataFrame:
     @returning_memory
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +162,16 @@ def _on_shared_anchors(anchored: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs elsewhere too; `contested` if with another content."""
     # Only one row per lot and anchor has anything to learn from the others. The rest scatter.
     needs_others = F.col("anchor").isNotNull() & (F.col("variant") == 0)
-    salt = F.when(~needs_others, F.xxhash64(*KEY, "start"))
-    on_anchor = Window.partitionBy("anchor", salt)
+    salt = F.when(~needs_others, F.hash(*KEY, "start", F.spark_partition_id()))
+    on_anchor = Window.partitionBy("anchor", "salt")
     contested = F.max("contested").over(on_anchor) | (
         F.min("content").over(on_anchor) != F.max("content").over(on_anchor)
     )
     return (
-        anchored.withColumns({"contested": contested, "total": F.sum("copies").over(on_anchor)})
+        anchored.withColumn("salt", salt)
+        .withColumns({"contested": contested, "total": F.sum("copies").over(on_anchor)})
         .where("anchor IS NULL OR contested OR total > 1")
-        .drop("variant", "total")
+        .drop("variant", "salt", "total")
     )
 
 

@@ -2,7 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.llm import packing
+from lanewise.llm.jaccard_join import JaccardJoin
 from lanewise.llm.substring_dedup import remove_repeats
+from tests.llm.corpora import prose, table
+
+N_COPIES = 20_000
+HOT_TEXT = prose("hot", 120)
+
+
+@pytest.fixture(params=[7, None])
+def copies(spark, request) -> DataFrame:
+    """One row, many times in each of eight partitions."""
+    row = F.lit(request.param).cast("bigint"), F.lit(HOT_TEXT)
+    return spark.range(0, N_COPIES, 1, 8).select(*row).toDF("doc_id", "text")
+
+
+def collect_with_task(rows: DataFrame, *columns: str) -> list:
+    return rows.select(*columns, F.spark_partition_id().alias("task")).collect()
+
+
+def largest_task(rows: list) -> int:
+    return max(Counter(row.task for row in rows).values())
 
 
 def test_many_texts_under_one_id_keep_their_own_verdicts(spark):
@@ -11,3 +38,25 @@ def test_many_texts_under_one_id_keep_their_own_verdicts(spark):
     echoes = words.where("id % 2 = 0").selectExpr("id + 2 AS doc_id", "text")
     cut = remove_repeats(crowd.union(echoes), window=1).where("doc_id = 1")
     assert dict(cut.groupBy("n_removed").count().collect()) == {0: 200_000, 1: 200_000}
+
+
+def test_copies_of_a_row_are_cut_in_many_tasks(spark, copies, many_partitions):
+    quote = " ".join(HOT_TEXT.split()[10:50])
+    others = table(spark, [(8, f"{prose('before', 30)} {quote} {prose('after', 30)}")])
+    cut = collect_with_task(remove_repeats(copies.union(others)), "n_words", "n_removed")
+    assert Counter(row[:2] for row in cut) == {(120, 120): N_COPIES, (100, 40): 1}
+    assert largest_task(cut) < N_COPIES / 3
+
+
+def test_copies_of_a_row_are_compared_as_one(spark, copies):
+    others = table(spark, [(3, f"{HOT_TEXT} Updated."), (9, prose("other", 120))])
+    join = JaccardJoin(copies.union(others))
+    assert join.pairs().count() == 1
+    assert sorted(row.doc_id for row in join.survivors().collect()) == [3, 9]
+
+
+def test_equal_pieces_are_placed_in_many_tasks(copies, many_partitions):
+    pieces = copies.selectExpr("doc_id", "0 AS piece", "512L AS length")
+    placed = collect_with_task(packing.pack(pieces), "sequence_id", "offset")
+    assert sorted(row[:2] for row in placed) == [(n // 4, n % 4 * 512) for n in range(N_COPIES)]
+    assert largest_task(placed) < N_COPIES / 3
