@@ -76,13 +76,19 @@ class TableBySpan(LiveTable):
     def place(self, rows: DataFrame, step: int | None) -> Placement:
         rows, observed = materialize_observing(rows, F.collect_set(self.moment).alias("moments"))
         stored = self.partitions()
-        parts = _covering(sorted(observed["moments"]), stored, min(self.period_seconds, _SPAN_CODE))
+        parts = self._spans(observed["moments"], stored)
 
         def locate(placed: DataFrame) -> DataFrame:
             return placed.withColumn(PART, self.moment).withColumn(PART, F.expr(_search(parts)))
 
         return Placement(rows, sorted(set(parts).intersection(stored)), locate)
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return self._spans(rows.agg(F.collect_set(self.moment)).first()[0], self.partitions())
+
+    def _spans(self, moments: Sequence[int], stored: list[int]) -> list[int]:
+        return _covering(sorted(moments), stored, min(self.period_seconds, _SPAN_CODE))
+
 
 @dataclass(frozen=True, eq=False)
 class TableByFirstStep(LiveTable):

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.analytics.network import JAM_SPEED
-from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start
+from lanewise.functions.clock import MINUTE, SLOT, duration, interval_start, slot_number
 from lanewise.operators.network import feeding, roads
 from lanewise.operators.readings import with_vehicles
-from lanewise.schemas import TIME
+from lanewise.schemas import TIME, Schema
 from lanewise.scratch import materialize
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import TIMED_READING, parse_messages, usable
@@ -31,7 +31,7 @@ class QueueSpillback(StreamJob):
     """Table `spillbacks`: each jammed slot that a feeding segment follows within a few slots.
 
     Either jam may be reported first. So all jammed slots are kept in the table `jams`, and each
-    micro-batch looks for matches in the periods around its own.
+    micro-batch matches its own with those in the slots around them.
     """
 
     segments: Lookup
@@ -46,22 +46,31 @@ class QueueSpillback(StreamJob):
 
     def write(self, batch: DataFrame, epoch: int) -> DataFrame:
         new = materialize(batch.distinct())
-        jams = self.table_by_time("jams", JAMS, "slot_start")
+        jams = self._by_slot("jams", JAMS)
         jams.append_new(new)
         around = _shifted(new, range(-self.max_lag_slots, self.max_lag_slots + 1))
         ends = roads(current(self.segments)).select("report_id", "src", "dst").distinct()
-        jammed = materialize(jams.read(jams.partitions_of(around)).join(ends, "report_id"))
+        nearby = jams.read(jams.partitions_of(around))
+        flagged = nearby.join(new.withColumn("is_new", F.lit(True)), list(JAMS), "left")
+        jammed = materialize(flagged.join(ends, "report_id"))
         # Moving the upstream jams back by each lag makes the match an equi-join on the slot.
         upstream = _shifted(jammed, range(1, self.max_lag_slots + 1))
+        downstream = jammed.withColumnRenamed("is_new", "is_new_ahead")
         key = ["upstream_id", "downstream_id", "slot_start"]
-        matches = feeding(upstream, jammed, "slot_start")
-        return self._spillbacks().accumulate(matches, key, each(F.min, "lag_minutes"), epoch)
+        least_lag = each(F.min, "lag_minutes")
+        # Where the least lag lies between two earlier jams, it is stored already.
+        is_new = F.expr("min_by(is_new OR is_new_ahead, lag_minutes) AS is_new")
+        matches = feeding(upstream, downstream, "slot_start").groupBy(*key).agg(*least_lag, is_new)
+        return self._spillbacks().accumulate(matches.where("is_new"), key, least_lag, epoch)
 
     def result(self) -> DataFrame:
         return self._spillbacks().read()
 
     def _spillbacks(self) -> Table:
-        return self.table_by_time("spillbacks", SPILLBACKS, "slot_start")
+        return self._by_slot("spillbacks", SPILLBACKS)
+
+    def _by_slot(self, name: str, schema: Schema) -> Table:
+        return self.table_by_span(name, schema, slot_number("slot_start") * SLOT)
 
 
 def _shifted(jams: DataFrame, lag_slots: range) -> DataFrame:

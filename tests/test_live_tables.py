@@ -10,6 +10,7 @@ from lanewise.sources.topics import TOPIC
 from lanewise.streaming.batch_statistics import BatchStatistics, FileStatistics
 from lanewise.streaming.places import BusiestPlaces
 from lanewise.streaming.segments import SlowdownAlerts
+from lanewise.streaming.spillback import QueueSpillback
 from tests.building import at, frame, message, reading, reading_line, segment
 from tests.comparing import assert_same_rows
 
@@ -59,3 +60,16 @@ def test_an_old_slow_reading_leaves_later_alerts_alone(spark, output):
     assert rows_written(job, slow(*range(10)), 0) == 10 + 1
     # The one alert is staged and then published.
     assert rows_written(job, slow(0), 1) == 2
+
+
+def test_a_lasting_queue_writes_only_its_newest_spillback(spark, output):
+    ahead = segment("ahead", start=(56.2, 10.2), end=(56.3, 10.3))
+    job = QueueSpillback(spark, output, frame(spark, schemas.SEGMENTS, [segment("behind"), ahead]))
+
+    def jams(slot: int) -> list[dict]:
+        slow = {"avg_speed": 5, "measured_at": at(5 * slot)}
+        return [message(reading_line(key, **slow)) for key in ("ahead", "behind")]
+
+    # Two jams are appended. The one new match is staged and published, unless it is the first.
+    assert [rows_written(job, jams(slot), slot) for slot in range(4)] == [2, 3, 4, 4]
+    assert sorted(job.result().collect()) == [("behind", "ahead", at(5 * n), 5) for n in range(3)]
