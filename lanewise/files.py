@@ -26,6 +26,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """`path` as the operating system spells it, or None if only Hadoop can reach it."""
+    system, location = locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise import files
 from lanewise.concurrency import run_together
 from lanewise.operators.summaries import MEASURES
 from lanewise.schemas import READINGS
 from lanewise.sinks.table import Table
+from lanewise.sinks.text_files import overwrite_text_files
 from lanewise.sources.formats import READING_FIELDS, WHOLE_READING, parse_lines, rejected, usable
 from lanewise.sources.text import read_text_lines
 
@@ -34,9 +34,10 @@ def export_archive(readings: DataFrame, output: str) -> DataFrame:
 
 
 def _obstacle() -> Column:
+    lacks_measure = F.expr(" OR ".join(f"{name} IS NULL" for name in MEASURES.values()))
     return (
         F.when(F.col("report_id").isNull(), "no_key")
-        .when(F.size(F.array_compact(F.array(*MEASURES.values()))) < len(MEASURES), "no_measure")
+        .when(lacks_measure, "no_measure")
         .when(F.concat_ws("", "report_id", "status").rlike(r"[,\r\n]"), "separator_in_text")
     )
 
@@ -45,13 +46,13 @@ def _write_files(readings: DataFrame, folder: Table) -> None:
     """One range shuffle. Each task writes a file for each segment of which it has a stretch."""
     # Keys may differ only in case or hold any character, so a hash tells their files apart.
     legible = F.regexp_replace(F.substring("report_id", 1, 16), r"\W", "-")
-    stem = F.concat_ws("_", F.lit("link"), legible, F.md5("report_id")).alias("stem")
-    time = F.translate(F.substring(F.col("measured_at").cast("string"), 1, 19), " ", "T")
+    stem = F.concat_ws("_", F.lit("link"), legible, F.md5("report_id"))
+    time = F.replace(F.col("measured_at").cast("string").substr(1, 19), F.lit(" "), F.lit("T"))
     fields = {name: F.col(name).cast("string") for name in READING_FIELDS} | {"measured_at": time}
     line = F.array_join(F.array(*fields.values()), ",", "").alias("value")
-    order = ["stem", F.col("measured_at").asc_nulls_last(), "value"]
-    lines = readings.select(stem, "measured_at", line).repartitionByRange(*order)
-    writer = lines.sortWithinPartitions(*order).drop("measured_at").write.partitionBy("stem")
+    in_time = F.col("measured_at").asc_nulls_last()
+    # The hash lets a range end among readings of one segment and time, such as those without one.
+    ranges = readings.repartitionByRange("report_id", in_time, F.xxhash64(*READINGS))
+    lines = ranges.select("report_id", "measured_at", line)
     folder.create()
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder.path)
-    files.flatten(readings.sparkSession, folder.path, ".csv")
+    overwrite_text_files(lines, folder.path, "report_id", [in_time, "value"], stem, ".csv")

@@ -9,6 +9,8 @@ from lanewise import schemas
 from lanewise.sources.tables import read_table
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+# What opening a file counts for, in bytes of text to parse, when files are dealt out to tasks.
+OPEN_COST_BYTES = 32 * 1024
 
 
 def read_reading_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,15 +41,29 @@ def read_text_lines(
     parallel splits, whose first line numbers come from a pass that only counts.
     """
     is_small = F.col("_metadata.file_size") <= small_file_bytes
-    small = _lines_of_whole_files(spark.read.text(path, wholetext=True).where(is_small))
-    return small.unionByName(_lines_of_splits(spark.read.text(path).where(~is_small)))
+    small = _lines_of_whole_files(_whole_files(spark, path).where(is_small))
+    return _lines_of_splits(spark.read.text(path).where(~is_small)).unionByName(small)
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row per file, in as many tasks as their bytes call for.
+
+    By default Spark counts 4 MB for each file, which makes a task of every 32 files however small.
+    A scan keeps the settings of the session that made it, so the caller's session is left alone.
+    """
+    own = spark._jsparkSession.cloneSession()
+    own.conf().set("spark.sql.files.openCostInBytes", str(OPEN_COST_BYTES))
+    return DataFrame(own.read().option("wholetext", "true").text(path), spark)
 
 
 def _lines_of_whole_files(texts: DataFrame) -> DataFrame:
+    text = F.replace(F.replace("value", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     # As in Spark's line reader, a byte order mark is no text and a final line end opens no line.
-    body = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n|\r|\n)\z", "")
-    lines = texts.where(F.col("value") != "").select(
-        _file_name(), F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("position", "line")
+    body = F.regexp_replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\n\z", "")
+    lines = (
+        texts.where(F.col("value") != "")
+        .select(_file_name(), "value")
+        .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("position", "line"))
     )
     line_no = F.col("position").cast("bigint") + 1
     return lines.select("file_name", line_no.alias("line_no"), "line")

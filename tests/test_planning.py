@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from lanewise import schemas
+from lanewise import files, schemas
 from lanewise.analytics.detours import closure_detours
 from lanewise.analytics.journeys import street_journey_times
 from lanewise.analytics.junctions import snap_ends
@@ -48,6 +48,31 @@ def test_an_export_replaces_the_last_and_gives_all_back(spark, awkward, output,
     assert stored == {line.file_name for line in lines} and len(stored) > len(stretches)
 
 
+def test_tasks_write_the_exported_files_in_place(spark, output, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(files, "flatten", lambda *_: pytest.fail("files were moved one by one"))
+    archive = [reading(str(n % 20), reading_id=n, measured_at=at(n)) for n in range(200)]
+    export_archive(frame(spark, schemas.READINGS, archive[:1]), output)
+    # Made up for the test: what a task leaves behind when it is stopped in the middle of a line.
+    Path(output, "readings", "_draft-0").write_text("OK,60")
+
+    lines = export_archive(frame(spark, schemas.READINGS, archive[::-1]), output).collect()
+    numbered = [(line.report_id, line.line_no, line.reading_id) for line in lines]
+    assert_same_rows(numbered, [(str(n % 20), n // 20 + 1, n) for n in range(200)])
+    stored = {path.name for path in Path(output, "readings").glob("[!.]*")}
+    assert stored == {"_SUCCESS", *(line.file_name for line in lines)} and len(stored) == 21
+
+
+def test_an_export_is_the_same_where_only_hadoop_reaches(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.exports.link./store"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    rows = [reading(key, measured_at=at(-n)) for key in ("a", "A", "") for n in range(5)]
+    archive = frame(spark, schemas.READINGS, rows)
+    remote = export_archive(archive, "viewfs://exports/store/remote").collect()
+    assert len(remote) == len(rows)
+    assert_same_rows(remote, export_archive(archive, f"{tmp_path}/mounted 50%"))
+
+
 def metres_between(a: tuple, b: tuple) -> float:
     (lat1, lng1), (lat2, lng2) = np.radians([a, b])
     across = math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2

@@ -35,6 +35,16 @@ def test_lines_are_numbered_alike_in_whole_files_and_in_splits(
     assert_same_rows(read_text_lines(spark, str(tmp_path), small_file_bytes), expected)
 
 
+def test_small_files_share_their_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": "2"})
+    for n in range(300):
+        (tmp_path / f"{n}.csv").write_text("a\nb\n")
+    settings = spark.conf.getAll
+    lines = read_text_lines(spark, str(tmp_path))
+    assert lines.count() == 600 and lines.rdd.getNumPartitions() <= 3
+    assert lines.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_topic_addresses(spark):
     assert open_topic(spark, "hdfs:///feed") == FolderTopic(spark, "hdfs:///feed")
     assert open_topic(spark, "kafka://a:1,b:2/feed") == KafkaTopic(spark, "a:1,b:2", "feed")
