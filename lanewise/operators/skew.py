@@ -72,10 +72,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: lis
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size, which for stored rows is that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _looks_small(rows: DataFrame) -> bool:
     """Whether the optimizer puts the size within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _measured_bytes(rows: DataFrame) -> int:

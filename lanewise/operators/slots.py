@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, MINUTE, SLOT, interval_start, slot_number
 from lanewise.operators.readings import having, with_speed
+from lanewise.operators.skew import estimated_bytes
 
 SLOTS_PER_HOUR = HOUR // SLOT
+# Unpacked and sorted, slots take some twenty times the room of their readings in Parquet.
+STORED_BYTES_PER_TASK = 4 * 1024 * 1024
+# An estimate beyond this is not relied on: Spark overstates the sizes that it doesn't know.
+_CREDIBLE_BYTES = 128 * 1024**3
 
 # What can be kept of a slot: an aggregate function and what it is applied to.
 _SLOT_VALUES = {
@@ -45,7 +50,8 @@ def slots_by_hour(readings: DataFrame, *values: str) -> DataFrame:
 
 def slot_series(readings: DataFrame, *values: str) -> DataFrame:
     """Rows of (`report_id`, `slot`, *values), partitioned so that `along_slots` adds no shuffle."""
-    return _unpacked(slots_by_hour(readings, *values).repartition("report_id"), *values)
+    hours = slots_by_hour(readings, *values)
+    return _unpacked(hours.repartition(_series_tasks(readings), "report_id"), *values)
 
 
 def slot_speeds(readings: DataFrame, *more: str) -> DataFrame:
@@ -64,6 +70,17 @@ def along_slots() -> WindowSpec:
     return Window.partitionBy("report_id").orderBy("slot")
 
 
+def _series_tasks(readings: DataFrame) -> int:
+    """A number of tasks that grows with the archive, so that the slots of each do not.
+
+    Left to itself, Spark merges partitions by the size of the packed hours, which is far smaller.
+    """
+    spark, size = readings.sparkSession, estimated_bytes(readings)
+    if size > _CREDIBLE_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // STORED_BYTES_PER_TASK)
+
+
 def _unpacked(hours: DataFrame, *values: str) -> DataFrame:
     slots = (
         hours.selectExpr("*", f"explode(sequence(0, {SLOTS_PER_HOUR - 1})) AS place")

@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether a query survives a large archive."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from lanewise.operators import slots
 from lanewise.plans import catalogue
 from lanewise.sources.formats import COUNTED_READING, parse_messages, usable
 from lanewise.sources.tables import Tables
@@ -38,6 +40,17 @@ def test_the_archive_is_scanned_once_pruned_and_never_cross_joined(spark, awkwar
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["regular_speed_series", "segment_peak_hour"])
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_a_larger_archive_has_its_slots_sorted_in_more_tasks(
+    spark, awkward, monkeypatch, name, tasks_per_core
+):
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    share = Path(awkward, "readings.parquet").stat().st_size // n_tasks
+    monkeypatch.setattr(slots, "STORED_BYTES_PER_TASK", share, raising=False)
+    assert catalogue()[name](spark, awkward).rdd.getNumPartitions() >= n_tasks
+
+
 def test_filters_on_measures_reach_the_scan(spark, awkward):
     plan = plan_of(catalogue()["grid_heat_map"](spark, awkward))
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
