@@ -3,6 +3,9 @@
 Most detours are a few streets long, so each is first sought in the blocks of the network where its
 road starts. Only paths that leave a block for less than the best detour so far go on, a pass for
 each change of block. No detour is too long to be found.
+
+Every table here grows with the network, so all joins are shuffled. Going by the compressed sizes,
+Spark would collect and broadcast them, and do so anew in each pass.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def closure_detours(
         roads(segments)
         .groupBy("report_id", *COORDINATES, "src", "dst")
         .agg(F.max("city1").alias("area"))
-        .join(mean_travel_times(readings), "report_id", "left")
+        .join(mean_travel_times(readings).hint("merge"), "report_id", "left")
         .withColumn("closure", F.monotonically_increasing_id()),
         F.col("seconds").isNotNull(),
     )
@@ -45,20 +48,29 @@ def closure_detours(
     frontier = closures.selectExpr(
         "closure", "src AS node", "0D AS cost", f"{_NO_BLOCK} AS found_in"
     )
-    known = frontier
+    reached, known, open_aims = frontier, frontier, aims
     while True:
-        best = _least(known.join(aims, "closure").where("node = goal"), "bound", "closure")
+        bounds = open_aims.join(_best(known, open_aims), "closure", "left")
         offers, n_offers = materialize_counting(
-            frontier.join(aims.join(best, "closure", "left").fillna(math.inf, "bound"), "closure")
-            .join(doors, "node")
+            frontier.join(bounds.fillna(math.inf, "bound").hint("merge"), "closure")
+            .join(doors.hint("merge"), "node")
             .where("cost < bound AND found_in != block")
         )
         if not n_offers:
-            return closures.join(best, "closure", "left").selectExpr(
+            return closures.join(_best(reached, aims), "closure", "left").selectExpr(
                 "report_id", *COORDINATES, "seconds AS direct_seconds", "bound AS detour_seconds"
             )
+        # A closure without an offer is settled, so later passes need not shuffle its paths.
+        open_aims = offers.select(*aims.columns).distinct()
+        known = materialize(known.join(offers.hint("merge"), "closure", "left_semi"))
         frontier = materialize(_improvements(_search(edges, offers), known))
-        known = known.unionByName(frontier)
+        reached, known = reached.unionByName(frontier), known.unionByName(frontier)
+
+
+def _best(paths: DataFrame, aims: DataFrame) -> DataFrame:
+    """For each closure that has a path to its goal, the cost of the cheapest as `bound`."""
+    arrivals = paths.join(aims.hint("merge"), "closure").where("node = goal")
+    return _least(arrivals, "bound", "closure").hint("merge")
 
 
 def _in_blocks(travelled: DataFrame, n_blocks: int) -> DataFrame:
@@ -71,7 +83,7 @@ def _in_blocks(travelled: DataFrame, n_blocks: int) -> DataFrame:
     points = edges.select(F.explode(F.array("src", "dst")).alias("point"), "block")
     shared = points.groupBy("point").agg(F.min("block") < F.max("block"))
     for end in ("src", "dst"):
-        edges = edges.join(shared.toDF(end, f"{end}_shared"), end)
+        edges = edges.join(shared.toDF(end, f"{end}_shared").hint("merge"), end)
     return edges
 
 
@@ -80,7 +92,7 @@ def _search(edges: DataFrame, offers: DataFrame) -> DataFrame:
         return block_detours(block, block_offers).assign(found_in=key[0])
 
     # No search need start for a goal that no road at all leads to.
-    offers = offers.join(edges.selectExpr("dst AS goal"), "goal", "left_semi")
+    offers = offers.join(edges.selectExpr("dst AS goal").hint("merge"), "goal", "left_semi")
     together = edges.groupBy("block").cogroup(offers.groupBy("block"))
     schema = "closure bigint, node string, cost double, found_in int"
     return together.applyInPandas(search_block, schema)
@@ -89,7 +101,8 @@ def _search(edges: DataFrame, offers: DataFrame) -> DataFrame:
 def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
     new = F.min(F.struct("cost", "found_in")).alias("new")
     cheapest = found.groupBy("closure", "node").agg(new)
-    compared = cheapest.join(_least(known, "old", "closure", "node"), ["closure", "node"], "left")
+    earlier = _least(known, "old", "closure", "node")
+    compared = cheapest.join(earlier.hint("merge"), ["closure", "node"], "left")
     return compared.where("old IS NULL OR new.cost < old").select("closure", "node", "new.*")
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lanewise import files, schemas
 from lanewise.analytics.detours import closure_detours
@@ -17,7 +18,7 @@ from lanewise.jobs.export import export_archive
 from lanewise.ml.daily_traffic import average_daily_traffic
 from lanewise.sources.tables import Tables
 from tests.building import at, frame, reading, segment
-from tests.comparing import assert_same_rows, database
+from tests.comparing import assert_same_rows, database, plan_of
 
 
 def road(key: str, start: int, end: int, street: str = "Elm Road") -> dict:
@@ -144,6 +145,22 @@ def test_detours_are_the_shortest_paths_without_the_closed_key(spark, edges_per_
     assert_same_rows(found.drop("lng1", "lng2"), expected)
 
 
+def test_no_step_of_the_detour_search_broadcasts_the_network(spark, monkeypatch):
+    keys = {f"{a}-{b}": (a, b) for a in range(4) for b in ((a + 1) % 4, (a - 1) % 4)}
+    archive = frame(spark, schemas.READINGS, [reading(key) for key in keys])
+    register = frame(spark, schemas.SEGMENTS, [road(key, *ends) for key, ends in keys.items()])
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    found = closure_detours(archive, register, edges_per_block=4)
+    assert [row.detour_seconds for row in found.collect()] == [180.0] * len(keys)
+    assert plans and not any("Broadcast" in plan for plan in [*plans, plan_of(found)])
+
+
 def test_a_night_count_is_scaled_by_the_segments_counted_night_and_day(spark):
     counts = [("both", 3, 2), ("both", 8, 18), ("night", 3, 1), ("night", 3, 5), ("empty", 8, 0)]
     archive = [reading(key, measured_at=at(hours=hour), vehicle_count=n) for key, hour, n in counts]
