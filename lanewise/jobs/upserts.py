@@ -8,20 +8,24 @@ unusable lines of all runs gather in the table `quarantine`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.concurrency import run_together
-from lanewise.operators.skew import lookup_join
+from lanewise.operators.skew import SAMPLE_SHARE, crowded_keys, lookup_join, task_count
 from lanewise.schemas import READINGS, SEGMENT_ATTRIBUTES, SEGMENTS
+from lanewise.scratch import materialize
+from lanewise.session import in_session, side_session
 from lanewise.sinks.partitioning import by_hash, by_id_range
 from lanewise.sinks.quarantine import digest, from_readings, from_segments, growing_quarantine
 from lanewise.sinks.table import Table
 from lanewise.sources.formats import (
     IDENTIFIED_READING,
     LOCATED_SEGMENT,
+    if_rejected,
+    if_usable,
     parse_lines,
     rejected,
     usable,
@@ -33,6 +37,13 @@ ARCHIVE_ID_SPAN = 2**31
 ARCHIVE_BUCKETS = 4096
 REGISTER_BUCKETS = 4
 
+# In a sort, rows take some twenty times their room in Parquet, and six times that in a shuffle.
+STORED_BYTES_PER_TASK = 4 * 1024 * 1024
+LINE_BYTES_PER_TASK = 2 * 1024 * 1024
+SHUFFLED_BYTES_PER_TASK = 8 * 1024 * 1024
+# A task that meets more ranges of ids than it may open files sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 16
+
 _LAST_WRITE = {"action": "string", "run_id": "string"}
 
 
@@ -42,12 +53,13 @@ def merge_into_archive(archive: DataFrame, reading_lines: DataFrame, output: str
     The table starts as a copy of `archive` on the first run. Of several lines with one id the last
     wins, by file name and position, and takes the place of all stored rows with that id.
     """
-    spark = archive.sparkSession
+    spark = _merge_session(archive, reading_lines)
     by_ids = by_id_range("reading_id", ARCHIVE_ID_SPAN, ARCHIVE_BUCKETS)
     table = Table(spark, f"{output}/archive", {**READINGS, **_LAST_WRITE}, by_ids)
-    parsed = parse_lines(csv_files(reading_lines), IDENTIFIED_READING)
-    lines = from_readings(_last_per_key(parsed, list(READINGS), ["file_name", "line_no"]))
-    return _upsert(table, archive, lines, _reading_actions, growing_quarantine(spark, output))
+    lines = in_session(spark, from_readings(_last_per_id(csv_files(reading_lines))))
+    quarantine = growing_quarantine(spark, output)
+    merged = _upsert(table, in_session(spark, archive), lines, _reading_actions, quarantine)
+    return in_session(archive.sparkSession, merged)
 
 
 def load_register(register: DataFrame, segment_lines: DataFrame, output: str) -> DataFrame:
@@ -64,11 +76,61 @@ def load_register(register: DataFrame, segment_lines: DataFrame, output: str) ->
     return _upsert(table, register, lines, _segment_actions, growing_quarantine(spark, output))
 
 
-def _last_per_key(parsed: DataFrame, columns: list[str], position: list[str]) -> DataFrame:
+def _merge_session(*inputs: DataFrame) -> SparkSession:
+    """A session in which joins sort few rows at a time, and writes pass their rows straight on.
+
+    By default a task writes one file at a time, for which it first sorts all its rows by partition.
+    """
+    spark = inputs[0].sparkSession
+    count, size = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    n_tasks = max(task_count(rows, STORED_BYTES_PER_TASK) for rows in inputs)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        count: max(int(spark.conf.get(count)), n_tasks),
+        size: min(as_bytes(spark.conf.get(size)), SHUFFLED_BYTES_PER_TASK),
+        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
+    }
+    return side_session(spark, settings)
+
+
+def _last_per_id(lines: DataFrame) -> DataFrame:
+    """`_last_per_key` for reading lines, which are shuffled first and then sorted in small tasks.
+
+    Few ids come twice, so sorting whole input splits to combine them first would gain little.
+    Rejects and the lines of a crowded id go to all tasks, whose winners are compared afterwards.
+    """
+    position = ["file_name", "line_no"]
+    sample = parse_lines(lines.sample(SAMPLE_SHARE, seed=0), IDENTIFIED_READING)
+    crowded = crowded_keys(usable(sample), "reading_id")
+    is_rejected = F.col("reason").isNotNull()
+    is_crowded = ~is_rejected & F.col("reading_id").isin(crowded)
+    lot = F.when(is_rejected | is_crowded, F.hash(*position)).otherwise(F.hash("reading_id"))
+    n_tasks = task_count(lines, LINE_BYTES_PER_TASK)
+    parsed = parse_lines(lines, IDENTIFIED_READING).select(
+        if_usable("reading_id"),
+        *(name for name in READINGS if name != "reading_id"),
+        *position,
+        *if_rejected("line"),
+        "reason",
+        F.pmod(lot, F.lit(n_tasks)).alias("task"),
+    )
+    dealt = parsed.repartitionById(n_tasks, "task")
+    if not crowded:
+        return _last_per_key(dealt, list(READINGS), position, within=["task"])
+    placed = dealt.withColumn("place", F.when(is_crowded, F.struct(*position)))
+    per_task = _last_per_key(placed, [*READINGS, "place"], position, within=["task"])
+    last = F.max_by("last", "last.place").alias("last")
+    winners = materialize(per_task.where(is_crowded).groupBy("reading_id").agg(last))
+    return per_task.where(~is_crowded).unionByName(winners, allowMissingColumns=True)
+
+
+def _last_per_key(
+    parsed: DataFrame, columns: list[str], position: list[str], within: Sequence[str] = ()
+) -> DataFrame:
     """The rejected lines, and for each value of the first column the others of its `last` line."""
     key, *values = columns
     last = F.max_by(F.struct(*values), F.struct(*position)).alias("last")
-    return digest(parsed, [*position, "line"], [key], last)
+    return digest(parsed, [*position, "line"], [key, *within], last)
 
 
 def _reading_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:

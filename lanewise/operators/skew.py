@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
+CROWDED_ROWS = 100_000
+_MOST_CROWDED_KEYS = 1000
+# An estimate beyond this is not relied on: Spark overstates the sizes that it doesn't know.
+_CREDIBLE_BYTES = 128 * 1024**3
 
 
 def lookup_join(
@@ -54,6 +58,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sample.freqItems([key], HOT_SHARE).first()[0]
 
 
+def crowded_keys(sample: DataFrame, key: str) -> list:
+    """The keys with over `CROWDED_ROWS` rows, judging by a `sample` of `SAMPLE_SHARE` of them.
+
+    Unlike `hot_keys` there are usually none. They too steer only where rows go.
+    """
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
+    crowded = counts.where(F.col("count") > CROWDED_ROWS * SAMPLE_SHARE)
+    return [row[key] for row in crowded.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)]
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """A shuffled join that spreads the rows with a `hot` or null key over all tasks.
 
@@ -77,6 +91,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def task_count(rows: DataFrame, stored_bytes_per_task: int) -> int:
+    """A number of tasks that grows with the stored size of `rows`, so that their shares do not."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size > _CREDIBLE_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // stored_bytes_per_task)
+
+
 def _looks_small(rows: DataFrame) -> bool:
     """Whether the optimizer puts the size within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

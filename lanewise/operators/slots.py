@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, MINUTE, SLOT, interval_start, slot_number
 from lanewise.operators.readings import having, with_speed
-from lanewise.operators.skew import estimated_bytes
+from lanewise.operators.skew import task_count
 
 SLOTS_PER_HOUR = HOUR // SLOT
 # Unpacked and sorted, slots take some twenty times the room of their readings in Parquet.
 STORED_BYTES_PER_TASK = 4 * 1024 * 1024
-# An estimate beyond this is not relied on: Spark overstates the sizes that it doesn't know.
-_CREDIBLE_BYTES = 128 * 1024**3
 
 # What can be kept of a slot: an aggregate function and what it is applied to.
 _SLOT_VALUES = {
@@ -75,10 +73,7 @@ def _series_tasks(readings: DataFrame) -> int:
 
     Left to itself, Spark merges partitions by the size of the packed hours, which is far smaller.
     """
-    spark, size = readings.sparkSession, estimated_bytes(readings)
-    if size > _CREDIBLE_BYTES:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, size // STORED_BYTES_PER_TASK)
+    return task_count(readings, STORED_BYTES_PER_TASK)
 
 
 def _unpacked(hours: DataFrame, *values: str) -> DataFrame:
