stuck_sensor_runs: combine equal times after one shuffle

Symptom: The search for stuck sensors spilled to disk on a large archive.
Evidence: Each scan task kept a hash table entry for nearly every reading of its split (6,096,229 rows in, 5,990,136 out, 117 MB a task), and all rows were then shuffled a second time to be sorted.
Fix: Shuffle the readings once, by device and chunk of time, into as many tasks as the archive's size calls for, and combine equal times in the sort that finds the runs. Only chunks that a sample shows to be crowded are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 332 s, shuffle 3.49 -> 1.12 GB, spill 1.32 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 638 -> 155 MB; at 6 GB of input CPU 2148 -> 1272 s, shuffle 21.11 -> 6.93 GB, spill 7.93 -> 0.00 GB, read 1.54 -> 1.99 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 456 -> 407 s, shuffle 2.96 -> 1.00 GB, spill 1.02 -> 0.00 GB, read 0.28 -> 0.66 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 638 -> 122 MB.

@@ -9,9 +9,9 @@ from lanewise.functions.clock import MINUTE, SLOT, interval_start, seconds_betwe
 from lanewise.functions.numeric import is_finite
 from lanewise.operators.percentiles import Histogram
 from lanewise.operators.readings import having, with_speed, with_vehicles
-from lanewise.operators.skew import SAMPLE_SHARE, lookup_join
+from lanewise.operators.skew import SAMPLE_SHARE, crowded_keys, lookup_join, task_count
 from lanewise.operators.summaries import MEASURES
-from lanewise.operators.timelines import runs_of_state, short_spans
+from lanewise.operators.timelines import RUN_CHUNK_SECONDS, runs_of_state, short_spans
 from lanewise.schemas import READINGS
 from lanewise.scratch import materialize
 
@@ -19,6 +19,8 @@ DISTINCT_READINGS = {**READINGS, "n_copies": "bigint", "n_versions": "bigint"}
 
 ROWS_PER_ID = 1_000_000
 _MOST_CROWDED_IDS = 1000
+# In a sort, the states take some ten times the room of their readings in Parquet.
+STORED_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def sensor_outages(readings: DataFrame, gap_seconds: int = 10 * MINUTE) -> DataFrame:
@@ -47,17 +49,15 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
 
     A time with an unusable measure, no vehicles or conflicting readings ends a run.
     """
-    usable = is_finite("avg_measured_time", "avg_speed") & (F.col("vehicle_count") > 0)
-    steady = F.count_if(usable) == F.count("*")
-    for measure in MEASURES.values():
-        steady &= F.min(measure) == F.max(measure)
-    values = F.struct(*(F.min(measure).alias(measure) for measure in MEASURES.values()))
-    states = (
-        having(readings, "device_id", "measured_at")
-        .groupBy("device_id", F.col("measured_at").alias("at"))
-        .agg(F.when(steady, values).alias("state"))
+    steady = (F.count("state") == F.count("*")) & (F.min("state") == F.max("state"))
+    runs = runs_of_state(
+        _sent_states(readings),
+        "device_id",
+        min_length,
+        n_tasks=task_count(readings, STORED_BYTES_PER_TASK),
+        combine=F.when(steady, F.min("state")),
     )
-    return having(runs_of_state(states, "device_id", min_length), "state").select(
+    return having(runs, "state").select(
         "device_id",
         F.col("first_at").alias("started_at"),
         F.col("last_at").alias("ended_at"),
@@ -66,6 +66,33 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     )
 
 
+def _sent_states(readings: DataFrame) -> DataFrame:
+    """Rows of (`device_id`, `at`, `state`): the three measures, or null if they end a run.
+
+    Few times come twice, so combining them here would hold whole input splits for nothing. That is
+    only done where a device has more readings in a chunk of time than a task should get.
+    """
+    usable = is_finite("avg_measured_time", "avg_speed") & (F.col("vehicle_count") > 0)
+    sent = having(readings, "device_id", "measured_at").withColumns(
+        {
+            "at": F.col("measured_at"),
+            "chunk": F.xxhash64("device_id", interval_start("measured_at", RUN_CHUNK_SECONDS)),
+        }
+    )
+    crowded = crowded_keys(sent.select("chunk").sample(SAMPLE_SHARE, seed=0), "chunk")
+    is_crowded = F.col("chunk").isin(crowded)
+    state = F.when(usable, F.struct(*MEASURES.values())).alias("state")
+    ordinary = sent.where(~is_crowded).select("device_id", "at", state)
+    if not crowded:
+        return ordinary
+    steady = F.count_if(usable) == F.count("*")
+    for measure in MEASURES.values():
+        steady &= F.min(measure) == F.max(measure)
+    values = F.struct(*(F.min(measure).alias(measure) for measure in MEASURES.values()))
+    per_time = sent.where(is_crowded).groupBy("device_id", "at")
+    return ordinary.unionByName(per_time.agg(F.when(steady, values).alias("state")))
+
+
 def speed_outliers(readings: DataFrame, factor: float = 10.0, min_readings: int = 20) -> DataFrame:
     """Readings over `factor` median absolute deviations away from their segment's median speed.
 

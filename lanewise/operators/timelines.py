@@ -13,19 +13,34 @@ RUN_CHUNK_SECONDS = 4 * HOUR
 
 
 def runs_of_state(
-    points: DataFrame, key: str, min_length: int = 1, chunk_seconds: int = RUN_CHUNK_SECONDS
+    points: DataFrame,
+    key: str,
+    min_length: int = 1,
+    chunk_seconds: int = RUN_CHUNK_SECONDS,
+    n_tasks: int | None = None,
+    combine: Column | None = None,
 ) -> DataFrame:
     """Collapse consecutive equal states of each key into runs of at least `min_length` points.
 
     `points` has one row per key and time `at`, with a `state`; null is a state like any other.
+    A time may have several rows if the aggregate `combine` says which state they amount to.
     A run has the key, `state`, `first_at`, `last_at`, `n` and `next_at`, when the next run starts.
 
     A busy key is not sorted in one task. Runs are first found within chunks of time, and then only
-    the runs at the two edges of each chunk are brought together to be joined up.
+    the runs at the two edges of each chunk are brought together to be joined up. Given `n_tasks`,
+    both steps take that many, and the first one's shuffle and sort serve `combine` too.
     """
-    single = points.select(
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows if n_tasks is None else rows.repartition(n_tasks, key, "part")
+
+    part = interval_start("at", chunk_seconds).alias("part")
+    chunks = dealt(points.select(key, part, "at", "state"))
+    if combine is not None:
+        chunks = chunks.groupBy(key, "part", "at").agg(combine.alias("state"))
+    single = chunks.select(
         key,
-        interval_start("at", chunk_seconds).alias("part"),
+        "part",
         "state",
         F.col("at").alias("first_at"),
         F.col("at").alias("last_at"),
@@ -36,7 +51,7 @@ def runs_of_state(
     local = _join_runs(single, key, is_long).where(F.col("at_edge") | is_long)
     # An inner run is complete, and passes through in a part of its own.
     parted = local.withColumn("part", F.when(~F.col("at_edge"), F.col("first_at")))
-    return _join_runs(parted, key, is_long).where(is_long).drop("part", "at_edge")
+    return _join_runs(dealt(parted), key, is_long).where(is_long).drop("part", "at_edge")
 
 
 def _join_runs(runs: DataFrame, key: str, is_long: Column) -> DataFrame:
